@@ -15,7 +15,7 @@ def utc_date(ts: Column) -> Column:
 
 def parse_yyyymmdd(text: Column) -> Column:
     """The date of an exactly-eight-digit ``yyyymmdd`` text forming a real calendar date, else NULL."""
-    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, F.lit("yyyyMMdd")))
+    return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))
 
 
 def is_zero_placeholder(text: Column) -> Column:
@@ -34,4 +34,4 @@ def parse_day_month_year_prefix(text: Column) -> Column:
     month = F.regexp_extract(text, pattern, 2)
     year = F.regexp_extract(text, pattern, 3)
     iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(text.rlike(pattern), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(pattern), F.try_to_date(iso, "yyyy-MM-dd"))

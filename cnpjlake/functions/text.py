@@ -5,8 +5,10 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
+from cnpjlake.executor_code import ship_by_value
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Java regex white space plus Unicode separators.
 _WS = r"[\s\p{Z}]"
@@ -39,7 +41,10 @@ def _search_form(text: str | None) -> str | None:
     return " ".join(stripped.upper().split())
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def name_search_form(names: pd.Series) -> pd.Series:
     """NFD, combining marks removed, full Unicode upper case, white space runs collapsed."""
     return names.map(_search_form, na_action="ignore")
+
+
+ship_by_value(__name__)
