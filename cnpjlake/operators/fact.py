@@ -121,8 +121,12 @@ def join_municipalities(estab: DataFrame, codes: DataFrame, names: DataFrame,
     )
 
 
-def project_fact(joined: DataFrame) -> DataFrame:
-    """Select, rename and order the 34 fact columns from the prefixed join result."""
+def project_fact(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Select, rename and order the 34 fact columns from the prefixed join result.
+
+    ``carry`` names establishment columns to append after them as ``_<name>`` (used to keep the
+    establishment id next to fact rows that are merged incrementally).
+    """
     def src(ref: str) -> F.Column:
         prefix, name = ref.split(".", 1)
         return F.col(f"{prefix}_{name}")
@@ -133,9 +137,10 @@ def project_fact(joined: DataFrame) -> DataFrame:
                                             src("d.OPCAO_SIMPLES"), src("d.OPCAO_MEI")),
         "nm_porte_receita": declared_size_label(src("b.PORTE_DA_EMPRESA")),
     }
-    return joined.select(*[
-        (derived[name] if ref is None else src(ref)).alias(name) for name, ref in FACT_COLUMNS
-    ])
+    return joined.select(
+        *[(derived[name] if ref is None else src(ref)).alias(name) for name, ref in FACT_COLUMNS],
+        *[F.col(f"a_{c}").alias(f"_{c}") for c in carry],
+    )
 
 
 def fact_table(
@@ -153,6 +158,22 @@ def fact_table(
     One row per establishment row and matching row of each lookup; nothing is deduplicated,
     trimmed or re-cased.
     """
+    return fact_from_rollup(establishments, companies, rollup_partners(partners), tax_regime,
+                            municipality_codes, municipalities, rows_per_task, max_broadcast_rows)
+
+
+def fact_from_rollup(
+    establishments: DataFrame,
+    companies: DataFrame,
+    rollup: DataFrame,
+    tax_regime: DataFrame,
+    municipality_codes: DataFrame,
+    municipalities: DataFrame,
+    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
+    """``fact_table`` with the partner roll-up already computed."""
     a = establishments.select(
         F.col(COMPANY_KEY),
         *[F.col(c).alias(f"a_{c}") for c in _ESTAB_COLUMNS if c != "MUNICIPIO"],
@@ -162,9 +183,9 @@ def fact_table(
     joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
                            hot, [COMPANY_KEY])
     # All three lookups join on (key, salt), so establishments are shuffled once.
-    for lookup in company_lookups(companies, rollup_partners(partners), tax_regime):
+    for lookup in company_lookups(companies, rollup, tax_regime):
         joined = joined.join(replicate_for_salts(lookup, hot, [COMPANY_KEY]), [COMPANY_KEY, "_salt"], "left")
-    return project_fact(joined)
+    return project_fact(joined, carry)
 
 
 def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col: str = "DATA_CARGA") -> DataFrame:
