@@ -103,8 +103,8 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
     state = (nodes.join(out_degree, "node", "left")
              .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("score")).checkpoint())
     links = edges.select(F.col("owned").alias("node"), F.col("owner").alias("to")).checkpoint()
+    dangling = state.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
-        dangling = state.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
         flow = (state.where(F.col("deg") > 0).join(links, "node")
                 .groupBy(F.col("to").alias("node")).agg(F.sum(F.col("score") / F.col("deg")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -112,7 +112,12 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
                      .select("node", "deg", F.col("score").alias("_old"),
                              (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"))
                      .checkpoint())
-        change = new_state.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0] or 0.0
+        # One job gives both the round's change and the next round's ownerless mass.
+        change, dangling = new_state.agg(
+            F.sum(F.abs(F.col("score") - F.col("_old"))),
+            F.sum(F.when(F.col("deg") == 0, F.col("score")).otherwise(F.lit(0.0))),
+        ).first()
+        change, dangling = change or 0.0, dangling or 0.0
         state = new_state.drop("_old")
         if change < tolerance:
             break
