@@ -48,3 +48,28 @@ def name_search_form(names: pd.Series) -> pd.Series:
 
 
 ship_by_value(__name__)
+
+
+# Accented Latin letters used in Portuguese and their base letters, for blocking keys.
+_ACCENTED = "áàâãäéèêëíìîïóòôõöúùûüçñÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇÑ"
+_UNACCENTED = "aaaaaeeeeiiiiooooouuuucnAAAAAEEEEIIIIOOOOOUUUUCN"
+
+
+def fold_text(c: Column) -> Column:
+    """Upper-cased, accents removed (composed or decomposed), white space runs collapsed and
+    trimmed, empty as NULL. Runs on the JVM; meant for matching keys, not for display."""
+    folded = F.upper(F.regexp_replace(F.translate(c, _ACCENTED, _UNACCENTED), r"\p{M}", ""))
+    collapsed = strip_ws(F.regexp_replace(folded, rf"{_WS}+", " "))
+    return F.when(collapsed != "", collapsed)
+
+
+def consonant_skeleton(folded: Column) -> Column:
+    """Letters and digits without vowels, spaces or punctuation, repeated letters collapsed:
+    tolerant of vowel slips and doubled letters in names."""
+    kept = F.regexp_replace(folded, r"[^A-Z0-9]|[AEIOUY]", "")
+    return F.regexp_replace(kept, r"(.)\1+", "$1")
+
+
+def sorted_tokens(folded: Column) -> Column:
+    """The words of a folded text in sorted order, so word order does not matter."""
+    return F.array_join(F.array_sort(F.split(folded, " ")), " ")

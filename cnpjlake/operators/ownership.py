@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjlake.functions.keys import COMPANY_KEY
+from cnpjlake.operators.components import connected_components
 from cnpjlake.operators.partners import COMPANY_PARTNER
 
 # Safety bound on rounds; each algorithm stops as soon as it converges.
@@ -35,27 +36,9 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def corporate_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Connected components of the undirected ownership graph: ``root, group_id, group_size``.
-
-    Min-label propagation with pointer jumping: each round a node takes the smallest label
-    among itself and its neighbours, then the label of its label. Components converge in a
-    number of rounds logarithmic in their diameter for chains; the loop stops on no change.
-    """
-    both = edges.select(F.col("owner").alias("a"), F.col("owned").alias("b")).union(
-        edges.select(F.col("owned").alias("a"), F.col("owner").alias("b"))).distinct().checkpoint()
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
-        proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        hop = proposed.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
-        jumped = (proposed.join(hop, proposed["label"] == hop["_l"], "left")
-                  .select("node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-                  .checkpoint())
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
+    """Connected components of the undirected ownership graph: ``root, group_id, group_size``,
+    the group id being the smallest root of the component."""
+    labels = connected_components(edges, "owner", "owned", max_rounds)
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("root"), F.col("label").alias("group_id"),
                                               "group_size")

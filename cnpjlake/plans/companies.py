@@ -193,3 +193,41 @@ WITH d AS (SELECT CNPJ_BASICO, {_VALID_DATE.format(c="DATA_EXCLUSAO_MEI")} AS d
 SELECT CAST(date_trunc('month', d) AS DATE) AS month, count(DISTINCT CNPJ_BASICO) AS n_companies
 FROM d WHERE d IS NOT NULL GROUP BY ALL
 """
+
+
+def _size_features(spark: SparkSession, root: str) -> DataFrame:
+    from cnpjlake.operators import size_model
+
+    return size_model.company_features(
+        read_table(spark, root, "empresas"), read_table(spark, root, "simples"),
+        read_table(spark, root, "estabelecimentos"), read_table(spark, root, "socios"))
+
+
+def predict_missing_size(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted declared size code for companies whose current code is missing or uninformed,
+    from a model trained on the companies that declare one."""
+    from cnpjlake import workspace
+    from cnpjlake.operators import size_model
+
+    workspace.ensure_spark_checkpoint_dir(spark)
+    features = _size_features(spark, root).checkpoint()
+    model = size_model.train(size_model.labelled(features))
+    return size_model.predict(model, size_model.targets(features))
+
+
+def size_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
+    """Held-out accuracy of the size model and the majority-label share it must beat."""
+    from cnpjlake import workspace
+    from cnpjlake.operators import size_model
+
+    workspace.ensure_spark_checkpoint_dir(spark)
+    return size_model.holdout_accuracy(_size_features(spark, root).checkpoint())
+
+
+def partner_entity_resolution(spark: SparkSession, root: str) -> DataFrame:
+    """Partner rows across companies grouped into the same person or firm."""
+    from cnpjlake import workspace
+    from cnpjlake.operators import resolution
+
+    workspace.ensure_spark_checkpoint_dir(spark)
+    return resolution.partner_entity_resolution(read_table(spark, root, "socios"))

@@ -246,3 +246,12 @@ w AS (SELECT *, lag(s) OVER (PARTITION BY {_ID} ORDER BY DATA_CARGA) AS prev,
 SELECT {_ID}, prev AS from_status, s AS to_status, prev_load AS from_load, DATA_CARGA AS to_load
 FROM w WHERE prev_load IS NOT NULL AND prev IS DISTINCT FROM s
 """
+
+
+def establishment_duplicate_detection(spark: SparkSession, root: str) -> DataFrame:
+    """Establishments under different ids that are likely the same place."""
+    from cnpjlake import workspace
+    from cnpjlake.operators import resolution
+
+    workspace.ensure_spark_checkpoint_dir(spark)
+    return resolution.establishment_duplicate_detection(_estab(spark, root))
