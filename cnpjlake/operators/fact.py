@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID, compose_key
+from cnpjlake.workspace import ensure_spark_checkpoint_dir
 from cnpjlake.functions.size import declared_size_label, observed_size_class
 from cnpjlake.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
@@ -179,7 +180,10 @@ def fact_from_rollup(
         *[F.col(c).alias(f"a_{c}") for c in _ESTAB_COLUMNS if c != "MUNICIPIO"],
         F.col("MUNICIPIO").alias("a_MUNICIPIO"),
     )
-    hot = F.broadcast(hot_keys(establishments.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task))
+    # Materialised once (it has at most rows / rows_per_task rows), so the four joins below share
+    # it instead of each re-aggregating the establishments' key column.
+    ensure_spark_checkpoint_dir(establishments.sparkSession)
+    hot = F.broadcast(hot_keys(establishments.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).checkpoint())
     joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
                            hot, [COMPANY_KEY])
     # All three lookups join on (key, salt), so establishments are shuffled once.

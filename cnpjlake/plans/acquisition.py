@@ -44,7 +44,7 @@ def route_links(spark: SparkSession, root: str) -> DataFrame:
 
 def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
     """Each page's address for each of the seven lookup files."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     routed = page_ops.route_links(page_ops.extract_links(parsed))
     return page_ops.resolve_dimensions(parsed, routed)
 
@@ -56,12 +56,12 @@ def _manifest(parsed: DataFrame) -> DataFrame:
 
 def build_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Every file each page offers, with its numbered landing name and target path."""
-    return _manifest(_parsed(spark, root))
+    return _manifest(_parsed_once(spark, root))
 
 
 def count_files(spark: SparkSession, root: str) -> DataFrame:
     """Files each page offers per group, before any selection."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     return page_ops.count_files(parsed, page_ops.route_links(page_ops.extract_links(parsed)))
 
 
@@ -92,12 +92,12 @@ def _staleness(spark: SparkSession, root: str, parsed: DataFrame) -> tuple[DataF
 
 def detect_stale(spark: SparkSession, root: str) -> DataFrame:
     """Per request and file group: release and landed dates, force flag and staleness."""
-    return _staleness(spark, root, _parsed(spark, root))[2]
+    return _staleness(spark, root, _parsed_once(spark, root))[2]
 
 
 def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the stale files its selector picks."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     requests, run_page, stale = _staleness(spark, root, parsed)
     return refresh_ops.plan_downloads(requests, run_page, _manifest(parsed), stale)
 
@@ -109,13 +109,13 @@ def refresh_signal(spark: SparkSession, root: str) -> DataFrame:
 
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """How each source's page fetches went."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     return refresh_ops.page_fetch_health(read_table(spark, root, "paginas"), page_ops.extract_release_date(parsed))
 
 
 def release_history_per_source(spark: SparkSession, root: str) -> DataFrame:
     """Each release date a source announced, with first and last sighting."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root)
     return refresh_ops.release_history(read_table(spark, root, "paginas"), page_ops.extract_release_date(parsed))
 
 
