@@ -63,30 +63,46 @@ def landed_file_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+_MICROS_PER_HOUR = 3_600_000_000
+
+
+def _hour(ts: F.Column) -> F.Column:
+    return F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_HOUR))
+
+
 def run_pages(requests: DataFrame, pages: DataFrame) -> DataFrame:
     """Each request's page: the source's successful fetch with html and the greatest
     ``fetched_at`` not after ``requested_at`` (ties: greatest ``fetch_id``); NULL when none.
 
-    An as-of join written as one sort per source: requests and fetches are unioned and the last
-    fetch seen at or before each request is carried forward, so no request-by-fetch pairs are
-    ever formed.
+    An as-of join in two parts, so no task holds a busy source's whole history and no
+    request is paired with every fetch of its source:
+
+    * fetches in the request's own hour: an equi-join on (source, hour), then the latest one
+      not after the request;
+    * fetches in earlier hours: the latest fetch of each (source, hour) is carried forward over
+      the source's hours, a window over one row per (source, hour) only.
     """
-    fetches = pages.where((F.col("status_code") == 200) & F.col("html").isNotNull()).select(
-        "source_id", F.col("fetched_at").alias("t"), F.lit(0).alias("kind"),
-        F.lit(None).cast("bigint").alias("run_id"), F.col("fetch_id"),
-    )
-    runs = requests.select(
-        "source_id", F.col("requested_at").alias("t"), F.lit(1).alias("kind"),
-        F.col("run_id"), F.lit(None).cast("bigint").alias("fetch_id"),
-    )
-    w = (Window.partitionBy("source_id").orderBy("t", "kind", "fetch_id")
+    fetches = (pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
+               .select("source_id", "fetch_id", "fetched_at", _hour(F.col("fetched_at")).alias("hour")))
+    runs = requests.select("run_id", "source_id", "requested_at", _hour(F.col("requested_at")).alias("hour"))
+    best = F.struct("fetched_at", "fetch_id")
+
+    same_hour = (runs.join(fetches, ["source_id", "hour"])
+                 .where(F.col("fetched_at") <= F.col("requested_at"))
+                 .groupBy("run_id").agg(F.max(best).alias("same_hour")))
+
+    per_hour = fetches.groupBy("source_id", "hour").agg(F.max(best).alias("last"), F.lit(1).alias("kind"))
+    asked = runs.select("source_id", "hour").distinct().select(
+        "source_id", "hour", F.lit(None).cast(per_hour.schema["last"].dataType).alias("last"), F.lit(0).alias("kind"))
+    w = (Window.partitionBy("source_id").orderBy("hour", "kind")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        fetches.unionByName(runs)
-        .withColumn("page_fetch_id", F.last("fetch_id", ignorenulls=True).over(w))
-        .where(F.col("kind") == 1)
-        .select("run_id", "source_id", F.col("page_fetch_id").alias("fetch_id"))
-    )
+    earlier = (asked.unionByName(per_hour)
+               .withColumn("earlier", F.last("last", ignorenulls=True).over(w))
+               .where(F.col("kind") == 0).select("source_id", "hour", "earlier"))
+
+    return (runs.join(same_hour, "run_id", "left").join(earlier, ["source_id", "hour"], "left")
+            .select("run_id", "source_id",
+                    F.greatest(F.col("same_hour"), F.col("earlier"))["fetch_id"].alias("fetch_id")))
 
 
 def parse_run_requests(requests: DataFrame) -> DataFrame:

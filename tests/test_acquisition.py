@@ -163,3 +163,23 @@ def test_fetch_copies_bytes_and_fails_per_row(spark, small_root, tmp_path):
     (source / f"p{rows[0].page_id}.html").unlink()
     again = {r.name: r.status for r in fetch.fetch_files(df, lake, state, parallelism=3).collect()}
     assert again[f"P{rows[0].page_id}"] == "ok"
+
+
+def test_run_page_as_of_rules(spark):
+    t = dt.datetime
+    pages = spark.createDataFrame([
+        (1, 1, t(2024, 1, 1, 9, 0), 200, "x"),      # earlier hour
+        (2, 1, t(2024, 1, 1, 10, 5), 200, "x"),     # same hour, before the request
+        (3, 1, t(2024, 1, 1, 10, 5), 200, "x"),     # tie on time: greater fetch id wins
+        (4, 1, t(2024, 1, 1, 10, 30), 200, "x"),    # exactly at the request: allowed
+        (5, 1, t(2024, 1, 1, 10, 31), 200, "x"),    # after the request
+        (6, 1, t(2024, 1, 1, 10, 10), 503, "x"),    # failed fetch
+        (7, 1, t(2024, 1, 1, 10, 11), 200, None),   # no body
+        (8, 2, t(2024, 1, 1, 8, 0), 200, "x"),
+    ], "fetch_id bigint, source_id bigint, fetched_at timestamp, status_code int, html string")
+    requests = spark.createDataFrame([
+        (10, 1, t(2024, 1, 1, 10, 30)), (11, 1, t(2024, 1, 1, 10, 20)), (12, 1, t(2024, 1, 1, 9, 59)),
+        (13, 1, t(2024, 1, 1, 8, 0)), (14, 2, t(2024, 1, 3, 0, 0)), (15, 3, t(2024, 1, 1, 0, 0)),
+    ], "run_id bigint, source_id bigint, requested_at timestamp")
+    got = {r.run_id: r.fetch_id for r in refresh_ops.run_pages(requests, pages).collect()}
+    assert got == {10: 4, 11: 3, 12: 1, 13: None, 14: 8, 15: None}
