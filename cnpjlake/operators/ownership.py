@@ -105,3 +105,27 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
         if change < tolerance:
             break
     return state.select(F.col("node").alias("root"), "score")
+
+
+def company_group_summary(groups: DataFrame, companies: DataFrame, current_estab: DataFrame) -> DataFrame:
+    """Per corporate group: member roots, members with a company row, their establishments,
+    active establishments and the states those establishments are in.
+
+    ``current_estab`` holds each establishment id's current row (root, branch, check digits,
+    status, state). Establishments are reduced to group members with a join on the member
+    roots, and the per-group distinct counts are two-level aggregations, so a conglomerate
+    with a large share of all establishments is spread over many tasks.
+    """
+    members = groups.select(F.col("root").alias(COMPANY_KEY), "group_id")
+    with_row = members.join(companies.select(COMPANY_KEY).distinct(), COMPANY_KEY, "left_semi") \
+        .groupBy("group_id").agg(F.count("*").alias("n_with_company_row"))
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("n_companies"))
+    estab = current_estab.join(members, COMPANY_KEY).groupBy("group_id").agg(
+        F.count("*").alias("n_establishments"),
+        F.count(F.when(F.col("SITUACAO_CADASTRAL") == "02", True)).alias("n_active"),
+        F.count_distinct("UF").alias("n_states"),
+    )
+    return (sizes.join(with_row, "group_id", "left").join(estab, "group_id", "left")
+            .select("group_id", "n_companies",
+                    *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
+                      for c in ("n_with_company_row", "n_establishments", "n_active", "n_states")]))

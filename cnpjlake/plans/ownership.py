@@ -27,3 +27,13 @@ def ultimate_owners(spark: SparkSession, root: str) -> DataFrame:
 def ownership_rank(spark: SparkSession, root: str) -> DataFrame:
     """Companies scored by how much ownership flows to them (a damped random walk)."""
     return ops.ownership_rank(_edges(spark, root))
+
+
+def company_group_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each corporate group's size: member companies, establishments, active ones and states."""
+    from cnpjlake.operators.establishments import current_establishments
+    from cnpjlake.sources.registry import normalize_columns
+
+    estab = current_establishments(normalize_columns(read_table(spark, root, "estabelecimentos")), "UF")
+    return ops.company_group_summary(ops.corporate_groups(_edges(spark, root)),
+                                     read_table(spark, root, "empresas"), estab)

@@ -99,3 +99,32 @@ def test_registry_graph(spark, mid_root):
     got = {r.root: r.score for r in ownership.ownership_rank(spark, mid_root).collect()}
     assert all(abs(got[v] - score[v]) <= 1e-4 * score[v] for v in score)
     assert sum(got.values()) == pytest.approx(1.0)
+
+
+def test_company_group_summary(spark, mid_root):
+    con = duckdb.connect()
+    edges = set(con.execute(f"""
+      SELECT DISTINCT substring(CNPJ_CPF_SOCIO, 1, 8), CNPJ_BASICO FROM '{os.path.join(mid_root, "socios.parquet")}'
+      WHERE COD_IDENTIFICADOR_SOCIO = '1' AND length(CNPJ_CPF_SOCIO) = 14 AND CNPJ_BASICO IS NOT NULL
+        AND substring(CNPJ_CPF_SOCIO, 1, 8) <> CNPJ_BASICO""").fetchall())
+    groups, _, _ = _brute(edges)
+    current = con.execute(f"""
+      SELECT CNPJ_BASICO, SITUACAO_CADASTRAL, UF FROM '{os.path.join(mid_root, "estabelecimentos.parquet")}'
+      QUALIFY row_number() OVER (PARTITION BY CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV
+        ORDER BY DATA_CARGA DESC, SITUACAO_CADASTRAL DESC NULLS LAST, UF DESC NULLS LAST) = 1""").fetchall()
+    with_row = {r[0] for r in con.execute(f"SELECT DISTINCT CNPJ_BASICO FROM '{os.path.join(mid_root, 'empresas.parquet')}'").fetchall()}
+    want = collections.defaultdict(lambda: [0, 0, 0, 0, set()])
+    for node, (gid, _) in groups.items():
+        want[gid][0] += 1
+        want[gid][1] += node in with_row
+    for root, status, uf in current:
+        if root in groups:
+            g = want[groups[root][0]]
+            g[2] += 1
+            g[3] += status == "02"
+            if uf is not None:
+                g[4].add(uf)
+    expected = {gid: (a, b, c, d, len(e)) for gid, (a, b, c, d, e) in want.items()}
+    got = {r.group_id: (r.n_companies, r.n_with_company_row, r.n_establishments, r.n_active, r.n_states)
+           for r in ownership.company_group_summary(spark, mid_root).collect()}
+    assert got == expected
