@@ -178,9 +178,9 @@ def fetch_listing_pages(spark: SparkSession, root: str, timeout: float = 60.0) -
     sources = pages.groupBy("source_id").agg(F.max_by("url", F.struct("fetched_at", "fetch_id")).alias("url"))
     folder = workspace.fresh_run_folder(spark, "page-fetch")
     fetch.fetch_pages(sources, timeout=timeout).write.mode("overwrite").parquet(folder + "/fetched")
-    next_id = pages.agg((F.coalesce(F.max("fetch_id"), F.lit(0)) + 1).alias("start"))
-    fetched = spark.read.parquet(folder + "/fetched").crossJoin(F.broadcast(next_id))
-    return fetch.dense_ids(fetched, F.col("start"), "source_id").select(
+    next_id = pages.agg(F.coalesce(F.max("fetch_id"), F.lit(0)) + 1).first()[0]
+    fetched = spark.read.parquet(folder + "/fetched")
+    return fetch.dense_ids(fetched, next_id, "source_id").select(
         F.col("row_id").alias("fetch_id"), "source_id", "url", "fetched_at", "status_code", "html", "error")
 
 

@@ -19,6 +19,7 @@ from cnpjlake.executor_code import ship_by_value
 from cnpjlake.functions.dates import parse_day_month_year_prefix
 from cnpjlake.functions.keys import ESTABLISHMENT_ID
 from cnpjlake.operators import fact as fact_ops
+from cnpjlake.operators.merge import VersionedTable
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.streaming.sinks import VersionedSink, run_to_completion
@@ -172,10 +173,10 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
     keys = list(ESTABLISHMENT_ID)
     carry = tuple(keys)
     hidden = [f"_{k}" for k in keys]
-    latest_table = VersionedSinkTables(spark, folder)
+    latest_table = VersionedTable(spark, f"{folder}/latest_establishments")
 
     def update(batch: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
-        stored_latest = latest_table.latest.read()
+        stored_latest = latest_table.read()
         batch_rows = batch.distinct()
         ids = batch_rows.select(*keys).distinct()
         if stored_latest is None:
@@ -188,7 +189,7 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
             candidates = touched.unionByName(batch_rows)
         new_latest = fact_ops.latest_versions(candidates, keys)
         all_latest = new_latest if kept_latest is None else kept_latest.unionByName(new_latest)
-        latest_table.latest.commit(f"{batch_id:012d}", all_latest)
+        latest_table.commit(f"{batch_id:012d}", all_latest)
         new_fact = fact_ops.fact_from_rollup(
             new_latest, lookups["empresas"], lookups["rollup"], lookups["simples"],
             lookups["municipios_ibge"], lookups["municipios"], carry=carry)
@@ -204,15 +205,6 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
     return None if out is None else out.drop(*hidden)
 
 
-class VersionedSinkTables:
-    """The side table of establishment rows kept by ``fact_upsert``."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        from cnpjlake.operators.merge import VersionedTable
-
-        self.latest = VersionedTable(spark, f"{folder}/latest_establishments")
-
-
 def static_fact_lookups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The five static fact inputs cleaned as for the latest-version fact, with the partner
     roll-up computed once and checkpointed so micro-batches do not recompute it."""

@@ -8,7 +8,6 @@ without one is an error, because a machine-local folder would not survive a lost
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -60,11 +59,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_local_filesystem(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def makedirs(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

@@ -104,8 +104,9 @@ def test_selector(spark, selector, expected):
          ("Dimensoes", "DIM_RFB_QUALI_SOCIOS"), ("Dimensoes", "DIM_RFB_ATRIBUTOS_CNAE")],
         "file_group string, name string")
     req = spark.createDataFrame([(1, 1, selector, None)], "run_id bigint, source_id bigint, arquivo string, exec_manual string")
-    tokens = refresh_ops.parse_run_requests(req).select("tokens")
-    picked = files.crossJoin(tokens).where(refresh_ops.selector_picks(F.col("tokens"), F.col("file_group"), F.col("name")))
+    parsed = refresh_ops.parse_run_requests(req).first().tokens
+    tokens = F.lit(None).cast("array<string>") if parsed is None else F.array(*[F.lit(t) for t in parsed])
+    picked = files.where(refresh_ops.selector_picks(tokens, F.col("file_group"), F.col("name")))
     assert {r.name for r in picked.collect()} == expected
 
 
