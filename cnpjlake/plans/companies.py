@@ -72,7 +72,7 @@ def simples_mei_status_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def simples_active_on_date(spark: SparkSession, root: str) -> DataFrame:
-    """Whether each company was in either regime on the reference date."""
+    """Whether each company was in either regime on the given date (default 2026-12-01)."""
     return tax_ops.simples_active_on_date(read_table(spark, root, "simples"))
 
 

@@ -52,3 +52,21 @@ def test_corrupt_archive_fails_its_row_only(spark, tmp_path):
         dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)).collect()}
     assert report == {"RFB_SOCIOS_0": "failed", "RFB_SOCIOS_1": "ok"}
     assert spark.read.parquet(str(tmp_path / "silver" / "socios")).count() == 1
+
+
+def test_scan_landing_lists_without_reading(spark, tmp_path):
+    from cnpjlake.operators.refresh import landed_dates
+    from cnpjlake.sources.landing import scan_landing
+
+    for rel, size in (("landing/7/RAW/Empresas/RFB_EMPRESAS_0.zip", 10), ("landing/7/RAW/Socios/s.zip", 3),
+                      ("landing/7/RAW/Simples/F0.zip", 4)):
+        target = tmp_path / rel
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_bytes(b"x" * size)
+    listing = scan_landing(spark, str(tmp_path))
+    rows = sorted((r.path, r.source_id, r.length) for r in listing.collect())
+    assert rows == [("landing/7/RAW/Empresas/RFB_EMPRESAS_0.zip", 7, 10), ("landing/7/RAW/Simples/F0.zip", 7, 4),
+                    ("landing/7/RAW/Socios/s.zip", 7, 3)]
+    dates = {r.file_group: r.n_files for r in landed_dates(listing).collect()}
+    assert dates == {"Empresas": 1, "Estabelecimento": 0, "Socios": 1, "Dimensoes": 0}
+    assert scan_landing(spark, str(tmp_path / "nothing")).count() == 0
