@@ -37,7 +37,7 @@ def _search_form(text: str | None) -> str | None:
     if text is None:
         return None
     decomposed = unicodedata.normalize("NFD", text)
-    stripped = "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    stripped = "".join(ch for ch in decomposed if not unicodedata.category(ch).startswith("M"))
     return " ".join(stripped.upper().split())
 
 
