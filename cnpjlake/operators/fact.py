@@ -173,8 +173,14 @@ def fact_from_rollup(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
+    hot_source: DataFrame | None = None,
 ) -> DataFrame:
-    """``fact_table`` with the partner roll-up already computed."""
+    """``fact_table`` with the partner roll-up already computed.
+
+    Hot company roots are counted on ``hot_source`` (default: the establishments). Passing a
+    table with at least as many rows per root, such as the raw input of a cleaned one, avoids
+    recomputing the cleaning just to count; over-counting only adds salt, never changes rows.
+    """
     a = establishments.select(
         F.col(COMPANY_KEY),
         *[F.col(c).alias(f"a_{c}") for c in _ESTAB_COLUMNS if c != "MUNICIPIO"],
@@ -183,7 +189,8 @@ def fact_from_rollup(
     # Materialised once (it has at most rows / rows_per_task rows), so the four joins below share
     # it instead of each re-aggregating the establishments' key column.
     ensure_spark_checkpoint_dir(establishments.sparkSession)
-    hot = F.broadcast(hot_keys(establishments.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).checkpoint())
+    counted = establishments if hot_source is None else hot_source
+    hot = F.broadcast(hot_keys(counted.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).checkpoint())
     joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
                            hot, [COMPANY_KEY])
     # All three lookups join on (key, salt), so establishments are shuffled once.
@@ -196,18 +203,16 @@ def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col:
     """Drop exact repeats, then keep per key only the rows with the greatest load time.
 
     NULL key parts are equal to each other. Differing rows tied on the greatest load time all
-    stay. Exact repeats are removed first (with map-side partial aggregation), so a key made of
-    many copies shrinks before the per-key window runs.
+    stay. One aggregation per key collects the key's distinct versions (a partial aggregation,
+    so a pile of identical copies collapses on the map side) and keeps those of the latest
+    load: a single shuffle, and per-key state bounded by the key's distinct versions.
     """
-    from pyspark.sql import Window
-
-    distinct = df.distinct()
-    w = Window.partitionBy(*[F.col(k) for k in keys])
-    return (
-        distinct.withColumn("_latest", F.max(load_col).over(w))
-        .where(F.col(load_col) == F.col("_latest"))
-        .drop("_latest")
-    )
+    keys = list(keys)
+    rest = [c for c in df.columns if c not in keys]
+    versions = df.groupBy(*keys).agg(F.collect_set(F.struct(*[F.col(c) for c in rest])).alias("_v"))
+    newest = F.array_max(F.transform("_v", lambda v: v[load_col]))
+    latest = versions.select(*keys, F.explode(F.filter("_v", lambda v: v[load_col] == newest)).alias("_r"))
+    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def fact_table_latest(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
@@ -216,14 +221,15 @@ def fact_table_latest(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT
     Every input is first freed of exact repeats; partners and the two municipality lookups get
     nothing else.
     """
-    return fact_table(
+    return fact_from_rollup(
         latest_versions(tables["estabelecimentos"], ESTABLISHMENT_ID),
         latest_versions(tables["empresas"], (COMPANY_KEY,)),
-        tables["socios"].distinct(),
+        rollup_partners(tables["socios"].distinct()),
         latest_versions(tables["simples"], (COMPANY_KEY,)),
         tables["municipios_ibge"].distinct(),
         tables["municipios"].distinct(),
         rows_per_task=rows_per_task,
+        hot_source=tables["estabelecimentos"],
     )
 
 
