@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from cnpjlake.workspace import checkpoint
 
 MAX_ROUNDS = 200
 
@@ -18,16 +19,16 @@ def connected_components(edges: DataFrame, src: str = "a", dst: str = "b",
     """``node, label``: label is the smallest node of the node's component (undirected)."""
     both = (edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
             .union(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-            .where(F.col("a") != F.col("b")).distinct().checkpoint())
+            .where(F.col("a") != F.col("b")).distinct().transform(checkpoint))
     nodes = edges.select(F.col(src).alias("node")).union(edges.select(F.col(dst).alias("node"))).distinct()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = nodes.select("node", F.col("node").alias("label")).transform(checkpoint)
     for _ in range(max_rounds):
         from_neighbours = both.join(labels, both["a"] == labels["node"]).select(F.col("b").alias("node"), "label")
         proposed = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
         hop = proposed.select(F.col("node").alias("_l"), F.col("label").alias("_ll"))
         jumped = (proposed.join(hop, proposed["label"] == hop["_l"], "left")
                   .select("node", F.least(F.col("label"), F.coalesce(F.col("_ll"), F.col("label"))).alias("label"))
-                  .checkpoint())
+                  .transform(checkpoint))
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
             F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped

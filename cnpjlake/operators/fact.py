@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID, compose_key
-from cnpjlake.workspace import ensure_spark_checkpoint_dir
 from cnpjlake.functions.size import declared_size_label, observed_size_class
 from cnpjlake.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
@@ -28,6 +27,7 @@ from cnpjlake.operators.joins import (
     replicate_for_salts,
     salt_hot_rows,
 )
+from cnpjlake.workspace import checkpoint
 
 # Output column <- source column, in output order. Prefixes: a establishment, b company,
 # c partner roll-up, d tax regime, e municipality crosswalk, f municipality names.
@@ -188,9 +188,8 @@ def fact_from_rollup(
     )
     # Materialised once (it has at most rows / rows_per_task rows), so the four joins below share
     # it instead of each re-aggregating the establishments' key column.
-    ensure_spark_checkpoint_dir(establishments.sparkSession)
     counted = establishments if hot_source is None else hot_source
-    hot = F.broadcast(hot_keys(counted.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).checkpoint())
+    hot = F.broadcast(hot_keys(counted.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).transform(checkpoint))
     joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
                            hot, [COMPANY_KEY])
     # All three lookups join on (key, salt), so establishments are shuffled once.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cnpjlake.functions.keys import COMPANY_KEY
 from cnpjlake.operators.components import connected_components
 from cnpjlake.operators.partners import COMPANY_PARTNER
+from cnpjlake.workspace import checkpoint
 
 # Safety bound on rounds; each algorithm stops as soon as it converges.
 MAX_ROUNDS = 200
@@ -50,17 +51,17 @@ def ultimate_owners(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame
     Breadth-first search upward from all roots at once: ``visited`` holds (root, ancestor, depth)
     at first discovery, and only newly discovered pairs are expanded, so cycles end the search.
     """
-    up = edges.select(F.col("owned").alias("node"), F.col("owner").alias("next")).checkpoint()
+    up = edges.select(F.col("owned").alias("node"), F.col("owner").alias("next")).transform(checkpoint)
     frontier = edges.select(F.col("owned").alias("root"), F.col("owner").alias("node"),
-                            F.lit(1).alias("depth")).checkpoint()
+                            F.lit(1).alias("depth")).transform(checkpoint)
     visited = frontier
     for _ in range(max_rounds):
         step = (frontier.join(up, "node").select("root", F.col("next").alias("node"), (F.col("depth") + 1).alias("depth"))
                 .groupBy("root", "node").agg(F.min("depth").alias("depth")))
-        fresh = step.join(visited, ["root", "node"], "left_anti").checkpoint()
+        fresh = step.join(visited, ["root", "node"], "left_anti").transform(checkpoint)
         if fresh.limit(1).count() == 0:
             break
-        visited = visited.unionByName(fresh).checkpoint()
+        visited = visited.unionByName(fresh).transform(checkpoint)
         frontier = fresh
     has_owner = up.select("node").distinct()
     return (visited.join(has_owner, "node", "left_anti")
@@ -77,15 +78,15 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
     so stopping at ``delta < relative_error * (1 - damping)**2 / (damping * n)`` bounds every
     score's relative error by ``relative_error``.
     """
-    nodes = _nodes(edges).checkpoint()
+    nodes = _nodes(edges).transform(checkpoint)
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("root"), F.lit(0.0).alias("score"))
     tolerance = relative_error * (1.0 - damping) ** 2 / (damping * n)
     out_degree = edges.groupBy(F.col("owned").alias("node")).agg(F.count("*").alias("deg"))
     state = (nodes.join(out_degree, "node", "left")
-             .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("score")).checkpoint())
-    links = edges.select(F.col("owned").alias("node"), F.col("owner").alias("to")).checkpoint()
+             .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("score")).transform(checkpoint))
+    links = edges.select(F.col("owned").alias("node"), F.col("owner").alias("to")).transform(checkpoint)
     dangling = state.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = (state.where(F.col("deg") > 0).join(links, "node")
@@ -94,7 +95,7 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
         new_state = (state.join(flow, "node", "left")
                      .select("node", "deg", F.col("score").alias("_old"),
                              (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("score"))
-                     .checkpoint())
+                     .transform(checkpoint))
         # One job gives both the round's change and the next round's ownerless mass.
         change, dangling = new_state.agg(
             F.sum(F.abs(F.col("score") - F.col("_old"))),

@@ -15,6 +15,7 @@ from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.sources import fetch
 from cnpjlake.sources.registry import read_table
+from cnpjlake.workspace import checkpoint
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
@@ -24,7 +25,7 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
 def _parsed_once(spark: SparkSession, root: str) -> DataFrame:
     """Parsed pages, checkpointed so each page is parsed once however often it is used."""
     workspace.ensure_spark_checkpoint_dir(spark)
-    return _parsed(spark, root).checkpoint(eager=True)
+    return _parsed(spark, root).transform(checkpoint)
 
 
 def extract_links(spark: SparkSession, root: str) -> DataFrame:

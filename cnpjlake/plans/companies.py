@@ -8,6 +8,7 @@ from cnpjlake.operators import companies as company_ops
 from cnpjlake.operators import partners as partner_ops
 from cnpjlake.operators import tax_regime as tax_ops
 from cnpjlake.sources.registry import read_table
+from cnpjlake.workspace import checkpoint
 
 
 def capital_by_legal_form(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +211,7 @@ def predict_missing_size(spark: SparkSession, root: str) -> DataFrame:
     from cnpjlake.operators import size_model
 
     workspace.ensure_spark_checkpoint_dir(spark)
-    features = _size_features(spark, root).checkpoint()
+    features = _size_features(spark, root).transform(checkpoint)
     model = size_model.train(size_model.labelled(features))
     return size_model.predict(model, size_model.targets(features))
 
@@ -221,7 +222,7 @@ def size_model_holdout(spark: SparkSession, root: str) -> tuple[float, float]:
     from cnpjlake.operators import size_model
 
     workspace.ensure_spark_checkpoint_dir(spark)
-    return size_model.holdout_accuracy(_size_features(spark, root).checkpoint())
+    return size_model.holdout_accuracy(_size_features(spark, root).transform(checkpoint))
 
 
 def partner_entity_resolution(spark: SparkSession, root: str) -> DataFrame:

@@ -23,6 +23,7 @@ from cnpjlake.operators.merge import VersionedTable
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.streaming.sinks import VersionedSink, run_to_completion
+from cnpjlake.workspace import checkpoint
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -210,11 +211,11 @@ def static_fact_lookups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     roll-up computed once and checkpointed so micro-batches do not recompute it."""
     keys = ("CNPJ_BASICO",)
     return {
-        "empresas": fact_ops.latest_versions(tables["empresas"], keys).checkpoint(),
-        "rollup": fact_ops.rollup_partners(tables["socios"].distinct()).checkpoint(),
-        "simples": fact_ops.latest_versions(tables["simples"], keys).checkpoint(),
-        "municipios_ibge": tables["municipios_ibge"].distinct().checkpoint(),
-        "municipios": tables["municipios"].distinct().checkpoint(),
+        "empresas": fact_ops.latest_versions(tables["empresas"], keys).transform(checkpoint),
+        "rollup": fact_ops.rollup_partners(tables["socios"].distinct()).transform(checkpoint),
+        "simples": fact_ops.latest_versions(tables["simples"], keys).transform(checkpoint),
+        "municipios_ibge": tables["municipios_ibge"].distinct().transform(checkpoint),
+        "municipios": tables["municipios"].distinct().transform(checkpoint),
     }
 
 
