@@ -1,41 +1,25 @@
 """Streaming jobs over the registry's landing listing, page fetches and establishment loads.
 
-Each job reads its source as a stream, keeps its state in Spark's state store (checkpointed)
-and publishes its result through a ``VersionedSink`` after every micro-batch. Running a job
-again with the same folders resumes from the checkpoint.
+Each job reads its source as a stream, keeps its state either in Spark's state store or in a
+stored table committed per batch, and publishes its result through a ``VersionedSink`` after
+every micro-batch. Running a job again with the same folders resumes from the checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from cnpjlake.executor_code import ship_by_value
 from cnpjlake.functions.dates import parse_day_month_year_prefix
 from cnpjlake.functions.keys import ESTABLISHMENT_ID
 from cnpjlake.operators import fact as fact_ops
-from cnpjlake.operators.merge import VersionedTable
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
+from cnpjlake.operators.current import current_rows
+from cnpjlake.operators.merge import VersionedTable
 from cnpjlake.streaming.sinks import VersionedSink, run_to_completion
 from cnpjlake.workspace import checkpoint
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large keyed state (one entry per establishment) off the JVM heap, unless the
-    session already chose a state store provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
 
 # --- landing arrivals ------------------------------------------------------------------------
 
@@ -87,69 +71,39 @@ def release_alerts(spark: SparkSession, fetches: DataFrame, folder: str) -> Data
 
 # --- establishment counts --------------------------------------------------------------------
 
-_CURRENT_STATE = T.StructType([
-    T.StructField("load_us", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("municipality", T.StringType()),
-])
-_COUNT_DELTAS = T.StructType([
-    T.StructField("MUNICIPIO", T.StringType()),
-    T.StructField("SITUACAO_CADASTRAL", T.StringType()),
-    T.StructField("delta", T.LongType()),
-])
-
-
-def _rank(value) -> tuple:
-    """Ordering key with NULL lowest."""
-    return (0, "") if value is None or (isinstance(value, float) and pd.isna(value)) else (1, value)
-
-
-def _track_current(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per establishment id: keep the current (load, status, municipality) and emit count
-    changes (-1 for the old group, +1 for the new) only when the current row changes."""
-    old = state.get if state.exists else None
-    best = old
-    for batch in batches:
-        for load_us, status, municipality in zip(batch["load_us"], batch["SITUACAO_CADASTRAL"], batch["MUNICIPIO"]):
-            candidate = (int(load_us), None if pd.isna(status) else status,
-                         None if pd.isna(municipality) else municipality)
-            if best is None or tuple(map(_rank, candidate)) > tuple(map(_rank, best)):
-                best = candidate
-    if best is None or best == old:
-        return
-    state.update(best)
-    rows = [(best[2], best[1], 1)]
-    if old is not None:
-        rows.append((old[2], old[1], -1))
-    yield pd.DataFrame(rows, columns=["MUNICIPIO", "SITUACAO_CADASTRAL", "delta"])
+_COUNT_ORDER = ("DATA_CARGA", "SITUACAO_CADASTRAL", "MUNICIPIO")
 
 
 def establishment_counts(spark: SparkSession, loads: DataFrame, folder: str) -> DataFrame:
     """Live counts of current establishments per (municipality, status) from a stream of loads.
 
-    State per establishment id: its current row (latest load, then greatest status, then
-    greatest municipality). Only changes of the current row produce count deltas, so a late
-    older row never changes a count; each micro-batch adds its deltas to the stored counts.
+    Each micro-batch reduces its rows to one per establishment id (latest load, then greatest
+    status, then greatest municipality) and merges them into a stored narrow table of every
+    id's current row with the same ``max`` rule, so a late older row never wins. The counts are
+    then recomputed from that table and published. Everything runs on the JVM; the stored table
+    holds five short columns per id, and both it and the counts are committed per batch id, so a
+    rerun of a batch after a stop changes nothing.
     """
-    use_rocksdb_state(spark)
-    rows = loads.select(*ESTABLISHMENT_ID, "SITUACAO_CADASTRAL", "MUNICIPIO",
-                        F.unix_micros("DATA_CARGA").alias("load_us"))
-    deltas = rows.groupBy(*ESTABLISHMENT_ID).applyInPandasWithState(
-        _track_current, _COUNT_DELTAS, _CURRENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    narrow = loads.select(*ESTABLISHMENT_ID, *_COUNT_ORDER)
+    current = VersionedTable(spark, f"{folder}/current")
     keys = ["MUNICIPIO", "SITUACAO_CADASTRAL"]
 
     def update(batch: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
-        change = batch.groupBy(*keys).agg(F.sum("delta").alias("n_establishments"))
-        if previous is not None:
-            change = previous.unionByName(change)
-        return change.groupBy(*keys).agg(F.sum("n_establishments").cast("bigint").alias("n_establishments"))
+        key = f"{batch_id:012d}"
+        if key not in current.committed_batches():
+            reduced = current_rows(batch, ESTABLISHMENT_ID, _COUNT_ORDER)
+            stored = current.read()
+            merged = reduced if stored is None else current_rows(stored.unionByName(reduced), ESTABLISHMENT_ID,
+                                                                 _COUNT_ORDER)
+            current.commit(key, merged)
+        return current.read().groupBy(*keys).agg(F.count("*").alias("n_establishments"))
 
     sink = VersionedSink(spark, f"{folder}/result", update)
-    run_to_completion(deltas, sink, f"{folder}/checkpoint", output_mode="append")
+    run_to_completion(narrow, sink, f"{folder}/checkpoint", output_mode="append")
     out = sink.read()
     if out is None:
         return spark.createDataFrame([], "MUNICIPIO string, SITUACAO_CADASTRAL string, n_establishments bigint")
-    return out.where(F.col("n_establishments") > 0)
+    return out
 
 
 # --- fact upsert -----------------------------------------------------------------------------
@@ -218,5 +172,3 @@ def static_fact_lookups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "municipios": tables["municipios"].distinct().transform(checkpoint),
     }
 
-
-ship_by_value(__name__)
