@@ -173,8 +173,9 @@ def fetch_planned_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_listing_pages(spark: SparkSession, root: str, timeout: float = 60.0) -> DataFrame:
-    """Fetch each tracked source's page (its most recently fetched url) and append the results
-    as new page fetches with fresh ids after the largest existing one."""
+    """Fetch each tracked source's page (its most recently fetched url) and return the results as
+    new page fetches, with fresh ids after the largest existing one, ready to append to the
+    page-fetch table."""
     pages = read_table(spark, root, "paginas")
     sources = pages.groupBy("source_id").agg(F.max_by("url", F.struct("fetched_at", "fetch_id")).alias("url"))
     folder = workspace.fresh_run_folder(spark, "page-fetch")
