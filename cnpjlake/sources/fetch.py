@@ -12,6 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import json
+import time
+import urllib.error
 import urllib.request
 import uuid
 from collections.abc import Iterator
@@ -48,6 +50,26 @@ def _marker_name(target: str) -> str:
     return hashlib.sha1(target.encode("utf-8")).hexdigest() + ".json"
 
 
+def _transient(error: BaseException) -> bool:
+    """Worth another try: server-side HTTP errors and timeouts (not missing hosts or files)."""
+    if isinstance(error, urllib.error.HTTPError):
+        return error.code >= 500
+    if isinstance(error, urllib.error.URLError):
+        return isinstance(error.reason, TimeoutError)
+    return isinstance(error, TimeoutError)
+
+
+def with_retries(action, attempts: int = 3, backoff_s: float = 1.0):
+    """Run ``action()``; on a transient error try again after 1x, 2x, ... ``backoff_s``."""
+    for attempt in range(1, attempts + 1):
+        try:
+            return action()
+        except Exception as error:
+            if attempt == attempts or not _transient(error):
+                raise
+            time.sleep(backoff_s * attempt)
+
+
 def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float) -> int:
     """Stream ``url`` to ``target`` through a temporary name; return the bytes written."""
     parent = target.rsplit("/", 1)[0]
@@ -89,7 +111,7 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
                     n_bytes = json.loads(f.read().decode("utf-8"))["n_bytes"]
             else:
                 try:
-                    n_bytes = copy_url(url, filesystem, full_target, timeout)
+                    n_bytes = with_retries(lambda: copy_url(url, filesystem, full_target, timeout))
                     state_fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
                     with state_fs.open_output_stream(marker) as f:
                         f.write(json.dumps({"target": target, "n_bytes": n_bytes}).encode("utf-8"))

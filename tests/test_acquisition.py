@@ -184,3 +184,26 @@ def test_run_page_as_of_rules(spark):
     ], "run_id bigint, source_id bigint, requested_at timestamp")
     got = {r.run_id: r.fetch_id for r in refresh_ops.run_pages(requests, pages).collect()}
     assert got == {10: 4, 11: 3, 12: 1, 13: None, 14: 8, 15: None}
+
+
+def test_retries_only_transient_errors():
+    import urllib.error
+
+    calls = []
+
+    def flaky():
+        calls.append(1)
+        if len(calls) < 3:
+            raise urllib.error.HTTPError("u", 503, "busy", {}, None)
+        return 7
+
+    assert fetch.with_retries(flaky, attempts=3, backoff_s=0) == 7 and len(calls) == 3
+    missing = []
+
+    def gone():
+        missing.append(1)
+        raise urllib.error.HTTPError("u", 404, "missing", {}, None)
+
+    with pytest.raises(urllib.error.HTTPError):
+        fetch.with_retries(gone, attempts=3, backoff_s=0)
+    assert len(missing) == 1
