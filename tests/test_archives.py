@@ -41,6 +41,7 @@ def test_corrupt_archive_fails_its_row_only(spark, tmp_path):
     lake = tmp_path / "lake"
     folder = lake / "landing/1/RAW/Socios"
     folder.mkdir(parents=True)
+    # A deliberately corrupted archive and a valid one with a partner row, both made up for the test.
     (folder / "RFB_SOCIOS_0.zip").write_bytes(b"this is not a zip archive")
     with zipfile.ZipFile(folder / "RFB_SOCIOS_1.zip", "w") as z:
         z.writestr("a.csv", '"00000001";"2";"ANA";"***123456**";"49";"20200101";"";"***000000**";"";"00";"4"\n')
