@@ -81,6 +81,7 @@ def test_size_rules(spark):
 
 
 def test_rollup_edge_cases(spark):
+    # Partner rows made up for the test.
     partners = spark.createDataFrame(
         [("1", "B", "x", "2"), ("1", "A", "x", "2"), ("1", "A", "y", "2"), ("1", None, None, "1"),
          ("2", None, "z", "2"), ("3", "ANA ", "w", "2"), ("3", "ANA", "w", "2")],
