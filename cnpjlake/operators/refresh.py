@@ -201,3 +201,16 @@ def release_history(pages: DataFrame, release_dates: DataFrame) -> DataFrame:
         .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"),
              F.count("*").alias("n_fetches"))
     )
+
+
+def landing_lag(staleness: DataFrame) -> DataFrame:
+    """Per source and file group, over its requests: how many found the group stale, and how
+    many days the landed files trailed the announced release (requests with both dates)."""
+    lag = F.datediff(F.col("release_date"), F.col("landed_date"))
+    return staleness.groupBy("source_id", "file_group").agg(
+        F.count("*").alias("n_requests"),
+        F.count(F.when(F.col("is_stale"), True)).alias("n_stale"),
+        F.count(lag).alias("n_dated"),
+        F.max(lag).alias("max_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+    )

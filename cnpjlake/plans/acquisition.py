@@ -108,6 +108,11 @@ def refresh_signal(spark: SparkSession, root: str) -> DataFrame:
     return refresh_ops.refresh_signal(detect_stale(spark, root))
 
 
+def landing_lag_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """How far each source's landed files trail its announced releases, per file group."""
+    return refresh_ops.landing_lag(detect_stale(spark, root))
+
+
 def page_fetch_health(spark: SparkSession, root: str) -> DataFrame:
     """How each source's page fetches went."""
     parsed = _parsed_once(spark, root)
@@ -322,6 +327,11 @@ REFRESH_SIGNAL_SQL = _with("SELECT run_id, source_id, signal FROM signals")
 REFRESH_REGISTRY_RUN_SQL = _with("""
 SELECT p.run_id, p.source_id, p.file_group, p.name, p.url, p.target_path, s.signal
 FROM plan p JOIN signals s ON s.run_id = p.run_id""")
+LANDING_LAG_BY_GROUP_SQL = _with("""
+SELECT source_id, file_group, count(*) AS n_requests, count(*) FILTER (WHERE is_stale) AS n_stale,
+  count(release_date - landed_date) AS n_dated, CAST(max(release_date - landed_date) AS INTEGER) AS max_lag_days,
+  avg(release_date - landed_date) AS avg_lag_days
+FROM stale GROUP BY source_id, file_group""")
 PAGE_FETCH_HEALTH_SQL = _with("""
 SELECT g.source_id, count(*) AS n_fetches,
   count(*) FILTER (WHERE g.status_code = 200) AS n_ok,

@@ -18,6 +18,7 @@ SQL_CHECKED = [
     "extract_links", "extract_release_date", "route_links", "resolve_dimensions", "build_manifest",
     "count_files", "landed_dates", "landed_file_inventory", "parse_run_requests", "detect_stale",
     "plan_downloads", "refresh_signal", "page_fetch_health", "release_history_per_source",
+    "landing_lag_by_group",
 ]
 
 
