@@ -256,3 +256,32 @@ def activity_code_coverage(estab: DataFrame, activities: DataFrame) -> DataFrame
                                 .withColumn("in_catalog", F.lit(True)))
     return counts.join(catalog, "code", "left").select(
         "code", F.coalesce("in_catalog", F.lit(False)).alias("in_catalog"), "n_principal", "n_secondary")
+
+
+def fact_coverage_by_load(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per establishment load day and fact lookup: establishment rows, and how many of them find
+    a matching lookup key. A load whose match rate drops is likely partial.
+
+    Establishments are first counted per (day, key), so each join sees one row per key and day.
+    """
+    estab = tables["estabelecimentos"]
+    day = utc_date(F.col("DATA_CARGA")).alias("load_day")
+    by_company = estab.groupBy(day, F.col(COMPANY_KEY).alias("k")).agg(F.count("*").alias("_n"))
+    by_municipality = estab.groupBy(day, F.col("MUNICIPIO").alias("k")).agg(F.count("*").alias("_n"))
+    specs = (("empresas", COMPANY_KEY, by_company), ("socios", COMPANY_KEY, by_company),
+             ("simples", COMPANY_KEY, by_company), ("municipios_ibge", "cd_rfb", by_municipality),
+             ("municipios", "COD", by_municipality))
+    parts = []
+    for name, key, counts in specs:
+        keys = tables[name].where(F.col(key).isNotNull()).select(F.col(key).alias("k")).distinct() \
+            .withColumn("_hit", F.lit(True))
+        joined = counts.join(keys, "k", "left")
+        parts.append(joined.groupBy("load_day").agg(
+            F.sum("_n").cast("bigint").alias("n_rows"),
+            F.sum(F.when(F.col("_hit"), F.col("_n")).otherwise(0)).cast("bigint").alias("n_matched"),
+        ).select("load_day", F.lit(name).alias("lookup"), "n_rows", "n_matched",
+                 (F.col("n_rows") - F.col("n_matched")).alias("n_unmatched")))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

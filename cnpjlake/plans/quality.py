@@ -26,6 +26,11 @@ def join_lookup_coverage(spark: SparkSession, root: str) -> DataFrame:
     return ops.join_lookup_coverage(read_tables(spark, root, FACT_INPUTS))
 
 
+def fact_coverage_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Per establishment load day and fact lookup, rows that find a match and rows that do not."""
+    return ops.fact_coverage_by_load(read_tables(spark, root, FACT_INPUTS))
+
+
 def lookup_key_multiplicity(spark: SparkSession, root: str) -> DataFrame:
     """Lookup keys held by two or more rows and the establishment rows they affect."""
     return ops.lookup_key_multiplicity(read_tables(spark, root, FACT_INPUTS))
@@ -135,6 +140,22 @@ LEFT JOIN lk l ON l.lookup = n.lookup AND l.k = CASE WHEN n.by_company THEN e.CN
 GROUP BY n.lookup
 """
 
+FACT_COVERAGE_BY_LOAD_SQL = """
+WITH e AS (SELECT CAST(DATA_CARGA AT TIME ZONE 'UTC' AS DATE) AS load_day, CNPJ_BASICO, MUNICIPIO FROM estabelecimentos),
+k AS (
+  SELECT DISTINCT 'empresas' AS lookup, CNPJ_BASICO AS key FROM empresas WHERE CNPJ_BASICO IS NOT NULL
+  UNION ALL SELECT DISTINCT 'socios', CNPJ_BASICO FROM socios WHERE CNPJ_BASICO IS NOT NULL
+  UNION ALL SELECT DISTINCT 'simples', CNPJ_BASICO FROM simples WHERE CNPJ_BASICO IS NOT NULL
+  UNION ALL SELECT DISTINCT 'municipios_ibge', cd_rfb FROM municipios_ibge WHERE cd_rfb IS NOT NULL
+  UNION ALL SELECT DISTINCT 'municipios', COD FROM municipios WHERE COD IS NOT NULL),
+names(lookup, by_company) AS (VALUES ('empresas', true), ('socios', true), ('simples', true),
+  ('municipios_ibge', false), ('municipios', false))
+SELECT e.load_day, n.lookup, count(*) AS n_rows, count(k.key) AS n_matched, count(*) - count(k.key) AS n_unmatched
+FROM e CROSS JOIN names n
+LEFT JOIN k ON k.lookup = n.lookup AND k.key = CASE WHEN n.by_company THEN e.CNPJ_BASICO ELSE e.MUNICIPIO END
+GROUP BY e.load_day, n.lookup
+"""
+
 LOOKUP_KEY_MULTIPLICITY_SQL = "\nUNION ALL\n".join(
     f"""SELECT '{t}' AS lookup, k.key_value, k.n_rows, k.n_distinct_rows,
   (SELECT count(*) FROM estabelecimentos e WHERE e.{ek} = k.key_value) AS n_establishment_rows

@@ -26,7 +26,7 @@ REPORTS = [
         "simples_active_on_date", "mei_exclusions_by_month")
 ] + [
     (quality, name) for name in (
-        "validate_registry_inputs", "duplicate_rows_report", "join_lookup_coverage",
+        "validate_registry_inputs", "duplicate_rows_report", "join_lookup_coverage", "fact_coverage_by_load",
         "lookup_key_multiplicity", "municipality_code_gaps", "municipality_uf_mismatch",
         "registry_date_validity", "load_file_breakdown", "activity_code_coverage",
         "active_by_municipality_size", "fact_by_ibge_municipality", "activity_division_by_municipality")
