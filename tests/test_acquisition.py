@@ -208,3 +208,25 @@ def test_retries_only_transient_errors():
     with pytest.raises(urllib.error.HTTPError):
         fetch.with_retries(gone, attempts=3, backoff_s=0)
     assert len(missing) == 1
+
+
+def test_fetch_pages_over_file_urls(spark, small_root, tmp_path):
+    rows = spark.read.parquet(os.path.join(small_root, "pages.parquet")).select("page_id", "html").collect()[:3]
+    sources = []
+    for r in rows:
+        path = tmp_path / f"page{r.page_id}.html"
+        path.write_bytes(r.html.encode("utf-8"))
+        sources.append((int(r.page_id), path.as_uri()))
+    sources.append((999, (tmp_path / "missing.html").as_uri()))
+    df = spark.createDataFrame(sources, "source_id bigint, url string")
+    got = {r.source_id: r for r in fetch.fetch_pages(df, parallelism=2).collect()}
+    for r in rows:
+        assert got[r.page_id].html == r.html and got[r.page_id].status_code == 200
+        assert got[r.page_id].error is None and got[r.page_id].fetched_at is not None
+    assert got[999].html is None and got[999].error is not None
+
+
+def test_dense_ids_are_consecutive(spark):
+    df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "k")
+    ids = sorted(r.row_id for r in fetch.dense_ids(df, 41, "k").collect())
+    assert ids == list(range(41, 1041))
