@@ -22,7 +22,7 @@ from cnpjlake.functions.size import declared_size_label, observed_size_class
 from cnpjlake.operators.joins import (
     DEFAULT_BROADCAST_ROWS,
     DEFAULT_ROWS_PER_TASK,
-    checked_broadcast,
+    checked_broadcasts,
     hot_keys,
     replicate_for_salts,
     salt_hot_rows,
@@ -116,10 +116,8 @@ def join_municipalities(estab: DataFrame, codes: DataFrame, names: DataFrame,
     """
     e = codes.select(F.col("cd_rfb").alias("a_MUNICIPIO"), F.col("cd7_ibge").alias("e_cd7_ibge"))
     f = names.select(F.col("COD").alias("a_MUNICIPIO"), F.col("DESCRICAO").alias("f_DESCRICAO"))
-    return (
-        estab.join(checked_broadcast(e, max_broadcast_rows), "a_MUNICIPIO", "left")
-        .join(checked_broadcast(f, max_broadcast_rows), "a_MUNICIPIO", "left")
-    )
+    e, f = checked_broadcasts([e, f], max_broadcast_rows)
+    return estab.join(e, "a_MUNICIPIO", "left").join(f, "a_MUNICIPIO", "left")
 
 
 def project_fact(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:

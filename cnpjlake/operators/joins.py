@@ -32,6 +32,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
+def checked_broadcasts(dfs: list[DataFrame], max_rows: int = DEFAULT_BROADCAST_ROWS) -> list[DataFrame]:
+    """``checked_broadcast`` for several lookups with a single bounded counting job."""
+    limited = [df.limit(max_rows + 1).select(F.lit(i).alias("_i")) for i, df in enumerate(dfs)]
+    union = limited[0]
+    for part in limited[1:]:
+        union = union.unionByName(part)
+    sizes = {r["_i"]: r["count"] for r in union.groupBy("_i").count().collect()}
+    return [F.broadcast(df) if sizes.get(i, 0) <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFrame:
     """Keys with more than ``rows_per_task`` rows and the number of salts each needs."""
     return (
