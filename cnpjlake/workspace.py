@@ -12,34 +12,46 @@ import tempfile
 import uuid
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 
 _CONF_KEY = "spark.checkpoint.dir"
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for a remote (Spark Connect) session."""
+    try:
+        return spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, creating one only for local sessions."""
+    context = _context(spark)
     configured = spark.conf.get(_CONF_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    master = spark.sparkContext.master
+    master = context.master if context is not None else spark.conf.get("spark.master", "")
     if not master.startswith("local"):
         raise RuntimeError(
             f"{_CONF_KEY} is not set; point it at shared storage before running jobs that write"
         )
     folder = tempfile.mkdtemp(prefix="cnpjlake-")
     spark.conf.set(_CONF_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
+    if context is not None:
+        context.setCheckpointDir(folder)
     return folder
 
 
 def ensure_spark_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint()`` has a directory; return it."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    context = _context(spark)
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root
 
 
