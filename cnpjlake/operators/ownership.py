@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from cnpjlake.functions.keys import COMPANY_KEY
 from cnpjlake.operators.components import connected_components
 from cnpjlake.operators.partners import COMPANY_PARTNER
-from cnpjlake.workspace import checkpoint
+from cnpjlake.workspace import checkpoint, fresh_run_folder, materialize
 
-# Safety bound on rounds; each algorithm stops as soon as it converges.
-MAX_ROUNDS = 200
 DAMPING = 0.85
 
 
@@ -36,47 +34,50 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("owner").alias("node")).union(edges.select(F.col("owned").alias("node"))).distinct()
 
 
-def corporate_groups(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def corporate_groups(edges: DataFrame) -> DataFrame:
     """Connected components of the undirected ownership graph: ``root, group_id, group_size``,
     the group id being the smallest root of the component."""
-    labels = connected_components(edges, "owner", "owned", max_rounds)
+    labels = connected_components(edges, "owner", "owned")
     sizes = labels.groupBy("label").agg(F.count("*").alias("group_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("root"), F.col("label").alias("group_id"),
                                               "group_size")
 
 
-def ultimate_owners(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def ultimate_owners(edges: DataFrame) -> DataFrame:
     """For every owned root, the ownerless roots reachable upward and the fewest steps to each.
 
-    Breadth-first search upward from all roots at once: ``visited`` holds (root, ancestor, depth)
-    at first discovery, and only newly discovered pairs are expanded, so cycles end the search.
+    Breadth-first search downward from the ownerless roots, so every pair it keeps is a result row
+    and rings of companies that own each other are only entered from outside. Only newly found
+    pairs are expanded and written; the search ends when a step finds none.
     """
-    up = edges.select(F.col("owned").alias("node"), F.col("owner").alias("next")).transform(checkpoint)
-    frontier = edges.select(F.col("owned").alias("root"), F.col("owner").alias("node"),
-                            F.lit(1).alias("depth")).transform(checkpoint)
-    visited = frontier
-    for _ in range(max_rounds):
-        step = (frontier.join(up, "node").select("root", F.col("next").alias("node"), (F.col("depth") + 1).alias("depth"))
-                .groupBy("root", "node").agg(F.min("depth").alias("depth")))
-        fresh = step.join(visited, ["root", "node"], "left_anti").transform(checkpoint)
-        if fresh.limit(1).count() == 0:
-            break
-        visited = visited.unionByName(fresh).transform(checkpoint)
-        frontier = fresh
-    has_owner = up.select("node").distinct()
-    return (visited.join(has_owner, "node", "left_anti")
-            .select("root", F.col("node").alias("ultimate_owner"), F.col("depth").cast("int")))
-
-
-def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: float = 1e-6,
-                   max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    spark = edges.sparkSession
+    down = materialize(edges.select(F.col("owner").alias("node"), F.col("owned").alias("next")), "owners")
+    tops = down.select("node").distinct().join(down.select(F.col("next").alias("node")), "node", "left_anti")
+    frontier = (tops.join(down, "node")
+                .select(F.col("next").alias("root"), F.col("node").alias("ultimate_owner")).distinct())
+    folder, depth = fresh_run_folder(spark, "owners"), 1
+    while True:
+        step_folder = f"{folder}/depth={depth}"
+        frontier.write.parquet(step_folder)
+        newest = spark.read.schema("root string, ultimate_owner string").parquet(step_folder)
+        found = spark.read.schema("root string, ultimate_owner string, depth int").parquet(folder)
+        if newest.isEmpty():
+            return found
+        frontier = (newest.withColumnRenamed("root", "node").join(down, "node")
+                    .select(F.col("next").alias("root"), "ultimate_owner").distinct()
+                    .join(found, ["root", "ultimate_owner"], "left_anti"))
+        depth += 1
+
+
+def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: float = 1e-6) -> DataFrame:
     """Stationary probability of a walker that moves from a company to one of its owners
     (probability ``damping``) or jumps anywhere; ownerless nodes always jump. Sums to 1.
 
     Power iteration. The error left after a round whose total absolute change is ``delta`` is
     at most ``delta * damping / (1 - damping)``, and no score is below ``(1 - damping) / n``,
     so stopping at ``delta < relative_error * (1 - damping)**2 / (damping * n)`` bounds every
-    score's relative error by ``relative_error``.
+    score's relative error by ``relative_error``. Rounds also end once the change no longer
+    shrinks, which happens only at the precision of the numbers themselves.
     """
     nodes = _nodes(edges).transform(checkpoint)
     n = nodes.count()
@@ -88,7 +89,8 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
              .select("node", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("score")).transform(checkpoint))
     links = edges.select(F.col("owned").alias("node"), F.col("owner").alias("to")).transform(checkpoint)
     dangling = state.where(F.col("deg") == 0).agg(F.sum("score")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    last_change = float("inf")
+    while True:
         flow = (state.where(F.col("deg") > 0).join(links, "node")
                 .groupBy(F.col("to").alias("node")).agg(F.sum(F.col("score") / F.col("deg")).alias("inflow")))
         base = (1.0 - damping) / n + damping * dangling / n
@@ -103,8 +105,9 @@ def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: f
         ).first()
         change, dangling = change or 0.0, dangling or 0.0
         state = new_state.drop("_old")
-        if change < tolerance:
+        if change < tolerance or (change >= last_change and change < 1e-12):
             break
+        last_change = change
     return state.select(F.col("node").alias("root"), "score")
 
 

@@ -85,3 +85,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     out = cached.checkpoint(eager=True)
     cached.unpersist()
     return out
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder and return the written table.
+
+    Like ``checkpoint`` it cuts the lineage on storage that survives a lost executor; the result
+    also has file sizes, so small tables are broadcast in later joins.
+    """
+    folder = fresh_run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -80,6 +80,14 @@ def test_small_graphs_with_cycles(spark):
     _check(spark, edges)
 
 
+def test_long_ownership_chain(spark):
+    names = [f"{i:08d}" for i in range(211)]
+    df = spark.createDataFrame(list(zip(names, names[1:])), "owner string, owned string")
+    assert {(r.group_id, r.group_size) for r in ops.corporate_groups(df).collect()} == {(names[0], 211)}
+    got = {(r.root, r.ultimate_owner, r.depth) for r in ops.ultimate_owners(df.where("owned < '00000020'")).collect()}
+    assert got == {(names[i], names[0], i) for i in range(1, 20)}
+
+
 def test_edges_from_partner_rows(spark):
     rows = [("00000002", "1", "00000001000191"), ("00000002", "1", "00000001000191"),
             ("00000003", "1", "000000030001"), ("00000004", "2", "00000001000191"),
