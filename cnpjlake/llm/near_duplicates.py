@@ -7,10 +7,10 @@ coordinates put documents into buckets; two linked documents share no bucket wit
 most 5 in a million, and only there.
 
 Documents with equal sets form one class and go on as one. Within a bucket all classes are compared
-with the smallest first, so a large group of near copies costs one comparison per copy. Only buckets
-that still hold classes of different groups go on: each turn draws sixteen times as many classes to
-compare all others with, until each pair is either compared or known to be in one group. No pair of
-a bucket is left out, and groups in which everything is alike never make all their pairs.
+with the smallest first, so a large group of near copies costs one comparison per copy. Classes of
+buckets that then still hold several groups, such as texts around one common passage, are compared
+by their rarest shingles: linked sets share one of those, while a passage that many texts have in
+common brings none together. Only pairs of different groups are compared there, and all of them.
 
 Defined results: a text without words has no shingles and no links; a row without ``doc_id`` takes
 no part and is kept; rows that repeat a ``doc_id`` count as that document, each with its own text;
@@ -39,6 +39,8 @@ BANDS, ROWS = 32, 4
 MIN_PERCENT = 75
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BLOCK = 1024
+_CELLS = 1 << 18
+_PAIR = T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -106,32 +108,64 @@ def _linked(pairs: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
+def _confirmed(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The links among the candidate pairs ``a, b``."""
+    left = texts.select(F.col("class").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("class").alias("b"), F.col("text").alias("text_b"))
+    return materialize(pairs.distinct().join(right, "b").join(left, "a").mapInPandas(_linked, _PAIR), "links")
+
+
+def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """``rows`` with the group that the links so far give each class; one without links is its own."""
+    labels = connected_components(links).withColumnRenamed("node", "class")
+    return rows.join(labels, "class", "left").withColumn("label", F.coalesce("label", "class"))
+
+
+def _rarest(texts: DataFrame) -> DataFrame:
+    """``class, size, key, place``: of each set, the shingles of which linked sets share one.
+
+    Any common order of all shingles would do. This one puts frequent shingles last, by counts in a
+    table of fixed size, which is all that reaches the driver.
+    """
+    @F.pandas_udf(T.ArrayType(T.IntegerType()))
+    def cells(column: pd.Series) -> pd.Series:
+        return column.map(lambda text: (document_shingles(text) % np.uint64(_CELLS)).astype(np.int32))
+
+    counts = np.zeros(_CELLS, np.int64)
+    for row in texts.select(F.explode(cells("text")).alias("cell")).groupBy("cell").count().toLocalIterator():
+        counts[row[0]] = row[1]
+
+    def rare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, text in zip(batch["class"], batch["text"]):
+                shingles = document_shingles(text)
+                order = np.lexsort((shingles, counts[shingles % np.uint64(_CELLS)]))
+                kept = order[:len(order) - -(-MIN_PERCENT * len(order) // 100) + 1]
+                yield pd.DataFrame({"class": name, "size": len(order), "key": shingles[kept].astype(np.int64), "place": np.arange(len(kept))})
+
+    return texts.select("class", "text").mapInPandas(rare, T.StructType([T.StructField(c, T.LongType()) for c in ("class", "size", "key", "place")]))
+
+
 def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
-    """Enough links ``a, b`` between classes to join everything that the buckets' pairs join."""
-    spark, links, labels, turn = buckets.sparkSession, None, None, 0
-    live = buckets.select("key", F.col("class"), F.col("class").alias("label"), "first", "size")
-    while True:
-        centre = (F.col("class") == F.col("first")) if turn == 0 else (
-            F.pmod(F.xxhash64("key", "class", F.lit(turn)), F.greatest(F.lit(1), F.floor(F.col("size") / 16 ** turn))) == 0)
-        centres = live.where(centre).select("key", F.col("class").alias("a"), F.col("label").alias("label_a"))
-        pairs = (live.join(centres, "key").where(F.col("label") != F.col("label_a"))
-                 .select(F.least("a", "class").alias("a"), F.greatest("a", "class").alias("b")).distinct())
-        confirmed = materialize(
-            pairs.join(texts.select(F.col("class").alias("b"), F.col("text").alias("text_b")), "b")
-            .join(texts.select(F.col("class").alias("a"), F.col("text").alias("text_a")), "a")
-            .mapInPandas(_linked, T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])), "links")
-        links = confirmed if links is None else links.unionByName(confirmed)
-        if turn and live.where(F.col("size") > 16 ** turn).isEmpty():
-            return links
-        labels = materialize(connected_components(links).withColumnRenamed("node", "class"), "links")
-        # The first class of a bucket has been compared with all others by now.
-        joined = (live.where(F.col("class") != F.col("first")).drop("label").join(labels, "class", "left")
-                  .withColumn("label", F.coalesce("label", "class")))
-        split = joined.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-        live = materialize(joined.join(split, "key").select("key", "class", "label", "first", "size"), "links")
-        if live.isEmpty():
-            return links
-        turn += 1
+    """Enough links ``a, b`` between classes to join all that are linked, directly or by others."""
+    first = _confirmed(buckets.where("class <> first").select(F.col("first").alias("a"), F.col("class").alias("b")), texts)
+    now = _labelled(buckets.select("key", "class"), first)
+    mixed = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+    unsettled = materialize(_labelled(now.join(mixed, "key").select("class").distinct(), first), "unsettled")
+    if unsettled.isEmpty():
+        return first
+    rare = materialize(_rarest(texts.join(unsettled.select("class"), "class")).join(unsettled, "class"), "unsettled")
+    # The largest group of a key needs no comparison with itself: one side of a pair is always outside it.
+    groups = rare.groupBy("key", "label").count().groupBy("key").agg(
+        F.max(F.struct("count", "label"))["label"].alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    rare = rare.join(groups.drop("groups"), "key")
+    x, y = rare.where("label <> largest").alias("x"), rare.alias("y")
+    # What follows the first shared shingle bounds the intersection, which linked sets need at least 3/7 of both sizes for.
+    most = F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
+                   & ((100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col("x.size") + F.col("y.size"))))
+    second = _confirmed(pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), texts)
+    return first.unionByName(second)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
