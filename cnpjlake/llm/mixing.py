@@ -26,11 +26,12 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cnpjlake.llm.tables import free_name, read
+from cnpjlake.workspace import materialize
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
-WORDS_PER_BLOCK = 50_000
-WORDS_PER_SHARD = 2_000_000
+WORDS_PER_BLOCK = 200_000
+WORDS_PER_SHARD = 8_000_000
 MOST_LEVELS = 20
 SEED = 7
 
@@ -75,65 +76,73 @@ def _dealt_shards(blocks: DataFrame, levels: int) -> DataFrame:
     return blocks
 
 
-def mixture(docs: DataFrame) -> DataFrame:
-    """``docs`` with a column ``_mix``: size, source_size, target, taken, shard and place of each row."""
-    own = docs.select("source", n_words("text").alias("size"), "doc_id")
-    sources = source_targets(own)
-    words = own.agg(F.sum("size")).first()[0] or 0
-    levels = min(MOST_LEVELS, max(0, int(words / WORDS_PER_SHARD)).bit_length())
-
-    def in_blocks(rows: DataFrame, source: str, size: str, extra: str) -> DataFrame:
-        """Adds to ``extra`` the source's figures, the block and the row's random order."""
-        plan = sources.select(F.col("source").alias("_source"), F.struct("source_size", "target", "blocks").alias("_plan"))
-        return (rows.join(plan, F.col(source).eqNullSafe(F.col("_source"))).drop("_source")
-                .withColumn(extra, F.struct("_plan.*", F.pmod(_random("doc_id"), F.col("_plan.blocks")).alias("block"),
-                                            F.xxhash64("doc_id", size, F.lit(SEED + 1)).alias("order"))).drop("_plan"))
-
-    keyed = in_blocks(own, "source", "size", "b").select("source", "size", "doc_id", "b.*")
-    rest = F.col("target") - F.floor(F.col("target") / F.greatest("source_size", F.lit(1))) * F.col("source_size")
-    blocks = keyed.groupBy("source", "block").agg(F.sum("size").alias("words"), F.first(rest).alias("rest"))
+def _order(size: Column) -> Column:
+    """The random order of documents within their block."""
+    return F.struct(F.xxhash64("doc_id", size, F.lit(SEED + 1)), F.col("doc_id"), size.alias("size"))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """Adds ``_plan``, the figures of the row's source, and ``_block``."""
+    plan = sources.select(F.col("source").alias("_source"), F.struct("source_size", "target", "blocks").alias("_plan"))
+    return (rows.join(plan, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
+            .withColumn("_block", F.pmod(_random("doc_id"), F.col("_plan.blocks"))))
+
+
+def _drawn_blocks(keyed: DataFrame, levels: int) -> DataFrame:
+    """``source, block, shard, last, fill``: what is drawn of each block, besides whole passes.
+
+    That is every document up to ``last`` in the block's order, and the document ``fill``.
+    """
+    passes = F.floor(F.col("_plan.target") / F.greatest(F.col("_plan.source_size"), F.lit(1)))
+    blocks = keyed.groupBy("source", "_block").agg(
+        F.sum("size").alias("words"), F.first(F.col("_plan.target") - passes * F.col("_plan.source_size")).alias("rest")).withColumnRenamed("_block", "block")
     before = F.sum("words").over(W.partitionBy("source").orderBy(_random("source", "block"), "block").rowsBetween(W.unboundedPreceding, -1))
-    blocks = _dealt_shards(blocks.withColumn("before", F.coalesce(before, F.lit(0))), levels).drop("words")
-
-    def drawn(rows: DataFrame, key: list[Column], order: list[Column], size: Column, plan: Column) -> tuple[Column, Column]:
-        """Whether the part still has room for a row, and the row's place in its block."""
-        window = W.partitionBy(*key).orderBy(*order)
-        return plan["before"] + F.sum(size).over(window.rowsBetween(W.unboundedPreceding, 0)) <= plan["rest"], F.row_number().over(window)
-
-    def with_blocks(rows: DataFrame, source: str, extra: str) -> DataFrame:
-        known = blocks.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.struct("before", "rest", "shard").alias("_at"))
-        return rows.join(known, F.col(source).eqNullSafe(F.col("_source")) & (F.col(extra)["block"] == F.col("_block"))).drop("_source", "_block")
-
-    def ranked(rows: DataFrame, source: str, size: str, extra: str) -> DataFrame:
-        rows = with_blocks(in_blocks(rows, source, size, extra), source, extra)
-        fits, place = drawn(rows, [F.col(source), F.col(extra)["block"]], [F.col(extra)["order"], F.col("doc_id"), F.col(size)], F.col(size), F.col("_at"))
-        return rows.withColumn("_fits", fits).withColumn("_place", place)
-
-    narrow = ranked(own, "source", "size", "b")
-    gaps = narrow.groupBy("source").agg((F.first("_at.rest") - F.coalesce(F.sum(F.when(F.col("_fits"), F.col("size"))), F.lit(0))).alias("gap"))
-    gaps = gaps.select(F.col("source").alias("_source"), "gap")
-    fill = (narrow.where(~F.col("_fits") & (F.col("size") > 0)).join(gaps, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("miss", F.abs(F.col("size") - F.col("gap"))).where(F.col("miss") < F.col("gap"))
-            .groupBy("source").agg(F.min(F.struct("miss", "b.order", "b.block", "_place")).alias("_fill"))
-            .withColumnRenamed("source", "_source"))
-
-    size, extra, mix = free_name(docs, "_size"), free_name(docs, "_block_of"), "_mix"
-    rows = ranked(docs.withColumn(size, n_words("text")), "source", size, extra)
-    rows = rows.join(fill, F.col("source").eqNullSafe(F.col("_source")), "left")
-    chosen = F.col("_fits") | F.coalesce((F.col("_fill.block") == F.col(extra)["block"]) & (F.col("_fill._place") == F.col("_place")), F.lit(False))
-    passes = F.floor(F.col(extra)["target"] / F.greatest(F.col(extra)["source_size"], F.lit(1))) + chosen.cast("long")
-    return rows.select(*docs.columns, F.struct(
-        F.col(size).alias("size"), F.col(extra)["source_size"].alias("source_size"), F.col(extra)["target"].alias("target"),
-        (passes * F.col(size)).alias("taken"), F.when(F.col(size) > 0, passes).otherwise(0).alias("copies"),
-        F.col("_at.shard").alias("shard")).alias(mix))
+    blocks = materialize(_dealt_shards(blocks.withColumn("before", F.coalesce(before, F.lit(0))), levels), "mixing")
+    at = blocks.select(F.col("source").alias("_source"), "block", "before", "rest")
+    sums = F.sum("size").over(W.partitionBy("source", "_block").orderBy("order").rowsBetween(W.unboundedPreceding, 0))
+    rows = (keyed.select("source", "_block", "size", _order(F.col("size")).alias("order"))
+            .join(at, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("block")))
+            .withColumn("fits", F.col("before") + sums <= F.col("rest")).select("source", "block", "size", "order", "fits", "rest"))
+    rows = materialize(rows, "mixing")
+    gaps = rows.groupBy("source").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap"))
+    fill = (rows.where(~F.col("fits") & (F.col("size") > 0)).join(gaps.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .withColumn("miss", F.abs(F.col("size") - F.col("gap"))).where("miss < gap")
+            .groupBy("source").agg(F.min(F.struct("miss", "order", "block")).alias("fill")).select(F.col("source").alias("_source"), "fill"))
+    last = rows.where("fits").groupBy("source", "block").agg(F.max("order").alias("last")).select(F.col("source").alias("_of"), F.col("block").alias("_in"), "last")
+    return (blocks.join(last, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_in")), "left")
+            .join(fill, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("fill.block")), "left")
+            .select("source", "block", "shard", "last", F.col("fill.order").alias("fill")))
+
+
+def mixture(docs: DataFrame, name: str = "_mix") -> DataFrame:
+    """``docs`` with a column ``name``: size, source_size, target, taken, copies and shard of each row.
+
+    All is decided on ids, sources and sizes; texts meet the drawn blocks without a shuffle.
+    """
+    own = materialize(docs.select("doc_id", "source", n_words("text").alias("size")), "mixing")
+    sources = materialize(source_targets(own), "mixing")
+    words = own.agg(F.sum("size")).first()[0] or 0
+    levels = min(MOST_LEVELS, (words // WORDS_PER_SHARD).bit_length())
+    drawn = materialize(_drawn_blocks(_with_source(own, sources), levels), "mixing").select(
+        F.col("source").alias("_of"), F.struct("block", "shard", "last", "fill").alias("_drawn"))
+    renamed = {c: free_name(docs, f"_own_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "text")}
+    rows = _with_source(docs.withColumnsRenamed(renamed).withColumn("_size", n_words("text")), sources)
+    rows = rows.join(drawn, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_drawn.block")))
+    order = _order(F.col("_size"))
+    chosen = F.coalesce(order <= F.col("_drawn.last"), F.lit(False)) | F.coalesce(order == F.col("_drawn.fill"), F.lit(False))
+    passes = F.floor(F.col("_plan.target") / F.greatest(F.col("_plan.source_size"), F.lit(1))) + chosen.cast("long")
+    copies = F.when(F.col("_size") > 0, passes).otherwise(0)
+    return rows.select(*[F.col(renamed.get(c, c)).alias(c) for c in docs.columns], F.struct(
+        F.col("_size").alias("size"), "_plan.source_size", "_plan.target", (copies * F.col("_size")).alias("taken"),
+        copies.alias("copies"), "_drawn.shard").alias(name))
 
 
 def mixed_corpus(docs: DataFrame) -> DataFrame:
     """The mix itself: each document as often as it is taken, by shard and in random order within."""
-    rows = mixture(docs)
-    shard, order = free_name(docs, "shard"), "_order"
-    return (rows.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_mix.copies").cast("int"))))
-            .where("_copy > 0").withColumn(shard, F.col("_mix.shard")).withColumn(order, _random("doc_id", "_copy"))
+    mix, copy, order, shard = (free_name(docs, name) for name in ("_mix", "_copy", "_order", "shard"))
+    rows = mixture(docs, mix)
+    return (rows.withColumn(copy, F.explode(F.sequence(F.lit(0), F.col(mix)["copies"].cast("int")))).where(F.col(copy) > 0)
+            .withColumn(shard, F.col(mix)["shard"]).withColumn(order, _random("doc_id", copy))
             .repartition(shard).sortWithinPartitions(shard, order).select(*docs.columns, shard))
 
 

@@ -56,9 +56,9 @@ def test_sources_come_near_their_targets(spark, seed, monkeypatch):
 
 
 def test_mixed_corpus(spark):
-    docs = documents(spark, 3)
+    docs = documents(spark, 3).withColumns({"_mix": F.lit(1), "_size": F.lit("x"), "_order": F.lit(None).cast("int")})
     mixed = mixing.mixed_corpus(docs)
     assert mixed.columns == docs.columns + ["shard"]
-    want = mixing.mixture(docs).agg(F.sum("_mix.taken")).first()[0]
+    want = mixing.mixture(docs, "m").agg(F.sum("m.taken")).first()[0]
     assert mixed.agg(F.sum(mixing.n_words("text"))).first()[0] == want
     assert mixing.mixed_corpus(docs.limit(0)).count() == 0
