@@ -7,7 +7,8 @@ coordinates put documents into buckets; two linked documents share no bucket wit
 most 5 in a million, and only there.
 
 Documents with equal sets form one class and go on as one. Within a bucket all classes are compared
-with the smallest first, so a large group of near copies costs one comparison per copy. Classes of
+with the smallest first, so a large group of near copies costs one comparison per copy; those that are
+too far from it are compared with other members, as long as that finds many links. Classes of
 buckets that then still hold several groups, such as texts around one common passage, are compared
 by their rarest shingles: linked sets share one of those, while a passage that many texts have in
 common brings none together. Only pairs of different groups are compared there, and all of them.
@@ -31,11 +32,14 @@ from cnpjlake.executor_code import ship_by_value
 from cnpjlake.llm.tables import free_name, read
 from cnpjlake.llm.words import mix, shingle_set, word_numbers
 from cnpjlake.operators.components import connected_components
+from cnpjlake.operators.joins import checked_broadcast
 from cnpjlake.workspace import materialize
 
 ship_by_value(__name__)
 
 BANDS, ROWS = 32, 4
+# Ids of so many documents, some 50 MB, are sent to all tasks; beyond, texts are shuffled to them.
+BROADCAST_ROWS = 1_000_000
 MIN_PERCENT = 75
 _SHIFTS = np.arange(BANDS * ROWS, dtype=np.uint32)[:, None]
 _BLOCK = 1024
@@ -148,12 +152,25 @@ def _rarest(texts: DataFrame) -> DataFrame:
 
 def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     """Enough links ``a, b`` between classes to join all that are linked, directly or by others."""
-    first = _confirmed(buckets.where("class <> first").select(F.col("first").alias("a"), F.col("class").alias("b")), texts)
-    now = _labelled(buckets.select("key", "class"), first)
-    mixed = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
-    unsettled = materialize(_labelled(now.join(mixed, "key").select("class").distinct(), first), "unsettled")
-    if unsettled.isEmpty():
-        return first
+    links = _confirmed(buckets.where("class <> first").select(F.col("first").alias("a"), F.col("class").alias("b")), texts)
+    live, turn = buckets.select("key", "class"), 0
+    while True:
+        now = _labelled(live, links)
+        mixed = now.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low <> high").select("key")
+        live = materialize(now.join(mixed, "key").select("key", "class", "label"), "unsettled")
+        if live.isEmpty():
+            return links
+        # Copies of a copy may be too far from the first: compare them with another member of the key's largest group.
+        members = live.groupBy("key", "label").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("class", F.lit(turn)), "class"))["class"].alias("centre"))
+        centres = members.groupBy("key").agg(F.max(F.struct("n", "label", "centre")).alias("m")).where("m.n > 1").select("key", "m.label", "m.centre")
+        pairs = materialize(live.join(centres.withColumnRenamed("label", "largest"), "key").where("label <> largest")
+                            .select(F.least("centre", "class").alias("a"), F.greatest("centre", "class").alias("b")).distinct(), "unsettled")
+        more = _confirmed(pairs, texts)
+        links = links.unionByName(more)
+        if 10 * more.count() <= pairs.count():
+            break
+        live, turn = live.select("key", "class"), turn + 1
+    unsettled = materialize(_labelled(live.select("class").distinct(), links), "unsettled")
     rare = materialize(_rarest(texts.join(unsettled.select("class"), "class")).join(unsettled, "class"), "unsettled")
     # The largest group of a key needs no comparison with itself: one side of a pair is always outside it.
     groups = rare.groupBy("key", "label").count().groupBy("key").agg(
@@ -165,7 +182,7 @@ def _links(buckets: DataFrame, texts: DataFrame) -> DataFrame:
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.label") != F.col("y.label"))
                    & ((100 + MIN_PERCENT) * most >= MIN_PERCENT * (F.col("x.size") + F.col("y.size"))))
     second = _confirmed(pairs.select(F.least("x.class", "y.class").alias("a"), F.greatest("x.class", "y.class").alias("b")), texts)
-    return first.unionByName(second)
+    return links.unionByName(second)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -184,7 +201,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     shared = banded.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("first")).where("size > 1")
     buckets = materialize(banded.join(shared, "key"), "buckets")
     wanted = materialize(classes.select("class", "doc_id", "text_hash").join(buckets.select("class").distinct(), "class"), "buckets")
-    texts = materialize(keyed.withColumn("text_hash", F.xxhash64("text")).join(wanted, ["doc_id", "text_hash"])
+    texts = materialize(keyed.withColumn("text_hash", F.xxhash64("text")).join(checked_broadcast(wanted, BROADCAST_ROWS), ["doc_id", "text_hash"])
                         .select("class", "text").dropDuplicates(["class"]), "texts")
     labels = connected_components(_links(buckets, texts)).withColumnRenamed("node", "class")
     grouped = materialize(classes.select("class", F.struct("doc_id", "text_hash").alias("row")).join(labels, "class"), "groups")
@@ -210,7 +227,7 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn(text_hash, F.xxhash64("text"))
     key = ["doc_id", text_hash]
     rows = rows.withColumnRenamed("text_hash", text_hash)
-    kept = keyed.join(rows, key, "left_anti")
+    kept = keyed.join(checked_broadcast(rows.select(*key), BROADCAST_ROWS), key, "left_anti")
     repeated = rows.where(F.struct(*key) == F.struct(F.col("keeper.doc_id"), F.col("keeper.text_hash")))
     if not repeated.isEmpty():
         kept = kept.unionByName(keyed.join(repeated, key, "left_semi").dropDuplicates(key))
