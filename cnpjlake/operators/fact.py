@@ -189,7 +189,7 @@ def fact_from_rollup(
     counted = establishments if hot_source is None else hot_source
     hot = F.broadcast(hot_keys(counted.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).transform(checkpoint))
     joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
-                           hot, [COMPANY_KEY])
+                           hot, [COMPANY_KEY], by_values=bool(carry) or hot_source is not None)
     # All three lookups join on (key, salt), so establishments are shuffled once.
     for lookup in company_lookups(companies, rollup, tax_regime):
         joined = joined.join(replicate_for_salts(lookup, hot, [COMPANY_KEY]), [COMPANY_KEY, "_salt"], "left")

@@ -51,19 +51,21 @@ def hot_keys(df: DataFrame, keys: Sequence[str], rows_per_task: int) -> DataFram
     )
 
 
-def salt_hot_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
+def salt_hot_rows(df: DataFrame, hot: DataFrame, keys: Sequence[str], by_values: bool = False) -> DataFrame:
     """Add ``_salt``: 0 for cold keys, spread over ``0.._n_salts-1`` for hot keys.
 
     Salts come from ``monotonically_increasing_id``, so even a key whose rows are all identical
     copies is split evenly; the value is stable on task retry when taken right after a scan,
-    before any shuffle.
+    before any shuffle. After one, rows may come in another order when a task is run again, so
+    ``by_values`` takes a hash of the row instead; its rows should be distinct.
     """
+    number = F.xxhash64(*df.columns) if by_values else F.monotonically_increasing_id()
     return (
         df.join(hot, list(keys), "left")
         .withColumn(
             "_salt",
             F.when(F.col("_n_salts").isNull(), F.lit(0))
-            .otherwise(F.pmod(F.monotonically_increasing_id(), F.col("_n_salts")).cast("int")),
+            .otherwise(F.pmod(number, F.col("_n_salts")).cast("int")),
         )
         .drop("_n_salts")
     )

@@ -57,11 +57,10 @@ def partner_keys(records: DataFrame) -> DataFrame:
     keys = [
         F.when(person, _key(F.lit("P"), digits, name)),
         F.when(person, _key(F.lit("P"), digits, sorted_tokens(name))),
-        F.when(person, _key(F.lit("P"), digits, consonant_skeleton(name))),
+        F.when(person & (F.length(consonant_skeleton(name)) >= 4), _key(F.lit("P"), digits, consonant_skeleton(name))),
         F.when(firm, _key(F.lit("C"), firm_id)),
         F.when(firm & firm_id.isNull(), _key(F.lit("CN"), name)),
         F.when(foreign, _key(F.lit("F"), F.coalesce(F.col("PAIS"), F.lit("")), name)),
-        F.when(foreign, _key(F.lit("F"), F.coalesce(F.col("PAIS"), F.lit("")), consonant_skeleton(name))),
     ]
     return _explode_keys(records, "record_id", keys)
 

@@ -117,29 +117,6 @@ SIMPLES_MEI_STATUS_COUNTS_SQL = "WITH " + _CURRENT_TAX.strip() + """
 SELECT OPCAO_SIMPLES, OPCAO_MEI, count(*) AS n_companies FROM tax GROUP BY ALL
 """
 
-BUILD_COMPANY_DIMENSION_SQL = "WITH " + _CURRENT_TAX.strip() + """,
-cur AS (SELECT * FROM empresas QUALIFY row_number() OVER (PARTITION BY CNPJ_BASICO ORDER BY DATA_CARGA DESC NULLS LAST,
-  PORTE_DA_EMPRESA DESC NULLS LAST, RAZAO_SOCIAL_NOME_EMPRESARIAL DESC NULLS LAST, NATUREZA_JURIDICA DESC NULLS LAST) = 1),
-ne AS (SELECT CNPJ_BASICO, count(DISTINCT (CNPJ_ORDEM, CNPJ_DV)) AS n FROM estabelecimentos GROUP BY ALL),
-np AS (SELECT CNPJ_BASICO, count(DISTINCT (CNPJ_CPF_SOCIO, NOME_SOCIO)) AS n FROM socios GROUP BY ALL)
-SELECT c.CNPJ_BASICO, c.RAZAO_SOCIAL_NOME_EMPRESARIAL AS razao_social, c.NATUREZA_JURIDICA, c.PORTE_DA_EMPRESA,
-  t.OPCAO_SIMPLES, t.OPCAO_MEI,
-  CASE
-    WHEN substring(c.NATUREZA_JURIDICA, 1, 1) = '1' THEN 'GOV'
-    WHEN substring(c.NATUREZA_JURIDICA, 1, 1) = '3' THEN 'SFL'
-    WHEN c.NATUREZA_JURIDICA = '2135' AND t.OPCAO_MEI = 'S' THEN 'MEI'
-    WHEN c.PORTE_DA_EMPRESA IN ('1', '2') THEN 'Micro'
-    WHEN c.PORTE_DA_EMPRESA IN ('3', '4') THEN 'Pequena'
-    WHEN c.PORTE_DA_EMPRESA = '5' AND t.OPCAO_SIMPLES = 'S' THEN 'Pequena'
-    WHEN c.PORTE_DA_EMPRESA = '5' AND (t.OPCAO_SIMPLES = 'N' OR t.OPCAO_SIMPLES IS NULL) THEN 'Média e grande'
-    ELSE 'Nao informado' END AS nm_porte_obs,
-  CASE c.PORTE_DA_EMPRESA WHEN '1' THEN 'Micro Empresa' WHEN '3' THEN 'Empresa de Pequeno Porte'
-    WHEN '5' THEN 'Demais' ELSE 'Nao Informado' END AS nm_porte_receita,
-  coalesce(ne.n, 0) AS n_establishments, coalesce(np.n, 0) AS n_partners
-FROM cur c LEFT JOIN tax t ON t.CNPJ_BASICO = c.CNPJ_BASICO
-LEFT JOIN ne ON ne.CNPJ_BASICO = c.CNPJ_BASICO LEFT JOIN np ON np.CNPJ_BASICO = c.CNPJ_BASICO
-"""
-
 PARTNER_COUNTS_PER_COMPANY_SQL = """
 WITH p AS (SELECT CNPJ_BASICO, CNPJ_CPF_SOCIO, NOME_SOCIO, count(*) AS n,
     bool_or(coalesce(COD_IDENTIFICADOR_SOCIO = '2', false)) AS i, bool_or(coalesce(COD_IDENTIFICADOR_SOCIO = '1', false)) AS c,
@@ -170,12 +147,6 @@ SELECT PAIS, count(*) AS n_rows, count(DISTINCT CNPJ_BASICO) AS n_companies
 FROM socios WHERE COD_IDENTIFICADOR_SOCIO = '3' GROUP BY PAIS
 """
 
-PARTNER_AGE_BY_SIZE_CLASS_SQL = "WITH dim AS (" + BUILD_COMPANY_DIMENSION_SQL.strip() + """)
-SELECT d.nm_porte_obs, s.FAIXA_ETARIA, count(DISTINCT (s.CNPJ_BASICO, s.CNPJ_CPF_SOCIO, s.NOME_SOCIO)) AS n_partners
-FROM socios s JOIN dim d ON d.CNPJ_BASICO = s.CNPJ_BASICO
-WHERE s.COD_IDENTIFICADOR_SOCIO = '2' GROUP BY ALL
-"""
-
 SIMPLES_ACTIVE_ON_DATE_SQL = f"""
 WITH f AS (
   SELECT CNPJ_BASICO,

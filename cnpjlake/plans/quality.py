@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cnpjlake.operators import estimates
 from cnpjlake.operators import fact_reports
 from cnpjlake.operators import quality as ops
-from cnpjlake.plans.fact import FACT_SQL, build_fact_frame
+from cnpjlake.plans.fact import fact_without_partners
 from cnpjlake.sources.registry import FACT_INPUTS, REGISTRY_TABLES, normalize_columns, read_table, read_tables
 
 
@@ -67,17 +67,17 @@ def activity_code_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 def active_by_municipality_size(spark: SparkSession, root: str) -> DataFrame:
     """Active fact rows per state, municipality and observed size class."""
-    return fact_reports.active_by_municipality_size(build_fact_frame(spark, root))
+    return fact_reports.active_by_municipality_size(fact_without_partners(spark, root))
 
 
 def fact_by_ibge_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Fact rows, active, Simples and MEI per statistics-office municipality and size class."""
-    return fact_reports.fact_by_ibge_municipality(build_fact_frame(spark, root))
+    return fact_reports.fact_by_ibge_municipality(fact_without_partners(spark, root))
 
 
 def activity_division_by_municipality(spark: SparkSession, root: str) -> DataFrame:
     """Active fact rows and companies per statistics-office municipality and activity division."""
-    return fact_reports.activity_division_by_municipality(build_fact_frame(spark, root))
+    return fact_reports.activity_division_by_municipality(fact_without_partners(spark, root))
 
 
 def approx_distinct_partners_by_uf(spark: SparkSession, root: str) -> DataFrame:
@@ -213,24 +213,3 @@ SELECT code, code IN (SELECT COD FROM cnaes) AS in_catalog, CAST(sum(p) AS BIGIN
   CAST(sum(s) AS BIGINT) AS n_secondary
 FROM u GROUP BY code
 """
-
-ACTIVE_BY_MUNICIPALITY_SIZE_SQL = f"""
-WITH fact AS ({FACT_SQL})
-SELECT uf, cd_mun_rfb, nm_mun, nm_porte_obs, count(*) AS n_rows FROM fact
-WHERE situacao_cadastral = '02' GROUP BY ALL
-"""
-
-FACT_BY_IBGE_MUNICIPALITY_SQL = f"""
-WITH fact AS ({FACT_SQL})
-SELECT cd_mun_ibg, nm_porte_obs, count(*) AS n_rows,
-  count(*) FILTER (WHERE situacao_cadastral = '02') AS n_active,
-  count(*) FILTER (WHERE opcao_simples = 'S') AS n_simples, count(*) FILTER (WHERE opcao_mei = 'S') AS n_mei
-FROM fact GROUP BY ALL
-"""
-
-ACTIVITY_DIVISION_BY_MUNICIPALITY_SQL = f"""
-WITH fact AS ({FACT_SQL})
-SELECT cd_mun_ibg, substring(cd_cnae_fiscal_principal, 1, 2) AS division, count(*) AS n_rows,
-  count(DISTINCT nu_cnpj_raiz) AS n_companies
-FROM fact WHERE situacao_cadastral = '02' GROUP BY ALL
-"""

@@ -53,9 +53,8 @@ FROM (SELECT * FROM estabelecimentos QUALIFY row_number() OVER (PARTITION BY CNP
   ORDER BY DATA_CARGA DESC NULLS LAST, SITUACAO_CADASTRAL DESC NULLS LAST, MUNICIPIO DESC NULLS LAST) = 1)
 GROUP BY ALL
 """
-    return landing, alerts, counts, fact.FACT_LATEST_SQL
+    return landing, alerts, counts
 
 
 # Final results of the streams equal these batch restatements over the whole tables.
-STREAM_LANDING_ARRIVALS_SQL, STREAM_RELEASE_ALERTS_SQL, STREAM_ESTABLISHMENT_COUNTS_SQL, STREAM_FACT_UPSERT_SQL = \
-    _stream_sql()
+STREAM_LANDING_ARRIVALS_SQL, STREAM_RELEASE_ALERTS_SQL, STREAM_ESTABLISHMENT_COUNTS_SQL = _stream_sql()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cnpjlake.executor_code import ship_by_value
-from cnpjlake.sources.fetch import _filesystem
+from cnpjlake.sources.storage import filesystem as _filesystem
 from cnpjlake.sources.registry import FACT_INPUT_COLUMNS
 
 # Declared column order of the delimited files, per silver table.
@@ -37,15 +37,15 @@ TABLE_COLUMNS: dict[str, tuple[str, ...]] = {
 # Landing folder (or lookup archive name) -> silver table.
 FOLDER_TABLES = {"Estabelecimento": "estabelecimentos", "Empresas": "empresas", "Socios": "socios",
                  "Simples": "simples"}
-LOOKUP_ARCHIVES = {"DIM_RFB_MUNICIPIOS": "municipios", "DIM_RFB_ATRIBUTOS_CNAE": "cnaes"}
+LOOKUP_ARCHIVES = {"DIM_RFB_SIMPLES_NACIONAL": "simples", "DIM_RFB_MUNICIPIOS": "municipios", "DIM_RFB_ATRIBUTOS_CNAE": "cnaes"}
 # The publisher's text format. A quoted empty field ("") is an empty string and an unquoted
 # empty field is NULL: ``nullValue`` is set to a character that never occurs in the text, because
 # Spark's default (the empty string) would turn both into NULL.
 CSV_OPTIONS = {"sep": ";", "quote": '"', "escape": '"', "header": "false", "encoding": "ISO-8859-1",
-               "mode": "PERMISSIVE", "nullValue": "\u0000",
+               "mode": "FAILFAST", "nullValue": "\u0000",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-UNPACK_REPORT = "path string, table_name string, archive string, staged string, n_members int, n_bytes bigint, status string, error string"
+UNPACK_REPORT = "path string, source_id string, table_name string, archive string, staged string, n_members int, n_bytes bigint, status string, error string"
 _CHUNK = 1 << 20
 _LANDING = r"^landing/([^/]+)/RAW/([^/]+)/(.+)$"
 
@@ -62,7 +62,7 @@ def archives_to_load(listing: DataFrame) -> DataFrame:
     )
     newest = listing.groupBy("path").agg(F.max_by("length", "modified_at").alias("length"))
     return (newest.where(F.col("path").endswith(".zip") & (F.col("length") > 0))
-            .select("path", table.alias("table_name"), name.alias("archive"))
+            .select("path", F.regexp_extract("path", _LANDING, 1).alias("source_id"), table.alias("table_name"), name.alias("archive"))
             .where(F.col("table_name").isNotNull()))
 
 
@@ -72,7 +72,7 @@ def _unpack(batches: Iterator[pd.DataFrame], lake_root: str, staging_root: str)
     for batch in batches:
         out = []
         for row in batch.to_dict("records"):
-            staged = f"{stage_base.rstrip('/')}/{row['table_name']}/{row['archive']}"
+            staged = f"{stage_base.rstrip('/')}/{row['table_name']}/source={row['source_id']}/{row['archive']}"
             members, written, status, error = 0, 0, "ok", None
             try:
                 stage_fs.create_dir(staged, recursive=True)
@@ -86,14 +86,14 @@ def _unpack(batches: Iterator[pd.DataFrame], lake_root: str, staging_root: str)
                                 written += len(chunk)
                         members += 1
             except Exception as exc:
-                status, error = "failed", f"{type(exc).__name__}: {exc}"[:1000]
+                status, error = "failed", f"{type(exc).__name__}: {exc}"
             out.append({**row, "staged": staged, "n_members": members, "n_bytes": written,
                         "status": status, "error": error})
         yield pd.DataFrame(out, columns=[c.split()[0] for c in UNPACK_REPORT.split(", ")])
 
 
 def unpack_archives(archives: DataFrame, lake_root: str, staging_root: str, parallelism: int = 64) -> DataFrame:
-    """Stream every archive's members to ``<staging_root>/<table>/<archive>/``; one report row
+    """Stream every archive's members to ``<staging_root>/<table>/source=<id>/<archive>/``; one report row
     per archive (lazy: write it once)."""
     def run(batches):
         return _unpack(batches, lake_root, staging_root)
@@ -115,16 +115,19 @@ def load_landed_archives(spark: SparkSession, listing: DataFrame, lake_root: str
                          options: Mapping[str, str] = CSV_OPTIONS) -> DataFrame:
     """Unpack the listed archives, parse them and overwrite each silver table once.
 
-    Returns the unpack report (one row per archive, with its status). Tables are written to
+    Returns the unpack report (one row per archive, with its status). A table of which an archive
+    fails keeps its old rows, since the others alone would be incomplete. Rows with another number
+    of fields than declared are an error. Tables are written to
     ``<silver_root>/<table>`` with ``ARQUIVO_ORIGEM`` and ``DATA_CARGA`` added.
     """
     report_path = f"{staging_root.rstrip('/')}/_report"
     unpack_archives(archives_to_load(listing), lake_root, staging_root).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
     ok = report.where("status = 'ok'").select("table_name", "staged")
+    incomplete = {r.table_name for r in report.where("status <> 'ok'").select("table_name").distinct().collect()}
     for table, columns in TABLE_COLUMNS.items():
         folders = [r.staged for r in ok.where(F.col("table_name") == table).collect()]
-        if not folders:
+        if not folders or table in incomplete:
             continue
         rows = read_staged(spark, folders, columns, options).withColumn("DATA_CARGA", F.lit(loaded_at).cast("timestamp"))
         rows.write.mode("overwrite").parquet(f"{silver_root.rstrip('/')}/{table}")

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyarrow import fs as pafs
 from cnpjlake.executor_code import ship_by_value
+from cnpjlake.sources.storage import filesystem as _filesystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,20 +35,14 @@ PAGE_FETCH_SCHEMA = (
 # Status of a planned file after a fetch attempt.
 STATUS_OK, STATUS_FAILED, STATUS_UNRESOLVED = "ok", "failed", "unresolved"
 _CHUNK = 1 << 20
-
-
-def _filesystem(root: str) -> tuple[pafs.FileSystem, str]:
-    if "://" not in root:
-        return pafs.LocalFileSystem(), root
-    return pafs.FileSystem.from_uri(root)
-
+WEB = ("http", "https")
 
 def _exists(filesystem: pafs.FileSystem, path: str) -> bool:
     return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
 
-def _marker_name(target: str) -> str:
-    return hashlib.sha1(target.encode("utf-8")).hexdigest() + ".json"
+def _marker_name(target: str, url: str) -> str:
+    return hashlib.sha1(f"{target}\n{url}".encode("utf-8")).hexdigest() + ".json"
 
 
 def _transient(error: BaseException) -> bool:
@@ -59,6 +54,13 @@ def _transient(error: BaseException) -> bool:
     return isinstance(error, TimeoutError)
 
 
+def open_url(url: str, timeout: float, schemes: tuple[str, ...] = WEB):
+    """Open a URL of an allowed scheme; a page must not make executors read their own files."""
+    if url.split(":", 1)[0].lower() not in schemes:
+        raise ValueError(f"only {', '.join(schemes)} URLs are fetched")
+    return urllib.request.urlopen(url, timeout=timeout)
+
+
 def with_retries(action, attempts: int = 3, backoff_s: float = 1.0):
     """Run ``action()``; on a transient error try again after 1x, 2x, ... ``backoff_s``."""
     for attempt in range(1, attempts + 1):
@@ -70,14 +72,17 @@ def with_retries(action, attempts: int = 3, backoff_s: float = 1.0):
             time.sleep(backoff_s * attempt)
 
 
-def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float) -> int:
-    """Stream ``url`` to ``target`` through a temporary name; return the bytes written."""
+def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float, schemes: tuple[str, ...] = WEB) -> int:
+    """Stream ``url`` to ``target`` through a temporary name; return the bytes written.
+
+    A body shorter or longer than announced is an error, worth another try.
+    """
     parent = target.rsplit("/", 1)[0]
     filesystem.create_dir(parent, recursive=True)
     temporary = f"{target}.part-{uuid.uuid4().hex}"
     written = 0
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as response, \
+        with open_url(url, timeout, schemes) as response, \
                 filesystem.open_output_stream(temporary) as out:
             while True:
                 chunk = response.read(_CHUNK)
@@ -85,6 +90,9 @@ def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float)
                     break
                 out.write(chunk)
                 written += len(chunk)
+            announced = response.headers.get("Content-Length")
+            if announced is not None and int(announced) != written:
+                raise TimeoutError(f"{written} of {announced} bytes arrived")
         filesystem.move(temporary, target)
     except BaseException:
         if _exists(filesystem, temporary):
@@ -94,7 +102,7 @@ def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float)
 
 
 def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_root: str,
-                   timeout: float) -> Iterator[pd.DataFrame]:
+                   timeout: float, schemes: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     filesystem, base = _filesystem(landing_root)
     state_fs, state_base = _filesystem(state_root)
     for batch in batches:
@@ -102,7 +110,7 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
         for row in batch.to_dict("records"):
             url, target = row["url"], row["target_path"]
             n_bytes, status, error = None, STATUS_OK, None
-            marker = f"{state_base}/run={row['run_id']}/{_marker_name(target)}"
+            marker = f"{state_base}/run={row['run_id']}/{_marker_name(target, url or '')}"
             full_target = f"{base.rstrip('/')}/{target}"
             if url is None:
                 status, error = STATUS_UNRESOLVED, "no link for this file on the page"
@@ -111,47 +119,47 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
                     n_bytes = json.loads(f.read().decode("utf-8"))["n_bytes"]
             else:
                 try:
-                    n_bytes = with_retries(lambda: copy_url(url, filesystem, full_target, timeout))
+                    n_bytes = with_retries(lambda: copy_url(url, filesystem, full_target, timeout, schemes))
                     state_fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
                     with state_fs.open_output_stream(marker) as f:
                         f.write(json.dumps({"target": target, "n_bytes": n_bytes}).encode("utf-8"))
                 except Exception as exc:
-                    status, error = STATUS_FAILED, f"{type(exc).__name__}: {exc}"[:1000]
+                    status, error = STATUS_FAILED, f"{type(exc).__name__}: {exc}"
             out.append({**{k: row[k] for k in ("run_id", "source_id", "file_group", "name", "url", "target_path")},
                         "n_bytes": n_bytes, "status": status, "error": error})
         yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_REPORT_SCHEMA.split(", ")])
 
 
 def fetch_files(plan: DataFrame, landing_root: str, state_root: str, parallelism: int = 8,
-                timeout: float = 60.0) -> DataFrame:
+                timeout: float = 60.0, schemes: tuple[str, ...] = WEB) -> DataFrame:
     """Copy every planned ``url`` to ``<landing_root>/<target_path>``; one report row per file.
 
     ``plan`` needs ``run_id, source_id, file_group, name, url, target_path``. A NULL url is
-    ``unresolved``; a failing url fails only its own row. Completed files of a run are recorded
+    ``unresolved``; where runs share a target, the file of the latest run is the one left. A failing url fails only its own row. Completed files of a run are recorded
     under ``state_root`` so a rerun of the same run fetches only what is missing. The result is
     lazy: write it once (the plan jobs do) rather than evaluating it twice.
     """
     def run(batches):
-        return _fetch_batches(batches, landing_root, state_root, timeout)
+        return _fetch_batches(batches, landing_root, state_root, timeout, schemes)
 
-    return plan.repartition(parallelism, "target_path").mapInPandas(run, FETCH_REPORT_SCHEMA)
+    return plan.repartition(parallelism, "target_path").sortWithinPartitions("target_path", "run_id").mapInPandas(run, FETCH_REPORT_SCHEMA)
 
 
-def _fetch_page_batches(batches: Iterator[pd.DataFrame], timeout: float) -> Iterator[pd.DataFrame]:
+def _fetch_page_batches(batches: Iterator[pd.DataFrame], timeout: float, schemes: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
         for row in batch.to_dict("records"):
             fetched_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
             status, html, error = None, None, None
             try:
-                with urllib.request.urlopen(row["url"], timeout=timeout) as response:
+                with open_url(row["url"], timeout, schemes) as response:
                     status = getattr(response, "status", None) or 200
                     charset = response.headers.get_content_charset() or "utf-8"
                     html = response.read().decode(charset, errors="replace")
             except urllib.error.HTTPError as exc:
                 status, error = exc.code, f"HTTPError: {exc.reason}"
             except Exception as exc:
-                error = f"{type(exc).__name__}: {exc}"[:1000]
+                error = f"{type(exc).__name__}: {exc}"
             out.append({"source_id": row["source_id"], "url": row["url"], "fetched_at": fetched_at,
                         "status_code": status, "html": html, "error": error})
         frame = pd.DataFrame(out, columns=["source_id", "url", "fetched_at", "status_code", "html", "error"])
@@ -159,10 +167,11 @@ def _fetch_page_batches(batches: Iterator[pd.DataFrame], timeout: float) -> Iter
         yield frame
 
 
-def fetch_pages(sources: DataFrame, parallelism: int = 8, timeout: float = 60.0) -> DataFrame:
+def fetch_pages(sources: DataFrame, parallelism: int = 8, timeout: float = 60.0,
+                schemes: tuple[str, ...] = WEB) -> DataFrame:
     """Fetch each ``(source_id, url)`` once: time (UTC), HTTP status, body and error text."""
     def run(batches):
-        return _fetch_page_batches(batches, timeout)
+        return _fetch_page_batches(batches, timeout, schemes)
 
     return sources.repartition(parallelism, "source_id").mapInPandas(run, PAGE_FETCH_SCHEMA)
 

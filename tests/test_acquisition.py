@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import io
 import datetime as dt
 import hashlib
 import os
 
 import pytest
+from pyarrow import fs as pafs
 
 from cnpjlake.functions.html import parse_listing_html
 from cnpjlake.operators import refresh as refresh_ops
@@ -152,7 +154,7 @@ def test_fetch_copies_bytes_and_fails_per_row(spark, small_root, tmp_path):
     plan.append((1, 1, "Dimensoes", "DIM_RFB_PAIS", None, "landing/1/RAW/Dimensoes/DIM_RFB_PAIS.zip"))
     df = spark.createDataFrame(plan, "run_id bigint, source_id bigint, file_group string, name string, url string, target_path string")
     lake, state = str(tmp_path / "lake"), str(tmp_path / "state")
-    report = {r.name: r for r in fetch.fetch_files(df, lake, state, parallelism=3).collect()}
+    report = {r.name: r for r in fetch.fetch_files(df, lake, state, parallelism=3, schemes=("file",)).collect()}
     for r in rows:
         got = (tmp_path / "lake" / f"landing/1/RAW/Empresas/P{r.page_id}.zip").read_bytes()
         assert hashlib.md5(got).digest() == hashlib.md5(r.html.encode("utf-8")).digest()
@@ -163,7 +165,7 @@ def test_fetch_copies_bytes_and_fails_per_row(spark, small_root, tmp_path):
     assert leftovers == []
     # A rerun of the same run skips completed files even if their source disappeared.
     (source / f"p{rows[0].page_id}.html").unlink()
-    again = {r.name: r.status for r in fetch.fetch_files(df, lake, state, parallelism=3).collect()}
+    again = {r.name: r.status for r in fetch.fetch_files(df, lake, state, parallelism=3, schemes=("file",)).collect()}
     assert again[f"P{rows[0].page_id}"] == "ok"
 
 
@@ -219,7 +221,7 @@ def test_fetch_pages_over_file_urls(spark, small_root, tmp_path):
         sources.append((int(r.page_id), path.as_uri()))
     sources.append((999, (tmp_path / "missing.html").as_uri()))
     df = spark.createDataFrame(sources, "source_id bigint, url string")
-    got = {r.source_id: r for r in fetch.fetch_pages(df, parallelism=2).collect()}
+    got = {r.source_id: r for r in fetch.fetch_pages(df, parallelism=2, schemes=("file",)).collect()}
     for r in rows:
         assert got[r.page_id].html == r.html and got[r.page_id].status_code == 200
         assert got[r.page_id].error is None and got[r.page_id].fetched_at is not None
@@ -230,3 +232,17 @@ def test_dense_ids_are_consecutive(spark):
     df = spark.range(0, 1000, numPartitions=7).withColumnRenamed("id", "k")
     ids = sorted(r.row_id for r in fetch.dense_ids(df, 41, "k").collect())
     assert ids == list(range(41, 1041))
+
+
+def test_short_bodies_and_other_schemes_fail(tmp_path, monkeypatch):
+    """A stand-in response that announces more bytes than it sends."""
+    class Response(io.BytesIO):
+        headers = {"Content-Length": "10"}
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: Response(b"short"))
+    target = str(tmp_path / "a.zip")
+    with pytest.raises(TimeoutError):
+        fetch.copy_url("http://example.org/a.zip", pafs.LocalFileSystem(), target, 1.0)
+    assert list(tmp_path.iterdir()) == []
+    with pytest.raises(ValueError):
+        fetch.open_url("file:///etc/hosts", 1.0)

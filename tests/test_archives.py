@@ -37,7 +37,7 @@ def test_latin1_archives_load(spark, tmp_path):
     assert {r.ARQUIVO_ORIGEM for r in rows} == {"RFB_EMPRESAS_0.zip"}
 
 
-def test_corrupt_archive_fails_its_row_only(spark, tmp_path):
+def test_corrupt_archive_keeps_the_old_table(spark, tmp_path):
     lake = tmp_path / "lake"
     folder = lake / "landing/1/RAW/Socios"
     folder.mkdir(parents=True)
@@ -48,11 +48,28 @@ def test_corrupt_archive_fails_its_row_only(spark, tmp_path):
     listing = spark.createDataFrame(
         [(f"landing/1/RAW/Socios/RFB_SOCIOS_{i}.zip", 1, dt.datetime(2024, 1, 1), 10) for i in (0, 1)],
         "path string, source_id bigint, modified_at timestamp, length bigint")
+    old = str(tmp_path / "silver" / "socios")
+    spark.range(3).write.parquet(old)
     report = {r.archive: r.status for r in archives.load_landed_archives(
         spark, listing, str(lake), str(tmp_path / "staging"), str(tmp_path / "silver"),
         dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)).collect()}
     assert report == {"RFB_SOCIOS_0": "failed", "RFB_SOCIOS_1": "ok"}
-    assert spark.read.parquet(str(tmp_path / "silver" / "socios")).count() == 1
+    assert spark.read.parquet(old).count() == 3
+
+
+def test_sources_do_not_overwrite_each_other(spark, tmp_path):
+    # The same archive name in two sources, with tax-regime rows made up for the test.
+    paths = [f"landing/{source}/RAW/Dimensoes/DIM_RFB_SIMPLES_NACIONAL.zip" for source in (1, 2)]
+    for i, path in enumerate(paths):
+        (tmp_path / path).parent.mkdir(parents=True)
+        with zipfile.ZipFile(tmp_path / path, "w") as z:
+            z.writestr("a.csv", f'"0000000{i}";"S";"20200101";"";"N";"";""\n')
+    listing = spark.createDataFrame([(p, 1, dt.datetime(2024, 1, 1), 10) for p in paths],
+                                    "path string, source_id bigint, modified_at timestamp, length bigint")
+    archives.load_landed_archives(spark, listing, str(tmp_path), str(tmp_path / "staging"), str(tmp_path / "silver"),
+                                  dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
+    rows = spark.read.parquet(str(tmp_path / "silver" / "simples")).collect()
+    assert sorted(r.CNPJ_BASICO for r in rows) == ["00000000", "00000001"]
 
 
 def test_scan_landing_lists_without_reading(spark, tmp_path):

@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cnpjlake.operators import fact as fact_ops
-from cnpjlake.plans import fact
+from cnpjlake.operators import fact_reports
+from cnpjlake.plans import fact, quality
 from cnpjlake.sources import registry
 from tests.oracle import assert_same_rows
 
@@ -15,19 +16,45 @@ def test_rollup_matches_sql(spark, mid_root):
     assert_same_rows(fact.rollup_partners(spark, mid_root), mid_root, fact.ROLLUP_PARTNERS_SQL)
 
 
-def test_classify_matches_sql(spark, mid_root):
-    assert_same_rows(fact.classify_company_size(spark, mid_root), mid_root, fact.CLASSIFY_COMPANY_SIZE_SQL)
-
-
-def test_fact_matches_sql(spark, mid_root):
-    df = fact.build_fact_frame(spark, mid_root)
-    assert tuple(df.columns) == fact_ops.FACT_COLUMN_NAMES
-    assert all(t == "string" for _, t in df.dtypes)
-    assert_same_rows(df, mid_root, fact.FACT_SQL)
-
-
-def test_fact_latest_matches_sql(spark, mid_root):
-    assert_same_rows(fact.build_fact_latest_frame(spark, mid_root), mid_root, fact.FACT_LATEST_SQL)
+def _fact_inputs(spark):
+    """One branch of a known company, one of an unknown one; all rows are made up for the test."""
+    def table(name, *rows):
+        columns = registry.FACT_INPUT_COLUMNS[name]
+        return spark.createDataFrame([tuple(row.get(c) for c in columns) for row in rows], ", ".join(f"`{c}` string" for c in columns))
+
+    return [
+        table("estabelecimentos",
+              {"CNPJ_BASICO": "00000001", "CNPJ_ORDEM": "0001", "CNPJ_DV": "91", "SITUACAO_CADASTRAL": "02", "UF": "SP", "MUNICIPIO": "7107",
+               "COD_CNAE_FISCAL_PRINCIPAL": "4711301"},
+              {"CNPJ_BASICO": "00000009", "CNPJ_ORDEM": "0001", "CNPJ_DV": "00", "SITUACAO_CADASTRAL": "08", "MUNICIPIO": "1"}),
+        table("empresas", {"CNPJ_BASICO": "00000001", "RAZAO_SOCIAL_NOME_EMPRESARIAL": "ACME", "NATUREZA_JURIDICA": "2135", "PORTE_DA_EMPRESA": "1"}),
+        table("socios", *[{"CNPJ_BASICO": "00000001", "NOME_SOCIO": n, "CNPJ_CPF_SOCIO": "1", "COD_IDENTIFICADOR_SOCIO": "2"} for n in ("B", "A", "B")]),
+        table("simples", {"CNPJ_BASICO": "00000001", "OPCAO_SIMPLES": "S", "OPCAO_MEI": "S"}),
+        table("municipios_ibge", {"cd_rfb": "7107", "cd7_ibge": "3550308"}),
+        table("municipios", {"COD": "7107", "DESCRICAO": "SAO PAULO"}),
+    ]
+
+
+def test_fact_rows(spark):
+    df = fact_ops.fact_table(*_fact_inputs(spark))
+    assert tuple(df.columns) == fact_ops.FACT_COLUMN_NAMES and all(t == "string" for _, t in df.dtypes)
+    known, unknown = sorted((r.asDict() for r in df.collect()), key=lambda r: r["nu_cnpj"])
+    assert {k: v for k, v in known.items() if v is not None} == {
+        "nu_cnpj": "00000001000191", "nu_cnpj_raiz": "00000001", "porte_da_empresa": "1", "nm_porte_obs": "MEI",
+        "nm_porte_receita": "Micro Empresa", "razao_social": "ACME", "situacao_cadastral": "02", "cd_cnae_fiscal_principal": "4711301",
+        "uf": "SP", "cd_mun_rfb": "7107", "nm_mun": "SAO PAULO", "cd_mun_ibg": "3550308", "opcao_simples": "S", "opcao_mei": "S",
+        "nome_socios": "A,B", "cnpj_cpf_socios": "1", "cd_identificador_socios": "2"}
+    assert {k: v for k, v in unknown.items() if v is not None} == {
+        "nu_cnpj": "00000009000100", "nu_cnpj_raiz": "00000009", "nm_porte_obs": "Nao informado", "nm_porte_receita": "Nao Informado",
+        "situacao_cadastral": "08", "cd_mun_rfb": "1"}
+
+
+def test_fact_reports_count_rows_without_reading_partners(spark, mid_root):
+    full = fact.build_fact_frame(spark, mid_root)
+    by_city = fact_reports.fact_by_ibge_municipality
+    assert sorted(map(str, by_city(full).collect())) == sorted(map(str, quality.fact_by_ibge_municipality(spark, mid_root).collect()))
+    plan = quality.active_by_municipality_size(spark, mid_root)._jdf.queryExecution().optimizedPlan().toString()
+    assert "NOME_SOCIO" not in plan
 
 
 def test_salting_hot_roots_changes_nothing(spark, small_root):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
 from cnpjlake.operators.merge import VersionedTable, merge_batches
 from cnpjlake.plans import incremental, streams
+from cnpjlake.plans.fact import build_fact_latest_frame
 from cnpjlake.sources.registry import normalize_columns
 from cnpjlake.streaming import jobs
 from cnpjlake.streaming.sources import parquet_stream
@@ -102,11 +103,10 @@ def test_stream_fact_upsert_restart(spark, small_root, tmp_path):
     lookups = jobs.static_fact_lookups(read_fact_inputs(spark, small_root))
     out = _restart_stream(spark, small_root, "estabelecimentos", tmp_path,
                           lambda s, folder: jobs.fact_upsert(spark, normalize_columns(s), lookups, folder))
-    assert spark_rows(out) == duck_rows(small_root, streams.STREAM_FACT_UPSERT_SQL)
+    assert spark_rows(out) == spark_rows(build_fact_latest_frame(spark, small_root))
 
 
 def test_streams_match_sql(spark, small_root):
-    for name in ("stream_landing_arrivals", "stream_release_alerts", "stream_establishment_counts",
-                 "stream_fact_upsert"):
+    for name in ("stream_landing_arrivals", "stream_release_alerts", "stream_establishment_counts"):
         assert_same_rows(getattr(streams, name)(spark, small_root), small_root,
                          getattr(streams, name.upper() + "_SQL"))

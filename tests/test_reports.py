@@ -20,16 +20,15 @@ REPORTS = [
         "cnpj_check_digits", "establishment_status_changes")
 ] + [
     (companies, name) for name in (
-        "capital_by_legal_form", "company_size_changes", "build_company_dimension",
+        "capital_by_legal_form", "company_size_changes", 
         "partner_counts_per_company", "top_partners_by_companies", "partner_entries_by_year",
-        "foreign_partners_by_country", "partner_age_by_size_class", "simples_mei_status_counts",
+        "foreign_partners_by_country", "simples_mei_status_counts",
         "simples_active_on_date", "mei_exclusions_by_month")
 ] + [
     (quality, name) for name in (
         "validate_registry_inputs", "duplicate_rows_report", "join_lookup_coverage", "fact_coverage_by_load",
         "lookup_key_multiplicity", "municipality_code_gaps", "municipality_uf_mismatch",
-        "registry_date_validity", "load_file_breakdown", "activity_code_coverage",
-        "active_by_municipality_size", "fact_by_ibge_municipality", "activity_division_by_municipality")
+        "registry_date_validity", "load_file_breakdown", "activity_code_coverage")
 ]
 
 

@@ -121,3 +121,15 @@ def test_size_predictions_on_registry(spark, mid_root):
     assert first == second
     assert {p for _, p in first} <= {"1", "3", "5"}
     assert len({k for k, _ in first}) == len(first) > 0
+
+
+def test_foreign_partners_with_similar_names_stay_apart(spark):
+    """Names made up for the test: only case and spacing may differ within one person."""
+    names = ["MARIA GARCIA", "MARIO GARCIA", "maria  garcia", "LI NA", "ALAN"]
+    rows = [(f"0000000{i}", "3", name, None, "105") for i, name in enumerate(names)]
+    have = {"CNPJ_BASICO": 0, "COD_IDENTIFICADOR_SOCIO": 1, "NOME_SOCIO": 2, "CNPJ_CPF_SOCIO": 3, "PAIS": 4}
+    columns = list(dict.fromkeys([*resolution.PARTNER_ROW, *have]))
+    partners = spark.createDataFrame([tuple(r[have[c]] if c in have else None for c in columns) for r in rows],
+                                     ", ".join(f"{c} string" for c in columns))
+    entity = {r.NOME_SOCIO: r.entity_id for r in resolution.partner_entity_resolution(partners).collect()}
+    assert entity["MARIA GARCIA"] == entity["maria  garcia"] and len(set(entity.values())) == 4
