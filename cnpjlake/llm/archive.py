@@ -6,8 +6,8 @@ and carry their number, the last also the total length. Pages whose payload anot
 are written as revisits of the page with the smallest id, without the payload.
 
 Spark's text writer makes the files: a record ends in a line feed, which the writer adds, so the files
-hold exactly the records' bytes on any storage that Spark writes to, and a task that is run again
-leaves no partial file. Readers take whole files; ``RECORDS_PER_FILE`` and the segment size bound them.
+hold exactly the records' bytes, compressed with gzip, on any storage that Spark writes to, and a task
+that is run again leaves no partial file. Readers take whole files; ``RECORDS_PER_FILE`` and the segment size bound them.
 
 Defined results: a null html is an empty payload; a missing url is left out of the record and read
 back as null; line breaks in urls are percent-encoded in the archive; a missing ``page_id`` is written
@@ -16,6 +16,7 @@ as none and never refers to others; repeated rows are records of their own; extr
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -36,7 +37,9 @@ LEAST_SHARED_BYTES = 100
 SEGMENT_BYTES = 65_536
 CHUNK_CHARACTERS = 4_096
 RECORDS_PER_FILE = 500
+BATCH_CHARACTERS = 4_000_000
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
+_GZIP = b"\x1f\x8b"
 _LENGTH = re.compile(rb"\r\nContent-Length: *([0-9]+)\r\n", re.I)
 
 
@@ -100,8 +103,14 @@ def page_records(record_id: str, page_id: int | None, url: str | None, html: str
 def _page_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     whole = lambda x: None if pd.isna(x) else int(x)
     for batch in batches:
+        records, size = [], 0
         for row in batch.itertuples(index=False):
-            yield pd.DataFrame({"value": page_records(row.record_id, whole(row.page_id), row.url, row.html, row.digest, whole(row.refers_to))})
+            records += page_records(row.record_id, whole(row.page_id), row.url, row.html, row.digest, whole(row.refers_to))
+            size += len(row.html)
+            if size >= BATCH_CHARACTERS:
+                yield pd.DataFrame({"value": records})
+                records, size = [], 0
+        yield pd.DataFrame({"value": records})
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
@@ -114,12 +123,12 @@ def write_pages(pages: DataFrame, folder: str) -> None:
             .select(F.expr("uuid()").alias("record_id"), F.col("page_id").cast("string"), "url", "html", "digest",
                     F.when(F.col("page_id") != F.col("first"), F.col("first")).cast("string").alias("refers_to")))
     (rows.mapInPandas(_page_records, T.StructType([T.StructField("value", T.StringType())]))
-     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\n").text(folder))
+     .write.option("maxRecordsPerFile", RECORDS_PER_FILE).option("lineSep", "\n").text(folder, compression="gzip"))
 
 
 def parse_records(data: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields (lower-case names) and block of each record of a WARC file."""
-    at = 0
+    """Header fields (lower-case names) and block of each record of a WARC file, compressed or not."""
+    data, at = gzip.decompress(data) if data.startswith(_GZIP) else data, 0
     while at < len(data):
         if not data.startswith(b"WARC/", at):
             raise ValueError(f"no record at byte {at}")
