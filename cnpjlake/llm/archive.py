@@ -147,11 +147,13 @@ _SEGMENT = T.StructType([T.StructField(name, T.StringType()) for name in ("origi
                         + [T.StructField(name, T.LongType()) for name in ("number", "total")] + [T.StructField("block", T.BinaryType())])
 
 
-def _read_segments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _read_records(batches: Iterator[pd.DataFrame], segmented: bool) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for content in batch["content"]:
             rows = []
             for fields, block in parse_records(content):
+                if segmented != ("warc-segment-number" in fields):
+                    continue
                 url = fields.get("warc-target-uri")
                 rows.append((fields.get("warc-segment-origin-id", fields["warc-record-id"]), fields["warc-type"], fields.get("warc-page-id"),
                              None if url is None else unquote_to_bytes(url).decode(), fields.get("warc-payload-digest", "")[7:], fields.get("warc-refers-to-page"),
@@ -181,18 +183,20 @@ def _payload(kinds: pd.Series, blocks: pd.Series, digests: pd.Series) -> pd.Data
 def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The pages of all WARC files in a folder: ``page_id, url, record_type, refers_to, bytes, digest, html``.
 
-    Segments are grouped by the record they belong to; a group is one page. A page with missing
-    segments or another total length than stated is an error.
+    Only segments are shuffled: they are grouped by the record they belong to, and a group is one page. A
+    page with missing segments or another total length than stated is an error.
     """
     files = spark.read.format("binaryFile").load(folder).select("content")
-    records = files.mapInPandas(_read_segments, _SEGMENT)
-    parts = (records.groupBy("origin").agg(
+    complete = files.mapInPandas(lambda batches: _read_records(batches, False), _SEGMENT)
+    segments = files.mapInPandas(lambda batches: _read_records(batches, True), _SEGMENT)
+    parts = (segments.groupBy("origin").agg(
         F.max_by(F.struct("type", "page_id", "url", "digest", "refers_to"), F.when(F.col("type") != "continuation", 1)).alias("r"),
         F.sort_array(F.collect_list(F.struct("number", "block"))).alias("parts"), F.max("total").alias("total")))
     joined = F.aggregate("parts", F.lit(b"").cast("binary"), lambda whole, part: F.concat(whole, part["block"]))
-    whole = (F.col("total") == 0) & (F.size("parts") == 1) & (F.col("parts")[0]["number"] == 0) | (F.octet_length("block") == F.col("total"))
-    checked = F.when(whole, F.col("block")).otherwise(F.raise_error(F.concat(F.lit("segments are missing of "), F.col("origin"))).cast("binary"))
-    return (parts.withColumn("block", joined).select("r.*", checked.alias("block"))
+    checked = (F.when(F.octet_length("block") == F.col("total"), F.col("block"))
+               .otherwise(F.raise_error(F.concat(F.lit("segments are missing of "), F.col("origin"))).cast("binary")))
+    reassembled = parts.withColumn("block", joined).select("r.*", checked.alias("block"))
+    return (complete.select(reassembled.columns).unionByName(reassembled)
             .select(F.col("page_id").cast("long").alias("page_id"), "url", F.col("type").alias("record_type"), F.col("refers_to").cast("long").alias("refers_to"),
                     _payload("type", "block", "digest").alias("p")).select("page_id", "url", "record_type", "refers_to", "p.*"))
 
