@@ -78,7 +78,7 @@ def _prefixed(df: DataFrame, prefix: str, columns: tuple[str, ...], keep: tuple[
     return df.select(*[F.col(c) for c in keep], *[F.col(c).alias(f"{prefix}_{c}") for c in columns])
 
 
-def rollup_partners(partners: DataFrame) -> DataFrame:
+def rollup_partners(partners: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
     """One row per company with three sorted, comma-joined lists of distinct partner values.
 
     Names, tax ids and partner-type codes are deduplicated independently, so positions do not
@@ -89,38 +89,39 @@ def rollup_partners(partners: DataFrame) -> DataFrame:
     def joined(column: str) -> F.Column:
         return F.concat_ws(",", F.array_sort(F.collect_set(column)))
 
-    return partners.groupBy(COMPANY_KEY).agg(
+    return partners.groupBy(*scope, COMPANY_KEY).agg(
         joined("NOME_SOCIO").alias("NOME_SOCIOS"),
         joined("CNPJ_CPF_SOCIO").alias("CNPJ_CPF_SOCIOS"),
         joined("COD_IDENTIFICADOR_SOCIO").alias("COD_IDENTIFICADOR_SOCIOS"),
     )
 
 
-def company_lookups(companies: DataFrame, rollup: DataFrame, tax_regime: DataFrame) -> list[DataFrame]:
+def company_lookups(companies: DataFrame, rollup: DataFrame, tax_regime: DataFrame,
+                    scope: tuple[str, ...] = ()) -> list[DataFrame]:
     """The three company-level lookups with prefixed columns; NULL keys dropped (they never match)."""
     b = _prefixed(companies.where(F.col(COMPANY_KEY).isNotNull()), "b",
                   ("RAZAO_SOCIAL_NOME_EMPRESARIAL", "NATUREZA_JURIDICA", "PORTE_DA_EMPRESA"),
-                  keep=(COMPANY_KEY,))
+                  keep=(*scope, COMPANY_KEY))
     c = _prefixed(rollup.where(F.col(COMPANY_KEY).isNotNull()), "c",
-                  ("NOME_SOCIOS", "CNPJ_CPF_SOCIOS", "COD_IDENTIFICADOR_SOCIOS"), keep=(COMPANY_KEY,))
+                  ("NOME_SOCIOS", "CNPJ_CPF_SOCIOS", "COD_IDENTIFICADOR_SOCIOS"), keep=(*scope, COMPANY_KEY))
     d = _prefixed(tax_regime.where(F.col(COMPANY_KEY).isNotNull()), "d",
-                  ("OPCAO_SIMPLES", "OPCAO_MEI"), keep=(COMPANY_KEY,))
+                  ("OPCAO_SIMPLES", "OPCAO_MEI"), keep=(*scope, COMPANY_KEY))
     return [b, c, d]
 
 
 def join_municipalities(estab: DataFrame, codes: DataFrame, names: DataFrame,
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, scope: tuple[str, ...] = ()) -> DataFrame:
     """Add the statistics-office code (``MUNICIPIO = cd_rfb``) and name (``MUNICIPIO = COD``).
 
     Left joins; duplicate lookup keys multiply rows, NULL or unknown codes give NULLs.
     """
     e = codes.select(F.col("cd_rfb").alias("a_MUNICIPIO"), F.col("cd7_ibge").alias("e_cd7_ibge"))
-    f = names.select(F.col("COD").alias("a_MUNICIPIO"), F.col("DESCRICAO").alias("f_DESCRICAO"))
+    f = names.select(*scope, F.col("COD").alias("a_MUNICIPIO"), F.col("DESCRICAO").alias("f_DESCRICAO"))
     e, f = checked_broadcasts([e, f], max_broadcast_rows)
-    return estab.join(e, "a_MUNICIPIO", "left").join(f, "a_MUNICIPIO", "left")
+    return estab.join(e, "a_MUNICIPIO", "left").join(f, [*scope, "a_MUNICIPIO"], "left")
 
 
-def project_fact(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def project_fact(joined: DataFrame, carry: tuple[str, ...] = (), scope: tuple[str, ...] = ()) -> DataFrame:
     """Select, rename and order the 34 fact columns from the prefixed join result.
 
     ``carry`` names establishment columns to append after them as ``_<name>`` (used to keep the
@@ -137,6 +138,7 @@ def project_fact(joined: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         "nm_porte_receita": declared_size_label(src("b.PORTE_DA_EMPRESA")),
     }
     return joined.select(
+        *scope,
         *[(derived[name] if ref is None else src(ref)).alias(name) for name, ref in FACT_COLUMNS],
         *[F.col(f"a_{c}").alias(f"_{c}") for c in carry],
     )
@@ -151,14 +153,16 @@ def fact_table(
     municipalities: DataFrame,
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """Build the 34-column fact (lazy). Inputs must already have plain column names.
 
     One row per establishment row and matching row of each lookup; nothing is deduplicated,
-    trimmed or re-cased.
+    trimmed or re-cased. ``scope`` names columns of all inputs but the municipality codes, such as the
+    source: only rows that agree in them meet, and they come first in the result.
     """
-    return fact_from_rollup(establishments, companies, rollup_partners(partners), tax_regime,
-                            municipality_codes, municipalities, rows_per_task, max_broadcast_rows)
+    return fact_from_rollup(establishments, companies, rollup_partners(partners, scope), tax_regime,
+                            municipality_codes, municipalities, rows_per_task, max_broadcast_rows, scope=scope)
 
 
 def fact_from_rollup(
@@ -172,6 +176,7 @@ def fact_from_rollup(
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     carry: tuple[str, ...] = (),
     hot_source: DataFrame | None = None,
+    scope: tuple[str, ...] = (),
 ) -> DataFrame:
     """``fact_table`` with the partner roll-up already computed.
 
@@ -179,21 +184,22 @@ def fact_from_rollup(
     table with at least as many rows per root, such as the raw input of a cleaned one, avoids
     recomputing the cleaning just to count; over-counting only adds salt, never changes rows.
     """
+    keys = [*scope, COMPANY_KEY]
     a = establishments.select(
-        F.col(COMPANY_KEY),
+        *keys,
         *[F.col(c).alias(f"a_{c}") for c in _ESTAB_COLUMNS if c != "MUNICIPIO"],
         F.col("MUNICIPIO").alias("a_MUNICIPIO"),
     )
     # Materialised once (it has at most rows / rows_per_task rows), so the four joins below share
     # it instead of each re-aggregating the establishments' key column.
     counted = establishments if hot_source is None else hot_source
-    hot = F.broadcast(hot_keys(counted.select(COMPANY_KEY), [COMPANY_KEY], rows_per_task).transform(checkpoint))
-    joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows),
-                           hot, [COMPANY_KEY], by_values=bool(carry) or hot_source is not None)
+    hot = F.broadcast(hot_keys(counted.select(*keys), keys, rows_per_task).transform(checkpoint))
+    joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows, scope),
+                           hot, keys, by_values=bool(carry) or hot_source is not None)
     # All three lookups join on (key, salt), so establishments are shuffled once.
-    for lookup in company_lookups(companies, rollup, tax_regime):
-        joined = joined.join(replicate_for_salts(lookup, hot, [COMPANY_KEY]), [COMPANY_KEY, "_salt"], "left")
-    return project_fact(joined, carry)
+    for lookup in company_lookups(companies, rollup, tax_regime, scope):
+        joined = joined.join(replicate_for_salts(lookup, hot, keys), [*keys, "_salt"], "left")
+    return project_fact(joined, carry, scope)
 
 
 def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col: str = "DATA_CARGA") -> DataFrame:

@@ -63,6 +63,35 @@ def landed_file_inventory(files: DataFrame) -> DataFrame:
     )
 
 
+def newest_pages(pages: DataFrame) -> DataFrame:
+    """Each source's newest successful fetch with html (ties: greatest ``fetch_id``)."""
+    return (pages.where((F.col("status_code") == 200) & F.col("html").isNotNull())
+            .groupBy("source_id").agg(F.max(F.struct("fetched_at", "fetch_id"))["fetch_id"].alias("fetch_id")))
+
+
+def reconcile_landing(manifest: DataFrame, release_dates: DataFrame, files: DataFrame) -> DataFrame:
+    """One row per path that a source's page offers or that landed, with its state.
+
+    Takes one page per source; landed files of sources without one are left out. The first state
+    that holds counts: unfinished, leftover (no longer offered), unresolved (no address), missing,
+    empty, outdated (landed before the release), current.
+    """
+    landed = (landing_parts(files).where(F.col("folder").isin(*FILE_GROUPS))
+              .groupBy("source_id", "path", F.col("folder").alias("landed_group"))
+              .agg(F.max("length").alias("size"), F.max("modified_at").alias("landed_at")))
+    offered = manifest.select("source_id", F.col("target_path").alias("path"), "file_group", "url", F.lit(True).alias("is_offered"))
+    state = (F.when(F.col("path").endswith(".part"), "unfinished")
+             .when(F.col("is_offered").isNull(), "leftover")
+             .when(F.col("landed_at").isNull() & F.col("url").isNull(), "unresolved")
+             .when(F.col("landed_at").isNull(), "missing")
+             .when(F.col("size") == 0, "empty")
+             .when(F.col("release_date") > utc_date(F.col("landed_at")), "outdated")
+             .otherwise("current"))
+    return (offered.join(landed, ["source_id", "path"], "full")
+            .join(release_dates.select("source_id", "release_date"), "source_id")
+            .select("source_id", F.coalesce("file_group", "landed_group").alias("file_group"), "path", "url", state.alias("state")))
+
+
 _MICROS_PER_HOUR = 3_600_000_000
 
 

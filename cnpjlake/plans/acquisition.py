@@ -81,25 +81,32 @@ def parse_run_requests(spark: SparkSession, root: str) -> DataFrame:
     return refresh_ops.parse_run_requests(read_table(spark, root, "solicitacoes"))
 
 
-def _staleness(spark: SparkSession, root: str, parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    requests = read_table(spark, root, "solicitacoes")
-    run_page = refresh_ops.run_pages(requests, read_table(spark, root, "paginas"))
+def _parsed_only(pages: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pages whose ``fetch_id`` is wanted, parsed once; the others are not parsed."""
+    chosen = pages.join(wanted.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    return page_ops.parsed_pages(chosen).transform(checkpoint)
+
+
+def _staleness(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Requests, the page of each, those pages parsed, and the decisions."""
+    requests, pages = read_table(spark, root, "solicitacoes"), read_table(spark, root, "paginas")
+    run_page = refresh_ops.run_pages(requests, pages).transform(checkpoint)
+    parsed = _parsed_only(pages, run_page)
     stale = refresh_ops.detect_stale(
         requests, run_page, page_ops.extract_release_date(parsed),
         refresh_ops.landed_dates(read_table(spark, root, "arquivos")),
     )
-    return requests, run_page, stale
+    return requests, run_page, parsed, stale
 
 
 def detect_stale(spark: SparkSession, root: str) -> DataFrame:
     """Per request and file group: release and landed dates, force flag and staleness."""
-    return _staleness(spark, root, _parsed_once(spark, root))[2]
+    return _staleness(spark, root)[3]
 
 
 def plan_downloads(spark: SparkSession, root: str) -> DataFrame:
     """Per request, the stale files its selector picks."""
-    parsed = _parsed_once(spark, root)
-    requests, run_page, stale = _staleness(spark, root, parsed)
+    requests, run_page, parsed, stale = _staleness(spark, root)
     return refresh_ops.plan_downloads(requests, run_page, _manifest(parsed), stale)
 
 
@@ -108,6 +115,13 @@ def refresh_signal(spark: SparkSession, root: str) -> DataFrame:
     return refresh_ops.refresh_signal(detect_stale(spark, root))
 
 
+def reconcile_landing_with_release(spark: SparkSession, root: str) -> DataFrame:
+    """Each source's landed files against those its newest page offers, to see before a load what is amiss."""
+    pages = read_table(spark, root, "paginas")
+    parsed = _parsed_only(pages, refresh_ops.newest_pages(pages))
+    return refresh_ops.reconcile_landing(_manifest(parsed), page_ops.extract_release_date(parsed), read_table(spark, root, "arquivos"))
+
+
 def landing_lag_by_group(spark: SparkSession, root: str) -> DataFrame:
     """How far each source's landed files trail its announced releases, per file group."""
     return refresh_ops.landing_lag(detect_stale(spark, root))
@@ -135,8 +149,7 @@ def run_refresh(spark: SparkSession, root: str, lake_root: str, run_folder: str,
     3. the per-request signal is written for the caller.
     Returns the written ``plan``, ``report`` and ``signals`` tables.
     """
-    parsed = _parsed_once(spark, root)
-    requests, run_page, stale = _staleness(spark, root, parsed)
+    requests, run_page, parsed, stale = _staleness(spark, root)
     stale.write.mode("overwrite").parquet(f"{run_folder}/staleness")
     stale = spark.read.parquet(f"{run_folder}/staleness")
     refresh_ops.refresh_signal(stale).write.mode("overwrite").parquet(f"{run_folder}/signals")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cnpjlake.operators import establishments as ops
+from cnpjlake.operators import history
 from cnpjlake.sources.registry import normalize_columns, read_table
 
 
@@ -91,6 +92,11 @@ def establishment_status_changes(spark: SparkSession, root: str) -> DataFrame:
     return ops.establishment_status_changes(_estab(spark, root))
 
 
+def establishment_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each establishment with the time for which it was valid."""
+    return history.establishment_history(_estab(spark, root))
+
+
 # SQL restatements. ``cur`` is each id's current row with the same tie-breaks as the jobs.
 _ID = "CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV"
 _VALID_DATE = "CASE WHEN regexp_full_match({c}, '[0-9]{{8}}') THEN CAST(try_strptime({c}, '%Y%m%d') AS DATE) END"

@@ -246,3 +246,28 @@ def test_short_bodies_and_other_schemes_fail(tmp_path, monkeypatch):
     assert list(tmp_path.iterdir()) == []
     with pytest.raises(ValueError):
         fetch.open_url("file:///etc/hosts", 1.0)
+
+
+def test_landing_is_reconciled_with_the_newest_page(spark):
+    # Files offered and landed, made up for the test.
+    path = "landing/1/RAW/Socios/{}".format
+    day = dt.datetime(2024, 1, 5)
+    offered = [(1, 1, "Socios", n, url, path(n)) for n, url in
+               (("a", "u"), ("b", None), ("c", "u"), ("d", "u"), ("e", None), ("f.part", "u"))]
+    manifest = spark.createDataFrame(offered, "fetch_id long, source_id long, file_group string, name string, url string, target_path string")
+    release = spark.createDataFrame([(1, dt.date(2024, 1, 6))], "source_id long, release_date date")
+    files = [(path("c"), 1, day, 0), (path("d"), 1, day, 5), (path("e"), 1, day, 5), (path("e"), 1, dt.datetime(2024, 1, 6), 0),
+             (path("f.part"), 1, day, 1), (path("g"), 1, day, 0), ("landing/1/RAW/Simples/x", 1, day, 1), ("landing/2/RAW/Socios/x", 2, day, 1)]
+    listing = spark.createDataFrame(files, "path string, source_id long, modified_at timestamp, length long")
+    got = {r.path[-1:]: r.state for r in refresh_ops.reconcile_landing(manifest, release, listing).collect()}
+    assert got == {"a": "missing", "b": "unresolved", "c": "empty", "d": "outdated", "e": "current", "t": "unfinished", "g": "leftover"}
+
+
+def test_unused_pages_are_not_parsed(spark, small_root, monkeypatch):
+    seen = []
+    parse = acq.page_ops.parsed_pages
+    monkeypatch.setattr(acq.page_ops, "parsed_pages", lambda pages: seen.append(pages) or parse(pages))
+    acq.detect_stale(spark, small_root)
+    requests, pages = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("solicitacoes", "paginas"))
+    used = {r.fetch_id for r in refresh_ops.run_pages(requests, pages).collect()} - {None}
+    assert [{r.fetch_id for r in df.collect()} for df in seen] == [used]
