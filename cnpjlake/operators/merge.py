@@ -1,7 +1,7 @@
-"""Keyed merges into a stored current-state table, one batch at a time.
+"""Keyed merges of arrived batches into a stored current-state table.
 
 Without a table format that supports ``MERGE`` the target is a folder of immutable versions plus
-a commit log: merging a batch writes a complete new version, then records the batch id and the
+a commit log: a merge writes a complete new version, then records the ids of its batches and the
 version in the log. A stopped run leaves at most an unreferenced version folder; rerunning
 skips batches already in the log, and merging a committed batch again changes nothing because
 an incoming row replaces a stored one only when it is strictly newer.
@@ -25,6 +25,7 @@ class VersionedTable:
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.schema = schema
+        self._written: list[str] = []
 
     @property
     def _log(self) -> str:
@@ -34,7 +35,7 @@ class VersionedTable:
         return sorted(storage.list_json(self._log), key=lambda c: c["sequence"])
 
     def committed_batches(self) -> set[str]:
-        return {c["batch"] for c in self.commits()}
+        return {batch for c in self.commits() for batch in c["batches"]}
 
     def current_version(self) -> str | None:
         commits = self.commits()
@@ -46,13 +47,20 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(f"{self.folder}/{version}")
 
-    def commit(self, batch: str, df: DataFrame) -> None:
-        """Write ``df`` as a new version and record ``batch`` as merged."""
+    def commit(self, df: DataFrame, *batches: str) -> None:
+        """Write ``df`` as a new version and record ``batches`` as merged.
+
+        Of the versions that this object wrote, only the last two stay: the current one and the
+        one that a reader may still hold.
+        """
         sequence = len(self.commits()) + 1
         version = f"v{sequence:06d}-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").parquet(f"{self.folder}/{version}")
         storage.write_json(f"{self._log}/{sequence:06d}.json",
-                           {"sequence": sequence, "batch": batch, "version": version})
+                           {"sequence": sequence, "batches": list(batches), "version": version})
+        self._written.append(version)
+        if len(self._written) > 2:
+            storage.delete_folder(f"{self.folder}/{self._written.pop(0)}")
 
 
 def newest_per_key(df: DataFrame, keys: Sequence[str], load_col: str = "DATA_CARGA",
@@ -79,19 +87,11 @@ def merge_newer(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
     return newest_per_key(merged, keys, load_col, prefer="_stored").select(*columns)
 
 
-def merge_batches(spark: SparkSession, source: DataFrame, batches: Sequence[tuple[str, F.Column]],
+def merge_batches(spark: SparkSession, arrived: DataFrame, batches: Sequence[str],
                   keys: Sequence[str], folder: str, load_col: str = "DATA_CARGA") -> DataFrame:
-    """Merge ``source`` into the table at ``folder`` one batch at a time, in the given order.
-
-    ``batches`` pairs each batch id with the filter selecting its rows (written on the stored
-    columns so it reaches the scan). Batches already committed are skipped. Returns the final
-    stored table.
-    """
+    """Merge the rows of ``batches`` into the table at ``folder`` with one write; return the table."""
     table = VersionedTable(spark, folder)
-    done = table.committed_batches()
-    for batch, condition in batches:
-        if batch in done:
-            continue
-        table.commit(batch, merge_newer(table.read(), source.where(condition), keys, load_col))
+    if batches:
+        table.commit(merge_newer(table.read(), arrived, keys, load_col), *batches)
     out = table.read()
-    return out if out is not None else source.limit(0)
+    return out if out is not None else arrived.limit(0)

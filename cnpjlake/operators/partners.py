@@ -55,8 +55,12 @@ def foreign_partners_by_country(partners: DataFrame) -> DataFrame:
 
 
 def partner_age_by_size_class(partners: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Individual partners per company size class and age band (companies of the dimension only)."""
+    """Individual partners per company size class and age band (companies of the dimension only).
+
+    Counted per company first, so the join sees one row per company and band.
+    """
     classes = dimension.select(COMPANY_KEY, "nm_porte_obs")
     people = partners.where(F.col("COD_IDENTIFICADOR_SOCIO") == INDIVIDUAL_PARTNER)
-    return people.join(classes, COMPANY_KEY).groupBy("nm_porte_obs", "FAIXA_ETARIA").agg(
-        F.count_distinct(null_safe_id(COMPANY_KEY, *PARTNER)).alias("n_partners"))
+    counts = people.groupBy(COMPANY_KEY, "FAIXA_ETARIA").agg(F.count_distinct(null_safe_id(*PARTNER)).alias("n"))
+    return counts.join(classes, COMPANY_KEY).groupBy("nm_porte_obs", "FAIXA_ETARIA").agg(
+        F.sum("n").cast("bigint").alias("n_partners"))

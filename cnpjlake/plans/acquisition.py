@@ -87,14 +87,14 @@ def _parsed_only(pages: DataFrame, wanted: DataFrame) -> DataFrame:
     return page_ops.parsed_pages(chosen).transform(checkpoint)
 
 
-def _staleness(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
-    """Requests, the page of each, those pages parsed, and the decisions."""
+def _staleness(spark: SparkSession, root: str, listing: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Requests, the page of each, those pages parsed, and the decisions, by ``listing`` or the stored one."""
     requests, pages = read_table(spark, root, "solicitacoes"), read_table(spark, root, "paginas")
     run_page = refresh_ops.run_pages(requests, pages).transform(checkpoint)
     parsed = _parsed_only(pages, run_page)
     stale = refresh_ops.detect_stale(
         requests, run_page, page_ops.extract_release_date(parsed),
-        refresh_ops.landed_dates(read_table(spark, root, "arquivos")),
+        refresh_ops.landed_dates(read_table(spark, root, "arquivos") if listing is None else listing),
     )
     return requests, run_page, parsed, stale
 
@@ -140,16 +140,19 @@ def release_history_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_refresh(spark: SparkSession, root: str, lake_root: str, run_folder: str,
-                state_root: str, parallelism: int = 8, timeout: float = 60.0) -> dict[str, DataFrame]:
+                state_root: str, parallelism: int = 8, timeout: float = 60.0,
+                listing: DataFrame | None = None) -> dict[str, DataFrame]:
     """The whole acquisition run, writing each stage once under ``run_folder``.
 
     1. staleness decisions and the download plan are written before any download starts, so
        files arriving during the run cannot change them;
     2. planned files are fetched in parallel into ``lake_root`` (report written once);
     3. the per-request signal is written for the caller.
+    ``listing`` tells what has landed, such as ``scan_landing(spark, lake_root)``; without it, the
+    stored listing does.
     Returns the written ``plan``, ``report`` and ``signals`` tables.
     """
-    requests, run_page, parsed, stale = _staleness(spark, root)
+    requests, run_page, parsed, stale = _staleness(spark, root, listing)
     stale.write.mode("overwrite").parquet(f"{run_folder}/staleness")
     stale = spark.read.parquet(f"{run_folder}/staleness")
     refresh_ops.refresh_signal(stale).write.mode("overwrite").parquet(f"{run_folder}/signals")
@@ -191,17 +194,16 @@ def fetch_planned_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fetch_listing_pages(spark: SparkSession, root: str, timeout: float = 60.0) -> DataFrame:
-    """Fetch each tracked source's page (its most recently fetched url) and return the results as
-    new page fetches, with fresh ids after the largest existing one, ready to append to the
-    page-fetch table."""
+    """Fetch each tracked source's page (its most recently fetched url) and store the results as
+    new page fetches, with ids after the largest existing one; the stored table is returned."""
     pages = read_table(spark, root, "paginas")
     sources = pages.groupBy("source_id").agg(F.max_by("url", F.struct("fetched_at", "fetch_id")).alias("url"))
-    folder = workspace.fresh_run_folder(spark, "page-fetch")
-    fetch.fetch_pages(sources, timeout=timeout).write.mode("overwrite").parquet(folder + "/fetched")
+    sources = workspace.materialize(sources, "page-sources")
     next_id = pages.agg(F.coalesce(F.max("fetch_id"), F.lit(0)) + 1).first()[0]
-    fetched = spark.read.parquet(folder + "/fetched")
-    return fetch.dense_ids(fetched, next_id, "source_id").select(
-        F.col("row_id").alias("fetch_id"), "source_id", "url", "fetched_at", "status_code", "html", "error")
+    ids = fetch.dense_ids(sources, next_id, "source_id").select(F.col("source_id").alias("_source"), F.col("row_id").alias("fetch_id"))
+    fetched = fetch.fetch_pages(sources, timeout=timeout).join(ids, F.col("source_id").eqNullSafe(F.col("_source")))
+    return workspace.materialize(fetched.select(
+        "fetch_id", "source_id", "url", "fetched_at", "status_code", "html", "error"), "page-fetches")
 
 
 # SQL restatements over the same tables. Pages are read with regular expressions instead of an

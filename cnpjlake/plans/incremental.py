@@ -1,4 +1,4 @@
-"""Incremental current-state tables: registry loads merged day by day into keyed targets."""
+"""Incremental current-state tables: registry loads merged into keyed targets as they arrive."""
 
 from __future__ import annotations
 
@@ -11,48 +11,58 @@ from pyspark.sql import functions as F
 from cnpjlake import workspace
 from cnpjlake.functions.dates import utc_date
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
-from cnpjlake.operators.merge import merge_batches
+from cnpjlake.operators.merge import VersionedTable, merge_batches
 from cnpjlake.sources.registry import normalize_columns, read_table
 
 _EPOCH = dt.date(1970, 1, 1)
 _MICROS_PER_DAY = 86_400_000_000
 
 
-def load_days(df: DataFrame, load_col: str = "DATA_CARGA") -> list[dt.date]:
-    """The distinct UTC days of the load timestamps (one small row per day)."""
-    return sorted(r[0] for r in df.select(utc_date(F.col(load_col))).distinct().collect() if r[0] is not None)
+def load_batches(source: DataFrame, keys: Sequence[str], load_col: str = "DATA_CARGA") -> dict[str, dt.date | None]:
+    """The id and UTC day of each batch in ``source``: the rows loaded on one day, or without a load time.
 
+    The id also tells which keys and load times the day holds, so rows that arrive late for a day
+    make it a new batch. Only one row per day reaches the driver.
+    """
+    day = utc_date(F.col(load_col)).alias("day")
+    held = source.groupBy(day).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64(*keys, load_col)).alias("rows")).collect()
+    return {f"{r['day']}:{r['n']}:{r['rows']}": r["day"] for r in held}
 
-def day_batches(days: Sequence[dt.date], load_col: str = "DATA_CARGA") -> list[tuple[str, F.Column]]:
-    """One batch per UTC day, each selected by a timestamp range that Parquet can push down."""
-    out = []
-    for day in days:
-        start = (day - _EPOCH).days * _MICROS_PER_DAY
-        condition = ((F.col(load_col) >= F.timestamp_micros(F.lit(start)))
-                     & (F.col(load_col) < F.timestamp_micros(F.lit(start + _MICROS_PER_DAY))))
-        out.append((day.isoformat(), condition))
-    return out
+
+def _loaded_between(load_col: str, first: dt.date, last: dt.date) -> F.Column:
+    """Rows loaded from ``first`` to ``last`` (UTC), as a timestamp range that Parquet can push down."""
+    start, end = (((day - _EPOCH).days + more) * _MICROS_PER_DAY for day, more in ((first, 0), (last, 1)))
+    return (F.col(load_col) >= F.timestamp_micros(F.lit(start))) & (F.col(load_col) < F.timestamp_micros(F.lit(end)))
 
 
 def upsert_latest(spark: SparkSession, source: DataFrame, keys: Sequence[str], folder: str,
-                  days: Sequence[dt.date] | None = None) -> DataFrame:
-    """Merge ``source`` day by day (in ``days`` order, default ascending) into ``folder``."""
-    days = load_days(source) if days is None else days
-    return merge_batches(spark, source, day_batches(days), keys, folder)
+                  load_col: str = "DATA_CARGA") -> DataFrame:
+    """Merge the batches of ``source`` that the table at ``folder`` has not seen; return the table.
+
+    All of them take one write. Days between them are read again, which changes nothing.
+    """
+    done = VersionedTable(spark, folder).committed_batches()
+    pending = {batch: day for batch, day in load_batches(source, keys, load_col).items() if batch not in done}
+    days = [day for day in pending.values() if day is not None]
+    wanted = _loaded_between(load_col, min(days), max(days)) if days else F.lit(False)
+    if None in pending.values():
+        wanted |= F.col(load_col).isNull()
+    return merge_batches(spark, source.where(wanted), sorted(pending), keys, folder, load_col)
 
 
 def upsert_establishments_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Establishment loads merged day by day into a current-state table keyed by establishment id."""
+    """Establishment loads merged into a current-state table keyed by establishment id.
+
+    The table is kept for ``root``: a later call merges only what has arrived since.
+    """
     source = normalize_columns(read_table(spark, root, "estabelecimentos"))
-    folder = workspace.fresh_run_folder(spark, "establishments-current")
-    return upsert_latest(spark, source, ESTABLISHMENT_ID, folder)
+    return upsert_latest(spark, source, ESTABLISHMENT_ID, workspace.kept_folder(spark, "establishments-current", root))
 
 
 def upsert_companies_latest(spark: SparkSession, root: str) -> DataFrame:
-    """Company loads merged day by day into a current-state table keyed by company root."""
+    """Company loads merged into a current-state table keyed by company root, kept for ``root``."""
     source = read_table(spark, root, "empresas")
-    folder = workspace.fresh_run_folder(spark, "companies-current")
-    return upsert_latest(spark, source, (COMPANY_KEY,), folder)
+    return upsert_latest(spark, source, (COMPANY_KEY,), workspace.kept_folder(spark, "companies-current", root))
 
 
 _ESTAB_COLUMNS = ("CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV, IDENTIFICADOR, NOME_FANTASIA, SITUACAO_CADASTRAL, "

@@ -1,4 +1,8 @@
-"""Streaming jobs run over the registry tables read as streams, to completion."""
+"""Streaming jobs over the registry tables read as streams, until all that has arrived is processed.
+
+Each job keeps its checkpoint and result for the tables' folder, so the next call, or one after a stop,
+goes on where the last one ended.
+"""
 
 from __future__ import annotations
 
@@ -12,26 +16,26 @@ from cnpjlake.streaming.sources import table_stream
 
 def stream_landing_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Landed day and file count per source and group, maintained from the landing listing."""
-    folder = workspace.fresh_run_folder(spark, "stream-landing")
+    folder = workspace.kept_folder(spark, "stream-landing", root)
     return jobs.landing_arrivals(spark, table_stream(spark, root, "arquivos"), folder)
 
 
 def stream_release_alerts(spark: SparkSession, root: str) -> DataFrame:
     """One alert per source and newly announced release date, from page fetches."""
-    folder = workspace.fresh_run_folder(spark, "stream-releases")
+    folder = workspace.kept_folder(spark, "stream-releases", root)
     return jobs.release_alerts(spark, table_stream(spark, root, "paginas"), folder)
 
 
 def stream_establishment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Live counts of establishments per municipality and current status."""
-    folder = workspace.fresh_run_folder(spark, "stream-counts")
+    folder = workspace.kept_folder(spark, "stream-counts", root)
     return jobs.establishment_counts(spark, table_stream(spark, root, "estabelecimentos"), folder)
 
 
 def stream_fact_upsert(spark: SparkSession, root: str) -> DataFrame:
     """The published fact kept current by merging streamed establishment loads."""
     workspace.ensure_spark_checkpoint_dir(spark)
-    folder = workspace.fresh_run_folder(spark, "stream-fact")
+    folder = workspace.kept_folder(spark, "stream-fact", root)
     lookups = jobs.static_fact_lookups(read_fact_inputs(spark, root))
     loads = normalize_columns(table_stream(spark, root, "estabelecimentos"))
     return jobs.fact_upsert(spark, loads, lookups, folder)

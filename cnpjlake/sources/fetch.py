@@ -105,6 +105,8 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
                    timeout: float, schemes: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     filesystem, base = _filesystem(landing_root)
     state_fs, state_base = _filesystem(state_root)
+    # What this task copied last: runs that want the same file at the same place share one download.
+    copied = (None, None, None)
     for batch in batches:
         out = []
         for row in batch.to_dict("records"):
@@ -119,7 +121,10 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
                     n_bytes = json.loads(f.read().decode("utf-8"))["n_bytes"]
             else:
                 try:
-                    n_bytes = with_retries(lambda: copy_url(url, filesystem, full_target, timeout, schemes))
+                    if copied[:2] != (full_target, url):
+                        copied = (None, None, None)
+                        copied = (full_target, url, with_retries(lambda: copy_url(url, filesystem, full_target, timeout, schemes)))
+                    n_bytes = copied[2]
                     state_fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
                     with state_fs.open_output_stream(marker) as f:
                         f.write(json.dumps({"target": target, "n_bytes": n_bytes}).encode("utf-8"))
@@ -135,7 +140,9 @@ def fetch_files(plan: DataFrame, landing_root: str, state_root: str, parallelism
     """Copy every planned ``url`` to ``<landing_root>/<target_path>``; one report row per file.
 
     ``plan`` needs ``run_id, source_id, file_group, name, url, target_path``. A NULL url is
-    ``unresolved``; where runs share a target, the file of the latest run is the one left. A failing url fails only its own row. Completed files of a run are recorded
+    ``unresolved``; where runs share a target, the file of the latest run is the one left, and
+    runs in a row that want the same url share its download. A failing url fails only its own
+    row. Completed files of a run are recorded
     under ``state_root`` so a rerun of the same run fetches only what is missing. The result is
     lazy: write it once (the plan jobs do) rather than evaluating it twice.
     """

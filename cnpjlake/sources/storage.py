@@ -22,6 +22,12 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def delete_folder(path: str) -> None:
+    """Delete a folder that the caller wrote itself."""
+    fs, p = filesystem(path)
+    fs.delete_dir(p)
+
+
 def write_json(path: str, payload: dict) -> None:
     """Write ``payload`` to ``path`` via a temporary name and a rename."""
     fs, p = filesystem(path)

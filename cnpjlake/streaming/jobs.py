@@ -95,7 +95,7 @@ def establishment_counts(spark: SparkSession, loads: DataFrame, folder: str) ->
             stored = current.read()
             merged = reduced if stored is None else current_rows(stored.unionByName(reduced), ESTABLISHMENT_ID,
                                                                  _COUNT_ORDER)
-            current.commit(key, merged)
+            current.commit(merged, key)
         return current.read().groupBy(*keys).agg(F.count("*").alias("n_establishments"))
 
     sink = VersionedSink(spark, f"{folder}/result", update)
@@ -121,8 +121,8 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
 
     Two versioned tables are maintained per micro-batch: the latest rows of every
     establishment id (exact repeats removed, all rows tied on the latest load kept) and the fact
-    rows built from them, keyed by the hidden id columns. Only ids present in the micro-batch are
-    recomputed; a late older row loses against the stored newer one.
+    rows built from them, keyed by the hidden id columns. Facts are built anew only for the ids in
+    the micro-batch; a late older row loses against the stored newer one.
     ``lookups`` are the five static inputs, already cleaned (see ``static_fact_lookups``).
     """
     keys = list(ESTABLISHMENT_ID)
@@ -131,20 +131,14 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
     latest_table = VersionedTable(spark, f"{folder}/latest_establishments")
 
     def update(batch: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
-        stored_latest = latest_table.read()
-        batch_rows = batch.distinct()
-        ids = batch_rows.select(*keys).distinct()
-        if stored_latest is None:
-            candidates = batch_rows
-            kept_latest = None
-        else:
-            stored = stored_latest.alias("s")
-            touched = stored.join(ids.alias("i"), _null_safe_on(stored, ids, keys), "left_semi")
-            kept_latest = stored.join(ids, _null_safe_on(stored, ids, keys), "left_anti")
-            candidates = touched.unionByName(batch_rows)
-        new_latest = fact_ops.latest_versions(candidates, keys)
-        all_latest = new_latest if kept_latest is None else kept_latest.unionByName(new_latest)
-        latest_table.commit(f"{batch_id:012d}", all_latest)
+        key = f"{batch_id:012d}"
+        ids = batch.select(*keys).distinct()
+        if key not in latest_table.committed_batches():
+            stored = latest_table.read()
+            arrived = batch if stored is None else stored.unionByName(batch)
+            latest_table.commit(fact_ops.latest_versions(arrived, keys), key)
+        latest = latest_table.read()
+        new_latest = latest if previous is None else latest.join(ids, _null_safe_on(latest, ids, keys), "left_semi")
         new_fact = fact_ops.fact_from_rollup(
             new_latest, lookups["empresas"], lookups["rollup"], lookups["simples"],
             lookups["municipios_ibge"], lookups["municipios"], carry=carry)

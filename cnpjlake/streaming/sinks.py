@@ -26,7 +26,7 @@ class VersionedSink:
         key = f"{batch_id:012d}"
         if key in self.table.committed_batches():
             return
-        self.table.commit(key, self.update(batch, self.table.read(), batch_id))
+        self.table.commit(self.update(batch, self.table.read(), batch_id), key)
 
     def read(self) -> DataFrame | None:
         return self.table.read()

@@ -8,6 +8,7 @@ without one is an error, because a machine-local folder would not survive a lost
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -67,6 +68,11 @@ def fresh_run_folder(spark: SparkSession, job: str) -> str:
     return job_folder(spark, job, "run-" + uuid.uuid4().hex[:12])
 
 
+def kept_folder(spark: SparkSession, job: str, root: str) -> str:
+    """The folder in which ``job`` keeps its state for the tables under ``root``, the same in every run."""
+    return job_folder(spark, job, "root-" + hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16])
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme so Python on an executor can open the path directly."""
     if path.startswith("file://"):

@@ -7,6 +7,7 @@ import datetime as dt
 import hashlib
 import os
 
+import pandas as pd
 import pytest
 from pyarrow import fs as pafs
 
@@ -14,6 +15,7 @@ from cnpjlake.functions.html import parse_listing_html
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.plans import acquisition as acq
 from cnpjlake.sources import fetch
+from cnpjlake.sources.landing import scan_landing
 from tests.oracle import assert_same_rows
 
 SQL_CHECKED = [
@@ -271,3 +273,29 @@ def test_unused_pages_are_not_parsed(spark, small_root, monkeypatch):
     requests, pages = (spark.read.parquet(f"{small_root}/{t}.parquet") for t in ("solicitacoes", "paginas"))
     used = {r.fetch_id for r in refresh_ops.run_pages(requests, pages).collect()} - {None}
     assert [{r.fetch_id for r in df.collect()} for df in seen] == [used]
+
+
+def test_runs_that_want_the_same_file_share_one_download(spark, tmp_path, monkeypatch):
+    asked = []
+    monkeypatch.setattr(fetch, "copy_url", lambda url, *rest: asked.append(url) or len(url))
+    runs = pd.DataFrame([(n, 1, "Socios", "a", url, "landing/a.zip") for n, url in enumerate(["u", "u", "vv", "u", "u"])],
+                        columns=["run_id", "source_id", "file_group", "name", "url", "target_path"])
+    report = pd.concat(fetch._fetch_batches(iter([runs[:1], runs[1:]]), str(tmp_path / "lake"), str(tmp_path / "state"), 1.0, ("http",)))
+    assert asked == ["u", "vv", "u"] and list(report["n_bytes"]) == [1, 1, 2, 1, 1] and set(report["status"]) == {"ok"}
+
+
+def test_fetched_pages_are_stored_with_new_ids(spark, small_root, monkeypatch):
+    stored = []
+    write = acq.workspace.materialize
+    monkeypatch.setattr(acq.workspace, "materialize", lambda df, job: stored.append(write(df, job)) or stored[-1])
+    out = acq.fetch_listing_pages(spark, small_root, timeout=1.0)
+    pages = spark.read.parquet(f"{small_root}/paginas.parquet")
+    last, sources = pages.agg({"fetch_id": "max"}).first()[0], pages.select("source_id").distinct().count()
+    assert out is stored[-1]
+    assert sorted(r.fetch_id for r in out.collect()) == list(range(last + 1, last + 1 + sources))
+
+
+def test_refresh_can_go_by_the_landing_area_itself(spark, small_root, tmp_path):
+    """An empty landing area makes every group with a known release stale."""
+    out = acq._staleness(spark, small_root, scan_landing(spark, str(tmp_path)))[3]
+    assert out.where("landed_date is not null").isEmpty() and not out.where("is_stale").isEmpty()

@@ -9,6 +9,7 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from cnpjlake import workspace
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
 from cnpjlake.operators.merge import VersionedTable, merge_batches
 from cnpjlake.plans import incremental, streams
@@ -26,36 +27,64 @@ def test_upserts_match_sql(spark, small_root):
                      incremental.UPSERT_COMPANIES_LATEST_SQL)
 
 
+def _day(n: int) -> dt.datetime:
+    return dt.datetime(2024, 1, n, 12)
+
+
 def test_merge_order_repeats_and_restart(spark, mid_root, tmp_path):
     source = spark.read.parquet(os.path.join(mid_root, "empresas.parquet"))
-    days = incremental.load_days(source)
-    in_order = incremental.upsert_latest(spark, source, (COMPANY_KEY,), str(tmp_path / "a"), days)
-    scrambled = list(reversed(days))
-    random.Random(7).shuffle(scrambled)
-    # A stop after two batches, then a rerun over all batches: committed ones are skipped.
+    at_once = incremental.upsert_latest(spark, source, (COMPANY_KEY,), str(tmp_path / "a"))
+    days = sorted(d for d in incremental.load_batches(source, (COMPANY_KEY,)).values() if d)
+    random.Random(7).shuffle(days)
+    # Days arrive in any order, one call each; then a call over everything finds nothing new.
     folder = str(tmp_path / "b")
-    incremental.upsert_latest(spark, source, (COMPANY_KEY,), folder, scrambled[:2])
-    resumed = incremental.upsert_latest(spark, source, (COMPANY_KEY,), folder, scrambled)
-    assert len(VersionedTable(spark, folder).commits()) == len(days)
-    assert spark_rows(in_order) == spark_rows(resumed)
+    for day in days:
+        incremental.upsert_latest(spark, source.where(F.to_date("DATA_CARGA") == day), (COMPANY_KEY,), folder)
+    resumed = incremental.upsert_latest(spark, source, (COMPANY_KEY,), folder)
+    table = VersionedTable(spark, folder)
+    assert len(table.commits()) == len(days) and len(VersionedTable(spark, str(tmp_path / "a")).commits()) == 1
+    assert spark_rows(at_once) == spark_rows(resumed)
     # Merging an already merged batch again under a new id changes nothing.
-    batches = incremental.day_batches(days[:1])
-    again = merge_batches(spark, source, [("again", batches[0][1])], (COMPANY_KEY,), folder)
+    again = merge_batches(spark, source.where(F.to_date("DATA_CARGA") == days[0]), ["again"], (COMPANY_KEY,), folder)
     assert spark_rows(again) == spark_rows(resumed)
 
 
 def test_merge_keeps_newer_and_ignores_older(spark, tmp_path):
     schema = "CNPJ_BASICO string, CNPJ_ORDEM string, CNPJ_DV string, SITUACAO_CADASTRAL string, DATA_CARGA timestamp"
-    new = dt.datetime(2024, 2, 1)
-    old = dt.datetime(2024, 1, 1)
-    rows = [("1", "0001", None, "02", new), ("1", "0001", None, "08", old), ("2", None, None, "02", old)]
-    df = spark.createDataFrame(rows, schema)
-    out = incremental.upsert_latest(spark, df, ESTABLISHMENT_ID, str(tmp_path / "t"),
-                                    [new.date(), old.date()])
+    rows = [("1", "0001", None, "02", _day(20)), ("1", "0001", None, "08", _day(2)), ("2", None, None, "02", _day(2))]
+    for row in rows:
+        out = incremental.upsert_latest(spark, spark.createDataFrame([row], schema), ESTABLISHMENT_ID, str(tmp_path / "t"))
     got = {(r.CNPJ_BASICO, r.SITUACAO_CADASTRAL) for r in out.collect()}
     assert got == {("1", "02"), ("2", "02")}
 
 
+def test_late_rows_of_a_merged_day_and_rows_without_load_time_are_merged(spark, tmp_path):
+    schema, folder = "CNPJ_BASICO string, PORTE_DA_EMPRESA string, DATA_CARGA timestamp", str(tmp_path / "t")
+    first = [("1", "a", _day(2)), ("2", "a", _day(9)), ("3", "a", None)]
+    late = [("1", "b", _day(2) + dt.timedelta(hours=1)), ("4", "a", _day(2)), ("3", "b", _day(1)), ("5", "a", None)]
+    incremental.upsert_latest(spark, spark.createDataFrame(first, schema), (COMPANY_KEY,), folder)
+    out = incremental.upsert_latest(spark, spark.createDataFrame(first + late, schema), (COMPANY_KEY,), folder)
+    assert sorted((r[0], r[1]) for r in out.select(COMPANY_KEY, "PORTE_DA_EMPRESA").collect()) == [
+        ("1", "b"), ("2", "a"), ("3", "b"), ("4", "a"), ("5", "a")]
+
+
+def test_jobs_go_on_in_the_folder_kept_for_their_tables(spark, small_root):
+    """A second call finds all batches merged, and writes nothing."""
+    for job, name, table in ((incremental.upsert_companies_latest, "companies-current", ""),
+                             (streams.stream_landing_arrivals, "stream-landing", "/result")):
+        first = spark_rows(job(spark, small_root))
+        kept = VersionedTable(spark, workspace.kept_folder(spark, name, small_root) + table)
+        commits = kept.commits()
+        assert commits and spark_rows(job(spark, small_root)) == first and kept.commits() == commits
+
+
+def test_superseded_versions_are_removed(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"))
+    for n in range(4):
+        table.commit(spark.range(n), str(n))
+    assert table.read().count() == 3 and len(list((tmp_path / "t").glob("v*"))) == 2
+
+
 def _split(spark, root: str, name: str, folder: str, parts: int) -> None:
     """Write a table as several files in a scrambled row order."""
     df = spark.read.parquet(os.path.join(root, f"{name}.parquet"))
