@@ -14,6 +14,7 @@ from cnpjlake.functions.dates import parse_day_month_year_prefix, parse_yyyymmdd
 from cnpjlake.functions.keys import expected_check_digits
 from cnpjlake.functions.text import email_ok, name_search_form, phone_ok
 from cnpjlake.operators.companies import parsed_capital
+from cnpjlake.operators.partners import partner_age_by_size_class
 from cnpjlake.plans import companies, quality
 
 
@@ -148,3 +149,14 @@ def test_top_activities_within_bounds(spark, mid_root):
         assert abs(r.n_rows_est - state[r.COD_CNAE_FISCAL_PRINCIPAL]) <= 0.01 * total
         assert state[r.COD_CNAE_FISCAL_PRINCIPAL] >= tenth - 0.02 * total
     assert all(sum(1 for r in rows if r.UF == uf) == min(10, len(s)) for uf, s in by_state.items())
+
+
+def test_partner_ages_count_each_partner_of_a_company_once(spark):
+    # Partners made up for the test.
+    partners = spark.createDataFrame([
+        ("1", "2", "x", "ANA", "4"), ("1", "2", "x", "ANA", "4"), ("1", "2", None, "ANA", "4"), ("2", "2", "x", "ANA", "4"),
+        ("1", "2", "x", "ANA", "5"), ("2", "2", None, None, None), ("1", "1", "y", "FIRM", "0"), ("9", "2", "x", "ANA", "4")],
+        "CNPJ_BASICO string, COD_IDENTIFICADOR_SOCIO string, CNPJ_CPF_SOCIO string, NOME_SOCIO string, FAIXA_ETARIA string")
+    dimension = spark.createDataFrame([("1", "ME"), ("2", "ME"), ("3", "MEI")], "CNPJ_BASICO string, nm_porte_obs string")
+    got = {tuple(r) for r in partner_age_by_size_class(partners, dimension).collect()}
+    assert got == {("ME", "4", 3), ("ME", "5", 1), ("ME", None, 1)}
