@@ -3,12 +3,13 @@
 E-mail and IP addresses, card numbers and phone numbers are found by their form. Around each of them
 lies a context of a few words, and over the whole corpus the contexts tell how strongly a word
 reveals what it stands next to: its pointwise mutual information with the protected value, as a
-share of the value's own information. A word is disclosing from ``MIN_SHARE`` on, if it accompanies
-the value in at least ``MIN_DOCUMENTS`` documents; below that, chance would condemn rare words. Found
-values are replaced by their kind, disclosing words next to them by a general mark.
+share of the value's own information. How often the word comes with the value is taken at the lower
+end of its confidence interval, so few documents count for less but no value is too rare to be
+judged. A word is disclosing if even that gives ``MIN_SHARE``. Found values are replaced by their
+kind, disclosing words next to them by a general mark.
 
-Only contexts are shuffled, with words and values as 64-bit numbers, and counts are summed before
-that. Texts meet their spans in one join by document and text.
+Only contexts and word counts are shuffled, with words and values as 64-bit numbers, and counts are
+summed before that. Texts meet their spans in one join by document and text.
 
 Defined results: a null text has no spans and stays null; rows that repeat a document are counted
 once and all cleaned; a missing ``doc_id`` is a value like others; extra columns pass through.
@@ -17,10 +18,12 @@ once and all cleaned; a missing ``doc_id`` is a value like others; extra columns
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,8 +35,10 @@ ship_by_value(__name__)
 
 KINDS = ("email", "ip", "card", "phone", "term")
 CONTEXT_WORDS = 4
-MIN_DOCUMENTS = 10
 MIN_SHARE = 0.9
+# Standard deviations between a frequency and its lower bound: one-sided confidence of 94.5%.
+DEVIATIONS = 1.6
+COUNTS_IN_MEMORY = 1_000_000
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -41,7 +46,7 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORDS_BEFORE = re.compile(r"\w+")
+_WORD = re.compile(r"\w+")
 
 
 def _emails(text: str) -> list[tuple[int, int]]:
@@ -80,6 +85,33 @@ def _number(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text) - (1 << 63)
 
 
+def words(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, int]]:
+    """``(word, start, end)`` of all words outside the found values."""
+    taken = bytearray(len(text))
+    for _, start, end in spans:
+        taken[start:end] = b"\1" * (end - start)
+    for m in _WORD.finditer(text):
+        if taken.find(1, *m.span()) < 0:
+            yield m[0].lower(), *m.span()
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """In how many of the task's documents each word stands, each document taken ``times``."""
+    def counted() -> pd.DataFrame:
+        return pd.DataFrame({"term": pd.Series(map(_number, counts), dtype="int64"), "n": pd.Series(counts.values(), dtype="int64")})
+
+    counts: Counter[str] = Counter()
+    for batch in batches:
+        for text, times in zip(batch["text"], batch["times"]):
+            spans = personal_spans(text or "")
+            found = {word for word, _, _ in words(text, spans)} if spans else {word.lower() for word in set(_WORD.findall(text or ""))}
+            counts.update(found if times == 1 else dict.fromkeys(found, times))
+            if len(counts) > COUNTS_IN_MEMORY:
+                yield counted()
+                counts.clear()
+    yield counted()
+
+
 def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
     """``(value, term, start, end)`` of the words around each found value, without found values."""
     taken = sorted((start, end) for _, start, end in spans)
@@ -88,8 +120,8 @@ def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, in
         value = _number(text[start:end].lower())
         # Far enough for the context's words; a cut word at the edge is left out.
         left, right = max(0, start - 40 * CONTEXT_WORDS), min(len(text), end + 40 * CONTEXT_WORDS)
-        before = [m.span() for m in _WORDS_BEFORE.finditer(text, left, start) if m.start() > left or left == 0]
-        after = [m.span() for m in _WORDS_BEFORE.finditer(text, end, right) if m.end() < right or right == len(text)]
+        before = [m.span() for m in _WORD.finditer(text, left, start) if m.start() > left or left == 0]
+        after = [m.span() for m in _WORD.finditer(text, end, right) if m.end() < right or right == len(text)]
         for a, b in before[-CONTEXT_WORDS:] + after[:CONTEXT_WORDS]:
             if not any(s < b and a < e for s, e in taken):
                 rows.append((value, _number(text[a:b].lower()), a, b))
@@ -109,16 +141,33 @@ def _scan(texts: pd.Series) -> pd.DataFrame:
 _scan = _scan.asNondeterministic()
 
 
-def disclosing_terms(near: DataFrame) -> DataFrame:
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text_hash")
+
+
+def word_documents(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``term, n_term``: in how many documents each word stands, repeated rows counted once."""
+    repeated = materialize(found.groupBy(_key().alias("doc")).agg(F.count("*").alias("rows")).where("rows > 1"), "private")
+    # Every row counts; what repeated rows add is then taken off again.
+    surplus = (docs.select(F.xxhash64("doc_id", F.xxhash64("text")).alias("doc"), "text").join(repeated, "doc")
+               .dropDuplicates(["doc"]).select("text", (1 - F.col("rows")).alias("times")))
+    return (docs.select("text", F.lit(1).cast("long").alias("times")).unionByName(surplus)
+            .mapInPandas(_count_words, "term long, n long").groupBy("term").agg(F.sum("n").alias("n_term")))
+
+
+def lowest_share(both: Column, n: Column) -> Column:
+    """The lower end of Wilson's confidence interval for ``both`` out of ``n``."""
+    share, z = both / n, DEVIATIONS
+    return (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+
+
+def disclosing_terms(near: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
     """``value, term`` for each word that reveals a value, from contexts ``doc, value, term``."""
-    seen = near.select("doc", "value", "term").distinct()
-    together = seen.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= MIN_DOCUMENTS)
+    together = near.select("doc", "value", "term").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
     values = near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    terms = seen.groupBy("term").agg(F.count("*").alias("n_term"))
-    total = values.agg(F.sum("n_value").alias("n"))
-    information = F.log(F.col("n") / F.col("n_value"))
-    mutual = F.log(F.col("both") * F.col("n") / (F.col("n_value") * F.col("n_term")))
-    return (together.join(values, "value").join(terms, "term").join(F.broadcast(total))
+    information = F.log(n_docs / F.col("n_value"))
+    mutual = F.log(lowest_share(F.col("both"), F.col("n_term"))) + information
+    return (together.join(values, "value").join(terms, "term")
             .where((information > 0) & (mutual >= MIN_SHARE * information)).select("value", "term"))
 
 
@@ -127,8 +176,9 @@ def private_spans(docs: DataFrame) -> DataFrame:
     found = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _scan("text").alias("f"))
                         .select("doc_id", "text_hash", "f.*"), "private")
     near = (found.where(F.size("near") > 0).dropDuplicates(["doc_id", "text_hash"])
-            .select("doc_id", "text_hash", F.xxhash64("doc_id", "text_hash").alias("doc"), F.inline("near")))
-    terms = (near.join(disclosing_terms(near), ["value", "term"]).groupBy("doc_id", "text_hash")
+            .select("doc_id", "text_hash", _key().alias("doc"), F.inline("near")))
+    n_docs = found.agg(F.count_distinct(_key())).first()[0]
+    terms = (near.join(disclosing_terms(near, word_documents(docs, found), n_docs), ["value", "term"]).groupBy("doc_id", "text_hash")
              .agg(F.sort_array(F.collect_set(F.struct(F.lit(len(KINDS) - 1).cast("long").alias("kind"), "start", "end"))).alias("terms")))
     same = F.col("f.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("f.text_hash") == F.col("t.text_hash"))
     return (found.alias("f").join(terms.alias("t"), same, "left")

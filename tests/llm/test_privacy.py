@@ -9,6 +9,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from cnpjlake.llm import privacy
 
@@ -61,3 +62,18 @@ def test_disclosing_words_go_and_others_stay(spark):
         before = rows[i][1].split()
         assert cleaned[i].split() == before[:3] + ["[TERM]", "[EMAIL]"] + before[5:]
     assert privacy.sanitize(docs.limit(0)).count() == 0
+
+
+def test_rare_values_are_judged_against_the_whole_corpus(spark):
+    docs = [f"w{i % 50} w{i % 7} team" if i % 40 == 0 else f"w{i % 50} w{i % 7}" for i in range(9000)]
+    docs += ["w1 nickname rare@example.org w2"] * 2 + ["w1 team office@example.org w2"] * 20
+    table = spark.createDataFrame([(i, text) for i, text in enumerate(docs)] + [(0, docs[0])] * 3, "doc_id long, text string")
+    cleaned = {r.text for r in privacy.sanitize(table).where("doc_id >= 9000").collect()}
+    assert cleaned == {"w1 [TERM] [EMAIL] w2", "w1 team [EMAIL] w2"}
+
+
+def test_repeated_rows_count_once(spark):
+    docs = spark.createDataFrame([(1, "A b a"), (1, "A b a"), (1, "A b a"), (2, "b x@example.org"), (3, None)], "doc_id long, text string")
+    found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
+    counts = {r.term: r.n_term for r in privacy.word_documents(docs, found).collect()}
+    assert counts == {privacy._number("a"): 1, privacy._number("b"): 2}
