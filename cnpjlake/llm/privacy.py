@@ -1,15 +1,16 @@
 """Personal data, and the words that give it away.
 
-E-mail and IP addresses, card numbers and phone numbers are found by their form. Around each of them
-lies a context of a few words, and over the whole corpus the contexts tell how strongly a word
-reveals what it stands next to: its pointwise mutual information with the protected value, as a
-share of the value's own information. How often the word comes with the value is taken at the lower
-end of its confidence interval, so few documents count for less but no value is too rare to be
-judged. A word is disclosing if even that gives ``MIN_SHARE``. Found values are replaced by their
-kind, disclosing words next to them by a general mark.
-
-Only contexts and word counts are shuffled, with words and values as 64-bit numbers, and counts are
-summed before that. Texts meet their spans in one join by document and text.
+E-mail and IP addresses, card numbers and phone numbers are found by their form. Over the whole corpus,
+the documents that hold a value tell how strongly each of their words reveals it: the pointwise mutual
+information of word and value, as a share of the value's own information. How often the word comes with
+the value is taken at the lower end of its confidence interval, so few documents count for less but no
+value is too rare to be judged. A word is disclosing if even that gives ``MIN_SHARE``. Found values are
+replaced by their kind; disclosing words by a general mark, wherever they stand in a document with the
+value.
+
+Words and values are exchanged as 64-bit numbers, and counts are summed before that. Words too common
+to reveal any value leave before they meet the values, and values that stand in the same documents are
+judged as one. Texts meet their spans in one join by document and text.
 
 Defined results: a null text has no spans and stays null; rows that repeat a document are counted
 once and all cleaned; a missing ``doc_id`` is a value like others; extra columns pass through.
@@ -34,7 +35,6 @@ from cnpjlake.workspace import materialize
 ship_by_value(__name__)
 
 KINDS = ("email", "ip", "card", "phone", "term")
-CONTEXT_WORDS = 4
 MIN_SHARE = 0.9
 # Standard deviations between a frequency and its lower bound: one-sided confidence of 94.5%.
 DEVIATIONS = 1.6
@@ -112,30 +112,27 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield counted()
 
 
-def contexts(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """``(value, term, start, end)`` of the words around each found value, without found values."""
-    taken = sorted((start, end) for _, start, end in spans)
-    rows = []
-    for _, start, end in spans:
-        value = _number(text[start:end].lower())
-        # Far enough for the context's words; a cut word at the edge is left out.
-        left, right = max(0, start - 40 * CONTEXT_WORDS), min(len(text), end + 40 * CONTEXT_WORDS)
-        before = [m.span() for m in _WORD.finditer(text, left, start) if m.start() > left or left == 0]
-        after = [m.span() for m in _WORD.finditer(text, end, right) if m.end() < right or right == len(text)]
-        for a, b in before[-CONTEXT_WORDS:] + after[:CONTEXT_WORDS]:
-            if not any(s < b and a < e for s, e in taken):
-                rows.append((value, _number(text[a:b].lower()), a, b))
-    return rows
+def word_places(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, list[tuple[int, int]]]]:
+    """``(term, places)`` for each word outside the found values."""
+    places: dict[str, list[tuple[int, int]]] = {}
+    for word, start, end in words(text, spans):
+        places.setdefault(word, []).append((start, end))
+    return [(_number(word), where) for word, where in places.items()]
+
 
+def _longs(*names: str) -> T.StructType:
+    return T.StructType([T.StructField(name, T.LongType()) for name in names])
 
-_SPAN = T.StructType([T.StructField(name, T.LongType()) for name in ("kind", "start", "end")])
-_NEAR = T.StructType([T.StructField(name, T.LongType()) for name in ("value", "term", "start", "end")])
 
+_WORDS = T.StructType([T.StructField("term", T.LongType()), T.StructField("places", T.ArrayType(_longs("start", "end")))])
 
-@F.pandas_udf(T.StructType([T.StructField("spans", T.ArrayType(_SPAN)), T.StructField("near", T.ArrayType(_NEAR))]))
+
+@F.pandas_udf(T.StructType([T.StructField("spans", T.ArrayType(_longs("kind", "start", "end"))), T.StructField("held", T.ArrayType(T.LongType())),
+                            T.StructField("words", T.ArrayType(_WORDS))]))
 def _scan(texts: pd.Series) -> pd.DataFrame:
     found = [personal_spans(text or "") for text in texts]
-    return pd.DataFrame({"spans": found, "near": [contexts(text, spans) if spans else [] for text, spans in zip(texts, found)]})
+    return pd.DataFrame({"spans": found, "held": [sorted({_number(text[start:end].lower()) for _, start, end in spans}) for text, spans in zip(texts, found)],
+                         "words": [word_places(text, spans) if spans else [] for text, spans in zip(texts, found)]})
 
 
 _scan = _scan.asNondeterministic()
@@ -161,29 +158,34 @@ def lowest_share(both: Column, n: Column) -> Column:
     return (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
 
 
-def disclosing_terms(near: DataFrame, terms: DataFrame, n_docs: int) -> DataFrame:
-    """``value, term`` for each word that reveals a value, from contexts ``doc, value, term``."""
-    together = near.select("doc", "value", "term").distinct().groupBy("value", "term").agg(F.count("*").alias("both"))
-    values = near.select("doc", "value").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``doc, places`` of the words that reveal a value of their document."""
+    n_docs = found.agg(F.count_distinct(_key())).first()[0]
+    held = found.select(_key().alias("doc"), F.explode("held").alias("value")).distinct()
+    holders = held.groupBy("value").agg(F.count("*").alias("n_value"), F.bit_xor("doc").alias("holders"))
+    values = materialize(held.join(holders, "value").select("doc", "holders", "n_value").distinct(), "private")
+    # No word in more documents than this can reach the share, even if it stands with the value in all of the value's.
+    most = lambda n_value: F.pow(n_value, F.lit(MIN_SHARE)) * n_docs ** (1 - MIN_SHARE) + 1e-6
+    commonest = values.agg(F.max("n_value")).first()[0] or 0
+    rare = word_documents(docs, found).where(F.col("n_term") <= most(F.lit(commonest)))
+    candidates = materialize(found.select(_key().alias("doc"), F.inline("words")).join(rare, "term").dropDuplicates(["doc", "term"]), "private")
+    pairs = candidates.join(values, "doc").where(F.col("n_term") <= most(F.col("n_value")))
     information = F.log(n_docs / F.col("n_value"))
     mutual = F.log(lowest_share(F.col("both"), F.col("n_term"))) + information
-    return (together.join(values, "value").join(terms, "term")
-            .where((information > 0) & (mutual >= MIN_SHARE * information)).select("value", "term"))
+    disclosing = (pairs.groupBy("holders", "n_value", "term", "n_term").agg(F.count("*").alias("both"))
+                  .where((information > 0) & (mutual >= MIN_SHARE * information)).select("holders", "n_value", "term"))
+    return (pairs.join(disclosing, ["holders", "n_value", "term"]).dropDuplicates(["doc", "term"])
+            .groupBy("doc").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places")))
 
 
 def private_spans(docs: DataFrame) -> DataFrame:
     """``doc_id, text_hash, base, spans`` for each row of ``docs``; the spans include disclosing words."""
     found = materialize(docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _scan("text").alias("f"))
                         .select("doc_id", "text_hash", "f.*"), "private")
-    near = (found.where(F.size("near") > 0).dropDuplicates(["doc_id", "text_hash"])
-            .select("doc_id", "text_hash", _key().alias("doc"), F.inline("near")))
-    n_docs = found.agg(F.count_distinct(_key())).first()[0]
-    terms = (near.join(disclosing_terms(near, word_documents(docs, found), n_docs), ["value", "term"]).groupBy("doc_id", "text_hash")
-             .agg(F.sort_array(F.collect_set(F.struct(F.lit(len(KINDS) - 1).cast("long").alias("kind"), "start", "end"))).alias("terms")))
-    same = F.col("f.doc_id").eqNullSafe(F.col("t.doc_id")) & (F.col("f.text_hash") == F.col("t.text_hash"))
-    return (found.alias("f").join(terms.alias("t"), same, "left")
-            .select("f.doc_id", "f.text_hash", F.col("spans").alias("base"),
-                    F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms")).alias("spans")))
+    terms = F.transform("places", lambda p: F.struct(F.lit(len(KINDS) - 1).cast("long").alias("kind"), p["start"].alias("start"), p["end"].alias("end")))
+    return (found.select("doc_id", "text_hash", "spans", _key().alias("doc")).join(disclosing_words(docs, found), "doc", "left")
+            .select("doc_id", "text_hash", F.col("spans").alias("base"),
+                    F.when(F.col("places").isNull(), F.col("spans")).otherwise(F.concat("spans", terms)).alias("spans")))
 
 
 def hide(text: str, spans: list[tuple[int, int, int]]) -> str:

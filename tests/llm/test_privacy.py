@@ -77,3 +77,10 @@ def test_repeated_rows_count_once(spark):
     found = docs.select("doc_id", F.xxhash64("text").alias("text_hash"))
     counts = {r.term: r.n_term for r in privacy.word_documents(docs, found).collect()}
     assert counts == {privacy._number("a"): 1, privacy._number("b"): 2}
+
+
+def test_disclosing_words_go_wherever_they_stand(spark):
+    filler = " ".join(f"w{i}" for i in range(30))
+    docs = [filler] * 1000 + [f"Nickname {filler} person@example.org {filler} nickname"] * 5
+    cleaned = privacy.sanitize(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).where("doc_id >= 1000")
+    assert {r.text for r in cleaned.collect()} == {f"[TERM] {filler} [EMAIL] {filler} [TERM]"}
