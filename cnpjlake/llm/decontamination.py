@@ -1,7 +1,7 @@
 """Documents that leak benchmark items.
 
 An item is looked for in windows of its own size: as many consecutive words of the document as the
-item has. Windows and items get 64-bit SimHash fingerprints of their five-word shingles. Items are
+item has. A document shorter than the item is one window as a whole. Windows and items get 64-bit SimHash fingerprints of their five-word shingles. Items are
 indexed by the eight bytes of their fingerprints; two fingerprints within the radius agree in one
 byte up to two bits, so looking up every byte finds all of them. What is found is confirmed by
 exact similarity of the shingles weighted by how often they occur: shared weight over joint weight,
@@ -82,21 +82,22 @@ class ItemIndex:
         found: dict[tuple[int, int], tuple[float, int, int, int]] = {}
         sums = None
         for size, (items, weights, prints, near) in self.sizes.items():
-            enough = 2 * MIN_SIMILARITY / (1 + MIN_SIMILARITY) * size - 1e-9
-            starts = np.flatnonzero(known[size:] - known[:-size] >= enough)
+            width = min(size, len(shingles))
+            enough = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (size + width) - 1e-9
+            starts = np.flatnonzero(known[width:] - known[:-width] >= enough)
             if len(starts) == 0:
                 continue
             if sums is None:
                 sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)])
-            windows = _fingerprints(sums[starts + size] - sums[starts])
+            windows = _fingerprints(sums[starts + width] - sums[starts])
             candidates = np.logical_or.reduce([near[block][windows[:, block]] for block in range(8)])
             distance = np.bitwise_count(windows[:, None, :] ^ prints[None]).sum(axis=2)
             for w, i in np.argwhere(candidates & (distance <= RADIUS)):
                 start = int(starts[w])
-                shared = (Counter(shingles[start:start + size].tolist()) & weights[i]).total()
-                similarity = shared / (2 * size - shared)
+                shared = (Counter(shingles[start:start + width].tolist()) & weights[i]).total()
+                similarity = shared / (size + width - shared)
                 if similarity >= MIN_SIMILARITY:
-                    best = (-similarity, start, items[i], size + SHINGLE_WORDS - 1)
+                    best = (-similarity, start, items[i], width + SHINGLE_WORDS - 1)
                     found[size, i] = min(found.get((size, i), best), best)
         return sorted((item, start, words, -negative) for negative, start, item, words in found.values())
 

@@ -17,7 +17,7 @@ def brute(text, items):
     found = set()
     for item, it in items:
         theirs = (it or "").lower().split()
-        for i in range(len(words) - len(theirs) + 1) if len(theirs) >= 5 else ():
+        for i in range(max(1, len(words) - len(theirs) + 1)) if min(len(theirs), len(words)) >= 5 else ():
             a, b = grams(words[i:i + len(theirs)]), grams(theirs)
             if 4 * (a & b).total() >= 3 * (a | b).total():
                 found.add(item)
@@ -44,3 +44,11 @@ def test_leaks_match_all_windows(spark):
     assert {r.doc_id for r in clean.collect()} == {i for i, _ in docs} - {i for i, _ in want}
     assert dc.drop_leaking(table, benchmark.limit(0)).count() == len(docs)
     assert dc.benchmark_leaks(table.limit(0), benchmark).count() == 0
+
+
+def test_documents_shorter_than_the_item():
+    item = [f"w{i}" for i in range(30)]
+    index = dc.ItemIndex([(7, " ".join(item))])
+    assert index.leaks(" ".join(item[:-1])) == [(7, 0, 29, 25 / 26)]
+    assert index.leaks(" ".join(item[3:])) == [(7, 0, 27, 23 / 26)]
+    assert index.leaks(" ".join(item[:20])) == []
