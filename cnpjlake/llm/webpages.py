@@ -11,8 +11,8 @@ menus, notices, adverts, forms, comments and the like. Each page then gives the
 there, or all of its body if it has none, again without such parts. Blocks are joined by line breaks.
 
 Defined results: a null html or one without text gives an empty text; pages without a url form one
-site; broken markup is closed as browsers do it, roughly; elements nested deeper than ``DEEPEST`` levels
-count as part of the last one; repeated rows and extra columns do no harm.
+site; broken markup is closed as browsers do it, roughly; the text of elements nested deeper
+than ``DEEPEST`` levels belongs to the last one above, on lines of its own; repeated rows and extra columns do no harm.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from __future__ import annotations
 import html as entities
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -73,6 +74,14 @@ def parse(html: str) -> Element:
     """The page as a tree of blocks and special elements, with the text between them."""
     root = Element("html")
     open_elements, at = [root], 0
+    open_tags = Counter(["html"])
+
+    def close(i: int) -> None:
+        open_tags.subtract(element.tag for element in open_elements[i:])
+        if i >= DEEPEST:
+            open_elements[i].content.append(Element("hr"))
+        del open_elements[i:]
+
     while at < len(html):
         token = _TOKEN.match(html, at)
         at = token.end()
@@ -83,12 +92,12 @@ def parse(html: str) -> Element:
             continue
         tag = tag.lower()
         if closing:
-            for i in range(len(open_elements) - 1, 0, -1):
+            for i in range(len(open_elements) - 1, 0, -1) if open_tags[tag] else ():
                 if open_elements[i].tag == tag:
-                    del open_elements[i:]
+                    close(i)
                     break
             continue
-        if tag in ("html", "body") and any(e.tag == tag for e in open_elements[1 if tag == "body" else 0:]):
+        if tag in ("html", "body") and open_tags[tag]:
             continue
         if tag in _RAW:
             end = _RAW[tag].search(html, at)
@@ -98,7 +107,7 @@ def parse(html: str) -> Element:
             open_elements[-1].content.append(" ")
         for i in range(len(open_elements) - 1, 0, -1) if tag in _CLOSES else ():
             if open_elements[i].tag in _CLOSES[tag].split():
-                del open_elements[i:]
+                close(i)
                 break
             if open_elements[i].tag in _STOPS:
                 break
@@ -106,9 +115,15 @@ def parse(html: str) -> Element:
         if tag in _VOID:
             if tag == "hr":
                 open_elements[-1].content.append(element)
-        elif (tag in _BLOCKS or element.aside or tag == "td") and len(open_elements) < DEEPEST:
-            open_elements[-1].content.append(element)
+        elif tag in _BLOCKS or element.aside or tag == "td":
+            if len(open_elements) < DEEPEST or element.aside:
+                open_elements[-1].content.append(element)
+            else:
+                # Too deep for a level of its own: its content goes to the element above, after a break.
+                element.content = open_elements[-1].content
+                element.content.append(Element("hr"))
             open_elements.append(element)
+            open_tags[tag] += 1
     return root
 
 

@@ -44,3 +44,10 @@ def test_raw_pages(spark, mid_root):
         article = re.search(r"<article>(.*?)</article>", html[r.page_id], re.S)[1]
         lines = re.split(r"</?(?:p|h1)>", re.sub(r"</?b>", "", article.replace("<br>", " ")))
         assert r.text == "\n".join(filter(None, (" ".join(entities.unescape(x).split()) for x in lines)))
+
+
+def test_deep_elements_close_themselves():
+    deep = "<div>" * 60 + "reply<div class=menu>Menu <div>more</div></div><p>next" + "</div>" * 60
+    page = f"<body><article><p>first</p>{deep}<p>last</p></article></body>"
+    article = wp.parse(page).content[0].content[0]
+    assert article.tag == "article" and [" ".join(b.split()) for b in wp.blocks(article) if b.strip()] == ["first", "reply", "next", "last"]
