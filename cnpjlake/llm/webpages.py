@@ -6,9 +6,10 @@ Where a text differs, a slot takes its place; an element that only some pages ha
 siblings that come back form a repeated group. Wrappers align with each other just like pages, so each
 task folds its pages into one wrapper per site and only those are exchanged, which splits large sites.
 
-The wrapper tells where a site keeps its articles: the elements that hold most of the text, not counting
-menus, notices, adverts, forms, comments and the like. Each page then gives the text of its own elements
-there, or all of its body if it has none, again without such parts. Blocks are joined by line breaks.
+The wrapper tells which parts stand beside a site's articles. From the top it goes down to the element that
+holds most of the text; what lies next to that way and reads the same on all pages that have it is left out,
+while parts whose text varies stay. Menus, notices, adverts, forms, comments and the like are left out
+everywhere. Blocks are joined by line breaks.
 
 Defined results: a null html or one without text gives an empty text; pages without a url form one
 site; broken markup is closed as browsers do it, roughly; the text of elements nested deeper
@@ -24,6 +25,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -127,17 +129,25 @@ def parse(html: str) -> Element:
     return root
 
 
+def _digest(*texts: object) -> int:
+    return xxhash.xxh3_64_intdigest(repr(texts))
+
+
 def template(element: Element) -> dict:
-    """The wrapper of a single element: ``name``, ``mass`` of its text, ``parts`` by name in order."""
+    """The wrapper of a single element: ``name``, ``mass`` of its text, ``parts`` by name in order.
+
+    ``pages`` counts the pages that have it; ``same`` stands for its text as long as that is the same on all.
+    """
     parts: dict[str, dict] = {}
     for item in element.content:
         if isinstance(item, str):
             text = " ".join(item.split())
             if not text:
                 continue
-            part = {"name": "#text", "mass": len(text), "text": text if len(text) <= LONGEST_FIXED_TEXT else None}
+            part = {"name": "#text", "mass": len(text), "pages": 1, "same": _digest(text),
+                    "text": text if len(text) <= LONGEST_FIXED_TEXT else None}
         elif item.aside:
-            part = {"name": item.name, "mass": 0, "parts": {}}
+            part = {"name": item.name, "mass": 0, "pages": 1, "same": 0, "parts": {}}
         else:
             part = template(item)
         known = parts.get(part["name"])
@@ -145,15 +155,16 @@ def template(element: Element) -> dict:
             parts[part["name"]] = part
         else:
             names = list(parts)
-            parts[part["name"]] = align(known, part)
+            parts[part["name"]] = align(known, part) | {"pages": 1, "same": _digest(known["same"], part["same"])}
             for name in names[names.index(part["name"]):]:
                 parts[name]["again"] = True
-    return {"name": element.name, "tag": element.tag, "mass": sum(p["mass"] for p in parts.values()), "parts": parts}
+    return {"name": element.name, "tag": element.tag, "mass": sum(p["mass"] for p in parts.values()), "pages": 1,
+            "same": _digest(*[p["same"] for p in parts.values() if p["mass"]]), "parts": parts}
 
 
 def align(a: dict, b: dict) -> dict:
     """One wrapper that matches all that either of two wrappers of the same name matches."""
-    merged = a | {"mass": a["mass"] + b["mass"]} | {flag: True for flag in ("again", "maybe") if a.get(flag) or b.get(flag)}
+    merged = a | {"mass": a["mass"] + b["mass"], "pages": a["pages"] + b["pages"], "same": a["same"] if a["same"] == b["same"] else None} | {flag: True for flag in ("again", "maybe") if a.get(flag) or b.get(flag)}
     if "text" in a:
         return merged | {"text": a["text"] if a["text"] == b["text"] else None}
     names = list(a["parts"])
@@ -187,44 +198,48 @@ def expression(wrapper: dict) -> str:
     return f"<{wrapper['name']}>{written}</{wrapper['name'].split('.')[0]}>"
 
 
-def article_path(wrapper: dict) -> list[str]:
-    """The names of the elements that lead to the text: down as long as one part holds most of it."""
-    path = []
-    while True:
+def repeated_parts(wrapper: dict) -> list[str]:
+    """The paths of the parts beside the articles that read the same on all pages that have them."""
+    paths, at = [], ""
+    while wrapper.get("tag") != "article":
         parts = [p for p in wrapper["parts"].values() if p["mass"] and p.get("tag") in _HOLDERS]
-        named = [p for p in parts if p["tag"] in ("article", "main")]
-        best = max(named or parts, key=lambda p: p["mass"], default=None)
-        if best is None or not named and (wrapper.get("tag") == "article" or best["mass"] < 0.7 * wrapper["mass"]):
-            return path
-        path.append(best["name"])
+        best = max(parts, key=lambda p: (p["tag"] in ("article", "main"), p["mass"]), default=None)
+        # Where the articles are all the same too, the pages are copies and tell nothing.
+        if best is None or best["same"] is not None or best["tag"] not in ("article", "main") and best["mass"] < 0.7 * wrapper["mass"]:
+            break
+        paths += [f"{at}/{p['name']}" for p in wrapper["parts"].values() if p is not best and p["mass"] and p["pages"] > 1 and p["same"] is not None]
+        at += f"/{best['name']}"
         wrapper = best
+    return paths
 
 
-def blocks(element: Element) -> Iterator[str]:
-    """The text of an element by blocks, without what is beside the text."""
+def blocks(element: Element, left_out: frozenset[str] = frozenset(), at: str = "") -> Iterator[str]:
+    """The text of an element by blocks, without what is beside the text and the parts at ``left_out``."""
     line: list[str] = []
     for item in element.content:
         if isinstance(item, str):
-            line.append(item)
+            if not left_out or f"{at}/#text" not in left_out:
+                line.append(item)
         elif not item.aside:
+            path = f"{at}/{item.name}" if left_out else ""
+            if path in left_out:
+                inner = iter(())
+            else:
+                inner = blocks(item, left_out, path)
             if item.tag in _BLOCKS:
                 yield "".join(line)
                 line = []
-                yield from blocks(item)
+                yield from inner
             else:
-                line.append("\n".join(blocks(item)))
+                line.append("\n".join(inner))
     yield "".join(line)
 
 
-def main_text(html: str, path: list[str]) -> str:
-    """The text of the page's elements at the path, or of the whole page if it has none there."""
-    root = parse(html)
-    found = [root]
-    for name in path:
-        found = [item for element in found for item in element.content if isinstance(item, Element) and item.name == name]
-    texts = (" ".join(entities.unescape(block).split()) for element in found or [root] for block in blocks(element))
+def main_text(html: str, left_out: list[str]) -> str:
+    """The text of the page without the parts at the given paths, or with them if there is no other."""
+    texts = (" ".join(entities.unescape(block).split()) for block in blocks(parse(html), frozenset(left_out)))
     text = "\n".join(filter(None, texts))
-    return text if text or not path else main_text(html, [])
+    return text if text or not left_out else main_text(html, [])
 
 
 def host(url: str) -> Column:
@@ -246,7 +261,7 @@ def _join_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
     whole = None
     for text in sorted(rows["wrapper"]):
         whole = json.loads(text) if whole is None else align(whole, json.loads(text))
-    return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(whole), "expression": expression(whole), "path": [article_path(whole)]})
+    return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(whole), "expression": expression(whole), "left_out": [repeated_parts(whole)]})
 
 
 def _text_fields(*names: str) -> list[T.StructField]:
@@ -254,22 +269,22 @@ def _text_fields(*names: str) -> list[T.StructField]:
 
 
 def site_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, expression, path``: the template of each site and where its articles are."""
+    """``host, wrapper, expression, left_out``: the template of each site and the parts beside its articles."""
     partial = pages.select(host("url").alias("host"), "html").mapInPandas(_fold_pages, T.StructType(_text_fields("host", "wrapper")))
     return partial.groupBy("host").applyInPandas(_join_wrappers, T.StructType(
-        [*_text_fields("host", "wrapper", "expression"), T.StructField("path", T.ArrayType(T.StringType()))]))
+        [*_text_fields("host", "wrapper", "expression"), T.StructField("left_out", T.ArrayType(T.StringType()))]))
 
 
 @F.pandas_udf(T.StringType())
-def _main_text(pages: pd.Series, paths: pd.Series) -> pd.Series:
-    return pd.Series([main_text(html or "", [] if path is None else list(path)) for html, path in zip(pages, paths)], dtype="object")
+def _main_text(pages: pd.Series, left_out: pd.Series) -> pd.Series:
+    return pd.Series([main_text(html or "", [] if path is None else list(path)) for html, path in zip(pages, left_out)], dtype="object")
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
     """``page_id, url, text`` for each page."""
-    paths = materialize(site_wrappers(pages).select("host", "path"), "wrappers")
-    return (pages.select("page_id", "url", "html", host("url").alias("host")).join(paths, "host", "left")
-            .select("page_id", "url", _main_text("html", "path").alias("text")))
+    beside = materialize(site_wrappers(pages).select("host", "left_out"), "wrappers")
+    return (pages.select("page_id", "url", "html", host("url").alias("host")).join(beside, "host", "left")
+            .select("page_id", "url", _main_text("html", "left_out").alias("text")))
 
 
 def text_report(spark: SparkSession, root: str) -> DataFrame:

@@ -51,3 +51,18 @@ def test_deep_elements_close_themselves():
     page = f"<body><article><p>first</p>{deep}<p>last</p></article></body>"
     article = wp.parse(page).content[0].content[0]
     assert article.tag == "article" and [" ".join(b.split()) for b in wp.blocks(article) if b.strip()] == ["first", "reply", "next", "last"]
+
+
+def site_texts(pages):
+    whole = wp.template(wp.parse(pages[0]))
+    for other in pages[1:]:
+        whole = wp.align(whole, wp.template(wp.parse(other)))
+    return [wp.main_text(p, wp.repeated_parts(whole)) for p in pages]
+
+
+def test_only_repeated_text_beside_the_article_is_left_out():
+    pages = [f"<body><div class=slogan>Best news<ul><li>a<li>b</ul></div><main><h1>Title {k}</h1><p>Lead {k}</p><div class=body>{f'<p>Long text {k}</p>' * 20}</div>"
+             f"<div class=more>Short text {k}</div></main></body>" for k in range(3)]
+    for k, text in enumerate(site_texts(pages)):
+        assert text.split("\n") == [f"Title {k}", f"Lead {k}"] + [f"Long text {k}"] * 20 + [f"Short text {k}"]
+    assert site_texts([pages[0]] * 2)[0].startswith("Best news\na\nb\nTitle 0")
