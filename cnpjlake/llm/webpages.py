@@ -9,7 +9,7 @@ task folds its pages into one wrapper per site and only those are exchanged, whi
 The wrapper tells which parts stand beside a site's articles. From the top it goes down to the element that
 holds most of the text; what lies next to that way and reads the same on all pages that have it is left out,
 while parts whose text varies stay. Menus, notices, adverts, forms, comments and the like are left out
-everywhere. Blocks are joined by line breaks.
+everywhere; where only a class, id or role says so, unless the element holds most of the site's text. Blocks are joined by line breaks.
 
 Defined results: a null html or one without text gives an empty text; pages without a url form one
 site; broken markup is closed as browsers do it, roughly; the text of elements nested deeper
@@ -57,18 +57,20 @@ _ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising banner spons
     header masthead footer sidebar aside widget cookie cookies consent notice alert popup modal overlay newsletter subscribe share sharing
     social related recommended comment comments reply replies disqus search login signup complementary contentinfo""".split())
 
+_NEVER_ASIDE = frozenset("html body main article".split())
+
 
 class Element:
-    """An element of a page: its tag with class and id, whether it is beside the text, and its content."""
+    """An element of a page: its tag with class and id, whether it is beside the text or only named so, and its content."""
 
-    __slots__ = ("tag", "name", "aside", "content")
+    __slots__ = ("tag", "name", "aside", "named_aside", "content")
 
     def __init__(self, tag: str, attributes: str = ""):
         names = sorted({word for _, value in _NAMED.findall(attributes) for word in value.strip("\"'").lower().split()}) if attributes else []
         self.tag = tag
         self.name = ".".join([tag, *(re.sub(r"\d+", "", word) for word in names)])
-        self.aside = (tag in _ASIDE_TAGS or bool(attributes and _HIDDEN.search(attributes))
-                      or any(part in _ASIDE_NAMES for word in names for part in re.split(r"[-_:\d]+", word)))
+        self.aside = tag in _ASIDE_TAGS or bool(attributes and _HIDDEN.search(attributes))
+        self.named_aside = tag not in _NEVER_ASIDE and any(part in _ASIDE_NAMES for word in names for part in re.split(r"[-_:\d]+", word))
         self.content: list[Element | str] = []
 
 
@@ -117,7 +119,9 @@ def parse(html: str) -> Element:
         if tag in _VOID:
             if tag == "hr":
                 open_elements[-1].content.append(element)
-        elif tag in _BLOCKS or element.aside or tag == "td":
+        elif tag in _BLOCKS or element.aside or element.named_aside or tag == "td":
+            # At full depth a name decides by itself.
+            element.aside |= element.named_aside and len(open_elements) >= DEEPEST
             if len(open_elements) < DEEPEST or element.aside:
                 open_elements[-1].content.append(element)
             else:
@@ -149,7 +153,7 @@ def template(element: Element) -> dict:
         elif item.aside:
             part = {"name": item.name, "mass": 0, "pages": 1, "same": 0, "parts": {}}
         else:
-            part = template(item)
+            part = template(item) | ({"aside": True} if item.named_aside else {})
         known = parts.get(part["name"])
         if known is None:
             parts[part["name"]] = part
@@ -198,6 +202,21 @@ def expression(wrapper: dict) -> str:
     return f"<{wrapper['name']}>{written}</{wrapper['name'].split('.')[0]}>"
 
 
+def named_asides(wrapper: dict, most: float, at: str = "") -> Iterator[str]:
+    """The paths of the parts that are named as beside the text and hold no more than ``most`` of it."""
+    for part in wrapper.get("parts", {}).values():
+        path = f"{at}/{part['name']}"
+        if part.get("aside") and part["mass"] <= most:
+            yield path
+        else:
+            yield from named_asides(part, most, path)
+
+
+def parts_beside(wrapper: dict) -> list[str]:
+    """The paths of all parts to leave out."""
+    return sorted({*named_asides(wrapper, wrapper["mass"] / 2), *repeated_parts(wrapper)})
+
+
 def repeated_parts(wrapper: dict) -> list[str]:
     """The paths of the parts beside the articles that read the same on all pages that have them."""
     paths, at = [], ""
@@ -236,10 +255,9 @@ def blocks(element: Element, left_out: frozenset[str] = frozenset(), at: str = "
 
 
 def main_text(html: str, left_out: list[str]) -> str:
-    """The text of the page without the parts at the given paths, or with them if there is no other."""
+    """The text of the page without the parts at the given paths."""
     texts = (" ".join(entities.unescape(block).split()) for block in blocks(parse(html), frozenset(left_out)))
-    text = "\n".join(filter(None, texts))
-    return text if text or not left_out else main_text(html, [])
+    return "\n".join(filter(None, texts))
 
 
 def host(url: str) -> Column:
@@ -261,7 +279,7 @@ def _join_wrappers(rows: pd.DataFrame) -> pd.DataFrame:
     whole = None
     for text in sorted(rows["wrapper"]):
         whole = json.loads(text) if whole is None else align(whole, json.loads(text))
-    return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(whole), "expression": expression(whole), "left_out": [repeated_parts(whole)]})
+    return pd.DataFrame({"host": rows["host"][:1], "wrapper": json.dumps(whole), "expression": expression(whole), "left_out": [parts_beside(whole)]})
 
 
 def _text_fields(*names: str) -> list[T.StructField]:

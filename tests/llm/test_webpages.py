@@ -57,7 +57,7 @@ def site_texts(pages):
     whole = wp.template(wp.parse(pages[0]))
     for other in pages[1:]:
         whole = wp.align(whole, wp.template(wp.parse(other)))
-    return [wp.main_text(p, wp.repeated_parts(whole)) for p in pages]
+    return [wp.main_text(p, wp.parts_beside(whole)) for p in pages]
 
 
 def test_only_repeated_text_beside_the_article_is_left_out():
@@ -66,3 +66,10 @@ def test_only_repeated_text_beside_the_article_is_left_out():
     for k, text in enumerate(site_texts(pages)):
         assert text.split("\n") == [f"Title {k}", f"Lead {k}"] + [f"Long text {k}"] * 20 + [f"Short text {k}"]
     assert site_texts([pages[0]] * 2)[0].startswith("Best news\na\nb\nTitle 0")
+
+
+def test_names_do_not_hide_what_holds_the_text():
+    for outer in ("<body class=has-sidebar><div>", "<body><div id=page class=no-sidebar>", "<body><article class=social-post>"):
+        pages = [f"{outer}<h1>Title {k}</h1>{f'<p>Long text {k}</p>' * 5}<div class=share-box>Share {k}</div>" for k in range(3)]
+        for k, text in enumerate(site_texts(pages)):
+            assert text.split("\n") == [f"Title {k}"] + [f"Long text {k}"] * 5
