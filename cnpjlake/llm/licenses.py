@@ -2,7 +2,7 @@
 
 Texts are compared as lower-case words joined by single spaces. A rule is a pattern over such words
 with a label, a priority and keywords; it is tried only on texts that hold one of those, and no rule
-on texts without any word that licenses are named by. Where detections overlap, one that lies inside
+on texts that hold nothing any rule needs. Where detections overlap, one that lies inside
 another of equal or higher priority is dropped, so "mit license" inside "under the mit license" is
 told once.
 
@@ -34,7 +34,7 @@ LICENSES = (
     ("gpl-2", r"(?:gnu )?(?:general public license|gpl)(?: version| v)? ?2(?: 0)?", "general public|gpl"),
     ("gpl-3", r"(?:gnu )?(?:general public license|gpl)(?: version| v)? ?3(?: 0)?", "general public|gpl"),
     ("gpl", r"(?:gnu general public license|gnu gpl|gpl)", "general public|gpl"),
-    ("gfdl", r"(?:gnu )?(?:free documentation license|gfdl|fdl)", "documentation|fdl"),
+    ("gfdl", r"(?:gnu )?(?:free documentation license|gfdl|fdl)", "documentation|gfdl|fdl"),
     ("apache-1.1", r"apache(?: software)?(?: license)?(?: version| v)? 1 1", "apache"),
     ("apache-2", r"apache(?: software)?(?: license)?(?: version| v)? ?2(?: 0)?", "apache"),
     ("apache", r"apache(?: software)? license", "apache"),
@@ -89,8 +89,8 @@ WORDINGS = (
     (r"(?:", r") licen[cs]e(?: agreement)?", 1, 0.7),
     (r"(?:", r")", 0, 0.5),
 )
-# A text without any of these has no match of any wording, and no phrase.
-_GATE = r" under | licen[cs]e| subject to |cc by nc"
+# Each match of a wording with words around the name holds one of these.
+_AROUND = r" under | licen[cs]e| subject to "
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -101,6 +101,12 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
             if priority or ("license" in name and "(?: license)?" not in name)]
 
 
+def gate() -> str:
+    """A pattern that every text with a match of any rule or phrase holds."""
+    bare = {f" (?:{keyword})" for _, keyword, _, priority, _ in signature_rules() if priority <= 0}
+    return "|".join([_AROUND, *sorted(bare), *PHRASES])
+
+
 def normalized(text: str) -> Column:
     """The words of a text, each with a space before it, and a last space."""
     lower = F.translate(F.coalesce(F.col(text), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -141,12 +147,12 @@ def _inside(d: Column, other: Column) -> Column:
 def license_statements(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, phrases, detections`` for each row."""
     words = docs.select("doc_id", normalized("text").alias("words"))
-    gated = F.rlike("words", F.lit(_GATE))
+    gated = F.rlike("words", F.lit(gate()))
     phrases = F.flatten(F.array(*[F.transform(_starts(F.col("words"), F.lit(f" {phrase}(?= )")), lambda m: F.struct(F.lit(label).alias("label"), m["start"].alias("start")))
                                   for phrase, label in PHRASES.items()]))
     # The list is computed once and then filtered against itself.
     detected = words.select("doc_id", (_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
-                            F.when(gated | F.contains("words", F.lit("apache license")), F.struct(phrases.alias("phrases"), _detections(F.col("words")).alias("all"))).alias("d"))
+                            F.when(gated, F.struct(phrases.alias("phrases"), _detections(F.col("words")).alias("all"))).alias("d"))
     kept = F.transform(F.array("d.all"), lambda all: F.filter(all, lambda x: ~F.exists(all, lambda other: _inside(x, other))))
     return detected.select("doc_id", "n_words", F.col("d.phrases").alias("phrases"), F.get(kept, F.lit(0)).alias("detections"))
 

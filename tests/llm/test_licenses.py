@@ -34,9 +34,22 @@ def test_detections(spark):
         "Subject to the terms of the Mozilla Public License 2.0 license": ["mpl-2"],
         "The license of a driver; permit is submitted.": [],
         "Nothing to see": [],
+        "This file is GPL v3": ["gpl-3"],
+        "Code: AGPL. Data: MPL 2.0": ["agpl", "mpl-2"],
+        "See the Unlicense": ["unlicense"],
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     for r in licenses.license_statements(docs).collect():
         text, want = list(cases.items())[r.doc_id]
         assert sorted({d.label for d in r.detections or []}) == want, text
     assert len(licenses.signature_rules()) >= 200
+
+
+def test_the_gate_lets_every_rule_through():
+    gate = re.compile(licenses.gate())
+    names = ["gpl v3", "lgpl 2 1", "agpl", "gnu affero general public license", "mpl 2 0", "epl 2 0", "gfdl", "fdl", "cddl", "eupl", "bsl 1 0", "unlicense", "wtfpl",
+             "ofl 1 1", "ms pl", "odbl", "pddl", "apache 2 0", "cc0", "cc by nc", "mit license", "under the mit license"]
+    for name in names:
+        text = f" this file is {name} "
+        matched = any(re.search(pattern, text) for _, _, pattern, _, _ in licenses.signature_rules())
+        assert gate.search(text) or not matched, name
