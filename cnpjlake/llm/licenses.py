@@ -6,8 +6,8 @@ on texts that hold nothing any rule needs. Where detections overlap, one that li
 another of equal or higher priority is dropped, so "mit license" inside "under the mit license" is
 told once.
 
-The rules are the names of ``LICENSES``, each written by hand, in every wording of ``WORDINGS``. A few
-exact phrases (``PHRASES``) are counted besides, each with the word it starts at.
+The rules are the names of ``LICENSES``, each written by hand, in every wording of ``WORDINGS``, and the
+sentences by which the licenses' own texts and notices are known (``SENTENCES``). A few exact phrases (``PHRASES``) are counted besides, each with the word it starts at.
 
 Everything is built-in functions on single rows: no shuffle and no Python in tasks.
 
@@ -80,6 +80,43 @@ LICENSES = (
     ("cc-by-sa", r"(?:cc|creative commons) (?:by|attribution) (?:sa|sharealike|share alike)", "cc|creative"),
     ("cc-by", r"(?:cc|creative commons) (?:by|attribution)", "cc|creative"),
 )
+# Label, sentence of the license's own text or notice, and its keywords.
+SENTENCES = (
+    ("mit", r"permission is hereby granted free of charge(?: to any person obtaining a copy of this software(?: and associated documentation files)?)?", "permission is hereby"),
+    ("mit", r"the above copyright notice and this permission notice(?: including the next paragraph)? shall be included in all copies or substantial portions of the software", "this permission notice"),
+    ("boost", r"permission is hereby granted free of charge to any person or organization obtaining a copy of the software", "permission is hereby"),
+    ("ofl", r"permission is hereby granted free of charge to any person obtaining a copy of the font software", "permission is hereby"),
+    ("isc", r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted(?: provided that the above copyright notice and this permission notice appear in all copies)?", "permission to use"),
+    ("postgresql", r"permission to use copy modify and distribute this software and its documentation for any purpose without fee and without a written agreement is hereby granted", "permission to use"),
+    ("bsd", r"redistribution and use in source and binary forms(?: with or without modification are permitted)?", "redistribution and use"),
+    ("bsd", r"redistributions in binary form must reproduce the above copyright notice", "redistributions in"),
+    ("bsd-3", r"neither the name of (?:[^ ]+ ){1,12}nor the names of (?:its|their|other|the) contributors may be used to endorse or promote products", "neither the name"),
+    ("bsd-4", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment", "advertising materials"),
+    ("zlib", r"this software is provided as is without any express or implied warranty in no event will the authors be held liable", "this software is provided"),
+    ("zlib", r"permission is granted to anyone to use this software for any purpose including commercial applications", "permission is granted"),
+    ("zlib", r"the origin of this software must not be misrepresented", "origin of this"),
+    ("apache-2", r"you may not use this file except in compliance with the license you may obtain a copy of the license at https? www apache org licenses license 2 0", "except in compliance"),
+    ("apache-2", r"each contributor hereby grants to you a perpetual worldwide non exclusive no charge royalty free irrevocable copyright license", "each contributor hereby"),
+    ("gpl-2", r"redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2", "redistribute it"),
+    ("gpl-3", r"redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3", "redistribute it"),
+    ("lgpl-2.1", r"redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 2 1", "redistribute it"),
+    ("lgpl-3", r"redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version 3", "redistribute it"),
+    ("agpl-3", r"redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation either version 3", "redistribute it"),
+    ("gpl", r"the licenses for most software(?: and other practical works)? are designed to take away your freedom to share and change", "licenses for most"),
+    ("gfdl", r"permission is granted to copy distribute and or modify this document under the terms of the gnu free documentation license", "permission is granted"),
+    ("mpl-2", r"this source code form is subject to the terms of the mozilla public license v 2 0", "source code form"),
+    ("mpl-1.1", r"the contents of this file are subject to the mozilla public license version 1 1", "contents of this"),
+    ("cddl", r"the contents of this file are subject to the terms of the common development and distribution license", "contents of this"),
+    ("epl-1", r"the accompanying program is provided under the terms of this eclipse public license", "accompanying program"),
+    ("epl-2", r"this program and the accompanying materials are made available under the terms of the eclipse public license(?: v(?:ersion)?)? 2 0", "accompanying materials"),
+    ("unlicense", r"this is free and unencumbered software released into the public domain", "unencumbered"),
+    ("unlicense", r"anyone is free to copy modify publish use compile sell or distribute this software", "anyone is free"),
+    ("wtfpl", r"you just do what the fuck you want to", "you just do"),
+    ("cc0", r"the person who associated a work with this deed has dedicated the work to the public domain", "who associated"),
+    ("cc0", r"to the extent possible under law (?:[^ ]+ ){1,12}has waived all copyright and related or neighboring rights", "to the extent"),
+    ("openssl", r"this product includes software developed by the openssl project for use in the openssl toolkit", "openssl"),
+    ("php", r"this product includes php software freely available from", "includes php"),
+)
 # How a license is named in a text: words before and after the name, priority, and how sure it is.
 WORDINGS = (
     (r"spdx license identifier (?:", r")(?: only| or later)?", 4, 1.0),
@@ -95,7 +132,8 @@ _AROUND = r" under | licen[cs]e| subject to "
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
     """``(label, keyword, pattern, priority, certainty)`` in order of precedence."""
-    return [(label, keyword, f" (?:{before}{name}{after})(?= )", 100 * priority - place, certainty)
+    own = [(label, keyword, f" (?:{sentence})(?= )", 599 - place, 0.95) for place, (label, sentence, keyword) in enumerate(SENTENCES)]
+    return own + [(label, keyword, f" (?:{before}{name}{after})(?= )", 100 * priority - place, certainty)
             for before, after, priority, certainty in WORDINGS for place, (label, name, keyword) in enumerate(LICENSES)
             # The bare name counts only where it says itself that it is a license.
             if priority or ("license" in name and "(?: license)?" not in name)]
@@ -104,7 +142,8 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
 def gate() -> str:
     """A pattern that every text with a match of any rule or phrase holds."""
     bare = {f" (?:{keyword})" for _, keyword, _, priority, _ in signature_rules() if priority <= 0}
-    return "|".join([_AROUND, *sorted(bare), *PHRASES])
+    own = {f" {keyword}" for _, _, keyword in SENTENCES}
+    return "|".join([_AROUND, *sorted(bare | own), *PHRASES])
 
 
 def normalized(text: str) -> Column:

@@ -37,6 +37,14 @@ def test_detections(spark):
         "This file is GPL v3": ["gpl-3"],
         "Code: AGPL. Data: MPL 2.0": ["agpl", "mpl-2"],
         "See the Unlicense": ["unlicense"],
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": ["mit"],
+        "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software": ["boost"],
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": ["bsd"],
+        "Neither the name of the Example Project nor the names of its contributors may be used to endorse or promote products": ["bsd-3"],
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted": ["isc"],
+        "The origin of this software must not be misrepresented; you must not": ["zlib"],
+        "You can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+        "the Free Software Foundation, either version 3 of the License": ["gpl-3"],
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     for r in licenses.license_statements(docs).collect():
@@ -53,3 +61,8 @@ def test_the_gate_lets_every_rule_through():
         text = f" this file is {name} "
         matched = any(re.search(pattern, text) for _, _, pattern, _, _ in licenses.signature_rules())
         assert gate.search(text) or not matched, name
+
+
+def test_sentences_hold_their_keywords():
+    for label, sentence, keyword in licenses.SENTENCES:
+        assert f" {keyword}" in f" {sentence}", label
