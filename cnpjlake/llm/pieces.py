@@ -33,7 +33,7 @@ ship_by_value(__name__)
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
 # Different parts that a task remembers before it starts anew, and how many characters a short one has.
-KNOWN_PARTS, SHORT = 1 << 19, 64
+KNOWN_PARTS, SHORT = 1 << 18, 64
 # The place of a pair that is no piece.
 _NEVER = np.int32(1 << 30)
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*")
@@ -174,7 +174,7 @@ class PieceEncoder:
         return self.library.bos_id().to_bytes(4, "little") + ids + self.library.eos_id().to_bytes(4, "little")
 
 
-def _slices(texts: pd.Series, size: int = 1 << 22) -> Iterator[list[str | None]]:
+def _slices(texts: pd.Series, size: int = 1 << 20) -> Iterator[list[str | None]]:
     """The texts in groups of about ``size`` characters, so that memory does not grow with the batch."""
     group, held = [], 0
     for text in texts:
@@ -186,28 +186,22 @@ def _slices(texts: pd.Series, size: int = 1 << 22) -> Iterator[list[str | None]]
     yield group
 
 
-def encoded(text: Column, model: bytes) -> Column:
-    """The ids of a text with begin and end, as little-endian 32-bit numbers in one binary value."""
-    @F.pandas_udf("binary")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def coded(text: Column, model: bytes) -> Column:
+    """``ids`` and ``decoded`` of a text in one struct.
+
+    ``ids`` are those with begin and end, as little-endian 32-bit numbers in one binary value; ``decoded``
+    is the text that the library makes of them. One Python worker does both, with one vocabulary in memory.
+    """
+    @F.pandas_udf("ids binary, decoded string")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = PieceEncoder(model)
         for texts in batches:
-            yield pd.Series([encoder.framed(ids) for group in _slices(texts) for ids in encoder.encode(group)], dtype=object)
+            ids = [encoder.framed(ids) for group in _slices(texts) for ids in encoder.encode(group)]
+            yield pd.DataFrame({"ids": ids, "decoded": [encoder.library.decode(memoryview(v).cast("I").tolist()) for v in ids]}, dtype=object)
 
     return run.asNondeterministic()(text)
 
 
-def decoded(ids: Column, model: bytes) -> Column:
-    """The text that the library makes of ids in the form of ``encoded``."""
-    @F.pandas_udf("string")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        library = SentencePieceProcessor(model_proto=model)
-        for values in batches:
-            yield pd.Series([library.decode(memoryview(v).cast("I").tolist()) for v in values], dtype=object)
-
-    return run.asNondeterministic()(ids)
-
-
 def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     """All rows with ``ids``, those of their text, and ``decoded``, the text made of the ids again.
 
@@ -216,7 +210,9 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
     for name in ("ids", "decoded"):
         if name in (c.lower() for c in docs.columns):
             docs = docs.withColumnRenamed(name, free_name(docs, name))
-    return docs.withColumn("ids", encoded(F.col("text"), model)).withColumn("decoded", decoded(F.col("ids"), model))
+    both = free_name(docs, "coded")
+    return (docs.withColumn(both, coded(F.col("text"), model))
+            .withColumns({"ids": F.col(both)["ids"], "decoded": F.col(both)["decoded"]}).drop(both))
 
 
 def piece_report(spark: SparkSession, root: str) -> DataFrame:
