@@ -110,7 +110,8 @@ def _page_records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if size >= BATCH_CHARACTERS:
                 yield pd.DataFrame({"value": records})
                 records, size = [], 0
-        yield pd.DataFrame({"value": records})
+        if records:
+            yield pd.DataFrame({"value": records})
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:

@@ -41,6 +41,13 @@ def test_missing_segment_is_an_error(spark, tmp_path):
         archive.read_pages(spark, str(tmp_path / "w")).collect()
 
 
+def test_batches_that_end_exactly_full(spark, tmp_path):
+    for name, pages in (("many", [(i, "u", str(i % 10) * 50_000) for i in range(80)]), ("one", [(1, "u", "é" * archive.BATCH_CHARACTERS)])):
+        docs = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+        archive.write_pages(docs, str(tmp_path / name))
+        assert sorted((r.page_id, r.bytes) for r in archive.read_pages(spark, str(tmp_path / name)).collect()) == [(i, len(h.encode())) for i, _, h in pages]
+
+
 def test_no_pages(spark, tmp_path):
     archive.write_pages(spark.createDataFrame([], "page_id long, url string, html string"), str(tmp_path / "w"))
     assert archive.read_pages(spark, str(tmp_path / "w")).count() == 0
