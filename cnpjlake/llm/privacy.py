@@ -36,6 +36,8 @@ ship_by_value(__name__)
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MIN_SHARE = 0.9
+# The least lower bound, however large the corpus is. One document alone never shows that a word discloses a value.
+LEAST_TOGETHER = 0.4
 # Standard deviations between a frequency and its lower bound: one-sided confidence of 94.5%.
 DEVIATIONS = 1.6
 COUNTS_IN_MEMORY = 1_000_000
@@ -171,9 +173,10 @@ def disclosing_words(docs: DataFrame, found: DataFrame) -> DataFrame:
     candidates = materialize(found.select(_key().alias("doc"), F.inline("words")).join(rare, "term").dropDuplicates(["doc", "term"]), "private")
     pairs = candidates.join(values, "doc").where(F.col("n_term") <= most(F.col("n_value")))
     information = F.log(n_docs / F.col("n_value"))
-    mutual = F.log(lowest_share(F.col("both"), F.col("n_term"))) + information
+    together = lowest_share(F.col("both"), F.col("n_term"))
+    mutual = F.log(together) + information
     disclosing = (pairs.groupBy("holders", "n_value", "term", "n_term").agg(F.count("*").alias("both"))
-                  .where((information > 0) & (mutual >= MIN_SHARE * information)).select("holders", "n_value", "term"))
+                  .where((information > 0) & (together >= LEAST_TOGETHER) & (mutual >= MIN_SHARE * information)).select("holders", "n_value", "term"))
     return (pairs.join(disclosing, ["holders", "n_value", "term"]).dropDuplicates(["doc", "term"])
             .groupBy("doc").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places")))
 

@@ -84,3 +84,10 @@ def test_disclosing_words_go_wherever_they_stand(spark):
     docs = [filler] * 1000 + [f"Nickname {filler} person@example.org {filler} nickname"] * 5
     cleaned = privacy.sanitize(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).where("doc_id >= 1000")
     assert {r.text for r in cleaned.collect()} == {f"[TERM] {filler} [EMAIL] {filler} [TERM]"}
+
+
+def test_unrelated_documents_do_not_make_single_words_disclosing(spark):
+    told = "about recieving a thermocouple from person@example.org"
+    for others in (1_000, 450_000):
+        docs = spark.range(others).select("id", F.lit("about a thing from us").alias("text")).unionByName(spark.createDataFrame([(-1, told)], "id long, text string"))
+        assert privacy.sanitize(docs.withColumnRenamed("id", "doc_id")).where("doc_id = -1").first().text == told.replace("person@example.org", "[EMAIL]")
