@@ -167,14 +167,19 @@ def _starts(words: Column, pattern: Column) -> Column:
 
 
 def _detections(words: Column) -> Column:
-    """All matches of the rules whose keyword the text holds, without those inside a better one."""
-    rules = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"),
-                               F.lit(priority).alias("priority"), F.lit(certainty).alias("certainty"))
-                      for label, keyword, pattern, priority, certainty in signature_rules()])
-    tried = F.filter(rules, lambda r: F.rlike(words, r["keyword"]) & F.rlike(words, r["pattern"]))
-    found = F.flatten(F.transform(tried, lambda r: F.transform(_starts(words, r["pattern"]), lambda m: F.struct(
+    """All matches of the rules whose keyword the text holds.
+
+    Keywords and patterns are literals, so a task compiles each of them once; matches are located only
+    for the rules that the text is known to match.
+    """
+    by_keyword: dict[str, list[Column]] = {}
+    for label, keyword, pattern, priority, certainty in signature_rules():
+        rule = F.struct(F.lit(label).alias("label"), F.lit(pattern).alias("pattern"), F.lit(priority).alias("priority"), F.lit(certainty).alias("certainty"))
+        by_keyword.setdefault(keyword, []).append(F.when(F.rlike(words, F.lit(pattern)), rule))
+    matched = F.flatten(F.array_compact(F.array(*[F.when(F.rlike(words, F.lit(keyword)), F.array_compact(F.array(*rules)))
+                                                  for keyword, rules in by_keyword.items()])))
+    return F.flatten(F.transform(matched, lambda r: F.transform(_starts(words, r["pattern"]), lambda m: F.struct(
         r["label"].alias("label"), r["priority"].alias("priority"), r["certainty"].alias("certainty"), m["start"].alias("start"), m["end"].alias("end")))))
-    return found
 
 
 def _inside(d: Column, other: Column) -> Column:
