@@ -41,7 +41,8 @@ LONGEST_FIXED_TEXT = 60
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|[^<]+|<""", re.S)
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
+_NOT_SHOWN = re.compile(r"display\s*:\s*none", re.I)
 _RAW = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in ("script", "style", "noscript", "textarea", "title", "iframe", "template")}
 # Elements that begin and end a block of text; all others run on in the line.
 _BLOCKS = frozenset("""html body main article section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table caption thead tbody tfoot tr
@@ -57,7 +58,14 @@ _ASIDE_NAMES = frozenset("""ad ads advert advertisement advertising banner spons
     header masthead footer sidebar aside widget cookie cookies consent notice alert popup modal overlay newsletter subscribe share sharing
     social related recommended comment comments reply replies disqus search login signup complementary contentinfo""".split())
 
-_NEVER_ASIDE = frozenset("html body main article".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_NEVER_ASIDE = frozenset("html body main article".split()) | _HEADINGS
+
+
+def is_hidden(attributes: str) -> bool:
+    """Whether an element has the ``hidden`` attribute or a style that does not show it."""
+    return any(name.lower() == "hidden" or name.lower() == "style" and _NOT_SHOWN.search(value) is not None
+               for name, value in _ATTRIBUTE.findall(attributes))
 
 
 class Element:
@@ -69,7 +77,7 @@ class Element:
         names = sorted({word for _, value in _NAMED.findall(attributes) for word in value.strip("\"'").lower().split()}) if attributes else []
         self.tag = tag
         self.name = ".".join([tag, *(re.sub(r"\d+", "", word) for word in names)])
-        self.aside = tag in _ASIDE_TAGS or bool(attributes and _HIDDEN.search(attributes))
+        self.aside = tag in _ASIDE_TAGS or bool(attributes and is_hidden(attributes))
         self.named_aside = tag not in _NEVER_ASIDE and any(part in _ASIDE_NAMES for word in names for part in re.split(r"[-_:\d]+", word))
         self.content: list[Element | str] = []
 
@@ -122,17 +130,28 @@ def parse(html: str) -> Element:
         elif tag in _BLOCKS or element.aside or element.named_aside or tag == "td":
             # At full depth a name decides by itself.
             element.aside |= element.named_aside and len(open_elements) >= DEEPEST
+            holder = _holder(open_elements, tag)
             if len(open_elements) < DEEPEST or element.aside:
-                open_elements[-1].content.append(element)
+                holder.content.append(element)
             else:
                 # Too deep for a level of its own: its content goes to the element above, after a break.
-                element.content = open_elements[-1].content
+                element.content = holder.content
                 element.content.append(Element("hr"))
             open_elements.append(element)
             open_tags[tag] += 1
     return root
 
 
+def _holder(open_elements: list[Element], tag: str) -> Element:
+    """The element that a new one belongs to: an article keeps its heading where a header element holds it."""
+    for i in range(len(open_elements) - 1, 0, -1) if tag in _HEADINGS else ():
+        if open_elements[i].tag == "header" and open_elements[i - 1].tag == "article":
+            return open_elements[i - 1]
+        if open_elements[i].aside or open_elements[i].named_aside:
+            break
+    return open_elements[-1]
+
+
 def _digest(*texts: object) -> int:
     return xxhash.xxh3_64_intdigest(repr(texts))
 

@@ -73,3 +73,10 @@ def test_names_do_not_hide_what_holds_the_text():
         pages = [f"{outer}<h1>Title {k}</h1>{f'<p>Long text {k}</p>' * 5}<div class=share-box>Share {k}</div>" for k in range(3)]
         for k, text in enumerate(site_texts(pages)):
             assert text.split("\n") == [f"Title {k}"] + [f"Long text {k}"] * 5
+
+
+def test_headings_and_articles_stay_whatever_their_attributes_say():
+    for article in ('<article data-title="The hidden lake"><h1>T</h1>', '<article><h1 class="page-header">T</h1>', '<article><h2 class="section-header">T</h2>',
+                    "<article><header><nav><h2>Menu</h2></nav><div><h1>T</h1></div>By me</header>"):
+        page = f"<body>{article}<p>text</p><p hidden>a</p><p style='color:red;display : none'>b</p><p data-x=hidden>c</p></article></body>"
+        assert wp.main_text(page, []) == "T\ntext\nc"
