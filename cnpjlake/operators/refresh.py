@@ -201,6 +201,19 @@ def refresh_signal(staleness: DataFrame) -> DataFrame:
     )
 
 
+def refresh_decisions(staleness: DataFrame, landed: DataFrame, plan: DataFrame) -> DataFrame:
+    """Four rows per request: what has landed of each group, whether it is stale, how many files are
+    to be downloaded, and the signal of the whole request."""
+    planned = plan.groupBy("run_id", "file_group").agg(F.count("*").alias("n_planned"))
+    return (
+        staleness.join(landed.select("source_id", "file_group", "n_files"), ["source_id", "file_group"], "left")
+        .join(planned, ["run_id", "file_group"], "left")
+        .join(refresh_signal(staleness).select("run_id", "signal"), "run_id")
+        .select("run_id", "source_id", "file_group", F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files"),
+                "release_date", "landed_date", "is_stale", F.coalesce("n_planned", F.lit(0)).cast("bigint").alias("n_planned"), "signal")
+    )
+
+
 def page_fetch_health(pages: DataFrame, release_dates: DataFrame) -> DataFrame:
     """Per source: fetches, successes, failures, missing bodies, successes without a release
     date, and the last successful fetch with a body."""

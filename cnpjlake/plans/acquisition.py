@@ -14,6 +14,7 @@ from cnpjlake import workspace
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.sources import fetch
+from cnpjlake.sources.landing import scan_landing
 from cnpjlake.sources.registry import read_table
 from cnpjlake.workspace import checkpoint
 
@@ -115,6 +116,18 @@ def refresh_signal(spark: SparkSession, root: str) -> DataFrame:
     return refresh_ops.refresh_signal(detect_stale(spark, root))
 
 
+def refresh_from_landing_area(spark: SparkSession, root: str, lake_root: str) -> DataFrame:
+    """Decide each request by the files that lie in the landing area of ``lake_root``, not by a stored listing.
+
+    The storage is listed once, before any decision, so files that arrive meanwhile change nothing.
+    """
+    listing = workspace.materialize(scan_landing(spark, lake_root), "landing-listing")
+    requests, run_page, parsed, stale = _staleness(spark, root, listing)
+    stale = stale.transform(checkpoint)
+    plan = refresh_ops.plan_downloads(requests, run_page, _manifest(parsed), stale)
+    return refresh_ops.refresh_decisions(stale, refresh_ops.landed_dates(listing), plan)
+
+
 def reconcile_landing_with_release(spark: SparkSession, root: str) -> DataFrame:
     """Each source's landed files against those its newest page offers, to see before a load what is amiss."""
     pages = read_table(spark, root, "paginas")
@@ -193,6 +206,18 @@ def fetch_planned_files(spark: SparkSession, root: str) -> DataFrame:
     return out["report"]
 
 
+def finish_downloads(plan: DataFrame, lake_root: str, state_root: str, parallelism: int = 8, timeout: float = 60.0,
+                     schemes: tuple[str, ...] = fetch.WEB) -> DataFrame:
+    """Finish the planned downloads from where they stopped, as far as their files are still the same version.
+
+    One row per finished file with the bytes that had landed before and those fetched now; a file that
+    fails is left for the next call, which goes on from what has landed by then.
+    """
+    report = workspace.materialize(fetch.fetch_files(plan, lake_root, state_root, parallelism, timeout, schemes), "finished-downloads")
+    return report.where(F.col("status") == fetch.STATUS_OK).select(
+        F.col("target_path").alias("path"), "source_id", "n_bytes", "n_kept", (F.col("n_bytes") - F.col("n_kept")).alias("n_fetched"), "sha256")
+
+
 def fetch_listing_pages(spark: SparkSession, root: str, timeout: float = 60.0) -> DataFrame:
     """Fetch each tracked source's page (its most recently fetched url) and store the results as
     new page fetches, with ids after the largest existing one; the stored table is returned."""

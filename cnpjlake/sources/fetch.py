@@ -1,9 +1,9 @@
 """Fetching listing pages and planned files on executors.
 
 Both fetchers run in ``mapInPandas`` so many downloads proceed in parallel; the number of
-partitions caps the load put on the publisher. Every file is streamed in chunks to a temporary
-name next to its target and renamed into place only when complete, so a reader never sees a
-partial file, and a completion marker per run lets a rerun skip what already arrived.
+partitions caps the load put on the publisher. A file gets to its place only when complete, so a
+reader never sees a partial file; a download that broke off goes on from the bytes that landed (see
+``downloads``), and a completion marker per run lets a rerun skip what already arrived.
 Spark may retry a task, so every write is idempotent.
 """
 
@@ -14,35 +14,41 @@ import hashlib
 import json
 import time
 import urllib.error
-import urllib.request
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
 from pyarrow import fs as pafs
+
 from cnpjlake.executor_code import ship_by_value
+from cnpjlake.sources.downloads import WEB, Copied, copy_url, open_url
 from cnpjlake.sources.storage import filesystem as _filesystem
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 FETCH_REPORT_SCHEMA = (
     "run_id bigint, source_id bigint, file_group string, name string, url string, "
-    "target_path string, n_bytes bigint, status string, error string"
+    "target_path string, n_bytes bigint, status string, error string, n_kept bigint, sha256 string"
 )
 PAGE_FETCH_SCHEMA = (
     "source_id bigint, url string, fetched_at timestamp, status_code int, html string, error string"
 )
 # Status of a planned file after a fetch attempt.
 STATUS_OK, STATUS_FAILED, STATUS_UNRESOLVED = "ok", "failed", "unresolved"
-_CHUNK = 1 << 20
-WEB = ("http", "https")
+# Folder below the lake's root for downloads that have not ended.
+UNFINISHED = "_unfinished"
+
 
 def _exists(filesystem: pafs.FileSystem, path: str) -> bool:
     return filesystem.get_file_info(path).type != pafs.FileType.NotFound
 
 
 def _marker_name(target: str, url: str) -> str:
-    return hashlib.sha1(f"{target}\n{url}".encode("utf-8")).hexdigest() + ".json"
+    return unfinished_name(target, url) + ".json"
+
+
+def unfinished_name(target: str, url: str) -> str:
+    """The name below ``UNFINISHED`` under which the bytes of a download land."""
+    return hashlib.sha1(f"{target}\n{url}".encode("utf-8")).hexdigest()
 
 
 def _transient(error: BaseException) -> bool:
@@ -54,13 +60,6 @@ def _transient(error: BaseException) -> bool:
     return isinstance(error, TimeoutError)
 
 
-def open_url(url: str, timeout: float, schemes: tuple[str, ...] = WEB):
-    """Open a URL of an allowed scheme; a page must not make executors read their own files."""
-    if url.split(":", 1)[0].lower() not in schemes:
-        raise ValueError(f"only {', '.join(schemes)} URLs are fetched")
-    return urllib.request.urlopen(url, timeout=timeout)
-
-
 def with_retries(action, attempts: int = 3, backoff_s: float = 1.0):
     """Run ``action()``; on a transient error try again after 1x, 2x, ... ``backoff_s``."""
     for attempt in range(1, attempts + 1):
@@ -72,35 +71,6 @@ def with_retries(action, attempts: int = 3, backoff_s: float = 1.0):
             time.sleep(backoff_s * attempt)
 
 
-def copy_url(url: str, filesystem: pafs.FileSystem, target: str, timeout: float, schemes: tuple[str, ...] = WEB) -> int:
-    """Stream ``url`` to ``target`` through a temporary name; return the bytes written.
-
-    A body shorter or longer than announced is an error, worth another try.
-    """
-    parent = target.rsplit("/", 1)[0]
-    filesystem.create_dir(parent, recursive=True)
-    temporary = f"{target}.part-{uuid.uuid4().hex}"
-    written = 0
-    try:
-        with open_url(url, timeout, schemes) as response, \
-                filesystem.open_output_stream(temporary) as out:
-            while True:
-                chunk = response.read(_CHUNK)
-                if not chunk:
-                    break
-                out.write(chunk)
-                written += len(chunk)
-            announced = response.headers.get("Content-Length")
-            if announced is not None and int(announced) != written:
-                raise TimeoutError(f"{written} of {announced} bytes arrived")
-        filesystem.move(temporary, target)
-    except BaseException:
-        if _exists(filesystem, temporary):
-            filesystem.delete_file(temporary)
-        raise
-    return written
-
-
 def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_root: str,
                    timeout: float, schemes: tuple[str, ...]) -> Iterator[pd.DataFrame]:
     filesystem, base = _filesystem(landing_root)
@@ -111,28 +81,31 @@ def _fetch_batches(batches: Iterator[pd.DataFrame], landing_root: str, state_roo
         out = []
         for row in batch.to_dict("records"):
             url, target = row["url"], row["target_path"]
-            n_bytes, status, error = None, STATUS_OK, None
+            done, status, error = Copied(None, None, None), STATUS_OK, None
             marker = f"{state_base}/run={row['run_id']}/{_marker_name(target, url or '')}"
             full_target = f"{base.rstrip('/')}/{target}"
             if url is None:
                 status, error = STATUS_UNRESOLVED, "no link for this file on the page"
             elif _exists(state_fs, marker) and _exists(filesystem, full_target):
                 with state_fs.open_input_stream(marker) as f:
-                    n_bytes = json.loads(f.read().decode("utf-8"))["n_bytes"]
+                    known = json.loads(f.read().decode("utf-8"))
+                    done = Copied(*[known.get(field) for field in Copied._fields])
             else:
                 try:
                     if copied[:2] != (full_target, url):
                         copied = (None, None, None)
-                        copied = (full_target, url, with_retries(lambda: copy_url(url, filesystem, full_target, timeout, schemes)))
-                    n_bytes = copied[2]
+                        landing = f"{base.rstrip('/')}/{UNFINISHED}/{unfinished_name(target, url)}"
+                        copied = (full_target, url, with_retries(lambda: copy_url(url, filesystem, full_target, landing, timeout, schemes)))
+                    done = copied[2]
                     state_fs.create_dir(marker.rsplit("/", 1)[0], recursive=True)
                     with state_fs.open_output_stream(marker) as f:
-                        f.write(json.dumps({"target": target, "n_bytes": n_bytes}).encode("utf-8"))
+                        f.write(json.dumps({"target": target, **done._asdict()}).encode("utf-8"))
                 except Exception as exc:
                     status, error = STATUS_FAILED, f"{type(exc).__name__}: {exc}"
             out.append({**{k: row[k] for k in ("run_id", "source_id", "file_group", "name", "url", "target_path")},
-                        "n_bytes": n_bytes, "status": status, "error": error})
-        yield pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_REPORT_SCHEMA.split(", ")])
+                        "status": status, "error": error, **done._asdict()})
+        report = pd.DataFrame(out, columns=[c.split()[0] for c in FETCH_REPORT_SCHEMA.split(", ")])
+        yield report.astype({"n_bytes": "Int64", "n_kept": "Int64"})
 
 
 def fetch_files(plan: DataFrame, landing_root: str, state_root: str, parallelism: int = 8,
@@ -142,7 +115,7 @@ def fetch_files(plan: DataFrame, landing_root: str, state_root: str, parallelism
     ``plan`` needs ``run_id, source_id, file_group, name, url, target_path``. A NULL url is
     ``unresolved``; where runs share a target, the file of the latest run is the one left, and
     runs in a row that want the same url share its download. A failing url fails only its own
-    row. Completed files of a run are recorded
+    row, and what has landed of it is kept for the next attempt (``n_kept`` bytes of a finished file came that way). Completed files of a run are recorded
     under ``state_root`` so a rerun of the same run fetches only what is missing. The result is
     lazy: write it once (the plan jobs do) rather than evaluating it twice.
     """

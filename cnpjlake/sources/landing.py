@@ -2,39 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-LISTING_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("source_id", T.LongType()),
-    T.StructField("modified_at", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-])
+from cnpjlake.executor_code import ship_by_value
+from cnpjlake.sources.storage import filesystem
+
+ship_by_value(__name__)
+
+_FILES = "path string, modified_us bigint, length bigint"
+
+
+def _list_folders(batches: Iterator[pd.DataFrame], lake_root: str) -> Iterator[pd.DataFrame]:
+    storage, base = filesystem(lake_root)
+    base = base.rstrip("/")
+    for batch in batches:
+        for entry in batch["entry"]:
+            found = storage.get_file_info(f"{base}/{entry}")
+            if found.type == pafs.FileType.Directory:
+                found = storage.get_file_info(pafs.FileSelector(found.path, allow_not_found=True, recursive=True))
+            else:
+                found = [found]
+            files = [(entry + info.path.rstrip("/").rsplit(entry, 1)[1], info.mtime_ns // 1000, info.size) for info in found if info.is_file]
+            yield pd.DataFrame(files, columns=[c.split()[0] for c in _FILES.split(", ")])
 
 
-def scan_landing(spark: SparkSession, lake_root: str) -> DataFrame:
+def scan_landing(spark: SparkSession, lake_root: str, parallelism: int = 64) -> DataFrame:
     """Every file under ``<lake_root>/landing/`` as ``path, source_id, modified_at, length``.
 
-    Uses the ``binaryFile`` source with only metadata columns selected, so file contents are
-    never read. ``path`` is relative to ``lake_root`` (``landing/<source_id>/RAW/...``) and
-    ``source_id`` comes from it (NULL when the folder name is not a number). A missing landing
-    folder lists as no files. Note that the listing omits empty folders and zero-length files.
+    Only metadata is read, and empty files are listed too, which Spark's own file sources leave out. The
+    sources' folders are listed by as many tasks at a time as ``parallelism`` says. ``path`` is relative
+    to ``lake_root`` (``landing/<source_id>/RAW/...``) and ``source_id`` comes from it (NULL when the
+    folder name is not a number). A missing landing folder lists as no files.
     """
-    base = lake_root.rstrip("/")
-    try:
-        files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                 .load(f"{base}/landing").select("path", "modificationTime", "length"))
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" not in str(error):
-            raise
-        return spark.createDataFrame([], LISTING_SCHEMA)
-    relative = F.regexp_extract("path", r"(landing/.*)$", 1)
-    return files.select(
-        relative.alias("path"),
-        F.regexp_extract(relative, r"^landing/([^/]+)/", 1).try_cast("bigint").alias("source_id"),
-        F.col("modificationTime").alias("modified_at"),
-        F.col("length"),
-    )
+    storage, base = filesystem(lake_root)
+    found = storage.get_file_info(pafs.FileSelector(f"{base.rstrip('/')}/landing", allow_not_found=True))
+    entries = spark.createDataFrame([(f"landing/{info.base_name}",) for info in found], "entry string")
+    files = entries.repartition(max(1, min(parallelism, len(found))), "entry").mapInPandas(lambda batches: _list_folders(batches, lake_root), _FILES)
+    return files.select("path", F.regexp_extract("path", r"^landing/([^/]+)/", 1).try_cast("bigint").alias("source_id"),
+                        F.timestamp_micros("modified_us").alias("modified_at"), "length")

@@ -6,6 +6,7 @@ import io
 import datetime as dt
 import hashlib
 import os
+import urllib.error
 
 import pandas as pd
 import pytest
@@ -14,7 +15,7 @@ from pyarrow import fs as pafs
 from cnpjlake.functions.html import parse_listing_html
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.plans import acquisition as acq
-from cnpjlake.sources import fetch
+from cnpjlake.sources import downloads, fetch
 from cnpjlake.sources.landing import scan_landing
 from tests.oracle import assert_same_rows
 
@@ -236,16 +237,75 @@ def test_dense_ids_are_consecutive(spark):
     assert ids == list(range(41, 1041))
 
 
-def test_short_bodies_and_other_schemes_fail(tmp_path, monkeypatch):
-    """A stand-in response that announces more bytes than it sends."""
+class Publisher:
+    """A stand-in web server with one file, which breaks off after ``sends`` bytes of each answer."""
+
+    def __init__(self, content: bytes, version: str, sends: int, ranges: bool = True):
+        self.content, self.version, self.sends, self.ranges, self.asked = content, version, sends, ranges, []
+
+    def __call__(self, request, timeout):
+        asked = {} if isinstance(request, str) else {name.lower(): value for name, value in request.header_items()}
+        start = int(asked["range"][6:-1]) if self.ranges and asked.get("if-range") == self.version else 0
+        self.asked.append(start)
+        if start and start >= len(self.content):
+            raise urllib.error.HTTPError("u", 416, "", {"Content-Range": f"bytes */{len(self.content)}"}, None)
+        response = io.BytesIO(self.content[start:start + self.sends])
+        response.headers = {"Last-Modified": self.version, "Content-Length": str(len(self.content) - start)}
+        response.status = 206 if start else 200
+        if start:
+            response.headers["Content-Range"] = f"bytes {start}-{len(self.content) - 1}/{len(self.content)}"
+        return response
+
+
+def _copy_until_whole(tmp_path, publisher, monkeypatch):
+    monkeypatch.setattr(downloads.urllib.request, "urlopen", publisher)
+    for _ in range(20):
+        assert not (tmp_path / "a.zip").exists()
+        try:
+            return downloads.copy_url("http://example.org/a.zip", pafs.LocalFileSystem(), str(tmp_path / "a.zip"), str(tmp_path / "unfinished"), 1.0)
+        except TimeoutError:
+            pass
+
+
+@pytest.mark.parametrize("segment", [7, 1 << 20])
+def test_a_broken_download_goes_on_where_it_stopped(tmp_path, monkeypatch, segment):
+    monkeypatch.setattr(downloads, "SEGMENT_BYTES", segment)
+    monkeypatch.setattr(downloads, "_CHUNK", 3)
+    content = bytes(range(100))
+    publisher = Publisher(content, "Mon", 30)
+    done = _copy_until_whole(tmp_path, publisher, monkeypatch)
+    assert publisher.asked == [0, 30, 60, 90] and done == (100, 90, hashlib.sha256(content).hexdigest())
+    assert (tmp_path / "a.zip").read_bytes() == content
+
+
+def test_another_release_begins_anew(tmp_path, monkeypatch):
+    monkeypatch.setattr(downloads.urllib.request, "urlopen", Publisher(b"old" * 10, "Mon", 20))
+    with pytest.raises(TimeoutError):
+        downloads.copy_url("http://example.org/a.zip", pafs.LocalFileSystem(), str(tmp_path / "a.zip"), str(tmp_path / "unfinished"), 1.0)
+    for ranges in (True, False):
+        done = _copy_until_whole(tmp_path, Publisher(b"new" * 10, "Tue", 30, ranges), monkeypatch)
+        assert done[:2] == (30, 0) and (tmp_path / "a.zip").read_bytes() == b"new" * 10
+        (tmp_path / "a.zip").unlink()
+
+
+def test_a_landed_file_only_has_to_be_put_in_place(tmp_path, monkeypatch):
+    """The run before stopped between the last byte and the end."""
+    store = downloads.Unfinished(pafs.LocalFileSystem(), str(tmp_path / "unfinished"))
+    with open(store.new_segment("Mon", 0), "wb") as out:
+        out.write(b"whole")
+    assert _copy_until_whole(tmp_path, Publisher(b"whole", "Mon", 9), monkeypatch)[:2] == (5, 5)
+    assert (tmp_path / "a.zip").read_bytes() == b"whole"
+
+
+def test_long_bodies_and_other_schemes_fail(tmp_path, monkeypatch):
+    """A stand-in response that sends more bytes than it announces leaves nothing behind."""
     class Response(io.BytesIO):
-        headers = {"Content-Length": "10"}
+        headers = {"Content-Length": "3"}
 
-    monkeypatch.setattr(fetch.urllib.request, "urlopen", lambda url, timeout: Response(b"short"))
-    target = str(tmp_path / "a.zip")
+    monkeypatch.setattr(downloads.urllib.request, "urlopen", lambda url, timeout: Response(b"longer"))
     with pytest.raises(TimeoutError):
-        fetch.copy_url("http://example.org/a.zip", pafs.LocalFileSystem(), target, 1.0)
-    assert list(tmp_path.iterdir()) == []
+        downloads.copy_url("http://example.org/a.zip", pafs.LocalFileSystem(), str(tmp_path / "a.zip"), str(tmp_path / "u"), 1.0)
+    assert not [path for path in tmp_path.rglob("*") if path.is_file()]
     with pytest.raises(ValueError):
         fetch.open_url("file:///etc/hosts", 1.0)
 
@@ -277,7 +337,7 @@ def test_unused_pages_are_not_parsed(spark, small_root, monkeypatch):
 
 def test_runs_that_want_the_same_file_share_one_download(spark, tmp_path, monkeypatch):
     asked = []
-    monkeypatch.setattr(fetch, "copy_url", lambda url, *rest: asked.append(url) or len(url))
+    monkeypatch.setattr(fetch, "copy_url", lambda url, *rest: asked.append(url) or downloads.Copied(len(url), 0, ""))
     runs = pd.DataFrame([(n, 1, "Socios", "a", url, "landing/a.zip") for n, url in enumerate(["u", "u", "vv", "u", "u"])],
                         columns=["run_id", "source_id", "file_group", "name", "url", "target_path"])
     report = pd.concat(fetch._fetch_batches(iter([runs[:1], runs[1:]]), str(tmp_path / "lake"), str(tmp_path / "state"), 1.0, ("http",)))
@@ -295,6 +355,44 @@ def test_fetched_pages_are_stored_with_new_ids(spark, small_root, monkeypatch):
     assert sorted(r.fetch_id for r in out.collect()) == list(range(last + 1, last + 1 + sources))
 
 
+def _land(lake, path: str, content: bytes, day: int) -> None:
+    file = lake / path
+    file.parent.mkdir(parents=True, exist_ok=True)
+    file.write_bytes(content)
+    os.utime(file, (dt.datetime(2024, 1, day, 12, tzinfo=dt.timezone.utc).timestamp(),) * 2)
+
+
+def test_landing_area_is_listed_with_empty_files(spark, tmp_path):
+    landed = {"landing/1/RAW/Socios/a.zip": b"abc", "landing/1/RAW/Socios/b.zip": b"", "landing/x/c d": b"1", "landing/e": b"", "other/f": b"1"}
+    for day, (path, content) in enumerate(landed.items(), 1):
+        _land(tmp_path, path, content, day)
+    (tmp_path / "landing" / "2" / "RAW").mkdir(parents=True)
+    got = {r.path: (r.source_id, r.length, r.modified_at.day) for r in scan_landing(spark, str(tmp_path)).collect()}
+    assert got == {"landing/1/RAW/Socios/a.zip": (1, 3, 1), "landing/1/RAW/Socios/b.zip": (1, 0, 2), "landing/x/c d": (None, 1, 3), "landing/e": (None, 0, 4)}
+
+
+def test_refresh_decisions_from_real_files(spark, tmp_path):
+    """One source with a page of 5 January that offers one file a group, and three requests, made up for the test."""
+    page = ('<a class="external-link" href="u/0.EMPRECSV.zip">a</a><a class="external-link" href="u/0.ESTABELE.zip">b</a>'
+            '<a class="external-link" href="u/0.SOCIOCSV.zip">c</a><div>Data da última extração: 05/01/2024</div>')
+    t = dt.datetime(2024, 1, 6)
+    spark.createDataFrame([(1, 1, "u", t, 200, page)], "fetch_id long, source_id long, url string, fetched_at timestamp, status_code int, html string") \
+        .write.parquet(str(tmp_path / "paginas.parquet"))
+    spark.createDataFrame([(1, 1, "*", None, t), (2, 1, "socios", "1", t), (3, 2, "*", None, t)],
+                          "run_id long, source_id long, arquivo string, exec_manual string, requested_at timestamp") \
+        .write.parquet(str(tmp_path / "solicitacoes.parquet"))
+    for group, content, day in (("Empresas", b"x", 4), ("Estabelecimento", b"", 5), ("Dimensoes", b"x", 9)):
+        _land(tmp_path, f"landing/1/RAW/{group}/a.zip", content, day)
+    got = {(r.run_id, r.file_group): (r.n_files, r.landed_date and r.landed_date.day, r.is_stale, r.n_planned, r.signal[-3])
+           for r in acq.refresh_from_landing_area(spark, str(tmp_path), str(tmp_path)).collect()}
+    assert got == {
+        (1, "Empresas"): (1, 4, True, 1, "1"), (1, "Estabelecimento"): (1, 5, False, 0, "1"),
+        (1, "Socios"): (0, None, True, 1, "1"), (1, "Dimensoes"): (1, 9, False, 0, "1"),
+        (2, "Empresas"): (1, 4, True, 0, "1"), (2, "Estabelecimento"): (1, 5, True, 0, "1"),
+        (2, "Socios"): (0, None, True, 1, "1"), (2, "Dimensoes"): (1, 9, True, 1, "1"),
+        **{(3, group): (0, None, True, 0, "1") for group in ("Empresas", "Estabelecimento", "Socios", "Dimensoes")}}
+
+
 def test_refresh_can_go_by_the_landing_area_itself(spark, small_root, tmp_path):
     """An empty landing area makes every group with a known release stale."""
     out = acq._staleness(spark, small_root, scan_landing(spark, str(tmp_path)))[3]
