@@ -1,19 +1,22 @@
 """Keyed merges of arrived batches into a stored current-state table.
 
 Without a table format that supports ``MERGE`` the target is a folder of immutable versions plus
-a commit log: a merge writes a complete new version, then records the ids of its batches and the
-version in the log. A stopped run leaves at most an unreferenced version folder; rerunning
+a commit log. Rows are filed in buckets by their key. A merge finds out which buckets its rows belong to,
+writes those anew, and then records the ids of its batches and the version of each bucket in the log;
+the files of all other buckets stay as they are. A stopped run leaves at most an unreferenced version folder; rerunning
 skips batches already in the log, and merging a committed batch again changes nothing because
 an incoming row replaces a stored one only when it is strictly newer.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cnpjlake.sources import storage
 
@@ -63,6 +66,69 @@ class VersionedTable:
             storage.delete_folder(f"{self.folder}/{self._written.pop(0)}")
 
 
+class BucketedTable(VersionedTable):
+    """A stored table whose commits write only the buckets that changed.
+
+    A row's bucket comes from a hash of its ``keys``. The number of buckets is settled by the first commit:
+    ``n_buckets``, or the session's number of shuffle partitions, which is sized for the data. One bucket may
+    be written by several tasks, so a key with very many rows is no single task's work.
+    """
+
+    BUCKET = "_bucket"
+
+    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], n_buckets: int | None = None) -> None:
+        super().__init__(spark, folder)
+        self.keys = list(keys)
+        self._wanted = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _state(self) -> dict:
+        """The last commit: the version of each bucket, their number and the table's schema."""
+        commits = self.commits()
+        return commits[-1] if commits else {"sequence": 0, "buckets": {}, "n_buckets": self._wanted, "schema": None}
+
+    def bucket(self, keys: Sequence[str] | None = None) -> Column:
+        """The bucket of a row; ``keys`` names the key columns where they are called otherwise."""
+        return F.pmod(F.xxhash64(*(keys or self.keys)), F.lit(self._state()["n_buckets"])).cast("int")
+
+    def buckets_of(self, rows: DataFrame, keys: Sequence[str] | None = None) -> list[int]:
+        """The buckets to which the rows belong: at most as many numbers as there are buckets."""
+        return sorted(row[0] for row in rows.select(self.bucket(keys).alias("b")).distinct().collect())
+
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """The table, or only some of its buckets; None before the first commit."""
+        state = self._state()
+        if state["schema"] is None:
+            return None
+        wanted = state["buckets"] if buckets is None else {str(b) for b in buckets} & state["buckets"].keys()
+        schema = T.StructType.fromJson(json.loads(state["schema"]))
+        paths = [f"{self.folder}/{state['buckets'][b]}/{self.BUCKET}={b}" for b in sorted(wanted, key=int)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def commit(self, df: DataFrame, *batches: str, buckets: Iterable[int] | None = None, **noted: str) -> None:
+        """Replace ``buckets`` (default: all) by the rows of ``df``, which must belong there, and record ``batches``.
+
+        ``noted`` is stored with the commit.
+        """
+        state = self._state()
+        sequence = state["sequence"] + 1
+        version = f"v{sequence:06d}-{uuid.uuid4().hex[:8]}"
+        rows = df.withColumn(self.BUCKET, self.bucket()).hint("rebalance", F.col(self.BUCKET))
+        rows.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(f"{self.folder}/{version}")
+        written = {name.split("=")[1]: version for name in storage.list_folders(f"{self.folder}/{version}") if name.startswith(self.BUCKET)}
+        replaced = state["buckets"].keys() if buckets is None else {str(b) for b in buckets}
+        if buckets is not None and not written.keys() <= replaced:
+            raise ValueError("rows of other buckets were given than those to replace")
+        current = {b: v for b, v in state["buckets"].items() if b not in replaced} | written
+        storage.write_json(f"{self._log}/{sequence:06d}.json", {
+            "sequence": sequence, "batches": list(batches), "version": version, "buckets": current, "n_buckets": state["n_buckets"],
+            "schema": df.schema.json(), **noted})
+        self._written.append(version)
+        # A reader may still hold the state before this commit.
+        for old in [v for v in self._written if v != version and v not in {*current.values(), *state["buckets"].values()}]:
+            storage.delete_folder(f"{self.folder}/{old}")
+            self._written.remove(old)
+
+
 def newest_per_key(df: DataFrame, keys: Sequence[str], load_col: str = "DATA_CARGA",
                    prefer: str | None = None) -> DataFrame:
     """One row per key (NULL key parts equal): the greatest ``load_col``; among equal load
@@ -89,9 +155,10 @@ def merge_newer(target: DataFrame | None, batch: DataFrame, keys: Sequence[str],
 
 def merge_batches(spark: SparkSession, arrived: DataFrame, batches: Sequence[str],
                   keys: Sequence[str], folder: str, load_col: str = "DATA_CARGA") -> DataFrame:
-    """Merge the rows of ``batches`` into the table at ``folder`` with one write; return the table."""
-    table = VersionedTable(spark, folder)
+    """Merge the rows of ``batches`` into the table at ``folder`` with one write of the buckets they touch; return the table."""
+    table = BucketedTable(spark, folder, keys)
     if batches:
-        table.commit(merge_newer(table.read(), arrived, keys, load_col), *batches)
+        buckets = table.buckets_of(arrived)
+        table.commit(merge_newer(table.read(buckets), arrived, keys, load_col), *batches, buckets=buckets)
     out = table.read()
     return out if out is not None else arrived.limit(0)

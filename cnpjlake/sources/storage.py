@@ -22,6 +22,12 @@ def exists(path: str) -> bool:
     return fs.get_file_info(p).type != pafs.FileType.NotFound
 
 
+def list_folders(path: str) -> list[str]:
+    """The names of the folders in a folder."""
+    fs, p = filesystem(path)
+    return [info.base_name for info in fs.get_file_info(pafs.FileSelector(p)) if info.type == pafs.FileType.Directory]
+
+
 def delete_folder(path: str) -> None:
     """Delete a folder that the caller wrote itself."""
     fs, p = filesystem(path)

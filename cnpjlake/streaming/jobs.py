@@ -16,7 +16,7 @@ from cnpjlake.operators import fact as fact_ops
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
 from cnpjlake.operators.current import current_rows
-from cnpjlake.operators.merge import VersionedTable
+from cnpjlake.operators.merge import BucketedTable
 from cnpjlake.streaming.sinks import VersionedSink, run_to_completion
 from cnpjlake.workspace import checkpoint
 
@@ -79,23 +79,25 @@ def establishment_counts(spark: SparkSession, loads: DataFrame, folder: str) ->
 
     Each micro-batch reduces its rows to one per establishment id (latest load, then greatest
     status, then greatest municipality) and merges them into a stored narrow table of every
-    id's current row with the same ``max`` rule, so a late older row never wins. The counts are
+    id's current row with the same ``max`` rule, so a late older row never wins. Only the buckets
+    with ids of the batch are written. The counts are
     then recomputed from that table and published. Everything runs on the JVM; the stored table
     holds five short columns per id, and both it and the counts are committed per batch id, so a
     rerun of a batch after a stop changes nothing.
     """
     narrow = loads.select(*ESTABLISHMENT_ID, *_COUNT_ORDER)
-    current = VersionedTable(spark, f"{folder}/current")
+    current = BucketedTable(spark, f"{folder}/current", ESTABLISHMENT_ID)
     keys = ["MUNICIPIO", "SITUACAO_CADASTRAL"]
 
     def update(batch: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
         key = f"{batch_id:012d}"
         if key not in current.committed_batches():
             reduced = current_rows(batch, ESTABLISHMENT_ID, _COUNT_ORDER)
-            stored = current.read()
+            buckets = current.buckets_of(batch)
+            stored = current.read(buckets)
             merged = reduced if stored is None else current_rows(stored.unionByName(reduced), ESTABLISHMENT_ID,
                                                                  _COUNT_ORDER)
-            current.commit(merged, key)
+            current.commit(merged, key, buckets=buckets)
         return current.read().groupBy(*keys).agg(F.count("*").alias("n_establishments"))
 
     sink = VersionedSink(spark, f"{folder}/result", update)
@@ -119,38 +121,41 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> F.Column:
 def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFrame], folder: str) -> DataFrame:
     """Keep the published fact current from a stream of establishment loads.
 
-    Two versioned tables are maintained per micro-batch: the latest rows of every
+    Two bucketed tables are maintained per micro-batch: the latest rows of every
     establishment id (exact repeats removed, all rows tied on the latest load kept) and the fact
     rows built from them, keyed by the hidden id columns. Facts are built anew only for the ids in
-    the micro-batch; a late older row loses against the stored newer one.
+    the micro-batch, and only the buckets of these ids are written; a late older row loses against
+    the stored newer one.
     ``lookups`` are the five static inputs, already cleaned (see ``static_fact_lookups``).
     """
     keys = list(ESTABLISHMENT_ID)
-    carry = tuple(keys)
     hidden = [f"_{k}" for k in keys]
-    latest_table = VersionedTable(spark, f"{folder}/latest_establishments")
+    latest_table = BucketedTable(spark, f"{folder}/latest_establishments", keys)
+    facts = BucketedTable(spark, f"{folder}/fact", hidden)
 
-    def update(batch: DataFrame, previous: DataFrame | None, batch_id: int) -> DataFrame:
+    def update(batch: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
-        ids = batch.select(*keys).distinct()
+        if key in facts.committed_batches():
+            return
         if key not in latest_table.committed_batches():
-            stored = latest_table.read()
+            buckets = latest_table.buckets_of(batch)
+            stored = latest_table.read(buckets)
             arrived = batch if stored is None else stored.unionByName(batch)
-            latest_table.commit(fact_ops.latest_versions(arrived, keys), key)
-        latest = latest_table.read()
-        new_latest = latest if previous is None else latest.join(ids, _null_safe_on(latest, ids, keys), "left_semi")
+            latest_table.commit(fact_ops.latest_versions(arrived, keys), key, buckets=buckets)
+        ids = batch.select(*keys).distinct().transform(checkpoint)
+        latest = latest_table.read(latest_table.buckets_of(ids))
         new_fact = fact_ops.fact_from_rollup(
-            new_latest, lookups["empresas"], lookups["rollup"], lookups["simples"],
-            lookups["municipios_ibge"], lookups["municipios"], carry=carry)
-        if previous is None:
-            return new_fact
-        hidden_ids = ids.select(*[F.col(k).alias(h) for k, h in zip(keys, hidden)])
-        kept_fact = previous.join(hidden_ids, _null_safe_on(previous, hidden_ids, hidden), "left_anti")
-        return kept_fact.unionByName(new_fact)
-
-    sink = VersionedSink(spark, f"{folder}/fact", update)
-    run_to_completion(loads, sink, f"{folder}/checkpoint", output_mode="append")
-    out = sink.read()
+            latest.join(ids, _null_safe_on(latest, ids, keys), "left_semi"), lookups["empresas"], lookups["rollup"],
+            lookups["simples"], lookups["municipios_ibge"], lookups["municipios"], carry=tuple(keys))
+        buckets = facts.buckets_of(ids, keys)
+        previous = facts.read(buckets)
+        if previous is not None:
+            hidden_ids = ids.toDF(*hidden)
+            new_fact = previous.join(hidden_ids, _null_safe_on(previous, hidden_ids, hidden), "left_anti").unionByName(new_fact)
+        facts.commit(new_fact, key, buckets=buckets)
+
+    run_to_completion(loads, update, f"{folder}/checkpoint", output_mode="append")
+    out = facts.read()
     return None if out is None else out.drop(*hidden)
 
 

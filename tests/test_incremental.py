@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cnpjlake import workspace
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
-from cnpjlake.operators.merge import VersionedTable, merge_batches
+from cnpjlake.operators.merge import BucketedTable, VersionedTable, merge_batches
 from cnpjlake.plans import incremental, streams
 from cnpjlake.plans.fact import build_fact_latest_frame
 from cnpjlake.sources.registry import normalize_columns
@@ -78,6 +78,36 @@ def test_jobs_go_on_in_the_folder_kept_for_their_tables(spark, small_root):
         assert commits and spark_rows(job(spark, small_root)) == first and kept.commits() == commits
 
 
+def _files(folder) -> dict[str, int]:
+    return {str(f.relative_to(folder)): f.stat().st_mtime_ns for f in folder.rglob("*.parquet")}
+
+
+def test_a_small_load_writes_only_its_own_bucket(spark, mid_root, tmp_path):
+    source = spark.read.parquet(os.path.join(mid_root, "empresas.parquet"))
+    before = spark_rows(incremental.upsert_latest(spark, source, (COMPANY_KEY,), str(tmp_path / "t")))
+    old = _files(tmp_path / "t")
+    row = source.orderBy(F.desc("DATA_CARGA"), COMPANY_KEY).limit(1).withColumn("DATA_CARGA", F.lit(dt.datetime(2030, 1, 1)))
+    after = incremental.upsert_latest(spark, row, (COMPANY_KEY,), str(tmp_path / "t"))
+    new = _files(tmp_path / "t")
+    assert {f: new[f] for f in old} == old and {f.split("/")[1] for f in new.keys() - old.keys()} == {
+        f"_bucket={BucketedTable(spark, str(tmp_path / 't'), (COMPANY_KEY,)).buckets_of(row)[0]}"}
+    changed = set(spark_rows(after)) ^ set(before)
+    assert len(changed) == 2 and len({r[0] for r in changed}) == 1
+
+
+def test_buckets_keep_null_keys_and_give_up_versions_no_longer_used(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "t"), ["k"], n_buckets=2)
+    rows = spark.createDataFrame([(None, 0), *[(k, 0) for k in range(20)]], "k long, v long")
+    table.commit(rows, "0")
+    for n in range(1, 5):
+        table.commit(table.read([0]).withColumn("v", F.lit(n).cast("long")), str(n), buckets=[0])
+    one = {r.k for r in table.read([1]).collect()}
+    assert {r.k: r.v for r in table.read().collect()} == {k: 0 if k in one else 4 for k in [None, *range(20)]}
+    assert len(list((tmp_path / "t").glob("v*"))) == 3 and 0 < len(one) < 21
+    table.commit(table.read([1]).limit(0), "5", buckets=[1])
+    assert table.read([1]).count() == 0 and table.read().count() == 21 - len(one)
+
+
 def test_superseded_versions_are_removed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     for n in range(4):
