@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _MICROS_PER_DAY = 86_400_000_000
+_EPOCH = dt.date(1970, 1, 1)
 
 
 def utc_date(ts: Column) -> Column:
@@ -13,6 +16,12 @@ def utc_date(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
+def in_days(ts: Column, first: dt.date | None, last: dt.date) -> Column:
+    """Whether a timestamp lies in the UTC days from ``first`` (None: any before) to ``last``, as a range that Parquet can push down."""
+    start, end = (day and F.timestamp_micros(F.lit(((day - _EPOCH).days + more) * _MICROS_PER_DAY)) for day, more in ((first, 0), (last, 1)))
+    return ts < end if first is None else (ts >= start) & (ts < end)
+
+
 def parse_yyyymmdd(text: Column) -> Column:
     """The date of an exactly-eight-digit ``yyyymmdd`` text forming a real calendar date, else NULL."""
     return F.when(text.rlike("^[0-9]{8}$"), F.try_to_date(text, "yyyyMMdd"))

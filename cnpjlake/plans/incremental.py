@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnpjlake import workspace
-from cnpjlake.functions.dates import utc_date
+from cnpjlake.functions.dates import in_days, utc_date
 from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
+from cnpjlake.operators import changes
 from cnpjlake.operators.merge import VersionedTable, merge_batches
-from cnpjlake.sources.registry import normalize_columns, read_table
-
-_EPOCH = dt.date(1970, 1, 1)
-_MICROS_PER_DAY = 86_400_000_000
+from cnpjlake.sources.registry import normalize_columns, read_fact_inputs, read_table
 
 
 def load_batches(source: DataFrame, keys: Sequence[str], load_col: str = "DATA_CARGA") -> dict[str, dt.date | None]:
@@ -29,12 +27,6 @@ def load_batches(source: DataFrame, keys: Sequence[str], load_col: str = "DATA_C
     return {f"{r['day']}:{r['n']}:{r['rows']}": r["day"] for r in held}
 
 
-def _loaded_between(load_col: str, first: dt.date, last: dt.date) -> F.Column:
-    """Rows loaded from ``first`` to ``last`` (UTC), as a timestamp range that Parquet can push down."""
-    start, end = (((day - _EPOCH).days + more) * _MICROS_PER_DAY for day, more in ((first, 0), (last, 1)))
-    return (F.col(load_col) >= F.timestamp_micros(F.lit(start))) & (F.col(load_col) < F.timestamp_micros(F.lit(end)))
-
-
 def upsert_latest(spark: SparkSession, source: DataFrame, keys: Sequence[str], folder: str,
                   load_col: str = "DATA_CARGA") -> DataFrame:
     """Merge the batches of ``source`` that the table at ``folder`` has not seen; return the table.
@@ -44,7 +36,7 @@ def upsert_latest(spark: SparkSession, source: DataFrame, keys: Sequence[str], f
     done = VersionedTable(spark, folder).committed_batches()
     pending = {batch: day for batch, day in load_batches(source, keys, load_col).items() if batch not in done}
     days = [day for day in pending.values() if day is not None]
-    wanted = _loaded_between(load_col, min(days), max(days)) if days else F.lit(False)
+    wanted = in_days(F.col(load_col), min(days), max(days)) if days else F.lit(False)
     if None in pending.values():
         wanted |= F.col(load_col).isNull()
     return merge_batches(spark, source.where(wanted), sorted(pending), keys, folder, load_col)
@@ -65,6 +57,15 @@ def upsert_companies_latest(spark: SparkSession, root: str) -> DataFrame:
     return upsert_latest(spark, source, (COMPANY_KEY,), workspace.kept_folder(spark, "companies-current", root))
 
 
+def publish_fact_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The fact of the latest rows, brought up to date load day by load day; returns what each day added or removed.
+
+    The stored fact is kept for ``root``: a later call publishes only the days that have come since.
+    """
+    _, told = changes.publish_changes(spark, read_fact_inputs(spark, root), workspace.kept_folder(spark, "fact-changes", root))
+    return told
+
+
 _ESTAB_COLUMNS = ("CNPJ_BASICO, CNPJ_ORDEM, CNPJ_DV, IDENTIFICADOR, NOME_FANTASIA, SITUACAO_CADASTRAL, "
                   "DT_SITUACAO_CADASTRAL, COD_MOTIVO_SITUACAO_CADASTRAL, DT_INICIO_ATIVIDADE, "
                   "COD_CNAE_FISCAL_PRINCIPAL, COD_CNAE_FISCAL_SECUNDARIA, TIPO_DE_LOGRADOURO, LOGRADOURO, "
