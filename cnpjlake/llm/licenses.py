@@ -17,6 +17,8 @@ extra columns play no part.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -126,8 +128,8 @@ WORDINGS = (
     (r"(?:", r") licen[cs]e(?: agreement)?", 1, 0.7),
     (r"(?:", r")", 0, 0.5),
 )
-# Each match of a wording with words around the name holds one of these.
-_AROUND = r" under | licen[cs]e| subject to "
+# Each match of a wording with words around the name holds a word that begins like this.
+_AROUND = ("under ", "license", "licence", "subject to ")
 
 
 def signature_rules() -> list[tuple[str, str, str, int, float]]:
@@ -140,10 +142,15 @@ def signature_rules() -> list[tuple[str, str, str, int, float]]:
 
 
 def gate() -> str:
-    """A pattern that every text with a match of any rule or phrase holds."""
-    bare = {f" (?:{keyword})" for _, keyword, _, priority, _ in signature_rules() if priority <= 0}
-    own = {f" {keyword}" for _, _, keyword in SENTENCES}
-    return "|".join([_AROUND, *sorted(bare | own), *PHRASES])
+    """A pattern that every text with a match of any rule or phrase holds.
+
+    It is tried on every text, so the words are grouped by their first letter: most places fail at once.
+    """
+    bare = {word for _, keyword, _, priority, _ in signature_rules() if priority <= 0 for word in keyword.split("|")}
+    by_letter: dict[str, list[str]] = {}
+    for word in sorted({*_AROUND, *PHRASES, *bare, *[keyword for _, _, keyword in SENTENCES]}):
+        by_letter.setdefault(word[0], []).append(word[1:])
+    return f" (?:{'|'.join(f'{letter}(?:' + '|'.join(rest) + ')' for letter, rest in by_letter.items())})"
 
 
 def normalized(text: str) -> Column:
@@ -176,8 +183,8 @@ def _detections(words: Column) -> Column:
     for label, keyword, pattern, priority, certainty in signature_rules():
         rule = F.struct(F.lit(label).alias("label"), F.lit(pattern).alias("pattern"), F.lit(priority).alias("priority"), F.lit(certainty).alias("certainty"))
         by_keyword.setdefault(keyword, []).append(F.when(F.rlike(words, F.lit(pattern)), rule))
-    matched = F.flatten(F.array_compact(F.array(*[F.when(F.rlike(words, F.lit(keyword)), F.array_compact(F.array(*rules)))
-                                                  for keyword, rules in by_keyword.items()])))
+    holds = lambda keyword: reduce(Column.__or__, [F.contains(words, F.lit(word)) for word in keyword.split("|")])
+    matched = F.flatten(F.array_compact(F.array(*[F.when(holds(keyword), F.array_compact(F.array(*rules))) for keyword, rules in by_keyword.items()])))
     return F.flatten(F.transform(matched, lambda r: F.transform(_starts(words, r["pattern"]), lambda m: F.struct(
         r["label"].alias("label"), r["priority"].alias("priority"), r["certainty"].alias("certainty"), m["start"].alias("start"), m["end"].alias("end")))))
 
