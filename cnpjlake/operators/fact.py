@@ -14,6 +14,8 @@ Plan shape (see ``fact_table``):
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,15 +156,17 @@ def fact_table(
     rows_per_task: int = DEFAULT_ROWS_PER_TASK,
     max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
     scope: tuple[str, ...] = (),
+    bucketed: bool = False,
 ) -> DataFrame:
     """Build the 34-column fact (lazy). Inputs must already have plain column names.
 
     One row per establishment row and matching row of each lookup; nothing is deduplicated,
     trimmed or re-cased. ``scope`` names columns of all inputs but the municipality codes, such as the
-    source: only rows that agree in them meet, and they come first in the result.
+    source: only rows that agree in them meet, and they come first in the result. ``bucketed`` says that the
+    four company-level tables are stored in equally many buckets by company (see ``join_in_buckets``).
     """
     return fact_from_rollup(establishments, companies, rollup_partners(partners, scope), tax_regime,
-                            municipality_codes, municipalities, rows_per_task, max_broadcast_rows, scope=scope)
+                            municipality_codes, municipalities, rows_per_task, max_broadcast_rows, scope=scope, bucketed=bucketed)
 
 
 def fact_from_rollup(
@@ -177,6 +181,7 @@ def fact_from_rollup(
     carry: tuple[str, ...] = (),
     hot_source: DataFrame | None = None,
     scope: tuple[str, ...] = (),
+    bucketed: bool = False,
 ) -> DataFrame:
     """``fact_table`` with the partner roll-up already computed.
 
@@ -194,14 +199,30 @@ def fact_from_rollup(
     # it instead of each re-aggregating the establishments' key column.
     counted = establishments if hot_source is None else hot_source
     hot = F.broadcast(hot_keys(counted.select(*keys), keys, rows_per_task).transform(checkpoint))
-    joined = salt_hot_rows(join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows, scope),
-                           hot, keys, by_values=bool(carry) or hot_source is not None)
+    located = join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows, scope)
+    if bucketed:
+        return project_fact(join_in_buckets(located, company_lookups(companies, rollup, tax_regime, scope), hot, keys), carry, scope)
+    joined = salt_hot_rows(located, hot, keys, by_values=bool(carry) or hot_source is not None)
     # All three lookups join on (key, salt), so establishments are shuffled once.
     for lookup in company_lookups(companies, rollup, tax_regime, scope):
         joined = joined.join(replicate_for_salts(lookup, hot, keys), [*keys, "_salt"], "left")
     return project_fact(joined, carry, scope)
 
 
+def join_in_buckets(rows: DataFrame, lookups: list[DataFrame], hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Left-join ``lookups`` to ``rows`` on ``keys`` alone, which moves nothing where all are stored in buckets by them.
+
+    A bucket is one task's work, so the rows of ``hot`` keys are joined by themselves, in salted parts.
+    """
+    joined = reduce(lambda left, lookup: left.join(lookup, keys, "left"), lookups, rows.join(hot, keys, "left_anti") if (any_hot := not hot.isEmpty()) else rows)
+    if not any_hot:
+        return joined
+    salted = salt_hot_rows(rows.join(hot, keys, "left_semi"), hot, keys)
+    for lookup in lookups:
+        salted = salted.join(replicate_for_salts(lookup.join(hot, keys, "left_semi"), hot, keys), [*keys, "_salt"], "left")
+    return joined.unionByName(salted.drop("_salt"))
+
+
 def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col: str = "DATA_CARGA") -> DataFrame:
     """Drop exact repeats, then keep per key only the rows with the greatest load time.
 

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cnpjlake import workspace
+from cnpjlake.functions.keys import COMPANY_KEY
 from cnpjlake.operators import fact as fact_ops
+from cnpjlake.operators.joins import DEFAULT_ROWS_PER_TASK
 from cnpjlake.sources import registry, sinks
 
 FACT_TABLE_NAME = "rfb_fato"
 FACT_LATEST_TABLE_NAME = "rfb_fato_latest"
+FACT_BUCKETED_TABLE_NAME = "rfb_fato_buckets"
+BUCKETED_TABLES = ("estabelecimentos", "empresas", "socios", "simples")
 
 
 def build_fact_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +40,30 @@ def build_fact(spark: SparkSession, root: str) -> DataFrame:
     return publish_fact(build_fact_frame(spark, root), FACT_TABLE_NAME, gold)
 
 
+def bucket_registry_tables(spark: SparkSession, root: str, n_buckets: int | None = None) -> dict[str, DataFrame]:
+    """Store the tables that the fact joins by company in buckets, once a load; returns all its inputs.
+
+    Builds over them need no shuffle for these joins. The number of buckets is by default the session's
+    number of shuffle partitions.
+    """
+    tables = registry.read_fact_inputs(spark, root)
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return tables | {name: sinks.write_bucketed(tables[name], f"rfb_silver_{name}", workspace.job_folder(spark, "silver", name), [COMPANY_KEY], n_buckets)
+                     for name in BUCKETED_TABLES}
+
+
+def bucketed_fact_frame(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+    """The fact over tables from ``bucket_registry_tables``, lazily."""
+    return fact_ops.fact_table(tables["estabelecimentos"], tables["empresas"], tables["socios"], tables["simples"],
+                               tables["municipios_ibge"], tables["municipios"], rows_per_task, bucketed=True)
+
+
+def build_fact_from_buckets(spark: SparkSession, root: str) -> DataFrame:
+    """Store the registry tables in buckets by company, then build and publish the fact from them."""
+    gold = workspace.job_folder(spark, "fact_bucketed", "gold")
+    return publish_fact(bucketed_fact_frame(bucket_registry_tables(spark, root)), FACT_BUCKETED_TABLE_NAME, gold)
+
+
 def fact_without_partners(spark: SparkSession, root: str) -> DataFrame:
     """The fact with empty partner lists, for reports that do not show them: partners are not read."""
     t = registry.read_fact_inputs(spark, root)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def overwrite_snapshot(df: DataFrame, path: str, format: str = "parquet") -> None:
@@ -25,5 +28,16 @@ def replace_table(df: DataFrame, name: str, path: str, format: str = "parquet")
     return df.sparkSession.table(name)
 
 
+def write_bucketed(df: DataFrame, name: str, path: str, keys: Sequence[str], n_buckets: int, format: str = "parquet") -> DataFrame:
+    """Write ``df`` to ``path`` as the catalog table ``name``, bucketed by ``keys``, and read it back.
+
+    Tables with the same number of buckets join and group on these keys without a shuffle. Rows are dealt
+    out by bucket before the write, so a bucket has few files; a very large one is shared by several tasks.
+    """
+    dealt = df.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(n_buckets))).hint("rebalance", F.col("_bucket")).drop("_bucket")
+    dealt.write.mode("overwrite").format(format).option("path", path).bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
     return spark.read.format(format).load(path)

@@ -9,7 +9,7 @@ from cnpjlake.operators import fact as fact_ops
 from cnpjlake.operators import fact_reports
 from cnpjlake.plans import fact, quality
 from cnpjlake.sources import registry
-from tests.oracle import assert_same_rows
+from tests.oracle import assert_same_rows, spark_rows
 
 
 def test_rollup_matches_sql(spark, mid_root):
@@ -134,3 +134,22 @@ def test_missing_or_non_text_column_stops_the_build(spark):
     with pytest.raises(registry.RegistryInputError, match="not text: CNPJ_BASICO"):
         registry.check_required(df.withColumn("CNPJ_CPF_SOCIO", F.lit("a"))
                                 .withColumn("COD_IDENTIFICADOR_SOCIO", F.lit("1")), "socios")
+
+
+def _exchanges(df) -> list[str]:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "hashpartitioning" in line and "CNPJ_BASICO" in line]
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, small_root):
+    """The same fact, with and without companies that are too large for one task."""
+    tables = fact.bucket_registry_tables(spark, small_root)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        want = spark_rows(fact.build_fact_frame(spark, small_root))
+        assert _exchanges(fact.build_fact_frame(spark, small_root)) and not _exchanges(fact.bucketed_fact_frame(tables))
+        for rows_per_task in (2_000_000, 5):
+            assert spark_rows(fact.bucketed_fact_frame(tables, rows_per_task)) == want
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
