@@ -16,19 +16,20 @@ _WS = r"[\s\p{Z}]"
 
 def strip_ws(c: Column) -> Column:
     """Remove surrounding white space (not only spaces, unlike ``trim``)."""
-    return F.regexp_replace(c, rf"^{_WS}+|{_WS}+$", "")
+    return F.regexp_replace(c, rf"\A{_WS}+|{_WS}+\z", "")
 
 
 def email_ok(address: Column) -> Column:
     """One '@' with something before it, no white space, and a '.' inside the domain."""
     a = strip_ws(address)
-    return F.coalesce(a.rlike(r"^[^@\s]+@[^@\s]+\.[^@\s]+$"), F.lit(False))
+    part = r"[^@\s\p{Z}]+"
+    return F.coalesce(a.rlike(rf"\A{part}@{part}\.{part}\z"), F.lit(False))
 
 
 def phone_ok(ddd: Column, number: Column) -> Column:
     """Area code 11-99 as two digits, and an 8- or 9-digit number."""
     return F.coalesce(
-        ddd.rlike("^(1[1-9]|[2-9][0-9])$") & number.rlike("^[0-9]{8,9}$"),
+        ddd.rlike(r"\A(1[1-9]|[2-9][0-9])\z") & number.rlike(r"\A[0-9]{8,9}\z"),
         F.lit(False),
     )
 

@@ -2,7 +2,7 @@
 
 * ``checked_broadcast`` broadcasts a lookup only after proving it has at most ``max_rows``
   rows (a bounded ``limit().count()``), and otherwise leaves the join to a shuffle.
-* ``salted_left_join`` splits hot keys of the large side into several tasks: keys whose row
+* ``salt_hot_rows`` and ``replicate_for_salts`` split hot keys of the large side into several tasks: keys whose row
   count exceeds ``rows_per_task`` get ``ceil(count / rows_per_task)`` salt values, and the
   lookup rows for those keys are copied once per salt. Cold keys keep salt 0, so the lookup is
   copied only for the (few) hot keys. The hot-key table has at most ``rows / rows_per_task``
@@ -84,22 +84,3 @@ def replicate_for_salts(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> D
         )
         .drop("_n_salts")
     )
-
-
-def salted_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    rows_per_task: int = DEFAULT_ROWS_PER_TASK,
-) -> DataFrame:
-    """``left.join(right, keys, "left")`` with hot keys of ``left`` spread over several tasks.
-
-    Semantics are exactly those of the plain left join (NULL keys never match).
-    """
-    keys = list(keys)
-    hot = F.broadcast(hot_keys(left.select(*keys), keys, rows_per_task))
-    return (
-        salt_hot_rows(left, hot, keys)
-        .join(replicate_for_salts(right, hot, keys), [*keys, "_salt"], "left")
-        .drop("_salt")
-    )

@@ -103,11 +103,12 @@ def unpack_archives(archives: DataFrame, lake_root: str, staging_root: str, para
 
 def read_staged(spark: SparkSession, staged_folders: list[str], columns: tuple[str, ...],
                 options: Mapping[str, str] = CSV_OPTIONS) -> DataFrame:
-    """Parse staged members with the declared text schema; adds the archive each row came from."""
+    """Parse staged members with the declared text schema; adds the source and the archive each row came from."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     df = spark.read.options(**options).schema(schema).csv([f"{f}/*.csv" for f in staged_folders])
     archive = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/part-[0-9]+\.csv$", 1)
-    return df.withColumn("ARQUIVO_ORIGEM", F.concat(archive, F.lit(".zip")))
+    source = F.regexp_extract(F.col("_metadata.file_path"), r"/source=([^/]+)/[^/]+/part-[0-9]+\.csv$", 1)
+    return df.withColumns({"source_id": source, "ARQUIVO_ORIGEM": F.concat(archive, F.lit(".zip"))})
 
 
 def load_landed_archives(spark: SparkSession, listing: DataFrame, lake_root: str, staging_root: str,
@@ -118,7 +119,8 @@ def load_landed_archives(spark: SparkSession, listing: DataFrame, lake_root: str
     Returns the unpack report (one row per archive, with its status). A table of which an archive
     fails keeps its old rows, since the others alone would be incomplete. Rows with another number
     of fields than declared are an error. Tables are written to
-    ``<silver_root>/<table>`` with ``ARQUIVO_ORIGEM`` and ``DATA_CARGA`` added.
+    ``<silver_root>/<table>`` with ``source_id``, ``ARQUIVO_ORIGEM`` and ``DATA_CARGA`` added, as archives of
+    different sources have the same names.
     """
     report_path = f"{staging_root.rstrip('/')}/_report"
     unpack_archives(archives_to_load(listing), lake_root, staging_root).write.mode("overwrite").parquet(report_path)

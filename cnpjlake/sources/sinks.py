@@ -37,7 +37,3 @@ def write_bucketed(df: DataFrame, name: str, path: str, keys: Sequence[str], n_b
     dealt = df.withColumn("_bucket", F.pmod(F.hash(*keys), F.lit(n_buckets))).hint("rebalance", F.col("_bucket")).drop("_bucket")
     dealt.write.mode("overwrite").format(format).option("path", path).bucketBy(n_buckets, *keys).sortBy(*keys).saveAsTable(name)
     return df.sparkSession.table(name)
-
-
-def read_snapshot(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    return spark.read.format(format).load(path)

@@ -67,7 +67,7 @@ def test_utc_date_ignores_session_zone(spark):
 @pytest.mark.parametrize("address, ok", [
     ("loja@example.com", True), ("  LOJA@EXAMPLE.COM ", True), ("a@b.c", True), ("a@.bc", False), ("a@.b.c", True),
     ("a@bc.", False), ("a@bc", False), ("@b.c", False), ("a@@b.c", False), ("a b@c.d", False),
-    ("a@b@c.d", False), (None, False), ("", False),
+    ("a@b@c.d", False), (None, False), ("", False), ("a\u00a0b@c.d", False), ("a@c.d\n", True), ("a@c.d\nx", False),
 ])
 def test_email_rule(spark, address, ok):
     assert _one(spark, address, email_ok) is ok
@@ -77,6 +77,7 @@ def test_email_rule(spark, address, ok):
     ("11", "12345678", True), ("99", "123456789", True), ("10", "12345678", False),
     ("20", "12345678", True), ("1", "12345678", False), ("11", "1234567", False),
     ("11", "1234-5678", False), (None, "12345678", False),
+    ("11", "12345678\n", False), ("11\n", "12345678", False),
 ])
 def test_phone_rule(spark, ddd, number, ok):
     df = spark.createDataFrame([(ddd, number)], "d string, n string")

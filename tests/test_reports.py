@@ -9,6 +9,7 @@ import pytest
 
 from cnpjlake.plans import companies, establishments, quality
 from tests.conftest import data_dir, scale_dir
+from cnpjlake.sources import registry
 from tests.oracle import assert_same_rows
 
 REPORTS = [
@@ -44,3 +45,9 @@ def _roots():
 @pytest.mark.parametrize("module, name", REPORTS, ids=[n for _, n in REPORTS])
 def test_report_matches_sql(spark, root, module, name):
     assert_same_rows(getattr(module, name)(spark, root), root, getattr(module, name.upper() + "_SQL"))
+
+
+def test_tables_can_be_queried_by_name(spark, small_root):
+    sql = "SELECT UF, count(*) AS n FROM estabelecimentos JOIN municipios ON COD = MUNICIPIO GROUP BY UF"
+    registry.register_views(registry.read_tables(spark, small_root, ["estabelecimentos", "municipios"]))
+    assert_same_rows(spark.sql(sql), small_root, sql)
