@@ -37,6 +37,8 @@ MIN_SIMILARITY = 0.75
 # Windows of similarity 0.75 differ from their item in 11 of 64 bits on average.
 RADIUS = 23
 ITEMS_PER_BLOCK = 5_000
+# Pairs of a window and an item that are compared at a time.
+COMPARED = 1 << 18
 CHARS_PER_BLOCK = 8_000_000
 _LEAK = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start_word", T.LongType()),
                                   T.StructField("n_words", T.LongType()), T.StructField("similarity", T.DoubleType())]))
@@ -44,7 +46,7 @@ _LEAK = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.Stru
 
 def _votes(shingles: np.ndarray) -> np.ndarray:
     """+1 or -1 for each bit of each shingle."""
-    return np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1).astype(np.int32) * 2 - 1
+    return np.unpackbits(mix(shingles).view(np.uint8).reshape(-1, 8), axis=1).view(np.int8) * np.int8(2) - np.int8(1)
 
 
 def _fingerprints(votes: np.ndarray) -> np.ndarray:
@@ -65,7 +67,7 @@ class ItemIndex:
         self.shingles = np.unique(np.concatenate([s for group in by_size.values() for _, s in group] or [np.empty(0, np.uint64)]))
         values = np.arange(256, dtype=np.uint8)
         for size, group in by_size.items():
-            prints = np.concatenate([_fingerprints(_votes(s).sum(axis=0, keepdims=True)) for _, s in group])
+            prints = np.concatenate([_fingerprints(_votes(s).sum(axis=0, keepdims=True, dtype=np.int32)) for _, s in group])
             # near[block, value] marks the items whose byte differs from the value in few enough bits.
             near = np.bitwise_count(values[None, :, None] ^ prints.T[:, None, :]) <= RADIUS // 8
             self.sizes[size] = ([item for item, _ in group], [Counter(s.tolist()) for _, s in group], prints, near)
@@ -88,17 +90,20 @@ class ItemIndex:
             if len(starts) == 0:
                 continue
             if sums is None:
-                sums = np.concatenate([np.zeros((1, 64), np.int32), np.cumsum(_votes(shingles), axis=0, dtype=np.int32)])
-            windows = _fingerprints(sums[starts + width] - sums[starts])
-            candidates = np.logical_or.reduce([near[block][windows[:, block]] for block in range(8)])
-            distance = np.bitwise_count(windows[:, None, :] ^ prints[None]).sum(axis=2)
-            for w, i in np.argwhere(candidates & (distance <= RADIUS)):
-                start = int(starts[w])
-                shared = (Counter(shingles[start:start + width].tolist()) & weights[i]).total()
-                similarity = shared / (size + width - shared)
-                if similarity >= MIN_SIMILARITY:
-                    best = (-similarity, start, items[i], width + SHINGLE_WORDS - 1)
-                    found[size, i] = min(found.get((size, i), best), best)
+                sums = np.zeros((len(shingles) + 1, 64), np.int32)
+                np.cumsum(_votes(shingles), axis=0, out=sums[1:])
+            step = max(1, COMPARED // len(items))
+            for some in (starts[first:first + step] for first in range(0, len(starts), step)):
+                windows = _fingerprints(sums[some + width] - sums[some])
+                candidates = np.logical_or.reduce([near[block][windows[:, block]] for block in range(8)])
+                distance = np.bitwise_count(windows[:, None, :] ^ prints[None]).sum(axis=2)
+                for w, i in np.argwhere(candidates & (distance <= RADIUS)):
+                    start = int(some[w])
+                    shared = (Counter(shingles[start:start + width].tolist()) & weights[i]).total()
+                    similarity = shared / (size + width - shared)
+                    if similarity >= MIN_SIMILARITY:
+                        best = (-similarity, start, items[i], width + SHINGLE_WORDS - 1)
+                        found[size, i] = min(found.get((size, i), best), best)
         return sorted((item, start, words, -negative) for negative, start, item, words in found.values())
 
 
