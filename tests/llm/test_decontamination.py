@@ -56,8 +56,8 @@ def test_documents_shorter_than_the_item():
 
 def test_long_texts_are_compared_in_slices(monkeypatch):
     items = [(k, " ".join(f"w{k}x{i}" for i in range(30))) for k in range(20)]
-    index = decontamination.ItemIndex(items)
+    index = dc.ItemIndex(items)
     text = "before " + " between ".join(item for _, item in items) + " after"
     at_once = index.leaks(text)
-    monkeypatch.setattr(decontamination, "COMPARED", 1)
+    monkeypatch.setattr(dc, "COMPARED", 1)
     assert index.leaks(text) == at_once and [(item, words, same) for item, _, words, same in at_once] == [(k, 30, 1.0) for k in range(20)]
