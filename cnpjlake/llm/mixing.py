@@ -15,8 +15,9 @@ Everything is built-in DataFrame functions. A large source is many blocks, and n
 blocks. Only the corpus size reaches the driver, to choose the number of shards.
 
 Defined results: a text without words (or null) has size 0 and is never taken; a null source is a
-source of its own, last in order; repeated rows are documents of their own; extra columns pass
-through.
+source of its own, last in order; rows that agree in id, source and size can't be told apart, so each
+is drawn with the share of them that the mix needs, and their sum is near the target; extra columns
+pass through.
 """
 
 from __future__ import annotations
@@ -32,7 +33,6 @@ WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
 WORDS_PER_BLOCK = 200_000
 WORDS_PER_SHARD = 8_000_000
-MOST_LEVELS = 20
 SEED = 7
 
 
@@ -91,7 +91,8 @@ def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
 def _drawn_blocks(keyed: DataFrame, levels: int) -> DataFrame:
     """``source, block, shard, last, fill``: what is drawn of each block, besides whole passes.
 
-    That is every document up to ``last`` in the block's order, and the document ``fill``.
+    That is every document before ``last`` in the block's order, and of those at ``last`` and ``fill``
+    the given shares, which are 1 unless several rows are alike.
     """
     passes = F.floor(F.col("_plan.target") / F.greatest(F.col("_plan.source_size"), F.lit(1)))
     blocks = keyed.groupBy("source", "_block").agg(
@@ -99,19 +100,26 @@ def _drawn_blocks(keyed: DataFrame, levels: int) -> DataFrame:
     before = F.sum("words").over(W.partitionBy("source").orderBy(_random("source", "block"), "block").rowsBetween(W.unboundedPreceding, -1))
     blocks = materialize(_dealt_shards(blocks.withColumn("before", F.coalesce(before, F.lit(0))), levels), "mixing")
     at = blocks.select(F.col("source").alias("_source"), "block", "before", "rest")
-    sums = F.sum("size").over(W.partitionBy("source", "_block").orderBy("order").rowsBetween(W.unboundedPreceding, 0))
-    rows = (keyed.select("source", "_block", "size", _order(F.col("size")).alias("order"))
+    # Both windows use one exchange and one sort. Sums include all rows of equal order.
+    sums = F.sum("size").over(W.partitionBy("source", "_block").orderBy("order"))
+    alike = F.count("*").over(W.partitionBy("source", "_block", "order"))
+    room = F.floor((F.col("rest") - F.col("before") - F.col("sums")) / F.col("size")) + F.col("alike")
+    rows = (keyed.where("size > 0").select("source", "_block", "size", _order(F.col("size")).alias("order"))
+            .withColumns({"sums": sums, "alike": alike})
             .join(at, F.col("source").eqNullSafe(F.col("_source")) & (F.col("_block") == F.col("block")))
-            .withColumn("fits", F.col("before") + sums <= F.col("rest")).select("source", "block", "size", "order", "fits", "rest"))
+            .withColumn("fit", F.greatest(F.lit(0), F.least(F.col("alike"), room)))
+            .select("source", "block", "size", "order", "rest", "alike", (F.col("fit") / F.col("alike")).alias("share")))
     rows = materialize(rows, "mixing")
-    gaps = rows.groupBy("source").agg((F.first("rest") - F.coalesce(F.sum(F.when(F.col("fits"), F.col("size"))), F.lit(0))).alias("gap"))
-    fill = (rows.where(~F.col("fits") & (F.col("size") > 0)).join(gaps.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+    gaps = rows.groupBy("source").agg((F.first("rest") - F.sum(F.col("size") * F.col("share"))).alias("gap"))
+    fill = (rows.where("share < 1").join(gaps.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .withColumn("miss", F.abs(F.col("size") - F.col("gap"))).where("miss < gap")
-            .groupBy("source").agg(F.min(F.struct("miss", "order", "block")).alias("fill")).select(F.col("source").alias("_source"), "fill"))
-    last = rows.where("fits").groupBy("source", "block").agg(F.max("order").alias("last")).select(F.col("source").alias("_of"), F.col("block").alias("_in"), "last")
+            .groupBy("source").agg(F.min(F.struct("miss", "order", "block", (1 / F.col("alike")).alias("share"))).alias("fill"))
+            .select(F.col("source").alias("_source"), "fill"))
+    last = (rows.where("share > 0").groupBy("source", "block").agg(F.max(F.struct("order", "share")).alias("last"))
+            .select(F.col("source").alias("_of"), F.col("block").alias("_in"), "last"))
     return (blocks.join(last, F.col("source").eqNullSafe(F.col("_of")) & (F.col("block") == F.col("_in")), "left")
             .join(fill, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("fill.block")), "left")
-            .select("source", "block", "shard", "last", F.col("fill.order").alias("fill")))
+            .select("source", "block", "shard", "last", "fill"))
 
 
 def mixture(docs: DataFrame, name: str = "_mix") -> DataFrame:
@@ -122,14 +130,17 @@ def mixture(docs: DataFrame, name: str = "_mix") -> DataFrame:
     own = materialize(docs.select("doc_id", "source", n_words("text").alias("size")), "mixing")
     sources = materialize(source_targets(own), "mixing")
     words = own.agg(F.sum("size")).first()[0] or 0
-    levels = min(MOST_LEVELS, (words // WORDS_PER_SHARD).bit_length())
+    levels = (words // WORDS_PER_SHARD).bit_length()
     drawn = materialize(_drawn_blocks(_with_source(own, sources), levels), "mixing").select(
         F.col("source").alias("_of"), F.struct("block", "shard", "last", "fill").alias("_drawn"))
     renamed = {c: free_name(docs, f"_own_{i}") for i, c in enumerate(docs.columns) if c not in ("doc_id", "source", "text")}
-    rows = _with_source(docs.withColumnsRenamed(renamed).withColumn("_size", n_words("text")), sources)
+    rows = _with_source(docs.withColumnsRenamed(renamed).withColumns({"_size": n_words("text"), "_draw": F.rand(SEED)}), sources)
     rows = rows.join(drawn, F.col("source").eqNullSafe(F.col("_of")) & (F.col("_block") == F.col("_drawn.block")))
     order = _order(F.col("_size"))
-    chosen = F.coalesce(order <= F.col("_drawn.last"), F.lit(False)) | F.coalesce(order == F.col("_drawn.fill"), F.lit(False))
+    last, fill = F.col("_drawn.last"), F.col("_drawn.fill")
+    share = (F.when(order < last["order"], 1.0).when(order == last["order"], last["share"]).otherwise(0.0)
+             + F.when(order == fill["order"], fill["share"]).otherwise(0.0))
+    chosen = F.col("_draw") < share
     passes = F.floor(F.col("_plan.target") / F.greatest(F.col("_plan.source_size"), F.lit(1))) + chosen.cast("long")
     copies = F.when(F.col("_size") > 0, passes).otherwise(0)
     return rows.select(*[F.col(renamed.get(c, c)).alias(c) for c in docs.columns], F.struct(

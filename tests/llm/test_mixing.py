@@ -62,3 +62,10 @@ def test_mixed_corpus(spark):
     want = mixing.mixture(docs, "m").agg(F.sum("m.taken")).first()[0]
     assert mixed.agg(F.sum(mixing.n_words("text"))).first()[0] == want
     assert mixing.mixed_corpus(docs.limit(0)).count() == 0
+
+
+def test_equal_rows_come_near_their_target(spark):
+    rows = [(1, "a", "x " * 200)] * 1000 + [(i, "b", "x " * 200) for i in range(2, 1002)]
+    mix = mixing.mixture(spark.createDataFrame(rows, "doc_id long, source string, text string"))
+    for r in mix.groupBy("source").agg(F.sum("_mix.taken").alias("taken"), F.first("_mix.target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.1 if r.source == "a" else 0.002)
