@@ -10,7 +10,9 @@ cutoffs the one that tells bad from good best is used. Where too few labels exis
 signal rejects nothing.
 
 Defined results: a null text counts as empty and fails the base rule; labels without a quality are
-ignored, and contradictory labels of a document count as bad; columns of other names pass through.
+ignored, and contradictory labels of a document count as bad; however often a labelled document is
+repeated, it is one piece of evidence (of different texts under one id, the one with the largest
+counts); repeated rows are judged alike; columns of other names pass through.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ from pyspark.sql import types as T
 from cnpjlake.executor_code import ship_by_value
 from cnpjlake.llm.tables import free_name, read
 from cnpjlake.llm.words import runs, word_numbers
+from cnpjlake.workspace import materialize
 
 ship_by_value(__name__)
 
@@ -110,11 +113,16 @@ def choose_cutoff(good: list[int], bad: list[int], allowed: float, error: float)
     return best and best[1]
 
 
-def fit_cutoffs(docs: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
+def counted(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and the counts ``c`` of each document."""
+    return docs.select("doc_id", _counts("text").alias("c"))
+
+
+def fit_cutoffs(counts: DataFrame, labels: DataFrame, max_false_rejection: float = 0.05,
                 error: float = 0.05) -> dict[tuple[int, str], int]:
     """Cutoffs by stratum and signal. Only counts by step reach the driver, a fixed number."""
-    counted = docs.select("doc_id", _counts("text").alias("c"))
-    steps = counted.select("doc_id", _stratum(F.col("c")).alias("stratum"), *[b.alias(s) for s, b in _bins(F.col("c")).items()])
+    bins = {s: b.alias(s) for s, b in _bins(F.col("c")).items()}
+    steps = (counts.groupBy("doc_id").agg(F.max("c").alias("c")).select("doc_id", _stratum(F.col("c")).alias("stratum"), *bins.values()))
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     rows = (steps.join(known, "doc_id")
             .select("stratum", "quality", F.explode(F.array(*[F.struct(F.lit(s).alias("signal"), F.col(s).alias("step")) for s in SIGNALS])).alias("s"))
@@ -138,16 +146,15 @@ def rejected(counts: Column, cutoffs: dict[tuple[int, str], int]) -> Column:
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that no rule rejects, with their columns."""
-    cutoffs = fit_cutoffs(docs, labels)
+    cutoffs = fit_cutoffs(counted(docs), labels)
     counts = free_name(docs, "_counts")
     return docs.withColumn(counts, _counts("text")).where(~rejected(F.col(counts), cutoffs)).drop(counts)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Counts and verdict for every document: which to train on, and why not."""
-    docs = read(spark, root, "documents").select("doc_id", "text")
-    cutoffs = fit_cutoffs(docs, read(spark, root, "labels"))
+    rows = materialize(counted(read(spark, root, "documents")), "quality")
+    cutoffs = fit_cutoffs(rows, read(spark, root, "labels"))
     counts = F.col("c")
-    return (docs.select("doc_id", _counts("text").alias("c"))
-            .select("doc_id", *[counts[name].alias(name) for name in _COUNTS[:5]], base_failed(counts).alias("base_failed"),
-                    (~rejected(counts, cutoffs)).alias("kept")))
+    return (rows.select("doc_id", *[counts[name].alias(name) for name in _COUNTS[:5]], base_failed(counts).alias("base_failed"),
+                        (~rejected(counts, cutoffs)).alias("kept")))

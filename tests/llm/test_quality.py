@@ -59,3 +59,12 @@ def test_stage_keeps_good_documents_and_their_columns(spark):
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [i for i in range(8000) if i % 10]
     assert quality.keep_good(docs.limit(0), labels).count() == 0
+
+
+def test_repeated_labelled_documents_are_one_piece_of_evidence(spark):
+    # Invented texts: good ones without symbols, bad ones full of them. 20 good ones are too few to admit a cutoff.
+    rows = [(i, " ".join(f"w{i}x{k}" + "***" * (i % 2) for k in range(30))) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1 - i % 2) for i in range(40)], "doc_id long, quality int")
+    repeated = docs.crossJoin(spark.range(100)).select("doc_id", "text")
+    assert quality.fit_cutoffs(quality.counted(repeated), labels) == quality.fit_cutoffs(quality.counted(docs), labels) == {}
