@@ -1,23 +1,24 @@
 """Documents that leak benchmark items.
 
 An item is looked for in windows of its own size: as many consecutive words of the document as the
-item has. A document shorter than the item is one window as a whole. Windows and items get 64-bit SimHash fingerprints of their five-word shingles. Items are
-indexed by the eight bytes of their fingerprints; two fingerprints within the radius agree in one
-byte up to two bits, so looking up every byte finds all of them. What is found is confirmed by
-exact similarity of the shingles weighted by how often they occur: shared weight over joint weight,
-at least 0.75. Windows that hold too few shingles of any item to reach that are skipped beforehand.
+item has. A document shorter than the item is one window as a whole. Windows and items get 64-bit
+SimHash fingerprints of their five-word shingles. Items are indexed by the eight bytes of their
+fingerprints; two fingerprints within the radius agree in one byte up to two bits, so looking up
+every byte finds all of them. What is found is confirmed by exact similarity of the shingles weighted
+by how often they occur: shared weight over joint weight, at least 0.75. An item only meets windows
+that hold enough of its shingles to reach that, so a text costs no more for the items it lacks.
 
 Items are taken in blocks of bounded size, each sent to all tasks, and each block is one pass over
 the documents; nothing is shuffled.
 
-Defined results: null and empty texts leak nothing; items of fewer than five words (or null) cannot
-be told from common phrases and are ignored; repeated items and documents are reported as often as
+Defined results: null and empty texts leak nothing, and null and empty items are in no text; an item of
+fewer than five words is one sequence, and leaks where it is the whole document; repeated items and documents are reported as often as
 they occur; extra columns pass through.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -37,8 +38,8 @@ MIN_SIMILARITY = 0.75
 # Windows of similarity 0.75 differ from their item in 11 of 64 bits on average.
 RADIUS = 23
 ITEMS_PER_BLOCK = 5_000
-# Pairs of a window and an item that are compared at a time.
-COMPARED = 1 << 18
+# Windows whose fingerprints are made at a time.
+COMPARED = 1 << 14
 CHARS_PER_BLOCK = 8_000_000
 _LEAK = T.ArrayType(T.StructType([T.StructField("item_id", T.LongType()), T.StructField("start_word", T.LongType()),
                                   T.StructField("n_words", T.LongType()), T.StructField("similarity", T.DoubleType())]))
@@ -54,57 +55,84 @@ def _fingerprints(votes: np.ndarray) -> np.ndarray:
     return np.packbits(votes > 0, axis=1)
 
 
+def _crowded(hits: np.ndarray, width: int, enough: int, last: int) -> np.ndarray:
+    """The starts, up to ``last``, of windows that hold at least ``enough`` of the sorted ``hits``."""
+    if len(hits) < enough:
+        return np.empty(0, np.int64)
+    close = np.flatnonzero(hits[enough - 1:] - hits[:len(hits) - enough + 1] < width)
+    low = np.maximum(hits[close + enough - 1] - width + 1, 0)
+    high = np.minimum(hits[close], last)
+    # Both ends grow from one run of hits to the next, so what a run adds begins behind the one before.
+    low = np.maximum(low, np.concatenate([[0], high[:-1] + 1]))
+    counts = np.maximum(high - low + 1, 0)
+    return np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
 class ItemIndex:
     """One block of benchmark items, by window size."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        self.sizes: dict[int, tuple[list[int], list[Counter], np.ndarray, np.ndarray]] = {}
         by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+        self.short: dict[int, list[tuple[int, int]]] = {}
         for item, text in items:
-            shingles = runs(word_numbers(text.encode().lower()), SHINGLE_WORDS)
-            if len(shingles):
-                by_size.setdefault(len(shingles), []).append((item, shingles))
+            words = word_numbers(text.encode().lower())
+            if len(words) >= SHINGLE_WORDS:
+                by_size.setdefault(len(words) - SHINGLE_WORDS + 1, []).append((item, runs(words, SHINGLE_WORDS)))
+            elif len(words):
+                self.short.setdefault(int(runs(words, len(words))[0]), []).append((item, len(words)))
         self.shingles = np.unique(np.concatenate([s for group in by_size.values() for _, s in group] or [np.empty(0, np.uint64)]))
+        self.sizes: dict[int, tuple[list[int], np.ndarray, np.ndarray, np.ndarray]] = {}
         values = np.arange(256, dtype=np.uint8)
         for size, group in by_size.items():
             prints = np.concatenate([_fingerprints(_votes(s).sum(axis=0, keepdims=True, dtype=np.int32)) for _, s in group])
             # near[block, value] marks the items whose byte differs from the value in few enough bits.
             near = np.bitwise_count(values[None, :, None] ^ prints.T[:, None, :]) <= RADIUS // 8
-            self.sizes[size] = ([item for item, _ in group], [Counter(s.tolist()) for _, s in group], prints, near)
+            places = np.searchsorted(self.shingles, np.stack([s for _, s in group])).astype(np.int32)
+            self.sizes[size] = ([item for item, _ in group], places, prints, near)
 
     def leaks(self, text: str) -> list[tuple[int, int, int, float]]:
         """For each item that the text holds, its most similar window (the first of equals)."""
-        shingles = runs(word_numbers(text.encode().lower()), SHINGLE_WORDS)
-        if len(shingles) == 0 or len(self.shingles) == 0:
+        words = word_numbers(text.encode().lower())
+        if len(words) < SHINGLE_WORDS:
+            return sorted((item, 0, n, 1.0) for item, n in self.short.get(int(runs(words, len(words))[0]), [])) if len(words) else []
+        shingles = runs(words, SHINGLE_WORDS)
+        if len(self.shingles) == 0:
             return []
+        # The place of each shingle among those of the items; -1 if no item has it.
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        known = np.concatenate([[0], np.cumsum(self.shingles[at] == shingles)])
-        if known[-1] == 0:
+        at = np.where(self.shingles[at] == shingles, at, -1)
+        where = np.flatnonzero(at >= 0)
+        if len(where) == 0:
             return []
-        found: dict[tuple[int, int], tuple[float, int, int, int]] = {}
-        sums = None
-        for size, (items, weights, prints, near) in self.sizes.items():
+        where = where[np.argsort(at[where], kind="stable")]
+        first = np.searchsorted(at[where], np.arange(len(self.shingles) + 1))
+        held = first[1:] > first[:-1]
+        found, sums = [], None
+        for size, (items, places, prints, near) in self.sizes.items():
             width = min(size, len(shingles))
-            enough = MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (size + width) - 1e-9
-            starts = np.flatnonzero(known[width:] - known[:-width] >= enough)
-            if len(starts) == 0:
-                continue
-            if sums is None:
-                sums = np.zeros((len(shingles) + 1, 64), np.int32)
-                np.cumsum(_votes(shingles), axis=0, out=sums[1:])
-            step = max(1, COMPARED // len(items))
-            for some in (starts[first:first + step] for first in range(0, len(starts), step)):
-                windows = _fingerprints(sums[some + width] - sums[some])
-                candidates = np.logical_or.reduce([near[block][windows[:, block]] for block in range(8)])
-                distance = np.bitwise_count(windows[:, None, :] ^ prints[None]).sum(axis=2)
-                for w, i in np.argwhere(candidates & (distance <= RADIUS)):
-                    start = int(some[w])
-                    shared = (Counter(shingles[start:start + width].tolist()) & weights[i]).total()
-                    similarity = shared / (size + width - shared)
-                    if similarity >= MIN_SIMILARITY:
-                        best = (-similarity, start, items[i], width + SHINGLE_WORDS - 1)
-                        found[size, i] = min(found.get((size, i), best), best)
-        return sorted((item, start, words, -negative) for negative, start, item, words in found.values())
+            enough = math.ceil(MIN_SIMILARITY / (1 + MIN_SIMILARITY) * (size + width) - 1e-9)
+            for i in np.flatnonzero(held[places].sum(axis=1) >= enough):
+                own, weights = np.unique(places[i], return_counts=True)
+                hits = np.sort(np.concatenate([where[first[p]:first[p + 1]] for p in own]))
+                starts = _crowded(hits, width, enough, len(shingles) - width)
+                if len(starts) == 0:
+                    continue
+                if sums is None:
+                    sums = np.zeros((len(shingles) + 1, 64), np.int32)
+                    np.cumsum(_votes(shingles), axis=0, out=sums[1:])
+                best = None
+                for some in np.split(starts, range(COMPARED, len(starts), COMPARED)):
+                    windows = _fingerprints(sums[some + width] - sums[some])
+                    some, windows = (x[near[np.arange(8), windows, i].any(axis=1)] for x in (some, windows))
+                    for start in some[np.bitwise_count(windows ^ prints[i]).sum(axis=1) <= RADIUS].tolist():
+                        theirs, counts = np.unique(at[start:start + width], return_counts=True)
+                        _, mine, other = np.intersect1d(own, theirs, assume_unique=True, return_indices=True)
+                        shared = int(np.minimum(weights[mine], counts[other]).sum())
+                        if best is None or shared > best[0]:
+                            best = (shared, start)
+                if best and best[0] >= enough:
+                    found.append((items[i], best[1], width + SHINGLE_WORDS - 1, best[0] / (size + width - best[0])))
+        return sorted(found)
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
+
 from cnpjlake.llm import decontamination as dc
 
 
@@ -17,6 +19,8 @@ def brute(text, items):
     found = set()
     for item, it in items:
         theirs = (it or "").lower().split()
+        if 0 < len(theirs) < 5 and theirs == words:
+            found.add(item)
         for i in range(max(1, len(words) - len(theirs) + 1)) if min(len(theirs), len(words)) >= 5 else ():
             a, b = grams(words[i:i + len(theirs)]), grams(theirs)
             if 4 * (a & b).total() >= 3 * (a | b).total():
@@ -28,7 +32,7 @@ def test_leaks_match_all_windows(spark):
     rng = random.Random(3)
     word = lambda: f"w{rng.randrange(3000)}"
     items = [(i, " ".join(word() for _ in range(rng.randrange(5, 60)))) for i in range(40)] + [(90, "a b"), (91, None), (92, "x " * 9)]
-    docs = [(0, None), (1, ""), (2, "x " * 40), (3, "a b c")]
+    docs = [(0, None), (1, ""), (2, "x " * 40), (3, "a b c"), (-1, " A\tb ")]
     for i in range(4, 150):
         words = [word() for _ in range(rng.randrange(200))]
         passage = rng.choice(items)[1] or ""
@@ -54,10 +58,21 @@ def test_documents_shorter_than_the_item():
     assert index.leaks(" ".join(item[:20])) == []
 
 
-def test_long_texts_are_compared_in_slices(monkeypatch):
-    items = [(k, " ".join(f"w{k}x{i}" for i in range(30))) for k in range(20)]
+def test_text_that_holds_thousands_of_items(monkeypatch):
+    items = [(k, " ".join(f"w{k}x{i}" for i in range(30))) for k in range(3000)]
     index = dc.ItemIndex(items)
     text = "before " + " between ".join(item for _, item in items) + " after"
-    at_once = index.leaks(text)
-    monkeypatch.setattr(dc, "COMPARED", 1)
-    assert index.leaks(text) == at_once and [(item, words, same) for item, _, words, same in at_once] == [(k, 30, 1.0) for k in range(20)]
+    found = index.leaks(text)
+    assert found == [(k, 1 + 31 * k, 30, 1.0) for k in range(3000)]
+    monkeypatch.setattr(dc, "COMPARED", 2)
+    assert index.leaks(text) == found
+
+
+def test_crowded_windows():
+    rng = random.Random(1)
+    for _ in range(300):
+        n, width, enough = rng.randrange(1, 40), rng.randrange(1, 12), rng.randrange(1, 6)
+        width = min(width, n)
+        hits = [i for i in range(n) if rng.random() < 0.4]
+        want = [s for s in range(n - width + 1) if sum(s <= h < s + width for h in hits) >= enough]
+        assert dc._crowded(np.array(hits, np.int64), width, enough, n - width).tolist() == want
