@@ -8,8 +8,8 @@ The reference is indexed by phrase, not searched block by block. Every window is
 smallest hash of its twelve-word phrases. Equal windows have the same one, and a text has about one
 for each twenty words, so a first exchange of these finds out which are shared by several documents.
 Only windows filed under shared phrases are compared, by 64-bit hashes: the smallest document of each
-is aggregated before the shuffle, and common passages are joined with it in parts. Whole copies are
-recognised beforehand and take no part.
+is aggregated before the shuffle, and the windows of common passages are judged without one. Whole
+copies are recognised beforehand and take no part.
 
 Defined results: a null text has no words; a row without ``doc_id`` is kept whole and no reference;
 rows that repeat a ``doc_id`` are judged each by its own text, and never by one another; extra columns
@@ -35,6 +35,8 @@ ship_by_value(__name__)
 
 WINDOW = 50
 PHRASE = 12
+# A key is common if it has more than one in so many of the rows to join, so there are fewer common keys than that.
+COMMON = 10_000
 _KEY = ["doc_id", "text_hash"]
 
 
@@ -92,9 +94,17 @@ def _cut(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
 _fingerprint, _windows, _cut = (f.asNondeterministic() for f in (_fingerprint, _windows, _cut))
 
 
-def _earlier(rows: DataFrame, key: str) -> DataFrame:
-    """``key, first`` for each key that several documents have."""
-    return rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").drop("last")
+def _later(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` a document with a smaller id has too.
+
+    Common keys are sent to all tasks and their rows stay where they are; only the others are shuffled.
+    """
+    several = materialize(rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n"))
+                          .where("first < last").drop("last"), "passages")
+    most = (several.agg(F.sum("n")).first()[0] or 0) / COMMON
+    common, others = F.broadcast(several.where(F.col("n") > most)), several.where(F.col("n") <= most)
+    shuffled = rows.join(common, key, "left_anti").join(others, key)
+    return rows.join(common, key).unionByName(shuffled).where("doc_id > first").drop("first", "n")
 
 
 def without_earlier_passages(docs: DataFrame) -> DataFrame:
@@ -106,14 +116,13 @@ def without_earlier_passages(docs: DataFrame) -> DataFrame:
     keyed = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
     prints = materialize(keyed.select(*_KEY, _fingerprint("text").alias("p")).select(*_KEY, "p.*"), "passages")
     long = prints.where((F.col("n_words") >= WINDOW) & F.col("doc_id").isNotNull())
-    copies = long.select(*_KEY, "whole").join(_earlier(long, "whole"), "whole").where("doc_id > first").select(*_KEY).distinct()
-    copies = materialize(copies, "passages")
+    copies = materialize(_later(long.select(*_KEY, "whole"), "whole").select(*_KEY).distinct(), "passages")
     phrases = long.join(copies, _KEY, "left_anti").select(*_KEY, F.explode("phrases").alias("phrase"))
-    shared = phrases.join(_earlier(phrases, "phrase").select("phrase"), "phrase").groupBy(*_KEY).agg(F.collect_set("phrase").alias("shared"))
+    several = phrases.groupBy("phrase").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last").select("phrase")
+    shared = phrases.join(several, "phrase").groupBy(*_KEY).agg(F.collect_set("phrase").alias("shared"))
     suspects = materialize(keyed.join(materialize(shared, "passages"), _KEY).dropDuplicates(_KEY), "passages")
     windows = materialize(suspects.select(*_KEY, _windows("text", "shared").alias("w")).select(*_KEY, F.inline("w")), "passages")
-    repeated = (windows.join(_earlier(windows, "window"), "window").where("doc_id > first")
-                .groupBy(*_KEY).agg(F.collect_list("start").alias("starts")))
+    repeated = _later(windows, "window").groupBy(*_KEY).agg(F.collect_list("start").alias("starts"))
     changed = (suspects.select(*_KEY, "text").join(repeated, _KEY).select(*_KEY, _cut("text", "starts").alias("c"))
                .select(*_KEY, "c.*").unionByName(copies.withColumns({"text": F.lit(""), "n_removed": F.lit(None).cast("long")})))
     same = [prints[name].eqNullSafe(changed[name]) for name in _KEY]
