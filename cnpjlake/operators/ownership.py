@@ -1,6 +1,7 @@
-"""Company-to-company ownership graph: corporate groups, ultimate owners and ownership rank.
+"""Company-to-company ownership graph: corporate groups, ultimate owners, the persons behind a
+company and ownership rank.
 
-All three are iterative DataFrame jobs. Each round is a join plus an aggregation keyed by node,
+All are iterative DataFrame jobs. Each round is a join plus an aggregation keyed by node,
 and the round's result is checkpointed to the session's checkpoint folder, which cuts the
 lineage (so a lost executor recomputes at most one round) and keeps plans small.
 """
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cnpjlake.functions.keys import COMPANY_KEY
 from cnpjlake.operators.components import connected_components
-from cnpjlake.operators.partners import COMPANY_PARTNER
+from cnpjlake.operators.partners import COMPANY_PARTNER, FOREIGN_PARTNER, INDIVIDUAL_PARTNER
 from cnpjlake.workspace import checkpoint, fresh_run_folder, materialize
 
 DAMPING = 0.85
@@ -43,32 +44,58 @@ def corporate_groups(edges: DataFrame) -> DataFrame:
                                               "group_size")
 
 
-def ultimate_owners(edges: DataFrame) -> DataFrame:
-    """For every owned root, the ownerless roots reachable upward and the fewest steps to each.
+def _down(edges: DataFrame) -> DataFrame:
+    return materialize(edges.select(F.col("owner").alias("node"), F.col("owned").alias("next")), "owners")
 
-    Breadth-first search downward from the ownerless roots, so every pair it keeps is a result row
-    and rings of companies that own each other are only entered from outside. Only newly found
-    pairs are expanded and written; the search ends when a step finds none.
+
+def _passed_down(first: DataFrame, down: DataFrame, depth: int) -> DataFrame:
+    """The rows of ``first`` (``root`` and what it passes on), found at ``depth``, and what reaches
+    the companies below, each once with its smallest ``depth``.
+
+    Only newly found rows are expanded and written; the search ends when a step finds none, so rings
+    of companies that own each other end it too.
     """
-    spark = edges.sparkSession
-    down = materialize(edges.select(F.col("owner").alias("node"), F.col("owned").alias("next")), "owners")
-    tops = down.select("node").distinct().join(down.select(F.col("next").alias("node")), "node", "left_anti")
-    frontier = (tops.join(down, "node")
-                .select(F.col("next").alias("root"), F.col("node").alias("ultimate_owner")).distinct())
-    folder, depth = fresh_run_folder(spark, "owners"), 1
+    spark, names = first.sparkSession, first.columns
+    schema = ", ".join(f"{name} string" for name in names)
+    folder, frontier = fresh_run_folder(spark, "owners"), first
     while True:
         step_folder = f"{folder}/depth={depth}"
         frontier.write.parquet(step_folder)
-        newest = spark.read.schema("root string, ultimate_owner string").parquet(step_folder)
-        found = spark.read.schema("root string, ultimate_owner string, depth int").parquet(folder)
+        newest = spark.read.schema(schema).parquet(step_folder)
+        found = spark.read.schema(f"{schema}, depth int").parquet(folder)
         if newest.isEmpty():
             return found
-        frontier = (newest.withColumnRenamed("root", "node").join(down, "node")
-                    .select(F.col("next").alias("root"), "ultimate_owner").distinct()
-                    .join(found, ["root", "ultimate_owner"], "left_anti"))
+        reached = (newest.withColumnRenamed("root", "node").join(down, "node")
+                   .select(F.col("next").alias("root"), *names[1:]).distinct())
+        known = found.select(*[F.col(name).alias(f"known_{name}") for name in names])
+        frontier = reached.join(known, [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in names], "left_anti")
         depth += 1
 
 
+def ultimate_owners(edges: DataFrame) -> DataFrame:
+    """For every owned root, the ownerless roots reachable upward and the fewest steps to each.
+
+    Breadth-first search downward from the ownerless roots, so every pair it keeps is a result row
+    and rings of companies that own each other are only entered from outside.
+    """
+    down = _down(edges)
+    tops = down.select("node").distinct().join(down.select(F.col("next").alias("node")), "node", "left_anti")
+    first = tops.join(down, "node").select(F.col("next").alias("root"), F.col("node").alias("ultimate_owner")).distinct()
+    return _passed_down(first, down, depth=1)
+
+
+def persons_behind(partners: DataFrame) -> DataFrame:
+    """For every root, the persons who are partners of it or of a company above it, and the fewest
+    steps up to such a company (0 for the root's own partners).
+
+    A person is a tax id and a name as stored; one of them may be NULL.
+    """
+    persons = (partners.where(F.col("COD_IDENTIFICADOR_SOCIO").isin(INDIVIDUAL_PARTNER, FOREIGN_PARTNER) & F.col(COMPANY_KEY).isNotNull()
+                              & F.coalesce("CNPJ_CPF_SOCIO", "NOME_SOCIO").isNotNull())
+               .select(F.col(COMPANY_KEY).alias("root"), "CNPJ_CPF_SOCIO", "NOME_SOCIO").distinct())
+    return _passed_down(persons, _down(ownership_edges(partners)), depth=0).withColumnRenamed("root", COMPANY_KEY)
+
+
 def ownership_rank(edges: DataFrame, damping: float = DAMPING, relative_error: float = 1e-6) -> DataFrame:
     """Stationary probability of a walker that moves from a company to one of its owners
     (probability ``damping``) or jumps anywhere; ownerless nodes always jump. Sums to 1.

@@ -24,6 +24,11 @@ def ultimate_owners(spark: SparkSession, root: str) -> DataFrame:
     return ops.ultimate_owners(_edges(spark, root))
 
 
+def persons_behind_companies(spark: SparkSession, root: str) -> DataFrame:
+    """Every person who stands behind a company, directly or through companies that own it."""
+    return ops.persons_behind(read_table(spark, root, "socios"))
+
+
 def ownership_rank(spark: SparkSession, root: str) -> DataFrame:
     """Companies scored by how much ownership flows to them (a damped random walk)."""
     return ops.ownership_rank(_edges(spark, root))

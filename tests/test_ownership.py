@@ -136,3 +136,51 @@ def test_company_group_summary(spark, mid_root):
     got = {r.group_id: (r.n_companies, r.n_with_company_row, r.n_establishments, r.n_active, r.n_states)
            for r in ownership.company_group_summary(spark, mid_root).collect()}
     assert got == expected
+
+
+def _persons(partners):
+    """Persons by root, from a search upward from each root."""
+    own, owners = collections.defaultdict(set), collections.defaultdict(set)
+    for root, kind, tax_id, name in partners:
+        if kind in ("2", "3") and (tax_id, name) != (None, None):
+            own[root].add((tax_id, name))
+        if kind == "1" and len(tax_id or "") == 14 and tax_id[:8] != root:
+            owners[root].add(tax_id[:8])
+    found = {}
+    for root in {*own, *owners} - {None}:
+        seen, level, depth = {root}, {root}, 0
+        while level:
+            for person in {p for company in level for p in own.get(company, ())}:
+                found.setdefault((root, *person), depth)
+            level = {o for company in level for o in owners.get(company, ())} - seen
+            seen |= level
+            depth += 1
+    return found
+
+
+def test_persons_behind_small_graphs(spark):
+    company = lambda root: f"{root}000191"
+    # Invented partners: a chain, a ring that is owned from outside, masked ids and missing names.
+    rows = [("0000000A", "2", "***1**", "ANA"), ("0000000A", "2", "***1**", "ANA"), ("0000000A", "3", None, "BOB"), ("0000000A", "2", None, None),
+            ("0000000B", "1", company("0000000A"), "A"), ("0000000C", "1", company("0000000B"), "B"), ("0000000C", "2", "***1**", "ANA"),
+            ("0000000C", "2", "***1**", None), ("0000000D", "1", company("0000000C"), "C"), ("0000000D", "1", company("0000000A"), "A"),
+            ("0000000X", "1", company("0000000Y"), "Y"), ("0000000Y", "1", company("0000000Z"), "Z"), ("0000000Z", "1", company("0000000X"), "X"),
+            ("0000000Z", "2", "1", "ZOE"), ("0000000X", "1", company("0000000A"), "A"), ("0000000E", "1", company("0000000F"), "F"),
+            (None, "2", "1", "ZOE"), ("0000000G", "1", company("0000000G"), "G"), ("0000000G", None, "1", "ZOE")]
+    partners = spark.createDataFrame(rows, "CNPJ_BASICO string, COD_IDENTIFICADOR_SOCIO string, CNPJ_CPF_SOCIO string, NOME_SOCIO string")
+    got = ops.persons_behind(partners).collect()
+    want = _persons(rows)
+    assert len(got) == len(want) and {tuple(r)[:3]: r.depth for r in got} == want
+    assert want["0000000D", None, "BOB"] == 1 and want["0000000Y", "***1**", "ANA"] == 3
+    assert ops.persons_behind(partners.limit(0)).count() == 0
+
+
+def test_persons_behind_registry_companies(spark, mid_root):
+    rows = duckdb.connect().execute(f"""
+      SELECT DISTINCT CNPJ_BASICO, COD_IDENTIFICADOR_SOCIO, CNPJ_CPF_SOCIO, NOME_SOCIO
+      FROM '{os.path.join(mid_root, "socios.parquet")}'""").fetchall()
+    got = ownership.persons_behind_companies(spark, mid_root)
+    assert got.columns == ["CNPJ_BASICO", "CNPJ_CPF_SOCIO", "NOME_SOCIO", "depth"]
+    got = got.collect()
+    want = _persons(rows)
+    assert len(got) == len(want) and {tuple(r)[:3]: r.depth for r in got} == want
