@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 def read(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The table ``name`` under ``root``.
+
+    From then on the session hands texts to Python in batches of 4 MB, unless it has a size set: tasks
+    hold several copies of a batch, and by rows alone a batch grows with the texts.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 << 20)
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
