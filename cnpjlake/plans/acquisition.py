@@ -154,7 +154,8 @@ def release_history_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 def run_refresh(spark: SparkSession, root: str, lake_root: str, run_folder: str,
                 state_root: str, parallelism: int = 8, timeout: float = 60.0,
-                listing: DataFrame | None = None) -> dict[str, DataFrame]:
+                listing: DataFrame | None = None, mirror: str | None = None,
+                schemes: tuple[str, ...] = fetch.WEB) -> dict[str, DataFrame]:
     """The whole acquisition run, writing each stage once under ``run_folder``.
 
     1. staleness decisions and the download plan are written before any download starts, so
@@ -162,17 +163,20 @@ def run_refresh(spark: SparkSession, root: str, lake_root: str, run_folder: str,
     2. planned files are fetched in parallel into ``lake_root`` (report written once);
     3. the per-request signal is written for the caller.
     ``listing`` tells what has landed, such as ``scan_landing(spark, lake_root)``; without it, the
-    stored listing does.
+    stored listing does. ``mirror`` is the address of a copy of the publisher's files, kept under
+    their target paths, to download from instead.
     Returns the written ``plan``, ``report`` and ``signals`` tables.
     """
     requests, run_page, parsed, stale = _staleness(spark, root, listing)
     stale.write.mode("overwrite").parquet(f"{run_folder}/staleness")
     stale = spark.read.parquet(f"{run_folder}/staleness")
     refresh_ops.refresh_signal(stale).write.mode("overwrite").parquet(f"{run_folder}/signals")
-    refresh_ops.plan_downloads(requests, run_page, _manifest(parsed), stale) \
-        .write.mode("overwrite").parquet(f"{run_folder}/plan")
+    plan = refresh_ops.plan_downloads(requests, run_page, _manifest(parsed), stale)
+    if mirror is not None:
+        plan = plan.withColumn("url", F.when(F.col("url").isNotNull(), F.concat(F.lit(mirror.rstrip("/") + "/"), "target_path")))
+    plan.write.mode("overwrite").parquet(f"{run_folder}/plan")
     plan = spark.read.parquet(f"{run_folder}/plan")
-    fetch.fetch_files(plan, lake_root, state_root, parallelism, timeout) \
+    fetch.fetch_files(plan, lake_root, state_root, parallelism, timeout, schemes) \
         .write.mode("overwrite").parquet(f"{run_folder}/report")
     return {
         "plan": plan,

@@ -45,3 +45,16 @@ def scan_landing(spark: SparkSession, lake_root: str, parallelism: int = 64) ->
     files = entries.repartition(max(1, min(parallelism, len(found))), "entry").mapInPandas(lambda batches: _list_folders(batches, lake_root), _FILES)
     return files.select("path", F.regexp_extract("path", r"^landing/([^/]+)/", 1).try_cast("bigint").alias("source_id"),
                         F.timestamp_micros("modified_us").alias("modified_at"), "length")
+
+
+def read_landed(files: DataFrame, lake_root: str, parallelism: int = 64) -> DataFrame:
+    """The listed ``files`` with their ``content``, as ``path, source_id, modified_at, content``; no other file is opened."""
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        storage, base = filesystem(lake_root)
+        for batch in batches:
+            for i, path in enumerate(batch["path"]):
+                with storage.open_input_stream(f"{base.rstrip('/')}/{path}", compression=None) as file:
+                    yield batch.iloc[[i]].assign(content=[file.read()])
+
+    return (files.select("path", "source_id", "modified_at").repartition(parallelism, "path")
+            .mapInPandas(read, "path string, source_id bigint, modified_at timestamp, content binary"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,6 +18,21 @@ def overwrite_snapshot(df: DataFrame, path: str, format: str = "parquet") -> Non
     df.write.mode("overwrite").format(format).save(path)
 
 
+def overwrite_partitions(df: DataFrame, path: str, key: str, values: DataFrame) -> DataFrame:
+    """Replace the snapshots of all ``values`` of ``key`` under ``path`` with their rows in ``df``, in one write.
+
+    Snapshots of other values stay as they are. Returns ``key`` and ``n_rows`` for each of ``values``, 0 where
+    ``df`` has none: such a snapshot becomes empty, which the one write can't do, so ``values`` should be few.
+    """
+    spark = df.sparkSession
+    written = Observation()
+    df.observe(written, F.collect_set(key).alias("keys")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    for row in values.where(~F.col(key).isin(written.get["keys"])).collect():
+        overwrite_snapshot(df.drop(key).limit(0), f"{path}/{key}={row[0]}")
+    sizes = spark.read.schema(df.schema).parquet(path).groupBy(key).agg(F.count("*").alias("n_rows"))
+    return values.join(sizes, key, "left").select(key, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
+
+
 def replace_table(df: DataFrame, name: str, path: str, format: str = "parquet") -> DataFrame:
     """Write ``df`` once to ``path`` as the catalog table ``name`` (replacing it) and read it back.
 

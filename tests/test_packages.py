@@ -75,6 +75,43 @@ def test_sources_do_not_meet_in_the_fact(spark, tmp_path):
     assert got == [(s, "1000199", f"FIRM {s}", f"PARTNER {s}", f"CITY {s}", "3550308", "S", "SP") for s in (1, 1, 2, 2)]
 
 
+def test_requests_publish_only_what_was_downloaded_whole(spark, tmp_path):
+    # Two publishers' pages and archives, made up for the test.
+    files = {"Estabelecimento/RFB_ESTAB_0": "ESTABE0", "Empresas/RFB_EMPRESAS_0": "EMPRE0"}
+    page = "".join(f'<a class="external-link" href="http://example.org/{link}.zip">x</a>' for link in files.values())
+    spark.createDataFrame([(s, s, "http://example.org", DAY, 200, page) for s in (1, 2)],
+                          "fetch_id bigint, source_id bigint, url string, fetched_at timestamp, status_code int, html string").write.parquet(f"{tmp_path}/paginas.parquet")
+    spark.createDataFrame([(10, 1, "estab,empresas", "1", None, DAY), (20, 2, "estab", "1", None, DAY), (21, 2, "empresas", "1", None, DAY), (30, 3, "*", None, None, DAY)],
+                          "run_id bigint, source_id bigint, arquivo string, exec_manual string, tabela string, requested_at timestamp").write.parquet(f"{tmp_path}/solicitacoes.parquet")
+    spark.createDataFrame([], "path string, source_id bigint, modified_at timestamp, length bigint").write.parquet(f"{tmp_path}/arquivos.parquet")
+    spark.createDataFrame([("7107", "3550308")], "cd_rfb string, cd7_ibge string").write.parquet(f"{tmp_path}/municipios_ibge.parquet")
+    shop = ";".join(["1", "0001", "99", "1", "SHOP", "02", "20200101", "00", "", "", "20200101", "4711301", ""] + ["x"] * 6 + ["SP", "7107"] + [""] * 9) + "\n"
+
+    def offer(source: int, name: str, content: bytes) -> None:
+        path = tmp_path / f"mirror/landing/{source}/RAW/{name}.zip"
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+
+    def run(call: int) -> tuple[dict, dict]:
+        rows = plans.refresh_and_publish(spark, str(tmp_path), f"{tmp_path}/lake", f"{tmp_path}/state-{call}", f"{tmp_path}/gold",
+                                         mirror=(tmp_path / "mirror").as_uri(), schemes=("file",)).collect()
+        gold = spark.read.schema("source_id bigint, nu_cnpj string, razao_social string").parquet(f"{tmp_path}/gold").collect()
+        return {r.run_id: (r.n_planned, r.n_failed, r.is_published, r.n_fact_rows) for r in rows}, sorted((r.source_id, r.nu_cnpj, r.razao_social) for r in gold)
+
+    for source in (1, 2):
+        offer(source, "Estabelecimento/RFB_ESTAB_0", zipped(shop * source))
+        offer(source, "Empresas/RFB_EMPRESAS_0", zipped(f"1;FIRM {source};2062;49;1,00;01;\n"))
+    nothing_landed = (0, 0, True, 0)  # a source without a page has nothing to download, yet nothing has landed
+    assert run(1) == ({10: (2, 0, True, 1), 20: (1, 0, True, 2), 21: (1, 0, True, 2), 30: nothing_landed},
+                      [(1, "1000199", "FIRM 1"), (2, "1000199", "FIRM 2"), (2, "1000199", "FIRM 2")])
+    # The first source's new release has no establishments; the second's files are gone, so its fact stays.
+    offer(1, "Estabelecimento/RFB_ESTAB_0", zipped(""))
+    for name in files:
+        (tmp_path / f"mirror/landing/2/RAW/{name}.zip").rename(tmp_path / name.replace("/", "-"))
+    assert run(2) == ({10: (2, 0, True, 0), 20: (1, 1, False, None), 21: (1, 1, False, None), 30: nothing_landed},
+                      [(2, "1000199", "FIRM 2"), (2, "1000199", "FIRM 2")])
+
+
 def test_history_keeps_returning_and_late_versions(spark):
     day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
     rows = [("1", None, "9", "02", "f", day[3]), ("1", None, "9", "02", "f", day[0]), ("1", None, "9", "02", "g", day[1]), ("1", None, "9", None, "f", day[2]),
