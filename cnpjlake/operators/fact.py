@@ -201,7 +201,8 @@ def fact_from_rollup(
     hot = F.broadcast(hot_keys(counted.select(*keys), keys, rows_per_task).transform(checkpoint))
     located = join_municipalities(a, municipality_codes, municipalities, max_broadcast_rows, scope)
     if bucketed:
-        return project_fact(join_in_buckets(located, company_lookups(companies, rollup, tax_regime, scope), hot, keys), carry, scope)
+        return project_fact(join_in_buckets(located, company_lookups(companies, rollup, tax_regime, scope), hot, keys,
+                                            by_values=bool(carry) or hot_source is not None), carry, scope)
     joined = salt_hot_rows(located, hot, keys, by_values=bool(carry) or hot_source is not None)
     # All three lookups join on (key, salt), so establishments are shuffled once.
     for lookup in company_lookups(companies, rollup, tax_regime, scope):
@@ -209,41 +210,44 @@ def fact_from_rollup(
     return project_fact(joined, carry, scope)
 
 
-def join_in_buckets(rows: DataFrame, lookups: list[DataFrame], hot: DataFrame, keys: list[str]) -> DataFrame:
+def join_in_buckets(rows: DataFrame, lookups: list[DataFrame], hot: DataFrame, keys: list[str], by_values: bool = False) -> DataFrame:
     """Left-join ``lookups`` to ``rows`` on ``keys`` alone, which moves nothing where all are stored in buckets by them.
 
-    A bucket is one task's work, so the rows of ``hot`` keys are joined by themselves, in salted parts.
+    A bucket is one task's work, so the rows of ``hot`` keys are joined by themselves, in salted parts;
+    ``by_values`` as in ``salt_hot_rows``.
     """
     joined = reduce(lambda left, lookup: left.join(lookup, keys, "left"), lookups, rows.join(hot, keys, "left_anti") if (any_hot := not hot.isEmpty()) else rows)
     if not any_hot:
         return joined
-    salted = salt_hot_rows(rows.join(hot, keys, "left_semi"), hot, keys)
+    salted = salt_hot_rows(rows.join(hot, keys, "left_semi"), hot, keys, by_values)
     for lookup in lookups:
         salted = salted.join(replicate_for_salts(lookup.join(hot, keys, "left_semi"), hot, keys), [*keys, "_salt"], "left")
     return joined.unionByName(salted.drop("_salt"))
 
 
-def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col: str = "DATA_CARGA") -> DataFrame:
+def latest_versions(df: DataFrame, keys: tuple[str, ...] | list[str], load_col: str = "DATA_CARGA", mark: str | None = None) -> DataFrame:
     """Drop exact repeats, then keep per key only the rows with the greatest load time.
 
     NULL key parts are equal to each other. Differing rows tied on the greatest load time all
     stay. One aggregation per key collects the key's distinct versions (a partial aggregation,
     so a pile of identical copies collapses on the map side) and keeps those of the latest
-    load: a single shuffle, and per-key state bounded by the key's distinct versions.
+    load: a single shuffle, and per-key state bounded by the key's distinct versions. ``mark`` names a
+    column that is no part of a version: all rows of a key get the greatest that the key has.
     """
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    versions = df.groupBy(*keys).agg(F.collect_set(F.struct(*[F.col(c) for c in rest])).alias("_v"))
+    keys, marks = list(keys), [mark] if mark else []
+    rest = [c for c in df.columns if c not in keys + marks]
+    versions = df.groupBy(*keys).agg(F.collect_set(F.struct(*[F.col(c) for c in rest])).alias("_v"), *[F.max(c).alias(c) for c in marks])
     newest = F.array_max(F.transform("_v", lambda v: v[load_col]))
-    latest = versions.select(*keys, F.explode(F.filter("_v", lambda v: v[load_col] == newest)).alias("_r"))
-    return latest.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
+    latest = versions.select(*keys, *marks, F.explode(F.filter("_v", lambda v: v[load_col] == newest)).alias("_r"))
+    return latest.select(*keys, *marks, *[F.col(f"_r.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
-def fact_table_latest(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT_ROWS_PER_TASK) -> DataFrame:
+def fact_table_latest(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT_ROWS_PER_TASK, bucketed: bool = False) -> DataFrame:
     """The fact over the latest loaded version of each establishment, company and tax-regime row.
 
     Every input is first freed of exact repeats; partners and the two municipality lookups get
-    nothing else.
+    nothing else. ``bucketed`` says that the inputs are already dealt out by company, which then serves
+    the choice of versions and all joins.
     """
     return fact_from_rollup(
         latest_versions(tables["estabelecimentos"], ESTABLISHMENT_ID),
@@ -254,6 +258,7 @@ def fact_table_latest(tables: dict[str, DataFrame], rows_per_task: int = DEFAULT
         tables["municipios"].distinct(),
         rows_per_task=rows_per_task,
         hot_source=tables["estabelecimentos"],
+        bucketed=bucketed,
     )
 
 

@@ -71,7 +71,8 @@ class BucketedTable(VersionedTable):
 
     A row's bucket comes from a hash of its ``keys``. The number of buckets is settled by the first commit:
     ``n_buckets``, or the session's number of shuffle partitions, which is sized for the data. One bucket may
-    be written by several tasks, so a key with very many rows is no single task's work.
+    be written by several tasks, so a key with very many rows is no single task's work. The hash is the one by
+    which Spark deals rows out to groups and joins, so rows grouped or joined by ``keys`` lie together already.
     """
 
     BUCKET = "_bucket"
@@ -84,11 +85,13 @@ class BucketedTable(VersionedTable):
     def _state(self) -> dict:
         """The last commit: the version of each bucket, their number and the table's schema."""
         commits = self.commits()
+        if commits and commits[-1].get("keys") != self.keys:
+            raise ValueError(f"the table in {self.folder} has other buckets; begin in a new folder")
         return commits[-1] if commits else {"sequence": 0, "buckets": {}, "n_buckets": self._wanted, "schema": None}
 
     def bucket(self, keys: Sequence[str] | None = None) -> Column:
         """The bucket of a row; ``keys`` names the key columns where they are called otherwise."""
-        return F.pmod(F.xxhash64(*(keys or self.keys)), F.lit(self._state()["n_buckets"])).cast("int")
+        return F.pmod(F.hash(*(keys or self.keys)), F.lit(self._state()["n_buckets"]))
 
     def buckets_of(self, rows: DataFrame, keys: Sequence[str] | None = None) -> list[int]:
         """The buckets to which the rows belong: at most as many numbers as there are buckets."""
@@ -104,15 +107,18 @@ class BucketedTable(VersionedTable):
         paths = [f"{self.folder}/{state['buckets'][b]}/{self.BUCKET}={b}" for b in sorted(wanted, key=int)]
         return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
 
-    def commit(self, df: DataFrame, *batches: str, buckets: Iterable[int] | None = None, **noted: str) -> None:
+    def commit(self, df: DataFrame, *batches: str, buckets: Iterable[int] | None = None, dealt: bool = False, **noted: str) -> None:
         """Replace ``buckets`` (default: all) by the rows of ``df``, which must belong there, and record ``batches``.
 
-        ``noted`` is stored with the commit.
+        ``dealt`` says that ``df`` was grouped or joined by the table's keys last: where the session has as many
+        partitions as the table has buckets, its rows are then written where they lie. ``noted`` is stored with the commit.
         """
         state = self._state()
         sequence = state["sequence"] + 1
         version = f"v{sequence:06d}-{uuid.uuid4().hex[:8]}"
-        rows = df.withColumn(self.BUCKET, self.bucket()).hint("rebalance", F.col(self.BUCKET))
+        rows = df.withColumn(self.BUCKET, self.bucket())
+        if not dealt or int(self.spark.conf.get("spark.sql.shuffle.partitions")) != state["n_buckets"]:
+            rows = rows.hint("rebalance", F.col(self.BUCKET))
         rows.write.mode("errorifexists").partitionBy(self.BUCKET).parquet(f"{self.folder}/{version}")
         written = {name.split("=")[1]: version for name in storage.list_folders(f"{self.folder}/{version}") if name.startswith(self.BUCKET)}
         replaced = state["buckets"].keys() if buckets is None else {str(b) for b in buckets}
@@ -121,7 +127,7 @@ class BucketedTable(VersionedTable):
         current = {b: v for b, v in state["buckets"].items() if b not in replaced} | written
         storage.write_json(f"{self._log}/{sequence:06d}.json", {
             "sequence": sequence, "batches": list(batches), "version": version, "buckets": current, "n_buckets": state["n_buckets"],
-            "schema": df.schema.json(), **noted})
+            "keys": self.keys, "schema": df.schema.json(), **noted})
         self._written.append(version)
         # A reader may still hold the state before this commit.
         for old in [v for v in self._written if v != version and v not in {*current.values(), *state["buckets"].values()}]:

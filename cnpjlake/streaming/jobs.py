@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cnpjlake.functions.dates import parse_day_month_year_prefix
-from cnpjlake.functions.keys import ESTABLISHMENT_ID
+from cnpjlake.functions.keys import COMPANY_KEY, ESTABLISHMENT_ID
 from cnpjlake.operators import fact as fact_ops
 from cnpjlake.operators import pages as page_ops
 from cnpjlake.operators import refresh as refresh_ops
@@ -110,6 +110,10 @@ def establishment_counts(spark: SparkSession, loads: DataFrame, folder: str) ->
 
 # --- fact upsert -----------------------------------------------------------------------------
 
+# The last micro-batch that brought rows of an establishment.
+_ARRIVED = "_arrived"
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys) -> F.Column:
     cond = None
     for k in keys:
@@ -123,7 +127,7 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
 
     Two bucketed tables are maintained per micro-batch: the latest rows of every
     establishment id (exact repeats removed, all rows tied on the latest load kept) and the fact
-    rows built from them, keyed by the hidden id columns. Facts are built anew only for the ids in
+    rows built from them, filed by company, with the id in hidden columns. Facts are built anew only for the ids in
     the micro-batch, and only the buckets of these ids are written; a late older row loses against
     the stored newer one.
     ``lookups`` are the five static inputs, already cleaned (see ``static_fact_lookups``).
@@ -131,28 +135,28 @@ def fact_upsert(spark: SparkSession, loads: DataFrame, lookups: dict[str, DataFr
     keys = list(ESTABLISHMENT_ID)
     hidden = [f"_{k}" for k in keys]
     latest_table = BucketedTable(spark, f"{folder}/latest_establishments", keys)
-    facts = BucketedTable(spark, f"{folder}/fact", hidden)
+    facts = BucketedTable(spark, f"{folder}/fact", [f"_{COMPANY_KEY}"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
         key = f"{batch_id:012d}"
         if key in facts.committed_batches():
             return
+        buckets = latest_table.buckets_of(batch)
         if key not in latest_table.committed_batches():
-            buckets = latest_table.buckets_of(batch)
             stored = latest_table.read(buckets)
-            arrived = batch if stored is None else stored.unionByName(batch)
-            latest_table.commit(fact_ops.latest_versions(arrived, keys), key, buckets=buckets)
-        ids = batch.select(*keys).distinct().transform(checkpoint)
-        latest = latest_table.read(latest_table.buckets_of(ids))
+            marked = batch.withColumn(_ARRIVED, F.lit(batch_id).cast("long"))
+            arrived = marked if stored is None else stored.unionByName(marked)
+            latest_table.commit(fact_ops.latest_versions(arrived, keys, mark=_ARRIVED), key, buckets=buckets, dealt=True)
+        latest = latest_table.read(buckets).where(F.col(_ARRIVED) == batch_id)
         new_fact = fact_ops.fact_from_rollup(
-            latest.join(ids, _null_safe_on(latest, ids, keys), "left_semi"), lookups["empresas"], lookups["rollup"],
-            lookups["simples"], lookups["municipios_ibge"], lookups["municipios"], carry=tuple(keys))
-        buckets = facts.buckets_of(ids, keys)
+            latest, lookups["empresas"], lookups["rollup"], lookups["simples"], lookups["municipios_ibge"],
+            lookups["municipios"], carry=tuple(keys), bucketed=True)
+        buckets = facts.buckets_of(batch, [COMPANY_KEY])
         previous = facts.read(buckets)
         if previous is not None:
-            hidden_ids = ids.toDF(*hidden)
+            hidden_ids = latest.select(*keys).distinct().toDF(*hidden)
             new_fact = previous.join(hidden_ids, _null_safe_on(previous, hidden_ids, hidden), "left_anti").unionByName(new_fact)
-        facts.commit(new_fact, key, buckets=buckets)
+        facts.commit(new_fact, key, buckets=buckets, dealt=previous is None)
 
     run_to_completion(loads, update, f"{folder}/checkpoint", output_mode="append")
     out = facts.read()

@@ -108,6 +108,14 @@ def test_buckets_keep_null_keys_and_give_up_versions_no_longer_used(spark, tmp_p
     assert table.read([1]).count() == 0 and table.read().count() == 21 - len(one)
 
 
+def test_grouped_rows_are_written_where_they_lie(spark, tmp_path):
+    """Rows grouped by the table's keys make one file a bucket without being dealt out again."""
+    table = BucketedTable(spark, str(tmp_path / "t"), ["k"])
+    table.commit(spark.range(1000).select(F.col("id").cast("string").alias("k")).groupBy("k").count(), "0", dealt=True)
+    assert len(list((tmp_path / "t").rglob("*.parquet"))) == len(table.commits()[-1]["buckets"]) == 8
+    assert table.read().count() == 1000
+
+
 def test_superseded_versions_are_removed(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"))
     for n in range(4):
