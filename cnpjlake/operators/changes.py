@@ -45,10 +45,13 @@ def load_days(tables: dict[str, DataFrame]) -> dict[dt.date, str]:
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:
-    """``change, n_copies`` and the row itself, for each distinct row with more copies on one side."""
-    both = new.withColumn("_n", F.lit(1)).unionByName(old.withColumn("_n", F.lit(-1)))
-    return (both.groupBy(*new.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
-            .select(F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"), F.abs("_n").cast("long").alias("n_copies"), *new.columns))
+    """``change, n_copies`` and the row itself, for each distinct row with more copies on one side.
+
+    ``_n`` tells how many copies a row of ``new`` stands for.
+    """
+    both = new.unionByName(old.withColumn("_n", F.lit(-1).cast("long")))
+    return (both.groupBy(*old.columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0)
+            .select(F.when(F.col("_n") > 0, "added").otherwise("removed").alias("change"), F.abs("_n").cast("long").alias("n_copies"), *old.columns))
 
 
 def _of_companies(rows: DataFrame, companies: DataFrame, key: str = COMPANY_KEY) -> DataFrame:
@@ -65,15 +68,22 @@ def publish_day(spark: SparkSession, tables: dict[str, DataFrame], day: dt.date,
     loaded = {name: tables[name].where(in_days(F.col(LOAD_TIME), None, newest)) for name in LOADED_TABLES}
     companies = materialize(reduce(DataFrame.unionByName, [
         rows.where(in_days(F.col(LOAD_TIME), day, day)).select(COMPANY_KEY) for rows in loaded.values()]).distinct(), "changed-companies")
-    new = materialize(fact_ops.fact_table_latest({**tables, **{name: _of_companies(rows, companies) for name, rows in loaded.items()}}), "changed-facts")
+    fact = fact_ops.fact_table_latest({**tables, **{name: _of_companies(rows, companies) for name, rows in loaded.items()}}, bucketed=True)
     buckets = facts.buckets_of(companies, [COMPANY_KEY])
     stored = facts.read(buckets)
     if stored is None:
-        stored = new.limit(0)
+        stored = fact.limit(0)
+    old = _of_companies(stored, companies, FACT_KEY).select(*fact.columns)
+    # Copies are counted, and companies with stored rows marked, where the joins have left the rows.
+    known = old.select(FACT_KEY).distinct().withColumn("_known", F.lit(True))
+    new = materialize(fact.groupBy(*fact.columns).agg(F.count("*").alias("_n")).join(known, FACT_KEY, "left"), "changed-facts")
     changes = f"{folder}/changes/{newest}-{uuid.uuid4().hex[:8]}"
-    row_changes(_of_companies(stored, companies, FACT_KEY), new).write.parquet(changes)
-    others = stored.join(companies.withColumnRenamed(COMPANY_KEY, FACT_KEY), FACT_KEY, "left_anti").select(*new.columns)
-    facts.commit(others.unionByName(new), batch, buckets=buckets, day=str(newest), changes=changes)
+    # All rows of a company that had none are new, so only the others are compared.
+    added = new.where("_known is null").select(F.lit("added").alias("change"), F.col("_n").alias("n_copies"), *fact.columns)
+    row_changes(old, new.where("_known").drop("_known")).unionByName(added).write.parquet(changes)
+    others = stored.join(companies.withColumnRenamed(COMPANY_KEY, FACT_KEY), FACT_KEY, "left_anti").select(*fact.columns)
+    copies = new.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_n"))).select(*fact.columns)
+    facts.commit(others.unionByName(copies), batch, buckets=buckets, dealt=True, day=str(newest), changes=changes)
 
 
 def publish_changes(spark: SparkSession, tables: dict[str, DataFrame], folder: str, days: Iterable[dt.date] | None = None) -> tuple[DataFrame, DataFrame]:

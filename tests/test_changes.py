@@ -67,3 +67,18 @@ def test_a_changed_partner_list_changes_only_its_company(spark, small_root, tmp_
     assert _rows(fact) == _rows(fact_table_latest(later)) != known
     new = {f.parent.name for f in set((folder / "fact").rglob("*.parquet")) - files}
     assert len(new) == 1
+
+
+def test_facts_of_new_companies_are_built_with_one_move_of_the_establishments(spark, small_root):
+    """Inputs dealt out by company serve the choice of versions, the joins and the count of copies."""
+    tables = read_fact_inputs(spark, small_root)
+    dealt = tables | {name: tables[name].repartition(8, "CNPJ_BASICO") for name in changes.LOADED_TABLES}
+    fact = fact_table_latest(dealt, bucketed=True)
+    assert _rows(fact) == _rows(fact_table_latest(tables))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = fact_table_latest(dealt, bucketed=True).groupBy(*FACT_COLUMN_NAMES).count()._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    moves = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "NOME_FANTASIA" in line + plan.splitlines()[plan.splitlines().index(line) + 1]]
+    assert len(moves) == 1 and "Exchange hashpartitioning(nu_cnpj" not in plan
