@@ -18,6 +18,7 @@ import heapq
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,10 +33,16 @@ ship_by_value(__name__)
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-# Different parts that a task remembers before it starts anew, and how many characters a short one has.
+# Different parts that a task remembers before it forgets the rare ones, and how many characters a short one has.
 KNOWN_PARTS, SHORT = 1 << 18, 64
+# The longest part in each group of short ones that are merged side by side.
+WIDTHS = (8, 12, 16, 24, SHORT)
+# Parts that the library encodes at a time; its agenda for longer texts is slower.
+CHECKED_PARTS = 200
 # The place of a pair that is no piece.
 _NEVER = np.int32(1 << 30)
+# Slots in which pairs are looked up by a hash.
+_SLOTS = 1 << 20
 _PARTS = re.compile(f"{SPACE}+[^{SPACE}]*")
 
 
@@ -45,6 +52,10 @@ def model_bytes(path: str | None = None) -> bytes:
         return file.read()
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    return (pairs * 0x9E3779B1 >> 20) & (_SLOTS - 1)
+
+
 class PieceEncoder:
     """Encodes texts with a merge-type vocabulary; ids come as little-endian 32-bit numbers."""
 
@@ -65,6 +76,9 @@ class PieceEncoder:
         made = sorted((number[piece[:at]] * width + number[piece[at:]], self.place[piece], i) for piece, i in number.items()
                       for at in range(1, len(piece)) if piece[:at] in number and piece[at:] in number)
         self.pairs, self.pair_place, self.pair_piece = (np.array([m[i] for m in made], t) for i, t in enumerate((np.int64, np.int32, np.int64)))
+        slots = _slot(self.pairs)
+        self.first, self.shared = np.zeros(_SLOTS, np.int32), np.bincount(slots, minlength=_SLOTS) > 1
+        self.first[slots] = np.arange(len(self.pairs))
         self.piece_ids = np.frombuffer(b"".join(self.code.values()) + bytes(4), "<u4")
         self.byte_ids = np.frombuffer(b"".join(self.bytes), "<u4")
         self.of_char = np.full(0x110000, len(self.code), np.int64)
@@ -75,45 +89,53 @@ class PieceEncoder:
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each pair and the number of the piece it makes."""
         wanted = left * (len(self.code) + 1) + right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        slot = _slot(wanted)
+        at = self.first[slot]
+        # Another pair has the slot: this one may stand elsewhere in the list.
+        other = np.flatnonzero((self.pairs[at] != wanted) & self.shared[slot])
+        at[other] = np.minimum(np.searchsorted(self.pairs, wanted[other]), len(self.pairs) - 1)
         return np.where(self.pairs[at] == wanted, self.pair_place[at], _NEVER), self.pair_piece[at]
 
     def merge_short(self, parts: list[str]) -> list[bytes]:
-        """The ids of many short parts: in each round, every part merges the first pair of its agenda."""
-        chars = np.frombuffer("".join(parts).encode("utf-32-le"), np.uint32)
-        piece = self.of_char[chars]
-        final = piece.copy()  # at the place of each piece's first character; -1 where a piece goes on
-        owner = np.repeat(np.arange(len(parts)), [len(part) for part in parts])
-        at = np.arange(len(piece))
+        """The ids of many short parts, those of like length side by side."""
+        out: list[bytes] = [b""] * len(parts)
+        sizes = np.array([len(part) for part in parts])
+        for least, most in zip((0, *WIDTHS), WIDTHS):
+            rows = np.flatnonzero((sizes > least) & (sizes <= most)).tolist()
+            for row, ids in zip(rows, self._merge_rows([parts[row] for row in rows], most) if rows else ()):
+                out[row] = ids
+        return out
+
+    def _merge_rows(self, parts: list[str], width: int) -> list[bytes]:
+        """Each part is a row of characters; in each round, every row merges the first pair of its agenda."""
+        none, wide = len(self.code), width + 2
+        # A row begins and ends with a place that forms no pair.
+        chars = np.frombuffer("".join(["\0" + part.ljust(width + 1, "\0") for part in parts]).encode("utf-32-le"), np.uint32)
+        inside = (np.arange(wide) > 0) & (np.arange(wide) <= np.array([len(part) for part in parts])[:, None])
+        piece = np.where(inside.ravel(), self.of_char[chars], none)
+        after, before = np.arange(1, len(piece) + 1), np.arange(-1, len(piece) - 1)
         place, makes = (np.append(x, _NEVER) for x in self._look_up(piece[:-1], piece[1:]))
-        place[:-1][owner[1:] != owner[:-1]] = _NEVER
-        while len(piece):
-            starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
-            sizes = np.diff(np.append(starts, len(owner)))
-            best = np.minimum.reduceat(place, starts)
-            going = np.repeat(best < _NEVER, sizes)
-            hits = np.flatnonzero(going & (place == np.repeat(best, sizes)))
-            hits = hits[np.append(True, owner[hits[1:]] != owner[hits[:-1]])] if len(hits) else hits
-            piece[hits] = final[at[hits]] = makes[hits]
-            final[at[hits + 1]] = -1
-            going[hits + 1] = False
-            merged = np.zeros(len(piece), np.bool_)
-            merged[hits] = True
-            piece, owner, at, place, makes, merged = (x[going] for x in (piece, owner, at, place, makes, merged))
-            # The pairs of a merged piece with its new neighbours.
-            new = np.flatnonzero(merged | np.append(merged[1:], False))
-            beside = np.minimum(new + 1, len(piece) - 1)
-            place[new], makes[new] = self._look_up(piece[new], piece[beside])
-            place[new[(new == beside) | (owner[new] != owner[beside])]] = _NEVER
+        rows, agenda = np.arange(len(parts)), place.reshape(-1, wide)
+        while len(rows):
+            left = rows * wide + agenda[rows].argmin(axis=1)
+            going = place[left] < _NEVER
+            rows, left = rows[going], left[going]
+            right = after[left]
+            behind, ahead = after[right], before[left]
+            piece[left], piece[right], place[right] = makes[left], -1, _NEVER
+            after[left], before[behind] = behind, left
+            # The pairs of the merged piece with its new neighbours.
+            place[left], makes[left] = self._look_up(piece[left], piece[behind])
+            place[ahead], makes[ahead] = self._look_up(piece[ahead], piece[left])
         # A character that is no piece stands for the bytes of its UTF-8 form.
-        there = final >= 0
-        final, chars = final[there], chars[there]
-        spelled = final == len(self.code)
+        there = inside.ravel() & (piece >= 0)
+        final, chars = piece[there], chars[there]
+        spelled = final == none
         sizes = np.where(spelled, 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000), 1)
         ids = np.repeat(self.piece_ids[final], sizes)
         letters = chars[spelled].tobytes().decode("utf-32-le").encode()
         ids[np.repeat(spelled, sizes)] = self.byte_ids[np.frombuffer(letters, np.uint8)]
-        reached = np.append(0, np.cumsum(sizes))[np.cumsum(there)[np.cumsum([len(part) for part in parts]) - 1]]
+        reached = np.append(0, np.cumsum(sizes))[np.cumsum(there.reshape(-1, wide).sum(axis=1))]
         edges, ids = [0, *(4 * reached).tolist()], ids.tobytes()
         return [ids[start:end] for start, end in zip(edges, edges[1:])]
 
@@ -146,12 +168,12 @@ class PieceEncoder:
         """The ids of parts not met before, checked against the library."""
         short, long = [p for p in parts if len(p) <= SHORT], [p for p in parts if len(p) > SHORT]
         parts, merged = short + long, (self.merge_short(short) if short else []) + list(map(self.merge, long))
-        for at in range(0, len(parts), 1000):
-            group = parts[at:at + 1000]
+        for at in range(0, len(parts), CHECKED_PARTS):
+            group = parts[at:at + CHECKED_PARTS]
             # Parts that are all spaces would grow together with the next one.
-            apart = not any(part.strip(SPACE) == "" for part in group)
-            if not apart or np.array(self.library.encode("".join(group)[1:]), "<u4").tobytes() != b"".join(merged[at:at + 1000]):
-                merged[at:at + 1000] = map(self._by_library, group)
+            apart = not any(part[-1] == SPACE for part in group)
+            if not apart or np.array(self.library.encode("".join(group)[1:]), "<u4").tobytes() != b"".join(merged[at:at + CHECKED_PARTS]):
+                merged[at:at + CHECKED_PARTS] = map(self._by_library, group)
         return dict(zip(parts, merged))
 
     def _by_library(self, part: str) -> bytes:
@@ -161,13 +183,15 @@ class PieceEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text, without begin and end."""
         cut = [_PARTS.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
-        known = self.known
+        known, parts = self.known, set(chain.from_iterable(cut))
         if len(known) > KNOWN_PARTS:
-            known.clear()
-        fresh = list({part for parts in cut for part in parts if part not in known})
-        met = self.learn(fresh)
-        known.update((part, ids) for part, ids in met.items() if len(part) <= SHORT)
-        return [b"".join([known[p] if p in known else met[p] for p in parts]) for parts in cut]
+            # What these texts share with earlier ones is likely to come again.
+            self.known = known = {part: known[part] for part in parts if part in known}
+        known.update(self.learn(list(parts.difference(known))))
+        ids = [b"".join(map(known.__getitem__, parts)) for parts in cut]
+        for part in [part for part in parts if len(part) > SHORT]:
+            del known[part]
+        return ids
 
     def framed(self, ids: bytes) -> bytes:
         """The ids between those of begin and end."""

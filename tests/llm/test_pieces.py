@@ -55,3 +55,14 @@ def test_digests_of_the_corpus(spark, small_root):
         ids = library.encode(texts[row.doc_id] or "", add_bos=True, add_eos=True)
         assert row.n_tokens == len(ids) and row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_parts_that_come_again_are_not_merged_again(monkeypatch):
+    """Also when a task has met more parts than it remembers."""
+    monkeypatch.setattr("cnpjlake.llm.pieces.KNOWN_PARTS", 0)
+    encoder, met = PieceEncoder(model_bytes()), []
+    learn = encoder.learn
+    monkeypatch.setattr(encoder, "learn", lambda parts: met.extend(parts) or learn(parts))
+    encoder.encode(["one two"])
+    encoder.encode(["one three"])
+    assert sorted(met) == ["▁one", "▁three", "▁two"]
