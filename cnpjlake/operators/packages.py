@@ -1,7 +1,7 @@
 """Registry records from the contents of landed archives.
 
-``package_lines`` unpacks each archive once, in a stream, and gives its text line by line; fields are
-then told apart by Spark's own functions. An archive counts as readable when it is a complete ZIP with
+``package_lines`` unpacks each archive once, in a stream, and cuts its text into lines; Spark's own functions
+then tell the fields of each line apart, once for all that is asked of it. An archive counts as readable when it is a complete ZIP with
 exactly one file that matches its checksum. Unreadable archives have no lines and stop nothing.
 """
 
@@ -11,7 +11,7 @@ import io
 import zipfile
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +34,8 @@ TABLE_ARCHIVES = {"estabelecimentos": r"RFB_ESTAB_[0-9]+", "empresas": r"RFB_EMP
 LOOKUPS = tuple(name for _, name in DIMENSION_CATALOG if name != TABLE_ARCHIVES["simples"])
 
 _CHUNK = 1 << 20
-_LINES = "path string, source_id bigint, modified_at timestamp, n_bytes bigint, is_readable boolean, line string"
+_LINES = "path string, source_id bigint, modified_at timestamp, n_bytes bigint, is_readable boolean, lines array<string>"
+_NUMBER = "_[0-9]+"
 
 
 def _text_lines(file: io.BufferedIOBase) -> Iterator[list[str]]:
@@ -60,22 +61,33 @@ def _only_file(content: bytes | None) -> tuple[zipfile.ZipFile, zipfile.ZipInfo]
         return None
 
 
-def _unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for row in batch.itertuples(index=False):
-            found = _only_file(row.content)
-            known = {"path": row.path, "source_id": row.source_id, "modified_at": row.modified_at,
-                     "n_bytes": None if row.content is None else len(row.content), "is_readable": found is not None}
-            yield pd.DataFrame([known | {"line": None}])
+        for i, content in enumerate(batch["content"]):
+            content = content.as_py()
+            found = _only_file(content)
+            known = [*batch.slice(i, 1).select(["path", "source_id", "modified_at"]).columns,
+                     pa.array([None if content is None else len(content)], pa.int64()), pa.array([found is not None])]
+
+            def row(lines: list[str | None]) -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays([*known, pa.array([lines], pa.list_(pa.string()))], [c.split()[0] for c in _LINES.split(", ")])
+
+            yield row([None])
             if found:
                 with found[0].open(found[1]) as file:
-                    for lines in _text_lines(file):
-                        yield pd.DataFrame({"line": lines}).assign(**known)[[*known, "line"]]
+                    yield from map(row, _text_lines(file))
 
 
 def package_lines(packages: DataFrame) -> DataFrame:
-    """Per archive one row without a line, then one row for each line of its text."""
-    return packages.select("path", "source_id", "modified_at", "content").mapInPandas(_unpack, _LINES)
+    """Per archive one row without fields, then one row for each line of its text, with its ``fields`` and their number.
+
+    ``series`` is the archive's name without the number that tells archives of one table apart, and
+    ``n_demanded`` the number of fields that its records must have.
+    """
+    unpacked = packages.select("path", "source_id", "modified_at", "content").mapInArrow(_unpack, _LINES)
+    lines = unpacked.select("path", "source_id", "modified_at", "n_bytes", "is_readable", F.regexp_replace(archive_name(), f"{_NUMBER}$", "").alias("series"),
+                            demanded_fields().alias("n_demanded"), F.explode("lines").alias("line"))
+    return lines.withColumn("fields", record_fields(F.col("line"))).drop("line").withColumn("n_fields", F.array_size("fields"))
 
 
 def archive_name() -> F.Column:
@@ -101,25 +113,24 @@ def demanded_fields() -> F.Column:
 
 def verify_packages(lines: DataFrame) -> DataFrame:
     """Per archive: its size, whether it unpacks whole, its records and those with a wrong number of fields."""
-    wrong = F.size(record_fields(F.col("line"))) != demanded_fields()
-    return (lines.groupBy("path", "source_id", "n_bytes", "is_readable")
-            .agg(F.count("line").alias("n"), F.count_if(F.col("line").isNotNull() & wrong).alias("wrong"))
+    return (lines.groupBy("path", "source_id", "n_bytes", "is_readable", "n_demanded")
+            .agg(F.count("n_fields").alias("n"), F.count_if(F.col("n_fields") != F.col("n_demanded")).alias("wrong"))
             .select("path", "source_id", "n_bytes", "is_readable", F.when(F.col("is_readable"), F.col("n")).alias("n_records"),
-                    F.when(F.col("is_readable") & demanded_fields().isNotNull(), F.col("wrong")).alias("n_malformed")))
+                    F.when(F.col("is_readable") & F.col("n_demanded").isNotNull(), F.col("wrong")).alias("n_malformed")))
 
 
 def package_records(lines: DataFrame) -> DataFrame:
     """The records of all archives with a known name: ``archive``, ``fields`` and whether their number is right."""
-    return (lines.where(F.col("line").isNotNull() & demanded_fields().isNotNull())
-            .withColumn("fields", record_fields(F.col("line")))
-            .select("path", "source_id", "modified_at", archive_name().alias("archive"), "fields",
-                    (F.size("fields") == demanded_fields()).alias("is_whole")))
+    return (lines.where(F.col("n_fields").isNotNull() & F.col("n_demanded").isNotNull())
+            .select("path", "source_id", "modified_at", "series", archive_name().alias("archive"), "fields",
+                    (F.col("n_fields") == F.col("n_demanded")).alias("is_whole")))
 
 
 def table_records(records: DataFrame, table: str) -> DataFrame:
     """The whole records of one registry table, with their source; repeats stay."""
     columns = [F.col("fields")[i].alias(c) for i, c in enumerate(RECORD_FIELDS[table]) if c]
-    return records.where(F.col("is_whole") & F.col("archive").rlike(f"^{TABLE_ARCHIVES[table]}$")).select("source_id", *columns)
+    name = TABLE_ARCHIVES[table]
+    return records.where((F.col("series") == name.removesuffix(_NUMBER)) & F.col("is_whole") & F.col("archive").rlike(f"^{name}$")).select("source_id", *columns)
 
 
 def lookup_rows(records: DataFrame) -> DataFrame:

@@ -19,11 +19,11 @@ FACT_BY_SOURCE_TABLE_NAME = "rfb_fato_por_fonte"
 
 
 def _unpacked(packages: DataFrame, run: str, names: str) -> DataFrame:
-    """The records of the archives whose name matches, written once; beside them, what could not be used."""
-    lines = workspace.materialize(ops.package_lines(packages.where(ops.archive_name().rlike(names))), "package-lines")
+    """The records of the archives whose name matches, written once, apart by series; beside them, what could not be used."""
+    lines = workspace.materialize(ops.package_lines(packages.where(ops.archive_name().rlike(names))), "package-lines", by="series")
     sinks.overwrite_snapshot(ops.verify_packages(lines), f"{run}/archives")
     records = ops.package_records(lines)
-    sinks.overwrite_snapshot(records.where("not is_whole"), f"{run}/malformed")
+    sinks.overwrite_snapshot(records.where("not is_whole").drop("series"), f"{run}/malformed")
     return records
 
 

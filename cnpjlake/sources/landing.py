@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,12 +50,12 @@ def scan_landing(spark: SparkSession, lake_root: str, parallelism: int = 64) ->
 
 def read_landed(files: DataFrame, lake_root: str, parallelism: int = 64) -> DataFrame:
     """The listed ``files`` with their ``content``, as ``path, source_id, modified_at, content``; no other file is opened."""
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         storage, base = filesystem(lake_root)
         for batch in batches:
-            for i, path in enumerate(batch["path"]):
+            for i, path in enumerate(batch["path"].to_pylist()):
                 with storage.open_input_stream(f"{base.rstrip('/')}/{path}", compression=None) as file:
-                    yield batch.iloc[[i]].assign(content=[file.read()])
+                    yield pa.RecordBatch.from_arrays([*batch.slice(i, 1).columns, pa.array([file.read()], pa.binary())], [*batch.schema.names, "content"])
 
     return (files.select("path", "source_id", "modified_at").repartition(parallelism, "path")
-            .mapInPandas(read, "path string, source_id bigint, modified_at timestamp, content binary"))
+            .mapInArrow(read, "path string, source_id bigint, modified_at timestamp, content binary"))

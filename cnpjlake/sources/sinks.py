@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from cnpjlake.sources.storage import list_folders
+
 
 def overwrite_snapshot(df: DataFrame, path: str, format: str = "parquet") -> None:
     """Replace everything at ``path`` with ``df``, in one write.
@@ -21,14 +23,17 @@ def overwrite_snapshot(df: DataFrame, path: str, format: str = "parquet") -> Non
 def overwrite_partitions(df: DataFrame, path: str, key: str, values: DataFrame) -> DataFrame:
     """Replace the snapshots of all ``values`` of ``key`` under ``path`` with their rows in ``df``, in one write.
 
-    Snapshots of other values stay as they are. Returns ``key`` and ``n_rows`` for each of ``values``, 0 where
-    ``df`` has none: such a snapshot becomes empty, which the one write can't do, so ``values`` should be few.
+    Snapshots of other values stay as they are. Rows are dealt out by ``key`` first, so that a snapshot has few
+    files however many tasks write; a very large one is shared by several. Returns ``key`` and ``n_rows`` for each of
+    ``values``, 0 where ``df`` has none: such a snapshot becomes empty, which the one write can't do.
     """
     spark = df.sparkSession
     written = Observation()
-    df.observe(written, F.collect_set(key).alias("keys")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    df.hint("rebalance", F.col(key)).observe(written, F.collect_set(key).alias("keys")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(key).parquet(path)
+    stored = set(list_folders(path))
     for row in values.where(~F.col(key).isin(written.get["keys"])).collect():
-        overwrite_snapshot(df.drop(key).limit(0), f"{path}/{key}={row[0]}")
+        if f"{key}={row[0]}" in stored:
+            overwrite_snapshot(df.drop(key).limit(0), f"{path}/{key}={row[0]}")
     sizes = spark.read.schema(df.schema).parquet(path).groupBy(key).agg(F.count("*").alias("n_rows"))
     return values.join(sizes, key, "left").select(key, F.coalesce("n_rows", F.lit(0)).alias("n_rows"))
 

@@ -7,9 +7,13 @@ import datetime as dt
 import io
 import zipfile
 
+from pyspark.sql import functions as F
+
 from cnpjlake.operators import packages as ops
 from cnpjlake.operators.history import establishment_history
 from cnpjlake.plans import packages as plans
+from cnpjlake.sources.sinks import overwrite_partitions
+from cnpjlake.workspace import materialize
 
 PACKAGES = "path string, source_id bigint, modified_at timestamp, content binary"
 DAY = dt.datetime(2024, 1, 1)
@@ -112,6 +116,18 @@ def test_requests_publish_only_what_was_downloaded_whole(spark, tmp_path):
                       [(2, "1000199", "FIRM 2"), (2, "1000199", "FIRM 2")])
 
 
+def test_snapshots_have_few_files_and_lines_are_kept_apart(spark, tmp_path):
+    rows = spark.range(0, 900, numPartitions=9).select((F.col("id") % 3).alias("source_id"), "id")
+    sizes = overwrite_partitions(rows, str(tmp_path / "gold"), "source_id", spark.range(4).withColumnRenamed("id", "source_id"))
+    assert sorted(map(tuple, sizes.collect())) == [(0, 300), (1, 300), (2, 300), (3, 0)]
+    assert len(list(tmp_path.glob("gold/*/*.parquet"))) == 3
+    # One whole and one short record of each kind, made up for the test.
+    packages = [("1/RFB_EMPRESAS_0.zip", 1, DAY, zipped("1;A;2062;49;1,00;01;\n1;A\n")), ("1/DIM_RFB_MUNICIPIOS.zip", 1, DAY, zipped("7107;CITY\n7107\n"))]
+    lines = materialize(ops.package_lines(spark.createDataFrame(packages, PACKAGES)), "lines", by="series")
+    names = ops.table_records(ops.package_records(lines), "municipios")
+    assert [tuple(row) for row in names.collect()] == [(1, "7107", "CITY")]
+
+
 def test_history_keeps_returning_and_late_versions(spark):
     day = [dt.datetime(2024, 1, d) for d in range(1, 6)]
     rows = [("1", None, "9", "02", "f", day[3]), ("1", None, "9", "02", "f", day[0]), ("1", None, "9", "02", "g", day[1]), ("1", None, "9", None, "f", day[2]),
