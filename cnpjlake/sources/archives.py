@@ -9,6 +9,7 @@ registry table is written once as a silver snapshot with the archive name and lo
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 import zipfile
 from collections.abc import Iterator, Mapping
 
@@ -101,14 +102,19 @@ def unpack_archives(archives: DataFrame, lake_root: str, staging_root: str, para
     return archives.repartition(parallelism, "path").mapInPandas(run, UNPACK_REPORT)
 
 
-def read_staged(spark: SparkSession, staged_folders: list[str], columns: tuple[str, ...],
+def read_staged(spark: SparkSession, folder: str, columns: tuple[str, ...],
                 options: Mapping[str, str] = CSV_OPTIONS) -> DataFrame:
-    """Parse staged members with the declared text schema; adds the source and the archive each row came from."""
+    """Parse all staged members of a table with the declared text schema; adds the source and the archive each row came from.
+
+    The folder is listed as a whole, which takes far less time than to look up thousands of archives one by one.
+    """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    df = spark.read.options(**options).schema(schema).csv([f"{f}/*.csv" for f in staged_folders])
-    archive = F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/part-[0-9]+\.csv$", 1)
-    source = F.regexp_extract(F.col("_metadata.file_path"), r"/source=([^/]+)/[^/]+/part-[0-9]+\.csv$", 1)
-    return df.withColumns({"source_id": source, "ARQUIVO_ORIGEM": F.concat(archive, F.lit(".zip"))})
+    df = spark.read.options(**options).schema(schema).csv(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+
+    def folder_above(n: int) -> F.Column:
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", -n - 1), "/", 1)
+
+    return df.withColumns({"source_id": F.replace(folder_above(2), F.lit("source="), F.lit("")), "ARQUIVO_ORIGEM": F.concat(folder_above(1), F.lit(".zip"))})
 
 
 def load_landed_archives(spark: SparkSession, listing: DataFrame, lake_root: str, staging_root: str,
@@ -123,15 +129,13 @@ def load_landed_archives(spark: SparkSession, listing: DataFrame, lake_root: str
     different sources have the same names.
     """
     report_path = f"{staging_root.rstrip('/')}/_report"
-    unpack_archives(archives_to_load(listing), lake_root, staging_root).write.mode("overwrite").parquet(report_path)
+    # A folder of its own for each run: what an earlier one staged is not read again.
+    staged = f"{staging_root.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    unpack_archives(archives_to_load(listing), lake_root, staged).write.mode("overwrite").parquet(report_path)
     report = spark.read.parquet(report_path)
-    ok = report.where("status = 'ok'").select("table_name", "staged")
-    incomplete = {r.table_name for r in report.where("status <> 'ok'").select("table_name").distinct().collect()}
-    for table, columns in TABLE_COLUMNS.items():
-        folders = [r.staged for r in ok.where(F.col("table_name") == table).collect()]
-        if not folders or table in incomplete:
-            continue
-        rows = read_staged(spark, folders, columns, options).withColumn("DATA_CARGA", F.lit(loaded_at).cast("timestamp"))
+    whole = report.groupBy("table_name").agg(F.every(F.col("status") == "ok").alias("whole")).where("whole").collect()
+    for table in [row.table_name for row in whole]:
+        rows = read_staged(spark, f"{staged}/{table}", TABLE_COLUMNS[table], options).withColumn("DATA_CARGA", F.lit(loaded_at).cast("timestamp"))
         rows.write.mode("overwrite").parquet(f"{silver_root.rstrip('/')}/{table}")
     return report
 

@@ -72,6 +72,24 @@ def test_sources_do_not_overwrite_each_other(spark, tmp_path):
     assert sorted(r.CNPJ_BASICO for r in rows) == ["00000000", "00000001"]
 
 
+def test_archives_are_not_looked_up_one_by_one(spark, tmp_path):
+    # Many small archives with a municipality each, made up for the test.
+    paths = [f"landing/{source}/RAW/Dimensoes/DIM_RFB_MUNICIPIOS.zip" for source in range(100)]
+    for i, path in enumerate(paths):
+        (tmp_path / path).parent.mkdir(parents=True)
+        with zipfile.ZipFile(tmp_path / path, "w") as z:
+            z.writestr("a.csv", f'"{i:04d}";"CITY"\n')
+    listing = spark.createDataFrame([(p, 1, dt.datetime(2024, 1, 1), 10) for p in paths],
+                                    "path string, source_id bigint, modified_at timestamp, length bigint")
+    for _ in range(2):  # what the first run staged is not read by the second
+        archives.load_landed_archives(spark, listing, str(tmp_path), str(tmp_path / "staging"), str(tmp_path / "silver"),
+                                      dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc))
+    rows = spark.read.parquet(str(tmp_path / "silver" / "municipios")).collect()
+    assert sorted((r.source_id, r.COD, r.ARQUIVO_ORIGEM) for r in rows) == sorted((str(i), f"{i:04d}", "DIM_RFB_MUNICIPIOS.zip") for i in range(100))
+    folder = next((tmp_path / "staging").glob("run-*/municipios"))
+    assert archives.read_staged(spark, str(folder), ("COD", "DESCRICAO")).count() == 100
+
+
 def test_scan_landing_lists_without_reading(spark, tmp_path):
     from cnpjlake.operators.refresh import landed_dates
     from cnpjlake.sources.landing import scan_landing
