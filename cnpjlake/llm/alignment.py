@@ -93,7 +93,8 @@ class Aligner:
         owner = np.repeat(np.arange(len(texts)), n_a)
         shared = np.isin(ends[0], ends[1], assume_unique=True)
         # Between an end of any side and the next one lies one link.
-        cuts = np.union1d(*ends)
+        both = np.sort(np.concatenate(ends), kind="stable")
+        cuts = both[np.diff(both, prepend=-1) > 0]
         at_a, at_b = (np.searchsorted(side, cuts) for side in ends)
         report = {"n_a": n_a, "n_b": n_b, "n_groups": np.bincount(owner[shared], minlength=len(texts)),
                   "n_links": np.bincount(owner[at_a], minlength=len(texts))}
